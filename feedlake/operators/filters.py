@@ -1,0 +1,13 @@
+"""Filtering on columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)` for a condition on parsed JSON.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which
+    parses each document once per mention. A generator stays above the projection.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
