@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.ingestion import writes
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.outcome import RunOutcome
-from feedlake.ingestion.routing import QUARANTINED, has_outcome, known_ids
+from feedlake.ingestion.routing import QUARANTINED, has_outcome, known_ids, orphaned_ids
 from feedlake.schemas import FEED
 from feedlake.session import run_together
 from feedlake.sources import quarantine_files
@@ -68,7 +68,8 @@ class TableBackend:
 
     def save_progress(self, before: Progress, outcome: RunOutcome, options: RunOptions) -> None:
         warehouse = self.warehouse
-        writes.remember(warehouse, outcome.processed_ids, options.clock)
+        ignored = orphaned_ids(read_feeds(warehouse.ledger, options.feeds), before.cursors)
+        writes.remember(warehouse, outcome.processed_ids, options.clock, unchecked=ignored)
         run_together(
             warehouse.spark,
             lambda: writes.save_cursors(warehouse, outcome.new_cursors, options.clock),
@@ -101,7 +102,7 @@ class FileBackend:
             quarantine_files.append_by_feed(stamped, self.quarantine_folder)
 
     def save_progress(self, before: Progress, outcome: RunOutcome, options: RunOptions) -> None:
-        ids = before.known_ids.unionByName(outcome.processed_ids.distinct())
+        ids = before.known_ids.unionByName(outcome.processed_ids)
         self.checkpoints.save(outcome.new_cursors, ids)
 
 

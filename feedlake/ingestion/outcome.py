@@ -1,6 +1,7 @@
 """Working out everything that a run will write, before anything is written."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.routing import (
     LANDED,
     QUARANTINED,
+    decided_ids,
     has_outcome,
     outcome_counts,
     staged_decisions,
@@ -18,28 +20,26 @@ from feedlake.ingestion.routing import (
 from feedlake.operators.joins import side_by_side
 from feedlake.quality.rules import with_first_failure
 from feedlake.quality.suite import failed_pages
-from feedlake.schemas import FEED, LEDGER_KEY, PAGE_KEY, RUN_SUMMARY
+from feedlake.schemas import FEED, PAGE_KEY, RUN_SUMMARY
 from feedlake.sources.paging import Reading, with_feed_values
 from feedlake.storage.scratch import stage
 
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """What a run makes of its reading. The frames are staged and don't change with the stores.
+    """What a run makes of its reading. None of it changes when the stores are written.
 
     Attributes:
         reading: The pages and records that were read.
         decisions: The records to land or to quarantine, as `routing.decide` gives them.
-        processed_ids: The ids to remember, perhaps more than once; none for an aborted feed.
-        summary: Per feed, its `RUN_SUMMARY`, the `saved_cursor` that it started from, `capped`,
-            and the `bad_page_no` at which it aborted. An aborted feed's `RUN_SUMMARY` is null.
-        aborts: The failed rules and messages of each bad page, if the run can abort at all.
+        processed_ids: The distinct ids to remember; none for an aborted feed.
+        aborts: For a run that can abort, each aborted feed's `bad_page_no`, with the page's
+            `failed_rules` and the `report` of their messages.
     """
 
     reading: Reading
     decisions: DataFrame
     processed_ids: DataFrame
-    summary: DataFrame
     aborts: DataFrame | None = None
 
     @property
@@ -47,29 +47,29 @@ class RunOutcome:
         """The records that passed."""
         return self.decisions.where(has_outcome(LANDED))
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Per feed: its `RUN_SUMMARY`, which is null if it aborted, `capped` and `bad_page_no`."""
+        counts = self.decisions.groupBy(FEED).agg(*outcome_counts())
+        summary = with_duplicate_count(side_by_side(self.reading.progress(), [FEED], counts))
+        if self.aborts is None:
+            summary = summary.withColumn("bad_page_no", F.lit(None).cast("long"))
+        else:
+            summary = side_by_side(summary, [FEED], self.aborts)
+        reported = [f"IF(bad_page_no IS NULL, {name}, NULL) AS {name}" for name in RUN_SUMMARY]
+        return stage(summary.selectExpr(FEED, *reported, "capped", "bad_page_no"), "summary")
+
     @property
     def new_cursors(self) -> DataFrame:
         """The `saved_cursor` to store for each feed that finished."""
-        finished = self.summary.where(F.col("bad_page_no").isNull())
-        return finished.select(FEED, F.col("final_cursor").alias("saved_cursor"))
-
-
-def _summarize(reading: Reading, decisions: DataFrame, bad_pages: DataFrame | None) -> DataFrame:
-    counts = decisions.groupBy(FEED).agg(*outcome_counts())
-    summary = with_duplicate_count(side_by_side(reading.progress(), [FEED], counts))
-    if bad_pages is None:
-        summary = summary.withColumn("bad_page_no", F.lit(None).cast("long"))
-    else:
-        summary = side_by_side(summary, [FEED], bad_pages)
-    finished = F.col("bad_page_no").isNull()
-    reported = [F.when(finished, F.col(column)).alias(column) for column in RUN_SUMMARY]
-    return stage(summary.select(FEED, *reported, "saved_cursor", "capped", "bad_page_no"), "summary")
+        finished = self.summary.where("bad_page_no IS NULL")
+        return finished.selectExpr(FEED, "final_cursor AS saved_cursor")
 
 
-def _new_on_their_page(reading: Reading, decisions: DataFrame) -> DataFrame:
+def _new_on_their_page(records: DataFrame, decisions: DataFrame) -> DataFrame:
     """All copies of the decided ids on the page where each first came."""
-    records = reading.source.records.withColumn("event_id", or_empty("event_id"))
-    return records.join(decisions, [*PAGE_KEY, "event_id"], "left_semi")
+    named = records.withColumn("event_id", or_empty("event_id"))
+    return named.join(decisions, [*PAGE_KEY, "event_id"], "left_semi")
 
 
 def _abort_at_bad_pages(reading: Reading, decisions: DataFrame, options: RunOptions) -> RunOutcome:
@@ -79,24 +79,22 @@ def _abort_at_bad_pages(reading: Reading, decisions: DataFrame, options: RunOpti
     placed = with_feed_values(decisions, bad_pages, "left")
     finished = F.col("bad_page_no").isNull()
     landed = placed.where(finished | F.expr("page_no < bad_page_no")).select(*decisions.columns)
-    on_bad_page = _new_on_their_page(reading, placed.where("page_no = bad_page_no"))
-    return RunOutcome(
-        reading,
-        landed,
-        placed.where(finished).select(*LEDGER_KEY),
-        _summarize(reading, landed, bad_pages),
-        failed_pages(on_bad_page, options.rules),
-    )
+    bad_keys = bad_pages.withColumnRenamed("bad_page_no", "page_no")
+    suspects = reading.source.records.join(bad_keys, PAGE_KEY, "left_semi")
+    on_bad_page = _new_on_their_page(suspects, placed.where("page_no = bad_page_no"))
+    aborts = failed_pages(stage(on_bad_page, "bad-records"), options.rules)
+    aborts = stage(aborts.withColumnRenamed("page_no", "bad_page_no"), "aborts")
+    return RunOutcome(reading, landed, decided_ids(placed.where(finished)), aborts)
 
 
 def work_out(reading: Reading, known: DataFrame | None, options: RunOptions) -> RunOutcome:
     """Route the records of `reading`, given the ids that each feed already knows."""
     decisions = staged_decisions(reading.records(), known, options.rules)
-    if not options.quarantine:
-        if options.validate:
-            return _abort_at_bad_pages(reading, decisions, options)
-        # With neither validation nor quarantine, nothing stops the copies within a page.
-        copies = with_first_failure(_new_on_their_page(reading, decisions), None)
-        decisions = stage(copies.withColumn("outcome", F.lit(LANDED)), "decisions")
-    summary = _summarize(reading, decisions, None)
-    return RunOutcome(reading, decisions, decisions.select(*LEDGER_KEY), summary)
+    if options.quarantine:
+        return RunOutcome(reading, decisions, decided_ids(decisions))
+    if options.validate:
+        return _abort_at_bad_pages(reading, decisions, options)
+    # With neither validation nor quarantine, nothing stops the copies within a page.
+    copies = with_first_failure(_new_on_their_page(reading.records(), decisions), None)
+    landed = stage(copies.withColumn("outcome", F.lit(LANDED)), "landed")
+    return RunOutcome(reading, landed, decided_ids(decisions))

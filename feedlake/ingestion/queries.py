@@ -102,7 +102,7 @@ def ledger_after_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.trial_warehouse(LEDGER)
     reading = resume(snapshot.source(), snapshot.table("feed_checkpoints"))
     # An unknown id is remembered whether it lands or is refused, so no record needs judging.
-    writes.remember(warehouse, reading.records().fillna({"event_id": ""}), SNAPSHOT_CLOCK)
+    writes.remember(warehouse, routing.served_ids(reading.records()), SNAPSHOT_CLOCK)
     return warehouse.ledger.read_marking_additions("added")
 
 

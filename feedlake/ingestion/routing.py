@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import or_empty
-from feedlake.operators.joins import join_lookup, without_keys
+from feedlake.operators.joins import join_lookup, keys_near, without_keys
 from feedlake.operators.ordering import first_rows
 from feedlake.quality.rules import UNIQUENESS, Rules, with_first_failure
 from feedlake.schemas import FEED, LEDGER_KEY, RECORD_KEY
@@ -27,6 +27,9 @@ DUPLICATE = "duplicate"
 
 DELIVERY_ORDER = ["page_no", "pos"]
 
+# The id comes first because Spark sorts by a prefix of the first column, and feed names repeat.
+_SAME_ID = ["event_id", FEED]
+
 
 def has_outcome(outcome: str) -> Column:
     """True on decided records with this outcome."""
@@ -48,12 +51,27 @@ def with_duplicate_count(counts: DataFrame) -> DataFrame:
     return filled.withColumn("duplicates_skipped", skipped)
 
 
+def served_ids(records: DataFrame) -> DataFrame:
+    """The distinct ids of each feed's records, as the ledger would hold them."""
+    return records.select(FEED, or_empty("event_id").alias("event_id")).distinct()
+
+
 def known_ids(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The ledger rows that count: a feed that has lost its checkpoint starts afresh."""
     feeds = checkpoints.select(FEED)
     return join_lookup(ledger.select(*LEDGER_KEY), feeds, [FEED], ["event_id"], "left_semi")
 
 
+def orphaned_ids(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The ledger rows that a run ignores, because their feed has no checkpoint."""
+    return join_lookup(ledger, checkpoints.select(FEED), [FEED], ["event_id"], "left_anti")
+
+
+def decided_ids(decisions: DataFrame) -> DataFrame:
+    """Each feed's decided ids, once. It takes no shuffle, as only copies repeat an id."""
+    return decisions.where(~F.col("failed_rule").eqNullSafe(UNIQUENESS)).select(*LEDGER_KEY)
+
+
 def decide(records: DataFrame, known: DataFrame | None, rules: Rules | None) -> DataFrame:
     """The records that land or are quarantined; all others are duplicates.
 
@@ -61,11 +79,12 @@ def decide(records: DataFrame, known: DataFrame | None, rules: Rules | None) ->
     and `failure_message`. Both windows and the ledger join share one shuffle on (feed, id).
     """
     records = records.withColumn("event_id", or_empty("event_id"))
-    leading = first_rows(records, LEDGER_KEY, DELIVERY_ORDER, 2, "delivery")
-    new = leading if known is None else without_keys(leading, known, LEDGER_KEY)
+    new = first_rows(records, _SAME_ID, DELIVERY_ORDER, 2, "delivery")
+    if known is not None:
+        new = without_keys(new, keys_near(known, records, _SAME_ID), _SAME_ID)
 
     is_first, is_valid = F.col("delivery") == 1, F.col("failed_rule").isNull()
-    deliveries = Window.partitionBy(*LEDGER_KEY).orderBy(*DELIVERY_ORDER)
+    deliveries = Window.partitionBy(*_SAME_ID).orderBy(*DELIVERY_ORDER)
     first_landed_from = F.lag(F.when(is_valid, F.col("page_no"))).over(deliveries)
     copy_message = F.concat(F.lit("duplicate event_id in page: "), "event_id")
     return (

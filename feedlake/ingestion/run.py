@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.json_values import encode, json_object, nest
+from feedlake.functions.json_values import object_around
 from feedlake.ingestion.backends import Backend
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.outcome import RunOutcome, work_out
@@ -36,10 +36,9 @@ class RunResult:
         return self.outcome.summary
 
 
-def _emit_landed(outcome: RunOutcome, output: Location) -> None:
-    members = {name: encode(name) for name in [*RECORD_KEY, "event_id", "occurred_at"]}
-    lines = outcome.landed.select(json_object(members | {"payload": nest("payload")}))
-    lines.write.text((output / "landed").path)
+def _emit_landed(outcome: RunOutcome, options: RunOptions, output: Location) -> None:
+    line = object_around([*RECORD_KEY, "event_id", "occurred_at"], "payload", options.validate)
+    outcome.landed.select(line).write.text((output / "landed").path)
 
 
 def _emit_reports(outcome: RunOutcome, output: Location) -> None:
@@ -66,7 +65,7 @@ def ingest(source: PagedSource, backend: Backend, options: RunOptions) -> RunRes
     run_together(
         output.spark,
         lambda: backend.store_rows(outcome, options),
-        lambda: _emit_landed(outcome, output),
+        lambda: _emit_landed(outcome, options, output),
         lambda: _emit_reports(outcome, output),
     )
     backend.save_progress(progress, outcome, options)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.times import instant
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.routing import LANDED, QUARANTINED, has_outcome
+from feedlake.operators.joins import without_keys
 from feedlake.schemas import LEDGER_KEY, RECORD_KEY
 from feedlake.session import run_together
 from feedlake.storage.warehouse import Warehouse
@@ -47,10 +48,18 @@ def store_rows(warehouse: Warehouse, decisions: DataFrame, options: RunOptions)
     )
 
 
-def remember(warehouse: Warehouse, ids: DataFrame, clock: datetime) -> int:
-    """Add ids to their feeds' ledger, and return how many were new."""
-    entries = ids.select(*LEDGER_KEY).distinct().withColumn("processed_at", instant(clock))
-    return warehouse.ledger.insert_absent(entries)
+def remember(
+    warehouse: Warehouse, ids: DataFrame, clock: datetime, unchecked: DataFrame | None = None
+) -> int:
+    """Add distinct ids to their feeds' ledger, and return how many were new.
+
+    A caller that has already compared the ids with most of the ledger passes the `unchecked` rest,
+    which saves shuffling all of it again.
+    """
+    entries = ids.withColumn("processed_at", instant(clock))
+    if unchecked is None:
+        return warehouse.ledger.insert_absent(entries)
+    return warehouse.ledger.append(without_keys(entries, unchecked, LEDGER_KEY))
 
 
 def save_cursors(warehouse: Warehouse, cursors: DataFrame, clock: datetime) -> None:

@@ -12,10 +12,7 @@ def reconcile(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per day, how many bronze rows are hidden by quarantine, have no value, or are in silver."""
     hidden_ids = quarantine.select("event_id").distinct().withColumn("hidden", F.lit(True))
     events = with_value(bronze).select(
-        "event_id",
-        utc_day("occurred_at").alias("event_date"),
-        F.col("value_member").isNotNull().alias("has_value"),
-        "event_value",
+        "event_id", utc_day("occurred_at").alias("event_date"), "has_value", "event_value"
     )
     hidden, has_value = F.col("hidden").isNotNull(), F.col("has_value")
     return (

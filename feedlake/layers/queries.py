@@ -19,8 +19,13 @@ def _stores(spark: SparkSession, folder: str) -> list[DataFrame]:
     return Snapshot(spark, folder).tables(BRONZE.name, QUARANTINE.name)
 
 
-def silver_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed silver events, read through the catalog view that follows both stores."""
+def silver_events(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The typed silver events, read through the catalog view that follows both stores.
+
+    If `strict`, a value that is neither numeric nor JSON null fails the query.
+    """
+    if strict:
+        return silver.silver_rows(*_stores(spark, folder), strict=True)
     return silver.publish_view(Snapshot(spark, folder).trial_warehouse(BRONZE, QUARANTINE))
 
 

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions.json_values import decimal_sql, json_type, number_spelling_sql, parse_sql
-from feedlake.operators.filters import where_computed
+from feedlake.functions.json_values import (
+    decimal_sql,
+    json_type,
+    number_spelling_sql,
+    parse_sql,
+    plain_number_sql,
+)
+from feedlake.operators.costly import where_computed
 from feedlake.session import configure
 from feedlake.storage.warehouse import BRONZE, QUARANTINE, Warehouse
 
@@ -13,30 +19,35 @@ VIEW_NAME = "stg_events"
 COLUMNS = schemas.column_names(schemas.SILVER_EVENTS)
 
 # The steps from a payload to its value, shared by the DataFrame functions and the catalog view.
-# The payload is parsed once. Only a number that the VARIANT rounded to a double is read again.
+# A payload is parsed only if it is not plain, and again only if the VARIANT rounded its number.
 _VALUE_STEPS = {
-    "value_member": f"try_variant_get({parse_sql('payload')}, '$.value')",
-    "value_text": (
-        f"IF(schema_of_variant(value_member) = 'DOUBLE', {number_spelling_sql('payload', 'value')}, "
-        "try_cast(value_member AS STRING))"
+    "plain_digits": plain_number_sql("payload", "value"),
+    "odd_value": f"IF(plain_digits = '', try_variant_get({parse_sql('payload')}, '$.value'), NULL)",
+    "odd_text": (
+        f"IF(schema_of_variant(odd_value) = 'DOUBLE', {number_spelling_sql('payload', 'value')}, "
+        "try_cast(odd_value AS STRING))"
+    ),
+    "has_value": "plain_digits != '' OR odd_value IS NOT NULL",
+    "event_value": (
+        f"IF(plain_digits = '', {decimal_sql('odd_text')}, try_cast(plain_digits AS DECIMAL(38,9)))"
     ),
-    "event_value": decimal_sql("value_text"),
 }
 
 # Exploding this drops the rows without a value. As the join key comes out of it, the join with
 # quarantine stays above the parsing, and shuffles small values instead of whole payloads.
-_ID_IF_VALUED = "IF(value_member IS NULL, NULL, array(event_id))"
+_ID_IF_VALUED = "IF(has_value, array(event_id), NULL)"
 
 
 def with_value(bronze: DataFrame) -> DataFrame:
-    """Add the payload's top-level `value` as `value_member`, null if missing, and `event_value`.
+    """Add `has_value`, true if the payload has a top-level `value`, and `event_value`.
 
-    `event_value` is the exact decimal of a JSON number or of numeric text, and otherwise null.
+    `event_value` is the exact decimal of a JSON number or of numeric text. Where it is null, the
+    member can be found as a VARIANT in `odd_value`.
     """
     configure(bronze.sparkSession)
     for name, sql in _VALUE_STEPS.items():
         bronze = bronze.withColumn(name, F.expr(sql))
-    return bronze.drop("value_text")
+    return bronze.drop("plain_digits", "odd_text")
 
 
 def _visible(valued: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -53,7 +64,7 @@ def silver_rows(bronze: DataFrame, quarantine: DataFrame, strict: bool = False)
     events = _visible(with_value(bronze), quarantine)
     if strict:
         complaint = F.concat(F.lit("the value of event "), "event_id", F.lit(" is not numeric"))
-        refusal = F.when(~F.is_variant_null("value_member"), F.raise_error(complaint))
+        refusal = F.when(~F.is_variant_null("odd_value"), F.raise_error(complaint))
         events = events.withColumn("event_value", F.coalesce("event_value", refusal))
     return events.select(*COLUMNS)
 
@@ -61,7 +72,7 @@ def silver_rows(bronze: DataFrame, quarantine: DataFrame, strict: bool = False)
 def value_failures(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The silver events without a numeric value, with its JSON type as the `cause`."""
     unreadable = where_computed(with_value(bronze), F.col("event_value").isNull())
-    cause = json_type("value_member").alias("cause")
+    cause = json_type("odd_value").alias("cause")
     return _visible(unreadable, quarantine).select("event_id", "occurred_at", cause, "payload")
 
 

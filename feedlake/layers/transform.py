@@ -4,10 +4,11 @@ import logging
 import uuid
 
 from feedlake.layers import silver
-from feedlake.layers.gold import rebuild_gold
+from feedlake.layers.gold import daily_metrics
 from feedlake.operators.joins import union_all
 from feedlake.quality.column_tests import column_tests
 from feedlake.quality.reports import CheckReport
+from feedlake.storage.scratch import stage
 from feedlake.storage.warehouse import BRONZE, GOLD, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,14 @@ def run_transform(warehouse: Warehouse) -> CheckReport:
     The warehouse chooses the target environment. Gold is built whether or not the tests pass, and
     their results are kept in the warehouse's folder `test_results`.
     """
-    gold = rebuild_gold(warehouse)
+    # The view is read once, so payloads are parsed once and gold and the tests see the same rows.
+    events = stage(silver.publish_view(warehouse).drop("ingested_at"), "silver")
+    warehouse.gold.replace(daily_metrics(events))
     warehouse.publish(GOLD)
     models = {
         BRONZE.name: warehouse.bronze.read(),
-        silver.VIEW_NAME: silver.publish_view(warehouse),
-        GOLD.name: gold,
+        silver.VIEW_NAME: events,
+        GOLD.name: warehouse.gold.read(),
     }
     tests = union_all(
         *[

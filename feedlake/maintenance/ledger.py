@@ -6,25 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import or_empty
 from feedlake.functions.times import instant
-from feedlake.operators.joins import join_lookup, merge_by_key, union_all
+from feedlake.ingestion.routing import served_ids
+from feedlake.operators.joins import merge_by_key, union_all
 from feedlake.schemas import FEED, LEDGER_KEY
 from feedlake.storage.warehouse import LEDGER, Warehouse
 
 ARCHIVE = replace(LEDGER, name="archived_event_ids")
 
 
-def served_ids(records: DataFrame) -> DataFrame:
-    """The distinct ids of each feed's records, as the ledger would hold them."""
-    return records.select(FEED, or_empty("event_id").alias("event_id")).distinct()
-
-
-def orphans(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The ledger rows that a run would ignore, because their feed has no checkpoint."""
-    return join_lookup(ledger, checkpoints.select(FEED), [FEED], ["event_id"], "left_anti")
-
-
 def archive_ids(warehouse: Warehouse, processed_before: datetime) -> None:
     """Move old ids from the ledger to its archive.
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.ingestion.routing import orphaned_ids, served_ids
 from feedlake.maintenance import bootstrap, checkpoints, ledger
 from feedlake.operators.bloom import BloomTable
 from feedlake.schemas import LEDGER_KEY
@@ -48,7 +49,7 @@ def checkpoint_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The processed ids whose feed has no checkpoint."""
-    return ledger.orphans(*Snapshot(spark, folder).tables(LEDGER.name, CHECKPOINTS.name))
+    return orphaned_ids(*Snapshot(spark, folder).tables(LEDGER.name, CHECKPOINTS.name))
 
 
 def ledger_prune_archive(
@@ -64,8 +65,9 @@ def ledger_prune_archive(
 def ledger_membership_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the ledger, and ask it about every id that the feeds serve."""
     known, records = Snapshot(spark, folder).tables(LEDGER.name, "feed_records")
-    summary = BloomTable.build(known, LEDGER_KEY, scratch(spark, "ledger-filter"))
-    return summary.probe(ledger.served_ids(records), "maybe_known")
+    location = scratch(spark, "ledger-filter")
+    BloomTable.build(known, LEDGER_KEY, known.count()).save(location)
+    return BloomTable.load(location).probe(served_ids(records), "maybe_known")
 
 
 def purge_test_feeds(spark: SparkSession, folder: str, name_like: str = "test-%") -> DataFrame:

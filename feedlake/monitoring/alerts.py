@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.ingestion.options import RunOptions
+from feedlake.ingestion.writes import log_entries
 from feedlake.monitoring.runs import finished_runs
 from feedlake.schemas import FEED, RUN_SUMMARY
+from feedlake.storage.warehouse import Warehouse
 
 ZERO_RECORDS = "zero_record_ingestion"
 QUARANTINED_RECORDS = "ingestion_quarantine"
@@ -47,3 +50,15 @@ def run_alerts(log: DataFrame, on_zero_records: bool = True, on_quarantine: bool
     )
     raised = finished_runs(log).select("*", F.inline(F.array(nothing_new, refusals)))
     return as_alerts(raised.dropna(subset="event_type"), summary=F.struct(*RUN_SUMMARY))
+
+
+def record_run_alerts(
+    warehouse: Warehouse,
+    summary: DataFrame,
+    options: RunOptions,
+    on_zero_records: bool = True,
+    on_quarantine: bool = True,
+) -> int:
+    """Add the alerts of the run with this `summary` to the table; return how many were new."""
+    raised = run_alerts(log_entries(summary, options), on_zero_records, on_quarantine)
+    return warehouse.alerts.insert_absent(raised)

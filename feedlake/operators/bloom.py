@@ -38,26 +38,29 @@ def _bit(word_number: int) -> Column:
 
 @dataclass(frozen=True)
 class BloomTable:
-    """A stored filter over the columns `keys`. It holds bits only, and none of the keys."""
+    """A filter over the columns `keys`. It holds bits only, and none of the keys."""
 
     blocks: DataFrame
     keys: list[str]
     block_count: int
 
     @classmethod
-    def build(cls, rows: DataFrame, keys: Sequence[str], location: Location) -> "BloomTable":
-        """Size a filter for `rows`, fill it and store it at `location`."""
-        block_count = rows.count() // KEYS_PER_BLOCK + 1
+    def build(cls, rows: DataFrame, keys: Sequence[str], key_count: int) -> "BloomTable":
+        """A filter with room for `key_count` keys that holds those of `rows`."""
+        block_count = key_count // KEYS_PER_BLOCK + 1
         words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
         blocks = _hashed(rows, keys, block_count).groupBy("block").agg(*words)
-        blocks.write.parquet((location / "blocks").path)
-        shape = {"keys": list(keys), "block_count": block_count}
+        return cls(blocks, list(keys), block_count)
+
+    def save(self, location: Location) -> None:
+        """Store the filter in a new folder."""
+        self.blocks.write.parquet((location / "blocks").path)
+        shape = {"keys": self.keys, "block_count": self.block_count}
         (location / "shape.json").create_text(json.dumps(shape))
-        return cls.load(location)
 
     @classmethod
     def load(cls, location: Location) -> "BloomTable":
-        """Open a filter that `build` stored."""
+        """Open a filter that `save` stored."""
         shape = json.loads((location / "shape.json").read_text())
         return cls((location / "blocks").read_parquet(_SCHEMA), **shape)
 

@@ -1,18 +1,32 @@
 """Joins for lopsided inputs: a hot key on one side, or a small batch against a huge table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.bloom import BloomTable
 from feedlake.session import shuffle_partitions
 
+# A Bloom filter of this many keys has about 110 MB.
+MAX_FILTER_KEYS = 50_000_000
+_WORTHWHILE_RATIO = 10
+
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for `rows`: from their files, and far too high after a join. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """True if Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def join_lookup(
@@ -35,25 +49,41 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
     if fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def keys_near(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `table`, less most of those that `batch` lacks, found without shuffling `table`.
+
+    This keeps a small load from paying for a shuffle of all history. The batch's keys are sent to
+    the table's scan if they fit a broadcast, and else a Bloom filter of them if that is within
+    `MAX_FILTER_KEYS`. A batch that is larger, or not much smaller than the table, gets all keys.
+    """
+    stored, wanted = table.select(*keys), batch.select(*keys)
+    if fits_broadcast(stored):
+        return stored
+    if fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    if estimated_bytes(wanted) * _WORTHWHILE_RATIO > estimated_bytes(stored):
+        return stored
+    if (key_count := wanted.count()) > MAX_FILTER_KEYS:
+        return stored
+    summary = BloomTable.build(wanted, keys, key_count)
+    broadcast = replace(summary, blocks=F.broadcast(summary.blocks))
+    return broadcast.probe(stored, "_maybe").where("_maybe").drop("_maybe")
+
+
 def without_keys(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `existing`, which holds each key once.
 
-    When a small batch meets a large table, the batch's keys are sent to the table's scan, so the
-    table is never shuffled. The final join is an outer join on purpose: Catalyst would push an
-    anti join below the step that thinned out the hot keys of `rows`.
+    This is an outer join on purpose. Catalyst would push an anti join below the step that thinned
+    out the hot keys of `rows`.
     """
-    keys = list(keys)
-    present, wanted = existing.select(*keys), rows.select(*keys)
-    if not fits_broadcast(present) and fits_broadcast(wanted):
-        present = present.join(F.broadcast(wanted), keys, "left_semi")
-    marked = rows.join(present.withColumn("_present", F.lit(True)), keys, "left")
-    return marked.where(F.col("_present").isNull()).select(*rows.columns)
+    marked = rows.join(existing.selectExpr(*keys, "true AS _present"), list(keys), "left")
+    return marked.where("_present IS NULL").select(*rows.columns)
 
 
 def all_keys(key: str, *tables: DataFrame) -> DataFrame:

@@ -74,9 +74,8 @@ class DailyRun:
         return states
 
     def _ingest(self) -> None:
-        ingest(self.source, TableBackend(self.warehouse), self.options)
-        logged = self.warehouse.run_log.read().where(F.col("run_id") == self.options.run_id)
-        self.warehouse.alerts.insert_absent(alerts.run_alerts(logged))
+        run = ingest(self.source, TableBackend(self.warehouse), self.options)
+        alerts.record_run_alerts(self.warehouse, run.summary, self.options)
 
     def _transform(self) -> None:
         run_transform(self.warehouse).raise_if_failed()

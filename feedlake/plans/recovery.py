@@ -14,7 +14,7 @@ from feedlake.ingestion.routing import staged_decisions
 from feedlake.ingestion.run import RunResult, ingest
 from feedlake.layers import gold, silver
 from feedlake.layers.transform import run_transform
-from feedlake.operators.filters import where_computed
+from feedlake.operators.costly import where_computed
 from feedlake.operators.joins import all_keys, side_by_side, without_keys
 from feedlake.quality.reports import CheckReport, ChecksFailed
 from feedlake.schemas import FEED, RUN_SUMMARY

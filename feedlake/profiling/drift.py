@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_values import is_object, json_type, with_json
-from feedlake.operators.filters import where_computed
+from feedlake.operators.costly import where_computed
 from feedlake.operators.joins import join_lookup
 from feedlake.schemas import FEED
 from feedlake.storage.scratch import stage

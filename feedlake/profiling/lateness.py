@@ -13,7 +13,7 @@ from feedlake.functions.times import (
     seconds_between,
     utc_day,
 )
-from feedlake.operators.filters import where_computed
+from feedlake.operators.costly import where_computed
 from feedlake.operators.ordering import first_row, preceding_max
 from feedlake.operators.quantiles import exact_percentiles
 from feedlake.schemas import FEED, LEDGER_KEY, PAGE_KEY

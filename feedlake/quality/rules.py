@@ -3,16 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import is_object, member, with_json
+from feedlake.functions.json_values import with_member_check
 from feedlake.functions.text import is_blank, or_empty
 from feedlake.functions.times import instant, parse_event_time
-from feedlake.operators.filters import where_computed
+from feedlake.operators.costly import where_computed
 
 SCHEMA = "schema"
 REQUIRED_FIELDS = "required_fields"
@@ -43,11 +41,10 @@ class Rules:
             UNIQUENESS: "duplicate event_id values: ",
         }[rule]
 
-    def has_required_keys(self, payload: str) -> Column:
-        """True if the VARIANT in column `payload` has every required key, even as JSON null."""
-        names = [[key, *self.alternatives.get(key, ())] for key in self.required_keys]
-        found = [F.coalesce(*[member(payload, name) for name in either]) for either in names]
-        return reduce(and_, [value.isNotNull() for value in found], F.lit(True))
+    def check_payloads(self, rows: DataFrame) -> DataFrame:
+        """Add `is_object`, and `has_members`: whether the payload has every required key."""
+        required = [[key, *self.alternatives.get(key, ())] for key in self.required_keys]
+        return with_member_check(rows, "payload", required)
 
     def is_stale(self, event_time: str) -> Column:
         """True for a time more than `max_age` before the clock."""
@@ -56,12 +53,7 @@ class Rules:
 
 def _judged(records: DataFrame, rules: Rules) -> DataFrame:
     """Add `event_time`, and one column per record rule: its failure message, null if it passes."""
-    facts = with_json(records, "payload", "document").select(
-        *records.columns,
-        parse_event_time("occurred_at").alias("event_time"),
-        is_object("payload", "document").alias("is_object"),
-        rules.has_required_keys("document").alias("has_keys"),
-    )
+    facts = rules.check_payloads(records).withColumn("event_time", parse_event_time("occurred_at"))
 
     def naming_the_id(rule: str) -> Column:
         return F.concat(F.lit(rules.complaint(rule)), or_empty("event_id"))
@@ -74,7 +66,7 @@ def _judged(records: DataFrame, rules: Rules) -> DataFrame:
         .when(~F.col("is_object"), "payload must be an object")
         .when(F.col("event_time").isNull(), "occurred_at must be a timestamp")
         .alias(SCHEMA),
-        F.when(~F.col("has_keys"), naming_the_id(REQUIRED_FIELDS)).alias(REQUIRED_FIELDS),
+        F.when(~F.col("has_members"), naming_the_id(REQUIRED_FIELDS)).alias(REQUIRED_FIELDS),
         F.when(rules.is_stale("event_time"), naming_the_id(FRESHNESS)).alias(FRESHNESS),
     )
 
@@ -122,14 +114,12 @@ def revalidate(quarantine: DataFrame, rules: Rules) -> DataFrame:
 
     A record that was refused as a copy stays a copy, whatever the rules.
     """
-    malformed = (
-        is_blank("event_id") | F.col("occurred_at").isNull() | ~is_object("payload", "document")
-    )
+    malformed = is_blank("event_id") | F.col("occurred_at").isNull() | ~F.col("is_object")
     new_rule = (
         F.when(malformed, SCHEMA)
-        .when(~rules.has_required_keys("document"), REQUIRED_FIELDS)
+        .when(~F.col("has_members"), REQUIRED_FIELDS)
         .when(rules.is_stale("occurred_at"), FRESHNESS)
         .when(F.col("failed_rule") == UNIQUENESS, UNIQUENESS)
     )
-    judged = with_json(quarantine, "payload", "document").withColumn("new_rule", new_rule)
-    return judged.drop("document").withColumn("replayable", F.col("new_rule").isNull())
+    judged = rules.check_payloads(quarantine).withColumn("new_rule", new_rule)
+    return judged.drop("is_object", "has_members").withColumn("replayable", F.col("new_rule").isNull())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_values import json_type, with_json
 from feedlake.functions.text import is_blank
+from feedlake.operators.costly import spread_if_small
 from feedlake.operators.joins import join_lookup
 from feedlake.schemas import QUARANTINE_KEY
 from feedlake.storage.scratch import stage
@@ -74,7 +75,7 @@ def cluster_failures(quarantine: DataFrame, min_lift: float = 5.0, min_records:
     A member is a trait of a pattern if at least `min_records` of its records have it, and if it
     is `min_lift` times as common there as elsewhere.
     """
-    records = stage(_shaped(quarantine), "shaped")
+    records = stage(_shaped(spread_if_small(quarantine, *QUARANTINE_KEY)), "shaped")
     shapes = records.groupBy("shape_id", *_SHAPE).agg(F.count("*").alias("records"))
     shapes = stage(shapes, "shapes")
     described = shapes.join(_traits(shapes, min_lift, min_records), "shape_id", "left")

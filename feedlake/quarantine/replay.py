@@ -12,7 +12,7 @@ from feedlake.functions.text import or_empty
 from feedlake.functions.times import instant
 from feedlake.ingestion import writes
 from feedlake.ingestion.options import RunOptions
-from feedlake.ingestion.routing import staged_decisions
+from feedlake.ingestion.routing import decided_ids, staged_decisions
 from feedlake.operators.joins import join_lookup
 from feedlake.operators.ordering import first_row
 from feedlake.quality.rules import Rules, with_first_failure
@@ -85,7 +85,7 @@ def replay_from_source(
 
     warehouse.ledger.delete_matching(wanted)
     writes.store_rows(warehouse, decisions, options)
-    writes.remember(warehouse, decisions, options.clock)
+    writes.remember(warehouse, decided_ids(decisions), options.clock)
     earlier = quarantine.where(F.col("run_id") != options.run_id).select(*QUARANTINE_KEY)
     released = join_lookup(earlier, wanted, LEDGER_KEY, ["run_id"], "left_semi")
     warehouse.quarantine.delete_matching(released)

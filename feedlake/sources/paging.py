@@ -88,7 +88,6 @@ class Reading:
             .fillna({"listed_pages": 0, "records_read": 0})
             .select(
                 FEED,
-                "saved_cursor",
                 (F.col("listed_pages") + (~ended & ~capped).cast("long")).alias("pages_read"),
                 "records_read",
                 capped.alias("capped"),

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.functions.json_values import (
-    encode,
     is_object,
-    json_object,
     json_text,
-    nest,
+    object_around,
     string_value,
     with_json,
 )
 from feedlake.functions.text import is_blank
 from feedlake.functions.times import format_instant, parse_event_time
+from feedlake.operators.costly import spread_if_small
 from feedlake.operators.ordering import numbered, place_in_partition
 from feedlake.schemas import FEED
 from feedlake.sources.feed_folders import folder_name, read_feed_folders
@@ -26,8 +25,7 @@ LINE_SCHEMA = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in MEMBERS) + ">
 
 
 def _line() -> Column:
-    members = {name: nest(name) if name == "payload" else encode(name) for name in MEMBERS}
-    return json_object(members).alias("line_text")
+    return object_around([name for name in MEMBERS if name != "payload"], "payload").alias("line_text")
 
 
 def append_rows(quarantine: DataFrame, folder: Location) -> None:
@@ -69,7 +67,8 @@ def read_lines(location: Location) -> DataFrame:
 
 def with_entries(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `entry`, of `LINE_SCHEMA`; null if the line is no JSON object."""
-    parsed = with_json(lines.where(~is_blank("line_text")), "line_text", "line", keep_numbers=True)
+    filled = spread_if_small(lines.where(~is_blank("line_text")), "line_text")
+    parsed = with_json(filled, "line_text", "line", keep_numbers=True)
     entry = F.when(is_object("line_text", "line"), F.try_variant_get("line", "$", LINE_SCHEMA))
     return parsed.select(*lines.columns, entry.alias("entry"))
 

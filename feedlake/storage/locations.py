@@ -40,6 +40,10 @@ class Location:
         """True if a file or folder is here."""
         return self._files.exists(self._hadoop_path)
 
+    def size_in_bytes(self) -> int:
+        """The size of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> "Location":
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._hadoop_path)

@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import join_lookup, without_keys
+from feedlake.operators.joins import join_lookup, keys_near, without_keys
 from feedlake.operators.ordering import first_row
 from feedlake.schemas import column_names
 from feedlake.storage.locations import Location
@@ -147,10 +147,11 @@ class Store:
 
         If `rows` may hold a key twice, `first_by` names the order in which the first one wins.
         """
+        stored = keys_near(self.read(), rows, self.spec.key)
         rows = self._checked(rows)
         if first_by is not None:
             rows = first_row(rows, self.spec.key, first_by)
-        return without_keys(rows, self.read(), self.spec.key)
+        return without_keys(rows, stored, self.spec.key)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return their number."""
@@ -234,17 +235,14 @@ class Store:
         )
 
     def _write(self, rows: DataFrame, version: Column) -> int:
-        folders = ["version", *self.spec.partitions]
-        written = Observation()
-        (
-            self._placed(self._checked(rows.select(*self.spec.columns)), version)
-            .hint("rebalance", *self.spec.partitions)
-            .observe(written, F.count("*").alias("rows"))
-            .sortWithinPartitions(*folders, *self.spec.sorted_by)
-            .write.mode("append")
-            .partitionBy(*folders)
-            .parquet(self.data.path)
-        )
+        rows = self._placed(self._checked(rows.select(*self.spec.columns)), version)
+        if self.spec.partitions:
+            # Gathers a small slice into one file, and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", *self.spec.partitions)
+        folders, written = ["version", *self.spec.partitions], Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows = rows.sortWithinPartitions(*folders, *self.spec.sorted_by)
+        rows.write.mode("append").partitionBy(*folders).parquet(self.data.path)
         return written.get["rows"]
 
     def _rewrite(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:

@@ -45,13 +45,15 @@ class BatchIngestion:
         warehouse, entry = self._warehouse, self._journal / f"batch-{number}"
         clock = datetime.now(UTC) if self._live_clock else self._options.clock
         options = replace(self._options, run_id=f"{self._options.run_id}-{number}", clock=clock)
-        entry.write_once(lambda: routing.decide(records, warehouse.ledger.read(), options.rules))
+        ledger = warehouse.ledger.read()
+        unchecked = None if entry.exists() else ledger.limit(0)
+        entry.write_once(lambda: routing.decide(records, ledger, options.rules))
         decisions = entry.read_parquet(DECISIONS)
         summary = writes.log_entries(_summarize(records, decisions), options)
         run_together(
             warehouse.spark,
             lambda: writes.store_rows(warehouse, decisions, options),
-            lambda: writes.remember(warehouse, decisions, clock),
+            lambda: writes.remember(warehouse, routing.decided_ids(decisions), clock, unchecked),
             lambda: warehouse.run_log.insert_absent(summary),
         )
 

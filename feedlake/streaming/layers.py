@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.times import utc_day
 from feedlake.layers import gold, silver
-from feedlake.operators.filters import where_computed
+from feedlake.operators.costly import where_computed
 from feedlake.operators.joins import union_all
 from feedlake.storage.locations import Location
 from feedlake.storage.scratch import stage
-from feedlake.storage.store import Store, TableSpec
+from feedlake.storage.store import TableSpec
 from feedlake.storage.warehouse import Warehouse
 from feedlake.streaming.runner import StreamRunner
 
@@ -24,13 +24,6 @@ RUNNING_TOTALS = TableSpec(
 )
 
 
-def upsert_into(table: Store, aggregates: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Store the groups of a streaming aggregation that each batch changes."""
-    return runner.for_each_batch(
-        aggregates, lambda changed, _: table.upsert(stage(changed, "changed")), mode="update"
-    )
-
-
 def stream_silver(
     bronze: DataFrame, quarantine: DataFrame, table: Location, runner: StreamRunner
 ) -> StreamingQuery:
@@ -43,7 +36,7 @@ def stream_gold(
 ) -> StreamingQuery:
     """Update gold from a bronze stream, given a fixed quarantine. The state is one row per day."""
     metrics = gold.daily_metrics(silver.silver_rows(bronze, quarantine))
-    return upsert_into(warehouse.gold, metrics, runner)
+    return runner.for_each_batch(metrics, lambda days, _: warehouse.gold.replace(days), "complete")
 
 
 def _negated(value: Column) -> Column:
@@ -59,7 +52,7 @@ def _signed_changes(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     The state of an id is its event and the times of the batches that brought the event and its
     first refusal. Spark gives each batch one time, which it keeps when the batch is retried.
     """
-    valued = where_computed(silver.with_value(bronze), F.col("value_member").isNotNull())
+    valued = where_computed(silver.with_value(bronze), F.col("has_value"))
     arrivals = union_all(
         valued.select("event_id", utc_day("occurred_at").alias("event_date"), "event_value"),
         quarantine.select("event_id"),
@@ -78,21 +71,26 @@ def _signed_changes(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     return state.select("event_date", "event_value", sign.alias("sign")).dropna(subset="sign")
 
 
+def _summed_by_day(amounts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("event_count", "value_count", "total_value")]
+    return amounts.groupBy("event_date").agg(*sums, F.max("last_batch").alias("last_batch"))
+
+
 def _apply_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> None:
     """Add a batch to the running totals, unless they have it already, and rewrite its gold days."""
     totals, sign, value = warehouse.store(RUNNING_TOTALS), F.col("sign"), F.col("event_value")
-    deltas = changes.select(
+    amounts = changes.select(
         "event_date",
         sign.alias("event_count"),
         F.when(value.isNull(), 0).otherwise(sign).alias("value_count"),
         F.when(sign > 0, value).otherwise(_negated(value)).alias("total_value"),
         F.lit(number).alias("last_batch"),
     )
+    # Spark commits a batch's state while its rows are read, so a retried batch is read too.
+    deltas = stage(_summed_by_day(amounts), "deltas")
     in_this_batch = F.col("last_batch") == number
-    unapplied = deltas.join(totals.read().where(in_this_batch), "event_date", "left_anti")
-    sums = [F.sum(name).alias(name) for name in ("event_count", "value_count", "total_value")]
-    days = union_all(totals.read(), unapplied).groupBy("event_date")
-    totals.replace(days.agg(*sums, F.max("last_batch").alias("last_batch")))
+    if totals.read().where(in_this_batch).isEmpty():
+        totals.replace(_summed_by_day(union_all(totals.read(), deltas)))
 
     changed = totals.read().where(in_this_batch)
     if changed_days := warehouse.gold.slices_of(changed):

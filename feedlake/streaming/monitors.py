@@ -13,7 +13,6 @@ from feedlake.schemas import FEED, RUN_KEY
 from feedlake.storage.scratch import stage
 from feedlake.storage.store import Slicing, TableSpec
 from feedlake.storage.warehouse import Warehouse
-from feedlake.streaming.layers import upsert_into
 from feedlake.streaming.runner import StreamRunner
 
 QUARANTINE_COUNTS = TableSpec(
@@ -48,7 +47,10 @@ def count_quarantine(
     counts = quarantine.groupBy(FEED, day, "failed_rule").agg(
         F.count("*").alias("row_count"), F.max("quarantined_at").alias("last_at")
     )
-    return upsert_into(warehouse.store(QUARANTINE_COUNTS), counts, runner)
+    table = warehouse.store(QUARANTINE_COUNTS)
+    return runner.for_each_batch(
+        counts, lambda changed, _: table.upsert(stage(changed, "changed")), "update"
+    )
 
 
 def _streak_alerts(stretched: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Each job gets its input in several batches, and is stopped and resumed between them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,15 @@ from feedlake.streaming.cursors import FETCHED_RECORDS, CursorStream, StoredPage
 from feedlake.streaming.dedup import drop_recent_repeats
 from feedlake.streaming.ingestion import BatchIngestion
 from feedlake.streaming.replay import DELIVERIES, Replay, run_replayed
-from feedlake.streaming.runner import StreamRunner, read_appended
-
-
-def _runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(scratch(spark, "progress"))
+from feedlake.streaming.runner import read_appended
 
 
 def stream_ingest_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all pages into empty stores, and return the records that landed or were refused."""
-    snapshot, runner = Snapshot(spark, folder), _runner(spark)
+    snapshot = Snapshot(spark, folder)
     pages = Replay.in_order_of(snapshot.table("feed_records"), F.col("page_no"))
     ingestion = BatchIngestion(snapshot.trial_warehouse(), RunOptions(SNAPSHOT_CLOCK))
-    run_replayed(lambda: ingestion.start(pages.stream, runner), pages)
+    run_replayed(partial(ingestion.start, pages.stream), pages)
     return ingestion.decisions().select(*RECORD_KEY, "event_id", "outcome", "failed_rule")
 
 
@@ -49,58 +47,54 @@ def stream_cursor_source(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze into a silver table, and return that table."""
     bronze, quarantine = Snapshot(spark, folder).tables("raw_events", "quarantine_events")
-    events, runner = Replay.in_any_order(bronze, "event_id"), _runner(spark)
-    table = scratch(spark, "silver")
-    run_replayed(lambda: layers.stream_silver(events.stream, quarantine, table, runner), events)
+    events, table = Replay.in_any_order(bronze, "event_id"), scratch(spark, "silver")
+    run_replayed(partial(layers.stream_silver, events.stream, quarantine, table), events)
     return read_appended(table, schemas.SILVER_EVENTS)
 
 
 def stream_gold_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Stream bronze into the daily metrics, and return the gold table."""
-    snapshot, runner = Snapshot(spark, folder), _runner(spark)
+    snapshot = Snapshot(spark, folder)
     bronze, quarantine = snapshot.tables("raw_events", "quarantine_events")
     events, warehouse = Replay.in_any_order(bronze, "event_id"), snapshot.trial_warehouse()
-    run_replayed(lambda: layers.stream_gold(events.stream, quarantine, warehouse, runner), events)
+    run_replayed(partial(layers.stream_gold, events.stream, quarantine, warehouse), events)
     return warehouse.gold.read()
 
 
 def stream_gold_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both bronze and quarantine into the daily metrics, and return the gold table."""
-    snapshot, runner = Snapshot(spark, folder), _runner(spark)
+    snapshot = Snapshot(spark, folder)
     events = Replay.in_any_order(snapshot.table("raw_events"), "event_id")
     refusals = Replay.in_any_order(snapshot.table("quarantine_events"), *QUARANTINE_KEY)
     warehouse = snapshot.trial_warehouse()
-
-    def start():
-        return layers.stream_gold_with_retractions(events.stream, refusals.stream, warehouse, runner)
-
+    start = partial(layers.stream_gold_with_retractions, events.stream, refusals.stream, warehouse)
     run_replayed(start, events, refusals)
     return warehouse.gold.read()
 
 
 def stream_dedup_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all deliveries through a three-day memory of ids, and return those let through."""
-    source, runner = Snapshot(spark, folder).source(), _runner(spark)
+    source = Snapshot(spark, folder).source()
     dated = source.records.join(source.pages, PAGE_KEY).select(*LEDGER_KEY, "published_at").dropna()
     deliveries = Replay.in_order_of(dated, F.unix_micros("published_at"))
     firsts, table = drop_recent_repeats(deliveries.stream), scratch(spark, "deliveries")
-    run_replayed(lambda: runner.append_to(firsts, table, large_state=True), deliveries)
+    run_replayed(lambda runner: runner.append_to(firsts, table, large_state=True), deliveries)
     return read_appended(table, dated.schema.toDDL())
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream quarantine into its counts by feed, day and rule, and return that table."""
-    snapshot, runner = Snapshot(spark, folder), _runner(spark)
+    snapshot = Snapshot(spark, folder)
     refusals = Replay.in_any_order(snapshot.table("quarantine_events"), *QUARANTINE_KEY)
     warehouse = snapshot.trial_warehouse()
-    run_replayed(lambda: monitors.count_quarantine(refusals.stream, warehouse, runner), refusals)
+    run_replayed(partial(monitors.count_quarantine, refusals.stream, warehouse), refusals)
     return warehouse.store(monitors.QUARANTINE_COUNTS).read()
 
 
 def stream_zero_streak_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the run log past the outage watch, and return the alerts that it raised."""
-    snapshot, runner = Snapshot(spark, folder), _runner(spark)
+    snapshot = Snapshot(spark, folder)
     log = Replay.in_order_of(snapshot.table("ingest_runs"), F.unix_micros("started_at"))
     warehouse = snapshot.trial_warehouse()
-    run_replayed(lambda: monitors.watch_streaks(log.stream, warehouse, runner), log)
+    run_replayed(partial(monitors.watch_streaks, log.stream, warehouse), log)
     return warehouse.store(monitors.STREAK_ALERTS).read()

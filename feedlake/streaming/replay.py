@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.storage.scratch import scratch
+from feedlake.streaming.runner import StreamRunner
 
 DELIVERIES = 3
+_BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 class Replay:
@@ -22,6 +24,7 @@ class Replay:
         folder = scratch(rows.sparkSession, "replay")
         self._held, self._arrived = folder / "held", (folder / "arrived").make_folder()
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._held.path)
+        self.stored_bytes = self._held.size_in_bytes()
         reader = rows.sparkSession.readStream.schema(rows.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(self._arrived.path)
 
@@ -44,9 +47,16 @@ class Replay:
             files.move_to(self._arrived / str(number))
 
 
-def run_replayed(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """For each delivery in turn: let it arrive, start the job, and wait until it has stopped."""
+def run_replayed(start: Callable[[StreamRunner], StreamingQuery], *replays: Replay) -> None:
+    """For each delivery in turn: let it arrive, start the job, and wait until it has stopped.
+
+    The whole input is known here, so the job's state gets as many partitions as its size needs.
+    """
+    spark = replays[0].stream.sparkSession
+    by_size = sum(replay.stored_bytes for replay in replays) // _BYTES_PER_STATE_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    runner = StreamRunner(scratch(spark, "progress"), state_partitions=partitions)
     for number in range(DELIVERIES):
         for replay in replays:
             replay.deliver(number)
-        start().awaitTermination()
+        start(runner).awaitTermination()

@@ -25,16 +25,22 @@ class StreamRunner:
 
     With an `interval` such as '1 minute' it runs until it is stopped. Without one it works off what
     has arrived and then ends, which suits a scheduler. Either way the next start resumes.
+
+    `state_partitions` is fixed by the first start. It defaults to the session's shuffle partitions.
     """
 
     checkpoint: Location
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         """Start the query."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
-        with scoped_settings(self.checkpoint.spark, STATE_ON_DISK if large_state else {}):
+        settings = dict(STATE_ON_DISK) if large_state else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with scoped_settings(self.checkpoint.spark, settings):
             return writer.start()
 
     def for_each_batch(
