@@ -8,6 +8,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from feedlake.quality.contract_config import load_contracts
 from feedlake.quality.dataset_contracts import check_contracts, read_datasets
 from feedlake.quality.reports import CheckReport
 from feedlake.quarantine import metrics, rendering, replay
+from feedlake.registry import snapshot_queries
 from feedlake.session import build_session, local_rows
 from feedlake.sources.snapshot import Snapshot
 from feedlake.sources.web_api import HttpTransport, WebPages
@@ -36,6 +38,7 @@ from feedlake.streaming.polling import poll_feeds
 
 # The flags of all subcommands, as `argparse` takes them.
 FLAGS = {
+    "name": {"choices": snapshot_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--location": {"required": True, "help": "where the warehouse, or file storage, lies"},
     "--target": {"default": PRODUCTION, "help": "the environment within the location"},
     "--source": {"required": True, "help": "the folder with the input tables, as <name>.parquet"},
@@ -58,6 +61,10 @@ FLAGS = {
     "--days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "--name-like": {"required": True, "help": "an SQL LIKE pattern of feed names"},
     "--keep-days": {"type": int, "default": 30, "help": "how long ids stay in the ledger"},
+    "--event-type": {"default": alerts.TASK_FAILURE, "help": "the kind of alert"},
+    "--job": {"default": DailyRun.name, "help": "the job that the alert is about"},
+    "--task-id": {"help": "the task that the alert is about"},
+    "--message": {"required": True, "help": "what happened"},
     "--webhook-url": {"required": True, "help": "where to post the alerts"},
 }
 _WAREHOUSE = ("--location", "--target")
@@ -92,9 +99,9 @@ class Commands:
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
         self._spark = spark
         self._args = arguments
-        fields = RunOptions.__dataclass_fields__
         given = {name: value for name, value in vars(arguments).items() if value is not None}
-        self._options = RunOptions(**{name: given[name] for name in fields if name in given})
+        settings = given.keys() & {field.name for field in fields(RunOptions)}
+        self._options = RunOptions(**{name: given[name] for name in settings})
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -104,6 +111,11 @@ class Commands:
     def _inputs(self) -> Snapshot:
         return Snapshot(self._spark, self._args.source)
 
+    @_command("name", "--source")
+    def query(self) -> None:
+        """Run a ready-made query over a snapshot folder, which is not changed."""
+        _print_rows(snapshot_queries()[self._args.name](self._spark, self._args.source))
+
     @_command(*_WAREHOUSE, "--source")
     def bootstrap(self) -> None:
         """Create the stores and load existing state into them."""
@@ -210,10 +222,19 @@ class Commands:
         """Move old ids from the ledger to its archive."""
         ledger.archive_ids(self._warehouse, self._options.clock - timedelta(self._args.keep_days))
 
+    @_command(*_WAREHOUSE, "--event-type", "--job", "--message", "--run-id", "--task-id")
+    def raise_alert(self) -> None:
+        """Record an alert by hand or from a scheduler's failure hook, for send-alerts to post."""
+        args, run_id = self._args, self._options.run_id
+        alerts.record_job_alert(
+            self._warehouse, args.event_type, args.job, args.message, run_id, args.task_id
+        )
+
     @_command(*_WAREHOUSE, "--webhook-url")
     def send_alerts(self) -> bool:
         """Post the alerts that have not been delivered yet."""
-        attempts = webhook.deliver_alerts(self._warehouse, webhook.http_sender(self._args.webhook_url))
+        send = webhook.http_sender(self._args.webhook_url)
+        attempts = webhook.deliver_alerts(self._warehouse, send)
         _print_rows(attempts.drop("body"))
         return attempts.where("error IS NOT NULL").isEmpty()
 

@@ -48,7 +48,7 @@ _JSON_TYPES = {
 
 
 def _sequence_pattern(brackets: str, element: str) -> str:
-    """Brackets go by their codes, as `explain("codegen")` fails on a pattern with unmatched ones."""
+    """Brackets go by their codes, as `explain("codegen")` fails on unmatched ones."""
     opening, closing = (rf"\x{ord(bracket):x}" for bracket in brackets)
     return f"{opening}(?:{element}(?:, ?+(?!{closing})|(?={closing})))*+{closing}"
 

@@ -20,7 +20,7 @@ from feedlake.storage.warehouse import PRODUCTION, Warehouse, read_feeds
 
 @dataclass(frozen=True)
 class Progress:
-    """Where the feeds stand: their cursors, their known ids, and feeds whose state is unreadable."""
+    """The feeds' cursors and known ids, and the feeds whose state is unreadable."""
 
     cursors: DataFrame
     known_ids: DataFrame

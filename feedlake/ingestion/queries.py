@@ -9,6 +9,7 @@ from feedlake.ingestion import routing, writes
 from feedlake.ingestion.backends import FileBackend, TableBackend
 from feedlake.ingestion.backlog import plan_drain
 from feedlake.ingestion.options import RunOptions
+from feedlake.ingestion.outcome import work_out
 from feedlake.ingestion.run import ingest
 from feedlake.quality.rules import Rules
 from feedlake.schemas import FEED, RECORD_KEY, RUN_SUMMARY
@@ -66,6 +67,12 @@ def ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_abort_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run without quarantine: where each feed would abort, and with which messages."""
+    options = RunOptions(SNAPSHOT_CLOCK, quarantine=False)
+    return work_out(*_next_run(Snapshot(spark, folder)), options).aborts
+
+
 def ingest_unvalidated(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed as trusted, with validation off, and return each record's outcome."""
     snapshot = Snapshot(spark, folder)
@@ -75,6 +82,14 @@ def ingest_unvalidated(spark: SparkSession, folder: str) -> DataFrame:
     return routed.select(*RECORD_KEY, "event_id", "outcome")
 
 
+def ingest_unchecked(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every feed with neither validation nor quarantine, so that copies in a page pass too."""
+    snapshot = Snapshot(spark, folder)
+    backend = TableBackend(snapshot.trial_warehouse(CHECKPOINTS, LEDGER), use_bronze=False)
+    options = RunOptions(SNAPSHOT_CLOCK, validate=False, quarantine=False)
+    return ingest(snapshot.source(), backend, options).summary.select(FEED, *RUN_SUMMARY)
+
+
 def ingest_file_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed on file storage; return its summary and the size of its new checkpoint."""
     snapshot = Snapshot(spark, folder)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'raw_events' AS model_name, unnest(['event_id', 'occurred_at', 'payload']) AS column_name,
+    SELECT 'raw_events' AS model_name,
+        unnest(['event_id', 'occurred_at', 'payload']) AS column_name,
         unnest([event_id, occurred_at::VARCHAR, payload]) AS cell
     FROM raw_events
     UNION ALL

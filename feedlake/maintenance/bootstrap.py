@@ -47,7 +47,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     times = [
         warehouse.store(spec)
         .read()
-        .select(F.lit(spec.name).alias("store_name"), F.col(TIME_COLUMNS[spec.name]).alias("moment"))
+        .selectExpr(f"'{spec.name}' AS store_name", f"{TIME_COLUMNS[spec.name]} AS moment")
         for spec in INGESTION_STATE
     ]
     return (

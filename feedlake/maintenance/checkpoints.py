@@ -21,17 +21,16 @@ def restore_from_log(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """
     finished = log.dropna(subset=["finished_at", "final_cursor"])
     last_runs = first_row(finished, [FEED], [F.desc("finished_at"), F.desc("run_id")])
-    kept = F.col("finished_at").isNull() | (F.col("finished_at") < F.col("updated_at"))
-    action = F.when(kept, "kept").when(F.col("updated_at").isNull(), "inserted").otherwise("updated")
-    merged = (
-        warehouse.checkpoints.read()
-        .join(last_runs, FEED, "full")
-        .select(
-            FEED,
-            F.when(kept, F.col("saved_cursor")).otherwise(F.col("final_cursor")).alias("saved_cursor"),
-            F.greatest("updated_at", "finished_at").alias("updated_at"),
-            action.alias("merge_action"),
-        )
+    kept = F.expr("finished_at IS NULL OR finished_at < updated_at")
+    is_new = F.col("updated_at").isNull()
+    action = F.when(kept, "kept").when(is_new, "inserted").otherwise("updated")
+    cursor = F.when(kept, F.col("saved_cursor")).otherwise(F.col("final_cursor"))
+    both = warehouse.checkpoints.read().join(last_runs, FEED, "full")
+    merged = both.select(
+        FEED,
+        cursor.alias("saved_cursor"),
+        F.greatest("updated_at", "finished_at").alias("updated_at"),
+        action.alias("merge_action"),
     )
     merged = stage(merged, "checkpoints")
     warehouse.checkpoints.replace(merged)

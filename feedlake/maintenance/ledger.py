@@ -77,7 +77,7 @@ def silent_drops(ledger: DataFrame, bronze: DataFrame, quarantine: DataFrame) ->
     in_quarantine = refused.join(ledger, LEDGER_KEY, "left_anti")
 
     def findings(name: str, rows: DataFrame, seen_at: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("finding"), *LEDGER_KEY, F.col(seen_at).alias("seen_at"))
+        return rows.selectExpr(f"'{name}' AS finding", *LEDGER_KEY, f"{seen_at} AS seen_at")
 
     return union_all(
         findings("lost", lost, "processed_at"),

@@ -10,6 +10,8 @@ FROM (
     FROM feed_checkpoints
     FULL JOIN (
         FROM ingest_runs WHERE finished_at IS NOT NULL AND final_cursor IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY pipeline_name ORDER BY finished_at DESC, run_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY pipeline_name ORDER BY finished_at DESC, run_id DESC
+        ) = 1
     ) USING (pipeline_name)
 )

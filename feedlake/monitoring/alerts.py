@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.writes import log_entries
 from feedlake.monitoring.runs import finished_runs
-from feedlake.schemas import FEED, RUN_SUMMARY
+from feedlake.schemas import ALERTS, FEED, RUN_SUMMARY
+from feedlake.session import local_rows
 from feedlake.storage.warehouse import Warehouse
 
 ZERO_RECORDS = "zero_record_ingestion"
@@ -17,7 +18,7 @@ TASK_FAILURE = "task_failure"
 _OPTIONAL_MEMBERS = ("summary", "dag_id", "task_id", "run_id")
 
 
-def as_alerts(rows: DataFrame, **details: Column) -> DataFrame:
+def _with_body(rows: DataFrame, **details: Column) -> DataFrame:
     """Add the `body` to rows of run id, `event_type`, feed and `message`.
 
     `details` gives values to the optional members: summary, dag_id, task_id and run_id.
@@ -34,7 +35,9 @@ def _raised(condition: Column, event_type: str, message: Column) -> Column:
     return F.when(condition, alert)
 
 
-def run_alerts(log: DataFrame, on_zero_records: bool = True, on_quarantine: bool = True) -> DataFrame:
+def run_alerts(
+    log: DataFrame, on_zero_records: bool = True, on_quarantine: bool = True
+) -> DataFrame:
     """An alert for each finished run that ingested nothing, and for each that refused records."""
     nothing_new = _raised(
         (F.col("records_ingested") == 0) & F.lit(on_zero_records),
@@ -49,7 +52,7 @@ def run_alerts(log: DataFrame, on_zero_records: bool = True, on_quarantine: bool
         ),
     )
     raised = finished_runs(log).select("*", F.inline(F.array(nothing_new, refusals)))
-    return as_alerts(raised.dropna(subset="event_type"), summary=F.struct(*RUN_SUMMARY))
+    return _with_body(raised.dropna(subset="event_type"), summary=F.struct(*RUN_SUMMARY))
 
 
 def record_run_alerts(
@@ -62,3 +65,14 @@ def record_run_alerts(
     """Add the alerts of the run with this `summary` to the table; return how many were new."""
     raised = run_alerts(log_entries(summary, options), on_zero_records, on_quarantine)
     return warehouse.alerts.insert_absent(raised)
+
+
+def record_job_alert(
+    warehouse: Warehouse, event_type: str, job: str, message: str, run_id: str, task_id: str | None
+) -> None:
+    """Add one alert about a run of the job `job`, or about one of its tasks, unless it is there."""
+    subject = run_id if task_id is None else f"{run_id}/{task_id}"
+    alert = local_rows(warehouse.spark, [(subject, event_type, job, message, None)], ALERTS)
+    details = {"dag_id": job, "task_id": task_id, "run_id": run_id}
+    literals = {name: F.lit(value).cast("string") for name, value in details.items()}
+    warehouse.alerts.insert_absent(_with_body(alert, **literals))

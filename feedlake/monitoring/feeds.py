@@ -19,7 +19,7 @@ def checkpoint_ages(
     clock: datetime,
     max_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """The state that each feed would resume from; `stale` if it is missing or over `max_age` old."""
+    """The state that each feed would resume from; `stale` if missing or over `max_age` old."""
     ledger_sizes = ledger.groupBy(FEED).agg(F.count("*").alias("ledger_ids"))
     updated_at = F.col("updated_at")
     known_ids = F.when(updated_at.isNotNull(), F.col("ledger_ids"))
@@ -58,7 +58,7 @@ def data_freshness(
 
 
 def health_report(reading: Reading, log: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """For incident triage: each feed's backlog, last good run, crashes and main quarantine cause."""
+    """Each feed's backlog, last good run, crashes and main cause of quarantine."""
     backlog = (
         reading.counted_pages()
         .groupBy(FEED)

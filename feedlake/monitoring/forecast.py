@@ -66,9 +66,10 @@ class VolumeModel:
         own = runs.groupBy(FEED, "weekday").agg(
             _median(records).alias("own_median"), F.count("*").alias("own_runs")
         )
-        usual = f"(own_runs * own_median + {PRIOR_RUNS} * level * factor) / (own_runs + {PRIOR_RUNS})"
+        weighted = f"own_runs * own_median + {PRIOR_RUNS} * level * factor"
+        usual = f"({weighted}) / (own_runs + {PRIOR_RUNS}) AS usual_records"
         both = levels.join(own, [FEED, "weekday"], "left").fillna(0)
-        return cls(week, both.selectExpr(FEED, "weekday", f"{usual} AS usual_records"))
+        return cls(week, both.selectExpr(FEED, "weekday", usual))
 
     def save(self, location: Location) -> None:
         """Store the model as two Parquet tables."""
@@ -86,7 +87,8 @@ class VolumeModel:
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `expected_records`, which depends only on each run's feed and `started_at`."""
-        matched = join_lookup(_with_weekday(runs), self.feeds, [FEED, "weekday"], ["run_id"], "left")
+        dated = _with_weekday(runs)
+        matched = join_lookup(dated, self.feeds, [FEED, "weekday"], ["run_id"], "left")
         expected = F.greatest(F.coalesce("usual_records", "new_feed_records"), F.lit(0.0))
         return matched.join(F.broadcast(self.week), "weekday").select(
             *runs.columns, expected.alias("expected_records")

@@ -16,6 +16,8 @@ FULL JOIN (
 FULL JOIN (
     SELECT pipeline_name, sum(refused) AS quarantine_rows,
         first(failed_rule ORDER BY refused DESC, failed_rule) AS top_rule
-    FROM (SELECT pipeline_name, failed_rule, count(*) AS refused FROM quarantine_events GROUP BY ALL)
+    FROM (
+        SELECT pipeline_name, failed_rule, count(*) AS refused FROM quarantine_events GROUP BY ALL
+    )
     GROUP BY ALL
 ) USING (pipeline_name)

@@ -1,6 +1,7 @@
 SELECT pipeline_name, count(payload) AS landed_events,
     count(*) FILTER (occurred_at > TIMESTAMPTZ '2026-07-15 12:00:00+00') AS future_events,
-    max(occurred_at) FILTER (occurred_at <= TIMESTAMPTZ '2026-07-15 12:00:00+00') AS newest_event_at,
+    max(occurred_at) FILTER (occurred_at <= TIMESTAMPTZ '2026-07-15 12:00:00+00')
+        AS newest_event_at,
     max(ingested_at) AS newest_load_at,
     coalesce(newest_event_at < TIMESTAMPTZ '2026-07-08 12:00:00+00', true) AS stale
 FROM processed_event_ids

@@ -47,7 +47,7 @@ def exhausted_tasks(attempts: DataFrame, tries: int = AUTOMATIC_TRIES) -> DataFr
 
 
 def sla_report(attempts: DataFrame, deadline: timedelta = timedelta(hours=8)) -> DataFrame:
-    """Per feed and day: when the run completed, whether before the UTC `deadline`, and its severity.
+    """Per feed and day: when the run completed, if before the UTC `deadline`, and its severity.
 
     It is 'high' if a task never succeeded, 'medium' after a manual rerun, and 'low' after a retry.
     """

@@ -18,7 +18,7 @@ _BLOCK_BITS = 16
 
 
 def _segments(links: DataFrame) -> DataFrame:
-    """Add `tail`, the last node of each node's segment, and `to_tail`, the steps that lead there."""
+    """Add `tail`, the last node of each node's segment, and `to_tail`, the steps to it."""
     backwards = Window.partitionBy("chain", "_block").orderBy(F.desc("node"))
     continues = F.coalesce(F.col("successor") == F.lag("node").over(backwards), F.lit(False))
     so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -19,7 +19,7 @@ _SALTS_PER_TASK = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size for `rows`: from their files, and far too high after a join. Runs no job."""
+    """The planner's size for `rows`, found without a job. After a join it is far too high."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

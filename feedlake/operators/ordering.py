@@ -58,19 +58,19 @@ def _with_preceding(
     """Aggregate each row's predecessors: `_local` those in its slice, `_carry` those before it."""
     slices = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     slices = stage(slices, "slices")
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order)
     preceding = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*preceding)
+    earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*preceding)
     # Only the first group of a slice can have begun earlier, so this has at most a row per slice.
     carries = (
         slices.groupBy(*group, "_slice")
         .agg(aggregate(value).alias("_total"))
-        .withColumn("_carry", aggregate(F.col("_total")).over(earlier_slices.rowsBetween(*preceding)))
+        .withColumn("_carry", aggregate(F.col("_total")).over(earlier_slices))
         .where(F.col("_carry").isNotNull())
         .drop("_total")
     )
     return (
-        slices.withColumn("_local", aggregate(value).over(earlier_rows.rowsBetween(*preceding)))
+        slices.withColumn("_local", aggregate(value).over(earlier_rows))
         .join(F.broadcast(carries), [*group, "_slice"], "left")
         .select(*rows.columns, "_local", "_carry")
     )
@@ -80,8 +80,8 @@ def preceding_sum(
     rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add column `name`: the sum of `value` over the group's earlier rows, 0 if there are none."""
-    total = F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))
-    return _with_preceding(rows, group, order, value, F.sum).select(*rows.columns, total.alias(name))
+    total = (F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))).alias(name)
+    return _with_preceding(rows, group, order, value, F.sum).select(*rows.columns, total)
 
 
 def preceding_max(

@@ -6,7 +6,7 @@ so it can be started again by itself.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
@@ -89,26 +89,24 @@ class DailyRun:
         try:
             step()
         except Exception as error:
-            self._alert(task, error)
+            reason = str(error).strip().partition("\n")[0] or type(error).__name__
+            message = f"Task {task} failed in DAG {self.name}: {reason}"
+            alerts.record_job_alert(
+                self.warehouse, alerts.TASK_FAILURE, self.name, message, self.options.run_id, task
+            )
             return error
         return None
 
-    def _alert(self, task: str, error: Exception) -> None:
-        reason = str(error).strip().partition("\n")[0] or type(error).__name__
-        failure = local_rows(
-            self.warehouse.spark,
-            [(f"{self.options.run_id}/{task}", alerts.TASK_FAILURE, self.name, reason)],
-            "run_id STRING, event_type STRING, pipeline_name STRING, reason STRING",
-        ).withColumn("message", F.concat(F.lit(f"Task {task} failed in DAG {self.name}: "), "reason"))
-        details = {"dag_id": self.name, "task_id": task, "run_id": self.options.run_id}
-        literals = {member: F.lit(value) for member, value in details.items()}
-        self.warehouse.alerts.insert_absent(alerts.as_alerts(failure, **literals))
+    @property
+    def _run_date(self) -> date:
+        return as_utc(self.options.clock).date()
 
     def _tries_so_far(self) -> dict[str, int]:
-        today = (F.col(FEED) == self.name) & (F.col("run_date") == as_utc(self.options.clock).date())
+        today = (F.col(FEED) == self.name) & (F.col("run_date") == self._run_date)
         attempts = self.warehouse.store(TASK_LOG).read().where(today)
         return dict(attempts.groupBy("task_id").agg(F.max("try_number")).collect())
 
     def _log(self, attempt: tuple) -> None:
-        row = (self.name, as_utc(self.options.clock).date(), *attempt)
-        self.warehouse.store(TASK_LOG).append(local_rows(self.warehouse.spark, [row], TASK_LOG.schema))
+        task_log = self.warehouse.store(TASK_LOG)
+        row = (self.name, self._run_date, *attempt)
+        task_log.append(local_rows(task_log.spark, [row], TASK_LOG.schema))

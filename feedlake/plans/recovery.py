@@ -39,13 +39,14 @@ def run_again(warehouse: Warehouse, source: PagedSource, options: RunOptions) ->
 
 
 def run_halfway(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> None:
-    """A crash drill: store the rows of the first half of each feed's pages, and save no progress."""
+    """A crash drill: store the first half of each feed's pages, and save no progress."""
     progress = TableBackend(warehouse).load_progress(options.feeds)
     reading = resume(source.only(options.feeds), progress.cursors)
     halves = reading.pages.groupBy(FEED).agg(F.expr("(count(*) + 1) DIV 2").alias("half"))
     pages = with_feed_values(reading.in_read_order().pages, halves).where("read_order <= half")
     records = replace(reading, pages=stage(pages, "first-half")).records()
-    writes.store_rows(warehouse, staged_decisions(records, progress.known_ids, options.rules), options)
+    decisions = staged_decisions(records, progress.known_ids, options.rules)
+    writes.store_rows(warehouse, decisions, options)
 
 
 def reset_progress(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> None:
@@ -89,7 +90,8 @@ def backfill_days(
 
     Cursors and ledger are neither used nor changed.
     """
-    before = gold.daily_metrics(silver.silver_rows(warehouse.bronze.read(), warehouse.quarantine.read()))
+    bronze, quarantine = warehouse.bronze.read(), warehouse.quarantine.read()
+    before = gold.daily_metrics(silver.silver_rows(bronze, quarantine))
     records = resume(source.only(options.feeds), warehouse.checkpoints.read().limit(0)).records()
     timed = records.withColumn("event_time", parse_event_time("occurred_at"))
     in_window = where_computed(timed, utc_day("event_time").between(first_day, last_day))
@@ -98,7 +100,9 @@ def backfill_days(
     return gold.compare_gold(before, gold.rebuild_gold(warehouse))
 
 
-def rebuild_everything(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> CheckReport:
+def rebuild_everything(
+    warehouse: Warehouse, source: PagedSource, options: RunOptions
+) -> CheckReport:
     """Empty the stores and layers, ingest all feeds from the start, then build and test."""
     if options.feeds is not None:
         raise ValueError("a full rebuild empties the stores of all feeds, so it must run them all")

@@ -23,7 +23,8 @@ SELECT pipeline_name,
     (coalesce(sum(record_count), 0) - count(lands) - count(*) FILTER (lands AND copied_on_page))
         ::BIGINT AS duplicates_skipped,
     count(*) FILTER (NOT lands OR copied_on_page) AS records_quarantined,
-    coalesce(max(if(record_count > 0, page_cursor, next_cursor)) FILTER (is_end), '') AS final_cursor
+    coalesce(max(if(record_count > 0, page_cursor, next_cursor)) FILTER (is_end), '')
+        AS final_cursor
 FROM (
     SELECT pipeline_name FROM ingest_incremental
     UNION ALL BY NAME FROM second_pages

@@ -21,7 +21,7 @@ from feedlake.storage.scratch import stage
 
 
 def arrival_lags(bronze: DataFrame) -> DataFrame:
-    """Per load day: its early and its day-late rows, and exact percentiles of the lag in seconds."""
+    """Per load day: its early and day-late rows, and exact percentiles of the lag in seconds."""
     lag = F.col("lag")
     lags = bronze.select(
         utc_day("ingested_at").alias("load_date"),

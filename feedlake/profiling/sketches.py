@@ -35,7 +35,10 @@ class DistinctIdSketches:
 
     def estimates(self) -> DataFrame:
         """Exact `deliveries` and estimated `distinct_ids` over all loads, per feed and overall."""
-        merged = [F.sum("deliveries").alias("deliveries"), F.hll_union_agg("sketch").alias("sketch")]
+        merged = [
+            F.sum("deliveries").alias("deliveries"),
+            F.hll_union_agg("sketch").alias("sketch"),
+        ]
         stored = self._location.read_parquet(self._SCHEMA)
         per_feed = stored.groupBy(FEED).agg(*merged)
         groups = stored.groupBy(F.pmod(F.hash(FEED), F.lit(_MERGE_GROUPS))).agg(*merged)

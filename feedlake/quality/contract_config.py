@@ -23,6 +23,11 @@ class Contract:
     row_rules: list[RowRule]
     value_rules: list[ValueRule]
 
+    @property
+    def rule_names(self) -> list[str]:
+        """The kinds of the row rules and then of the value rules."""
+        return [rule.kind for rule in (*self.row_rules, *self.value_rules)]
+
 
 @dataclass(frozen=True)
 class ContractConfig:

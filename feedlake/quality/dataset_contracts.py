@@ -21,7 +21,6 @@ RESULT_SCHEMA = (
     "contract_name STRING, contract_version STRING, rule_name STRING, rows_checked BIGINT, "
     "failed_rows BIGINT, check_status STRING"
 )
-_ALL_ROWS = "rows"
 
 
 def export_datasets(config: ContractConfig, tables: Tables, folder: Location) -> Tables:
@@ -43,35 +42,34 @@ def read_datasets(config: ContractConfig, folder: Location) -> Tables:
     return {name: read_csv(folder / f"{name}.csv", schema) for name, schema in schemas}
 
 
-def _check(contract: Contract, tables: Tables) -> list[tuple]:
-    """One result per rule: its name, the rows checked, the rows that fail, and its status."""
+def _count_failures(contract: Contract, tables: Tables) -> tuple[int, list[int]]:
+    """The table's number of rows, and how many fail each of `rule_names`, from one query."""
     rows = tables[contract.table]
-    rules = [*contract.row_rules, *contract.value_rules]
-    tally = {id(rule): f"rule_{number}" for number, rule in enumerate(rules)}
-    row_tallies = [F.count_if(rule.fails()).alias(tally[id(rule)]) for rule in contract.row_rules]
-    value_tallies = [
-        rule.failing_values(rows, tables).select(F.col("count").alias(tally[id(rule)]))
-        for rule in contract.value_rules
+    by_row = [
+        F.count_if(rule.fails()).alias(f"row_{n}") for n, rule in enumerate(contract.row_rules)
     ]
-    tallies = union_all(rows.agg(F.count("*").alias(_ALL_ROWS), *row_tallies), *value_tallies)
-    checked, *failures = tallies.agg(*[F.sum(column) for column in tallies.columns]).first()
-    return [
-        (rule.kind, checked, failed or 0, "failed" if failed else "passed")
-        for rule, failed in zip(rules, failures, strict=True)
+    by_value = [
+        rule.failing_values(rows, tables).selectExpr(f"count AS value_{n}")
+        for n, rule in enumerate(contract.value_rules)
     ]
+    counts = union_all(rows.agg(F.count("*").alias("rows"), *by_row), *by_value)
+    checked, *failures = counts.agg(*map(F.sum, counts.columns)).first()
+    return checked, [count or 0 for count in failures]
 
 
 def check_contracts(config: ContractConfig, tables: Tables) -> CheckReport:
     """Check the contracts in order. After one has failed, the rest are skipped and not read."""
     results, failed = [], []
     for contract in config.contracts:
+        pin = contract.name, contract.version
         if failed:
-            rules = [*contract.row_rules, *contract.value_rules]
-            checks = [(rule.kind, None, None, "skipped") for rule in rules]
-        else:
-            checks = _check(contract, tables)
-            failed = [f"{contract.name}.{rule}" for rule, *_, status in checks if status == "failed"]
-        results += [(contract.name, contract.version, *check) for check in checks]
+            results += [(*pin, rule, None, None, "skipped") for rule in contract.rule_names]
+            continue
+        checked, failures = _count_failures(contract, tables)
+        for rule, count in zip(contract.rule_names, failures, strict=True):
+            results.append((*pin, rule, checked, count, "failed" if count else "passed"))
+            if count:
+                failed.append(f"{contract.name}.{rule}")
     if failed:
         log.error("the dataset contracts failed: %s", ", ".join(failed))
     spark = tables[config.contracts[0].table].sparkSession

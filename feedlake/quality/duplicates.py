@@ -38,4 +38,5 @@ def repeated_event_ids(records: DataFrame, bronze: DataFrame) -> DataFrame:
         F.max("most_on_a_page").alias("most_on_a_page"),
     )
     landed = bronze.groupBy("event_id").agg(F.count("*").alias("bronze_rows"))
-    return per_id.where("deliveries > 1").join(landed, "event_id", "left").fillna({"bronze_rows": 0})
+    repeated = per_id.where("deliveries > 1")
+    return repeated.join(landed, "event_id", "left").fillna({"bronze_rows": 0})

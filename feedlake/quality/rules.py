@@ -122,4 +122,4 @@ def revalidate(quarantine: DataFrame, rules: Rules) -> DataFrame:
         .when(F.col("failed_rule") == UNIQUENESS, UNIQUENESS)
     )
     judged = rules.check_payloads(quarantine).withColumn("new_rule", new_rule)
-    return judged.drop("is_object", "has_members").withColumn("replayable", F.col("new_rule").isNull())
+    return judged.selectExpr(*quarantine.columns, "new_rule", "new_rule IS NULL AS replayable")

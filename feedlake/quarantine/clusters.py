@@ -37,7 +37,7 @@ def _shaped(quarantine: DataFrame) -> DataFrame:
     )
     pattern = F.trim(F.regexp_replace(without_id, r"\d++(?:[-:.]\d++)*+", "<n>"))
     entries = F.map_entries(F.try_variant_get("document", "$", "map<string, variant>"))
-    members = F.transform(entries, lambda entry: F.concat_ws(":", entry.key, json_type(entry.value)))
+    members = F.transform(entries, lambda pair: F.concat_ws(":", pair.key, json_type(pair.value)))
     payload_type = F.when(F.col("document").isNull(), "unreadable").otherwise(json_type("document"))
     shaped = with_json(quarantine, "payload", "document").select(
         *QUARANTINE_KEY,
@@ -57,19 +57,24 @@ def _traits(shapes: DataFrame, min_lift: float, min_records: int) -> DataFrame:
     def records_by(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("records").alias(name))
 
-    counts = records_by(uses, [*_PATTERN, "member"], "with_both")
-    counts = join_lookup(counts, records_by(uses, ["member"], "with_member"), ["member"], _PATTERN)
-    counts = join_lookup(counts, records_by(objects, _PATTERN, "with_pattern"), _PATTERN, ["member"])
+    trait = [*_PATTERN, "member"]
+    per_member = records_by(uses, ["member"], "with_member")
+    per_pattern = records_by(objects, _PATTERN, "with_pattern")
+    counts = records_by(uses, trait, "with_both")
+    counts = join_lookup(counts, per_member, ["member"], spread_by=_PATTERN)
+    counts = join_lookup(counts, per_pattern, _PATTERN, spread_by=["member"])
     counts = counts.withColumn("all_objects", objects.agg(F.sum("records")).scalar())
     share_here = F.expr("with_both / with_pattern")
     share_elsewhere = F.expr("(with_member - with_both) / greatest(all_objects - with_pattern, 1)")
     telling = (F.col("with_both") >= min_records) & (share_here >= min_lift * share_elsewhere)
-    kept = join_lookup(uses, counts.where(telling), [*_PATTERN, "member"], ["shape_id"], "left_semi")
+    kept = join_lookup(uses, counts.where(telling), trait, spread_by=["shape_id"], how="left_semi")
     listed = F.array_join(F.sort_array(F.collect_list("member")), ", ")
     return kept.groupBy("shape_id").agg(listed.alias("traits"))
 
 
-def cluster_failures(quarantine: DataFrame, min_lift: float = 5.0, min_records: int = 3) -> DataFrame:
+def cluster_failures(
+    quarantine: DataFrame, min_lift: float = 5.0, min_records: int = 3
+) -> DataFrame:
     """Each record's key with its `cluster_id`, the cluster's description and its `cluster_rows`.
 
     A member is a trait of a pattern if at least `min_records` of its records have it, and if it

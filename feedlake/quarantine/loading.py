@@ -11,7 +11,9 @@ from feedlake.storage.locations import Location
 from feedlake.storage.warehouse import Warehouse
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, sorted_out: Location, clock: datetime) -> int:
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, sorted_out: Location, clock: datetime
+) -> int:
     """Add the lines whose feed, id and run the table lacks, and return their number.
 
     Of several lines with one key, the first in file and line order wins. The lines are parsed once,

@@ -30,40 +30,36 @@ def _section(name: str, label: Column) -> Column:
     return F.struct(F.lit(name).alias("section_name"), label.alias("label"))
 
 
-def _report(filtered: bool) -> Column:
-    name = F.col(FEED) if filtered else F.lit("")
-    return F.struct(F.lit(filtered).alias("filtered"), name.alias("feed_filter"))
-
-
-def _in_reports(rows: DataFrame, *reports: Column) -> DataFrame:
-    return rows.select("*", F.inline(F.array(*reports)))
-
-
-def _table_lines(
-    rows: DataFrame, everything: DataFrame, main_report: tuple[bool, str], recent_limit: int
-) -> DataFrame:
-    """The reports that `rows` are keyed by. The main one also lists the feeds of `everything`."""
-    key = TABLE_REPORT_KEY
-    sections = F.array(_section(TOTAL, F.lit("")), _section(BY_RULE, F.col("failed_rule")))
-    main = [F.lit(value).alias(name) for name, value in zip(key, main_report, strict=True)]
-    zero = local_rows(rows.sparkSession, [(TOTAL, "")], "section_name STRING, label STRING")
-    tallies = union_all(
-        rows.select(*key, F.inline(sections), FEED),
-        everything.select(*main, F.lit(BY_FEED).alias("section_name"), F.col(FEED).alias("label"), FEED),
-        zero.select(*main, "*"),
-    )
-    counts = tallies.groupBy(*key, "section_name", "label").agg(F.count(FEED).alias("row_count"))
-    ranked = numbered(counts, [*key, "section_name"], [F.desc("row_count"), "label"], "place")
-
-    newest_first = [F.desc("quarantined_at"), "run_id"]
-    recent = (
-        first_rows(rows.select(*key, "quarantined_at", "run_id"), key, newest_first, recent_limit, "age")
-        .groupBy(*key, F.col("run_id").alias("label"))
+def _report(feed: Column | None) -> Column:
+    """The `TABLE_REPORT_KEY` of the report on one feed, or of the unfiltered one."""
+    name = F.lit("") if feed is None else feed
+    return F.struct(F.lit(feed is not None).alias("filtered"), name.alias("feed_filter"))
+
+
+def _counted_lines(reported: DataFrame, everything: DataFrame, main_report: Column) -> DataFrame:
+    """The totals and rule counts of all reports. The main one also has the counts by feed."""
+    total, by_rule = _section(TOTAL, F.lit("")), _section(BY_RULE, F.col("failed_rule"))
+    main = main_report.alias("report")
+    mentions = union_all(
+        reported.select("report", F.explode(F.array(total, by_rule)).alias("line"), FEED),
+        everything.select(main, _section(BY_FEED, F.col(FEED)).alias("line"), FEED),
+        # Without a feed this row is not counted, but it gives an empty report its total.
+        everything.sparkSession.range(1).select(main, total.alias("line")),
+    ).select("report.*", "line.*", FEED)
+    section = [*TABLE_REPORT_KEY, "section_name"]
+    counts = mentions.groupBy(*section, "label").agg(F.count(FEED).alias("row_count"))
+    return numbered(counts, section, [F.desc("row_count"), "label"], "place")
+
+
+def _recent_lines(reported: DataFrame, limit: int) -> DataFrame:
+    rows = reported.select("report.*", "quarantined_at", "run_id")
+    newest = first_rows(rows, TABLE_REPORT_KEY, [F.desc("quarantined_at"), "run_id"], limit, "age")
+    place = F.count("*").over(Window.partitionBy(*TABLE_REPORT_KEY).orderBy("age"))
+    return (
+        newest.groupBy(*TABLE_REPORT_KEY, F.col("run_id").alias("label"))
         .agg(F.min("age").alias("age"))
-        .withColumn("place", F.count("*").over(Window.partitionBy(*key).orderBy("age")))
-        .withColumn("section_name", F.lit(RECENT_RUNS))
+        .withColumns({"section_name": F.lit(RECENT_RUNS), "place": place})
     )
-    return union_all(ranked, recent).select(*key, *LINE_COLUMNS)
 
 
 def table_report(
@@ -74,15 +70,19 @@ def table_report(
     The counts by feed ignore the filter. The recent runs are those of the `recent_limit` newest
     rows, so there may be fewer.
     """
+    report = _report(None if feed is None else F.lit(feed))
     rows = quarantine if feed is None else quarantine.where(F.col(FEED) == feed)
-    rows = _in_reports(rows, _report(feed is not None))
-    return _table_lines(rows, quarantine, (feed is not None, feed or ""), recent_limit)
+    rows = rows.withColumn("report", report)
+    lines = union_all(_counted_lines(rows, quarantine, report), _recent_lines(rows, recent_limit))
+    return lines.select(*LINE_COLUMNS)
 
 
 def all_table_reports(quarantine: DataFrame, recent_limit: int = RECENT_LIMIT) -> DataFrame:
     """The unfiltered report and one per feed, all at once. Only the first counts by feed."""
-    rows = _in_reports(quarantine, _report(False), _report(True))
-    return _table_lines(rows, quarantine, (False, ""), recent_limit)
+    overall = _report(None)
+    rows = quarantine.withColumn("report", F.explode(F.array(overall, _report(F.col(FEED)))))
+    lines = union_all(_counted_lines(rows, quarantine, overall), _recent_lines(rows, recent_limit))
+    return lines.select(*TABLE_REPORT_KEY, *LINE_COLUMNS)
 
 
 def _file_label(name: str) -> Column:

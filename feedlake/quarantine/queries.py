@@ -28,7 +28,7 @@ def quarantine_metrics_table(
 ) -> DataFrame:
     """The report on the quarantine table, unfiltered and per feed, also saved as text and JSON."""
     lines = metrics.all_table_reports(_quarantine(spark, folder), recent_limit)
-    title = F.when(F.col("filtered"), F.concat(F.lit("feed "), "feed_filter")).otherwise("all feeds")
+    title = F.expr("IF(filtered, concat('feed ', feed_filter), 'all feeds')")
     return rendering.save_reports(lines, title, scratch(spark, "reports"))
 
 

@@ -71,7 +71,7 @@ def as_json(lines: DataFrame, title: Column | None = None) -> DataFrame:
 
 
 def save_reports(lines: DataFrame, title: Column, folder: Location) -> DataFrame:
-    """Write the reports below `folder` as `lines` (Parquet), `text` and `json`; return the lines."""
+    """Write the reports to `folder` as `lines` (Parquet), `text` and `json`; return the lines."""
     lines = (folder / "lines").write_table(lines)
     run_together(
         folder.spark,

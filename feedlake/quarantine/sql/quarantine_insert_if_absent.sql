@@ -12,8 +12,11 @@ FROM (
     FROM line_entries LEFT JOIN timed_inputs USING (file_name, line_no)
     WHERE json_type(entry, '$.payload') IS NOT NULL
         AND json_type(
-            entry, ['$.event_id', '$.failed_rule', '$.failure_message', '$.pipeline_name', '$.run_id']
+            entry,
+            ['$.event_id', '$.failed_rule', '$.failure_message', '$.pipeline_name', '$.run_id']
         ) = ['VARCHAR', 'VARCHAR', 'VARCHAR', 'VARCHAR', 'VARCHAR']
 )
 ANTI JOIN quarantine_events USING (pipeline_name, event_id, run_id)
-QUALIFY row_number() OVER (PARTITION BY pipeline_name, event_id, run_id ORDER BY file_name, line_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY pipeline_name, event_id, run_id ORDER BY file_name, line_no
+) = 1

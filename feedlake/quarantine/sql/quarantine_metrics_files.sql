@@ -7,7 +7,8 @@ SELECT file_name, section_name,
     row_number() OVER (PARTITION BY file_name, section_name ORDER BY count(*) DESC, min(line_no)),
     label, count(*)
 FROM (
-    SELECT *, if(json_type(entry, path) IS NULL, 'unknown', coalesce(entry ->> path, 'None')) AS label
+    SELECT *,
+        if(json_type(entry, path) IS NULL, 'unknown', coalesce(entry ->> path, 'None')) AS label
     FROM (
         SELECT *, unnest(['by_failed_rule', 'by_pipeline']) AS section_name,
             unnest(['$.failed_rule', '$.pipeline_name']) AS path

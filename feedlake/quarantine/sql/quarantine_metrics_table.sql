@@ -19,7 +19,9 @@ WITH scoped AS (
     QUALIFY age <= 5
 )
 SELECT filtered, feed_filter, section_name,
-    row_number() OVER (PARTITION BY filtered, feed_filter, section_name ORDER BY row_count DESC, label)
+    row_number() OVER (
+        PARTITION BY filtered, feed_filter, section_name ORDER BY row_count DESC, label
+    )
         AS place,
     label, row_count
 FROM counted

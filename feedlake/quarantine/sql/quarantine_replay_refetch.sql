@@ -4,7 +4,8 @@ SELECT pipeline_name, event_id, held_rows AS rows_released,
         WHEN count(r.failed_rule) > 0 THEN 'quarantined'
         ELSE 'recovered'
     END AS outcome,
-    max(r.failed_rule) AS failed_rule, min(page_no) AS page_no, first(pos ORDER BY page_no, pos) AS pos
+    max(r.failed_rule) AS failed_rule, min(page_no) AS page_no,
+    first(pos ORDER BY page_no, pos) AS pos
 FROM latest_fixes
 LEFT JOIN (FROM routed_records WHERE run_kind = 'all pages') r USING (pipeline_name, event_id)
 WHERE fix_action = 'refetch' AND held_rows > 0

@@ -18,7 +18,7 @@ def newest_first(quarantine: DataFrame) -> DataFrame:
 def review_sample(quarantine: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     """`size` random rows of each feed and rule, with the number of `group_rows` they stand for.
 
-    The rows with the lowest hash of seed and key are drawn, so the order of the input plays no part.
+    The rows with the lowest hash of seed and key are drawn, whatever the order of the input.
     """
     group = [FEED, "failed_rule"]
     columns = [*QUARANTINE_KEY, "failed_rule", "payload"]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_values import encode, is_object, member, string_value, with_json
 from feedlake.operators.joins import join_lookup, union_all
-from feedlake.schemas import FEED
+from feedlake.schemas import CHECKPOINT_FILES, FEED
+from feedlake.session import no_rows
 from feedlake.sources.feed_folders import folder_name, read_feed_folders
 from feedlake.storage.locations import Location
 from feedlake.storage.scratch import stage
@@ -148,11 +149,13 @@ class CheckpointFolder:
         self._current = Store(_CURRENT_SAVES, location / "current")
 
     def _plain_files(self) -> DataFrame:
-        pattern = self._location / "*.json"
-        paths = [pattern.path] if self._location.last_match("*.json") else []
-        return self._location.spark.read.text(paths, wholetext=True).select(
-            F.regexp_replace(F.url_decode(_escaped_file_name()), r"\.json\z", "").alias(FEED),
-            F.col("value").alias("body"),
+        spark = self._location.spark
+        if not self._location.last_match("*.json"):
+            return no_rows(spark, CHECKPOINT_FILES)
+        # Spark reports file names as URI paths, in which '+' is no escape for a space.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        return spark.read.text((self._location / "*.json").path, wholetext=True).select(
+            F.regexp_replace(name, r"\.json\z", "").alias(FEED), F.col("value").alias("body")
         )
 
     def load(self) -> Checkpoints:
@@ -172,8 +175,3 @@ class CheckpointFolder:
         save = uuid.uuid4().hex
         _write_documents(cursors, ids, (self._location / "saves" / save).path, self._ids_per_part)
         self._current.upsert(cursors.withColumn("save", F.lit(save)))
-
-
-def _escaped_file_name():
-    """Spark reports file names as URI paths, in which '+' is no escape for a space."""
-    return F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

@@ -25,7 +25,8 @@ LINE_SCHEMA = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in MEMBERS) + ">
 
 
 def _line() -> Column:
-    return object_around([name for name in MEMBERS if name != "payload"], "payload").alias("line_text")
+    scalars = [name for name in MEMBERS if name != "payload"]
+    return object_around(scalars, "payload").alias("line_text")
 
 
 def append_rows(quarantine: DataFrame, folder: Location) -> None:

@@ -58,6 +58,6 @@ class Snapshot:
         return PagedSource(*self.tables("feed_pages", "feed_records"))
 
     def trial_warehouse(self, *copied: TableSpec) -> Warehouse:
-        """A new warehouse in scratch space: the `copied` stores as they are here, the rest empty."""
+        """A new warehouse in scratch space, empty but for the stores `copied` from here."""
         seeds = {spec.name: self.path(spec.name) for spec in copied}
         return Warehouse(self.spark, scratch(self.spark, "warehouse").path, "trial", seeds)

@@ -8,5 +8,7 @@ LEFT JOIN (
     SELECT pipeline_name, page_cursor AS next_cursor, min(page_no) AS page_no
     FROM feed_pages GROUP BY ALL
 ) served USING (pipeline_name, next_cursor)
-LEFT JOIN (SELECT pipeline_name, page_no, count(*) AS records FROM feed_records GROUP BY ALL) counted
+LEFT JOIN (
+    SELECT pipeline_name, page_no, count(*) AS records FROM feed_records GROUP BY ALL
+) counted
     ON counted.pipeline_name = p.pipeline_name AND counted.page_no = p.page_no

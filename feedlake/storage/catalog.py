@@ -15,7 +15,9 @@ def sql_string(text: str) -> str:
 
 def create_namespace(name: str, folder: Location) -> None:
     """Create the namespace if it is missing."""
-    folder.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_string(folder.path)}")
+    if not folder.spark.catalog.databaseExists(name):
+        location = sql_string(folder.path)
+        folder.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location}")
 
 
 def _external_table(store: Store, name: str, schema: str, path: str) -> None:

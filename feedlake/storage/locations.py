@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from feedlake.session import no_rows
 
 
 class Location:
@@ -98,8 +101,14 @@ class Location:
 
     def read_parquet(self, schema: str) -> DataFrame:
         """All Parquet files below this folder. A missing folder has no rows."""
-        paths = [self.path] if self.exists() else []
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        if not self.exists():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+
+    def stream_parquet(self, schema: StructType | str) -> DataFrame:
+        """The Parquet files that are, or will appear, below this folder, as a stream."""
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.make_folder().path)
 
 
 class TemporaryFolder(Location):

@@ -19,9 +19,10 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import join_lookup, keys_near, without_keys
+from feedlake.operators.joins import join_lookup, keys_near, union_all, without_keys
 from feedlake.operators.ordering import first_row
 from feedlake.schemas import column_names
+from feedlake.session import no_rows
 from feedlake.storage.locations import Location
 
 INITIAL_VERSION = "initial"
@@ -115,22 +116,14 @@ class Store:
 
     def read(self, slices: Collection | None = None) -> DataFrame:
         """The rows as they are now. Given `slices`, other partitions are not read."""
-        pointer = self.pointer()
-        rows = self._own_files(pointer)
-        if self.seed and pointer.version == INITIAL_VERSION:
-            rows = rows.unionByName(self._placed(self._seed_rows(), F.lit(INITIAL_VERSION)))
-        if pointer.slices:
-            rows = rows.where(f"version = {pointer.version_sql(self.spec.slicing)}")
-        if slices is not None:
-            rows = rows.where(F.col(self.spec.slicing.column).isin(*slices))
-        return rows.select(*self.spec.columns)
+        return self._live_rows(self.pointer(), slices, with_seed=True)
 
     def read_marking_additions(self, name: str) -> DataFrame:
         """The rows of a copy that was only added to, with `name` true where the seed lacks them."""
         pointer = self.pointer()
         if not self.seed or pointer != Pointer():
             raise ValueError(f"{self.spec.name} is not a copy that was only added to")
-        added = self._own_files(pointer).select(*self.spec.columns, F.lit(True).alias(name))
+        added = self._live_rows(pointer, None, with_seed=False).withColumn(name, F.lit(True))
         return self._seed_rows().withColumn(name, F.lit(False)).unionByName(added)
 
     def read_stream(self) -> DataFrame:
@@ -138,9 +131,7 @@ class Store:
         pointer = self.pointer()
         if self.seed or pointer.slices:
             raise ValueError(f"{self.spec.name} is a copy or was partly rewritten")
-        folder = self._folder(pointer.version).make_folder()
-        reader = self.spark.readStream.schema(self.spec.schema)
-        return reader.option("recursiveFileLookup", True).parquet(folder.path)
+        return self._folder(pointer.version).stream_parquet(self.spec.schema)
 
     def absent(self, rows: DataFrame, first_by: Sequence[str] | None = None) -> DataFrame:
         """The `rows` whose key the table lacks.
@@ -155,7 +146,7 @@ class Store:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return their number."""
-        count = self._write(rows, F.expr(self.pointer().version_sql(self.spec.slicing)))
+        count = self._write(rows, self.pointer().version_sql(self.spec.slicing))
         self.after_change()
         return count
 
@@ -166,7 +157,9 @@ class Store:
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of any stored rows with the same keys."""
         rows = rows.select(*self.spec.columns)
-        self._rewrite(rows, lambda old: without_keys(old, rows, self.spec.key).unionByName(rows))
+        slices = self.slices_of(rows) if self.spec.slicing else None
+        others = without_keys(self.read(slices), rows, self.spec.key)
+        self.replace(others.unionByName(rows), slices)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which `condition` is true."""
@@ -184,7 +177,7 @@ class Store:
     def replace(self, rows: DataFrame, slices: Collection | None = None) -> None:
         """Make `rows` the whole table, or the whole content of the given `slices`."""
         pointer, version = self.pointer(), uuid.uuid4().hex
-        self._write(rows, F.lit(version))
+        self._write(rows, f"'{version}'")
         if slices is None:
             self._switch(Pointer(pointer.number + 1, version))
         else:
@@ -214,28 +207,37 @@ class Store:
     def _seed_rows(self) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(self.seed)
 
-    def _own_files(self, pointer: Pointer) -> DataFrame:
+    def _live_rows(self, pointer: Pointer, slices: Collection | None, with_seed: bool) -> DataFrame:
         folders = [self._folder(version) for version in sorted(pointer.live_versions)]
-        paths = [folder.path for folder in folders if folder.exists()]
-        reader = self.spark.read.schema(self.spec.file_schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.data.path).parquet(*paths)
+        parts = []
+        if paths := [folder.path for folder in folders if folder.exists()]:
+            reader = self.spark.read.schema(self.spec.file_schema)
+            parts.append(reader.option("basePath", self.data.path).parquet(*paths))
+        if with_seed and self.seed and pointer.version == INITIAL_VERSION:
+            parts.append(self._placed(self._seed_rows(), f"'{INITIAL_VERSION}'"))
+        if not parts:
+            return no_rows(self.spark, self.spec.schema)
+        rows = union_all(*parts)
+        if pointer.slices:
+            rows = rows.where(f"version = {pointer.version_sql(self.spec.slicing)}")
+        if slices is not None:
+            rows = rows.where(F.col(self.spec.slicing.column).isin(*slices))
+        return rows.selectExpr(*self.spec.columns)
 
-    def _placed(self, rows: DataFrame, version: Column) -> DataFrame:
-        partitions = {name: F.expr(sql) for name, sql in self.spec.partitions.items()}
-        return rows.withColumns(partitions).withColumn("version", version)
+    def _placed(self, rows: DataFrame, version_sql: str) -> DataFrame:
+        """The table's columns, and those that name the folder of each row."""
+        partitions = [f"{sql} AS {name}" for name, sql in self.spec.partitions.items()]
+        return rows.selectExpr(*self.spec.columns, *partitions, f"{version_sql} AS version")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Make a null in a required column fail the job, which then commits no file."""
-        required = [name for name in self.spec.columns if name not in self.spec.optional]
-        refusal = f"null in required column {self.spec.name}"
-        return rows.withColumns(
-            {name: F.expr(f"coalesce({name}, raise_error('{refusal}.{name}'))") for name in required}
-        )
-
-    def _write(self, rows: DataFrame, version: Column) -> int:
-        rows = self._placed(self._checked(rows.select(*self.spec.columns)), version)
+        required = set(self.spec.columns) - set(self.spec.optional)
+        check = "coalesce({0}, raise_error('null in required column {1}.{0}')) AS {0}"
+        checks = {name: check.format(name, self.spec.name) for name in required}
+        return rows.selectExpr(*[checks.get(name, name) for name in rows.columns])
+
+    def _write(self, rows: DataFrame, version_sql: str) -> int:
+        rows = self._placed(self._checked(rows), version_sql)
         if self.spec.partitions:
             # Gathers a small slice into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partitions)

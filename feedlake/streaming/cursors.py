@@ -3,9 +3,10 @@
 The rows of the stream are requests, one cursor per feed. A batch fetches a limited number of pages
 for each request, hands them on, and writes the cursors that follow as the input of the next batch.
 So progress is a table that grows with the feeds and is never held in one place, and the stream runs
-dry when every feed has reached its end.
+dry when every feed has reached its end or a cursor that it has fetched before.
 """
 
+import math
 from collections.abc import Callable
 from typing import Protocol
 
@@ -39,7 +40,7 @@ class PageFetcher(Protocol):
     page_schema: str
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Each requested page and some that follow it, with `REQUESTS` columns and `next_cursor`."""
+        """Each requested page and some that follow: the `REQUESTS` columns and `next_cursor`."""
 
 
 class CursorStream:
@@ -68,9 +69,8 @@ class CursorStream:
 
     def step(self) -> bool:
         """Resume from the saved cursors, run one batch and stop. True if any feed has more."""
-        reader = self._requests.spark.readStream.schema(REQUESTS).option("recursiveFileLookup", True)
-        query = self._runner.for_each_batch(reader.parquet(self._requests.path), self._advance)
-        query.awaitTermination()
+        requests = self._requests.stream_parquet(REQUESTS)
+        self._runner.for_each_batch(requests, self._advance).awaitTermination()
         return len(self._requests.matches("for-batch-*")) > len(self._pages.matches("batch-*"))
 
     def drain(self) -> None:
@@ -78,15 +78,20 @@ class CursorStream:
         while self.step():
             pass
 
+    def _new_pages(self, requests: DataFrame) -> DataFrame:
+        """A source may answer differently each time, so nothing is shuffled before it is staged."""
+        fetched = stage(self._fetcher.fetch(requests), "fetched")
+        return without_keys(fetched, self.fetched_pages(), _CURSOR_KEY)
+
     def _advance(self, requests: DataFrame, number: int) -> None:
         """Pages are stored before they are used, so a retried batch sees the same ones."""
         entry = self._pages / f"batch-{number}"
-        entry.write_once(
-            lambda: without_keys(self._fetcher.fetch(requests), self.fetched_pages(), _CURSOR_KEY)
-        )
+        entry.write_once(lambda: self._new_pages(requests))
         pages = entry.read_parquet(self._fetcher.page_schema)
         run_together(
-            entry.spark, lambda: self._handle(pages, number), lambda: self._request_more(pages, number)
+            entry.spark,
+            lambda: self._handle(pages, number),
+            lambda: self._request_more(pages, number),
         )
 
     def _request_more(self, pages: DataFrame, number: int) -> None:
@@ -113,7 +118,7 @@ class StoredPages:
         self._records = source.records
         self._chains = stage(pages_in_fetch_order(source.pages), "chains")
         (longest,) = self._chains.agg(F.max("fetch_order")).first()
-        self._pages_per_batch = -(-(longest or 1) // batches)
+        self._pages_per_batch = math.ceil((longest or 1) / batches)
 
     def first_cursors(self) -> DataFrame:
         """The cursor '' for each feed that has a first page."""

@@ -46,6 +46,7 @@ class BatchIngestion:
         clock = datetime.now(UTC) if self._live_clock else self._options.clock
         options = replace(self._options, run_id=f"{self._options.run_id}-{number}", clock=clock)
         ledger = warehouse.ledger.read()
+        # Fresh decisions hold no id of the ledger; those of an earlier try may be in it by now.
         unchecked = None if entry.exists() else ledger.limit(0)
         entry.write_once(lambda: routing.decide(records, ledger, options.rules))
         decisions = entry.read_parquet(DECISIONS)
@@ -53,9 +54,9 @@ class BatchIngestion:
         run_together(
             warehouse.spark,
             lambda: writes.store_rows(warehouse, decisions, options),
-            lambda: writes.remember(warehouse, routing.decided_ids(decisions), clock, unchecked),
             lambda: warehouse.run_log.insert_absent(summary),
         )
+        writes.remember(warehouse, routing.decided_ids(decisions), clock, unchecked)
 
     def start(self, records: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Ingest a stream of `FEED_RECORDS`."""
@@ -71,4 +72,5 @@ def _summarize(records: DataFrame, decisions: DataFrame) -> DataFrame:
         F.count_distinct("page_no").alias("pages_read"), F.count("*").alias("records_read")
     )
     counts = read.join(decisions.groupBy(FEED).agg(*routing.outcome_counts()), FEED, "left")
-    return routing.with_duplicate_count(counts).withColumn("final_cursor", F.lit(None).cast("string"))
+    no_cursor = F.lit(None).cast("string")
+    return routing.with_duplicate_count(counts).withColumn("final_cursor", no_cursor)

@@ -88,6 +88,9 @@ def _apply_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> Non
     )
     # Spark commits a batch's state while its rows are read, so a retried batch is read too.
     deltas = stage(_summed_by_day(amounts), "deltas")
+    if number == 0:
+        totals.truncate()
+        warehouse.gold.truncate()
     in_this_batch = F.col("last_batch") == number
     if totals.read().where(in_this_batch).isEmpty():
         totals.replace(_summed_by_day(union_all(totals.read(), deltas)))
@@ -103,7 +106,7 @@ def stream_gold_with_retractions(
     """Update gold from two streams, so that a quarantine row takes back an event at any distance.
 
     A batch costs in proportion to its own rows: it looks up their ids in the state and changes the
-    totals of their days.
+    totals of their days. A stream with a new checkpoint builds gold anew.
     """
     return runner.for_each_batch(
         _signed_changes(bronze, quarantine),

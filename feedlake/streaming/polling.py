@@ -23,7 +23,8 @@ def _cursors_after(pages: DataFrame, records: DataFrame) -> DataFrame:
     filled = records.select(*PAGE_KEY, F.lit(True).alias("has_records")).distinct()
     last_pages = first_row(pages, [FEED], [F.desc("page_no")]).join(filled, PAGE_KEY, "left")
     read_again = "error IS NOT NULL OR (next_cursor = '' AND has_records)"
-    return last_pages.selectExpr(FEED, f"IF({read_again}, page_cursor, next_cursor) AS saved_cursor")
+    cursor = f"IF({read_again}, page_cursor, next_cursor) AS saved_cursor"
+    return stage(last_pages.selectExpr(FEED, cursor), "cursors")
 
 
 def poll_feeds(
@@ -42,7 +43,7 @@ def poll_feeds(
         parsed = parse_bodies(pages.where("error IS NULL").select(*PAGE_KEY, "body"))
         records = stage(parsed.select(*schemas.column_names(schemas.FEED_RECORDS)), "records")
         ingestion(records, number)
-        writes.save_cursors(warehouse, stage(_cursors_after(pages, records), "cursors"), options.clock)
+        writes.save_cursors(warehouse, _cursors_after(pages, records), options.clock)
 
     sweep = CursorStream(warehouse.location / "runs" / options.folder_name, api, ingest_pages)
     saved = feeds.select(FEED).distinct().join(warehouse.checkpoints.read(), FEED, "left")

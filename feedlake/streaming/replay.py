@@ -22,11 +22,10 @@ class Replay:
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         folder = scratch(rows.sparkSession, "replay")
-        self._held, self._arrived = folder / "held", (folder / "arrived").make_folder()
+        self._held, self._arrived = folder / "held", folder / "arrived"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._held.path)
         self.stored_bytes = self._held.size_in_bytes()
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        self.stream = reader.option("recursiveFileLookup", True).parquet(self._arrived.path)
+        self.stream = self._arrived.stream_parquet(rows.schema)
 
     @classmethod
     def in_any_order(cls, rows: DataFrame, *key: str) -> "Replay":

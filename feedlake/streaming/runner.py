@@ -59,11 +59,15 @@ class StreamRunner:
             with scratch_scope(batch.sparkSession):
                 handle(batch, number)
 
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(in_own_scratch), large_state)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(in_own_scratch)
+        return self.start(writer, large_state)
 
-    def append_to(self, rows: DataFrame, table: Location, large_state: bool = False) -> StreamingQuery:
+    def append_to(
+        self, rows: DataFrame, table: Location, large_state: bool = False
+    ) -> StreamingQuery:
         """Start a query that appends each row to a Parquet table exactly once."""
-        return self.start(rows.writeStream.format("parquet").option("path", table.path), large_state)
+        writer = rows.writeStream.format("parquet").option("path", table.path)
+        return self.start(writer, large_state)
 
 
 def read_appended(table: Location, schema: str) -> DataFrame:

@@ -16,8 +16,9 @@ from feedlake.quality.contract_config import load_contracts
 from feedlake.sources.snapshot import SNAPSHOT_CLOCK, TABLE_SCHEMAS
 
 FEEDS = ["hot", "", " hot", "Hot", "test-a", "Test-a", "tester", "é/ü=%41+", "_x", "😀", "ａ"]
-BLANK_IDS = ["", " ", "\t", " ", "　 ", "\x1f"]
-ODD_IDS = ["e1 ", "E1", "é", "é", "😀", "ｅ", 'q"\\', "a,\nb", "[x]", "​", "null"]
+BLANK_IDS = ["", " ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE} ", "\x1f"]
+ODD_IDS = ["e1 ", "E1", "é", "e\N{COMBINING ACUTE ACCENT}", "😀", "ｅ", "\N{ZERO WIDTH SPACE}"]
+ODD_IDS += ['q"\\', "a,\nb", "[x]", "null"]
 RULES = ["schema", "required_fields", "uniqueness", "freshness"]
 BAD_TIMES = [None, "", " ", "soon", "2026-07", "2026-02-30", "2026-07-01T24:00:00Z", " 2026-07-01"]
 TIME_FORMS = [
@@ -108,8 +109,8 @@ class Maker(random.Random):
         return self.rarely(ODD_PAYLOADS, f'{{"value": {value}, "kind": "a"}}', 0.1)
 
     def record(self) -> tuple:
-        event_id, payload = self.event_id(), self.payload()
-        return self.rarely([None], event_id, 0.03), self.time_text(), self.rarely([None], payload, 0.02)
+        event_id = self.rarely([None], self.event_id(), 0.03)
+        return event_id, self.time_text(), self.rarely([None], self.payload(), 0.02)
 
     def with_repeats(self, rows: list) -> list:
         return rows + self.sample(rows, len(rows) // 8)
@@ -157,7 +158,8 @@ class Maker(random.Random):
             elements = [self.rarely(["null", "3"], self.json_record()) for _ in range(dump_id % 4)]
             listed = self.rarely(['"none"', "null", "{}"], f"[{', '.join(elements)}]")
             body = self.json_object({"records": listed, "next_cursor": self.json_value(" c")})
-            rows.append((dump_id, self.feed(), self.moment(), self.rarely([None], self.spoiled(body))))
+            captured = self.rarely([None], self.spoiled(body))
+            rows.append((dump_id, self.feed(), self.moment(), captured))
         return self.with_repeats(rows)
 
     def checkpoint_file(self) -> str:
@@ -202,7 +204,8 @@ class Maker(random.Random):
                 length = timedelta(seconds=self.choice([0, -5, 2, 9000, 400_000, 10**7]))
                 counters = [self.rarely([None], self.choice([0, 0, 1, 3, 4, 30])) for _ in range(4)]
                 outcome = [self.rarely([None], started + length), *counters]
-                rows.append((f"{feed}/{number}", feed, started, *outcome, self.rarely([None, ""], "c1")))
+                cursor = self.rarely([None, ""], f"c{number}")
+                rows.append((f"{feed}/{number}", feed, started, *outcome, cursor))
         return self.with_repeats(rows)
 
     def attempts(self) -> list[tuple]:
@@ -246,6 +249,7 @@ def write_awkward_snapshot(folder: Path, seed: int) -> str:
     make = Maker(seed)
     pages, quarantine = make.pages(), make.quarantine()
     cursors = ["", "", "", "c1", "c2", "gone"]
+    saved = [(feed, make.choice(cursors), make.moment()) for feed in make.sample(FEEDS, 8)]
     ledger = sorted({(make.feed(), make.event_id()) for _ in range(200)})
     landed = sorted({make.event_id() for _ in range(400)})
     return write_snapshot(
@@ -253,7 +257,7 @@ def write_awkward_snapshot(folder: Path, seed: int) -> str:
         feed_pages=pages,
         feed_records=make.records(pages),
         page_dumps=make.dumps(),
-        feed_checkpoints=[(feed, make.choice(cursors), make.moment()) for feed in make.sample(FEEDS, 8)],
+        feed_checkpoints=saved,
         processed_event_ids=[(*key, make.moment()) for key in ledger],
         raw_events=[(key, make.moment(), make.payload(), make.moment()) for key in landed],
         quarantine_events=quarantine,

@@ -19,7 +19,7 @@ def july(day: int, hour: int = 10) -> datetime:
     return datetime(2026, 7, day, hour, tzinfo=UTC)
 
 
-def event(event_id: str | None, value: object = 1, time: str | None = "2026-07-01T10:00:00Z") -> tuple:
+def event(event_id: str | None, value: object = 1, time: str = "2026-07-01T10:00:00Z") -> tuple:
     """A record as a feed serves it; without a value its payload is an empty object."""
     return event_id, time, json.dumps({} if value is None else {"value": value})
 
@@ -33,7 +33,8 @@ def source_of(spark: SparkSession, **feeds: list[list[tuple]]) -> PagedSource:
             pages.append((feed, number, cursors[number - 1], cursors[number], CLOCK))
             records += [(feed, number, pos, *record) for pos, record in enumerate(page)]
     return PagedSource(
-        local_rows(spark, pages, schemas.FEED_PAGES), local_rows(spark, records, schemas.FEED_RECORDS)
+        local_rows(spark, pages, schemas.FEED_PAGES),
+        local_rows(spark, records, schemas.FEED_RECORDS),
     )
 
 

@@ -1,22 +1,12 @@
 """Every query that has a plain SQL definition gives exactly the rows of that definition."""
 
-import importlib
-import inspect
-from pathlib import Path
-
 import pytest
 
-import feedlake
 from feedlake import definitions
+from feedlake.registry import snapshot_queries
 from tests.comparing import assert_matches_definition
 
-QUERIES = {
-    name: function
-    for path in sorted(Path(feedlake.__file__).parent.glob("*/queries.py"))
-    for name, function in vars(importlib.import_module(f"feedlake.{path.parent.name}.queries")).items()
-    if inspect.isfunction(function) and function.__module__.endswith(".queries")
-    if definitions.exists(name)
-}
+QUERIES = {name: query for name, query in snapshot_queries().items() if definitions.exists(name)}
 
 # Between them these read every table of a snapshot.
 ON_SAMPLE_DATA = [

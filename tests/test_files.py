@@ -10,7 +10,8 @@ from feedlake.sources.checkpoint_files import CheckpointFolder
 from tests.building import files_in, json_lines, quarantine_of, refusal, rows_of, values_of
 
 # Made-up texts that trip up careless writers.
-HARD_TEXTS = ["", " ", " a ", '"', "\\", ",\n", "\r\n", "\x00", "%0A", "%null", "#", "{", "]}", "😀", "ｚ"]
+HARD_TEXTS = ["", " ", " a ", '"', "\\", ",\n", "\r\n", "\x00", "%0A", "%null"]
+HARD_TEXTS += ["#", "{", "]}", "😀", "ｚ"]
 
 
 def cursors_of(spark, **cursors):
@@ -25,7 +26,8 @@ def ids_of(spark, **ids):
 def test_a_long_checkpoint_is_one_document_in_several_parts(spark, at_scale, location):
     ids = sorted(HARD_TEXTS + [f"id-{number}" for number in range(40)])
     folder = CheckpointFolder(location, ids_per_part=7)
-    folder.save(cursors_of(spark, hot='"p9"', small="", empty="p2"), ids_of(spark, hot=ids, small="ab"))
+    cursors = cursors_of(spark, hot='"p9"', small="", empty="p2")
+    folder.save(cursors, ids_of(spark, hot=ids, small="ab"))
 
     parts = files_in(location, "feed=_hot/part-*")
     assert len({part.name[:10] for part in parts}) > 1
@@ -65,7 +67,7 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, location,
 
 
 def test_each_feed_folder_counts_as_one_file(spark, location):
-    rows = quarantine_of(spark, refusal("a", feed=""), refusal("b", feed="é/="), refusal("c", feed=""))
+    rows = quarantine_of(spark, *[refusal("a", feed=feed) for feed in ("", "é/=", "")])
     refused = rows.selectExpr("* EXCEPT (occurred_at)", "'' AS occurred_at", "1 page_no", "1 pos")
     quarantine_files.append_by_feed(refused, location)
     parsed = quarantine_files.parse_rows(quarantine_files.read_lines(location))
@@ -76,7 +78,7 @@ def test_csv_exports_come_back_unchanged(spark, at_scale, location):
     schema = "text STRING, number DOUBLE, moment TIMESTAMP_NTZ"
     numbers = [float("nan"), float("-inf"), -0.0, 1e-300, None, 0.1 + 0.2] * 3
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
-    rows = [(text, number, moment) for text, number in zip([None, *HARD_TEXTS], numbers, strict=False)]
+    rows = [(*values, moment) for values in zip([None, *HARD_TEXTS], numbers, strict=False)]
     csv_files.export_csv(local_rows(spark, rows, schema), location / "export")
     found = csv_files.read_export(location / "export", schema).collect()
     assert sorted(repr(tuple(row)) for row in found) == sorted(map(repr, rows))

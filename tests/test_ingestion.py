@@ -110,7 +110,7 @@ def test_a_run_that_stops_at_any_write_can_be_retried(spark, warehouse, monkeypa
     assert values_of(warehouse.checkpoints.read(), "saved_cursor") == ["p2"]
 
 
-def test_file_storage_starts_from_plain_files_and_leaves_a_torn_one_alone(spark, location, tmp_path):
+def test_file_storage_starts_from_plain_files_and_skips_a_torn_one(spark, location, tmp_path):
     # Made-up checkpoints, of which one is torn on purpose.
     (tmp_path / "my shop+1.json").write_text('{"cursor": "p2", "processed_ids": ["good-2", "é"]}')
     (tmp_path / "torn.json").write_text('{"cursor": "p')
@@ -164,7 +164,8 @@ def test_routing_equals_going_through_the_records_one_by_one(spark, either_scale
     draw, ids = random.Random(8), [None, "", *"abcdefg"]
 
     def page():
-        return [event(draw.choice(ids), draw.choice([1, 1, None])) for _ in range(draw.randrange(8))]
+        served = draw.choices(ids, k=draw.randrange(8))
+        return [event(event_id, draw.choice([1, 1, None])) for event_id in served]
 
     feeds = {f"feed{number:03}": [page() for _ in range(4)] for number in range(200)}
     known = {feed: draw.sample(ids[1:], draw.randrange(3)) for feed in feeds}

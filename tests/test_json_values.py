@@ -33,7 +33,8 @@ def random_value(draw: random.Random, depth: int) -> str:
 
 def random_object(draw: random.Random, depth: int) -> str:
     colon, comma = draw.choice([(":", ","), (": ", ", "), (":", ", "), (" :\n", " ,\t")])
-    pairs = [draw.choice(KEYS) + colon + random_value(draw, depth) for _ in range(draw.randrange(4))]
+    keys = draw.choices(KEYS, k=draw.randrange(4))
+    pairs = [key + colon + random_value(draw, depth) for key in keys]
     return "{" + comma.join(pairs) + "}"
 
 
@@ -66,7 +67,8 @@ def exact_value(value: object) -> Decimal | None:
 @pytest.fixture(scope="module")
 def payloads(spark):
     draw = random.Random(7)
-    texts = [random_object(draw, 2) for _ in range(3000)] + [random_value(draw, 1) for _ in range(200)]
+    texts = [random_object(draw, 2) for _ in range(3000)]
+    texts += [random_value(draw, 1) for _ in range(200)]
     texts += [corrupted(draw, text) for text in texts]
     return local_rows(spark, zip(texts), "payload STRING").repartition(4)
 

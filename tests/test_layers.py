@@ -45,7 +45,8 @@ def test_failed_tests_are_reported_and_gold_is_built_all_the_same(spark, warehou
 
 def test_the_silver_view_follows_both_stores(spark, warehouse):
     assert silver.publish_view(warehouse).isEmpty()
-    warehouse.bronze.append(bronze_of(spark, bronze_row("a"), bronze_row("b"), bronze_row("c", None)))
+    rows = bronze_row("a"), bronze_row("b"), bronze_row("c", None)
+    warehouse.bronze.append(bronze_of(spark, *rows))
     warehouse.quarantine.append(quarantine_of(spark, refusal("a", feed="any other")))
     assert values_of(spark.table("silver.stg_events")) == ["b"]
     warehouse.quarantine.delete_where(F.col("event_id") == "a")

@@ -17,7 +17,8 @@ def snapshot(spark, awkward_folder):
 
 
 def test_bootstrap_creates_the_stores_and_loads_each_key_once(spark, warehouse):
-    state = {"raw_events": bronze_of(spark, bronze_row("a", day=2), bronze_row("a"), bronze_row("b"))}
+    rows = bronze_row("a", day=2), bronze_row("a"), bronze_row("b")
+    state = {"raw_events": bronze_of(spark, *rows)}
     assert bootstrap.bootstrap(warehouse) == {}
     assert spark.table("meta.feed_checkpoints").isEmpty()
     assert bootstrap.bootstrap(warehouse, state) == {"raw_events": 2}
@@ -35,8 +36,9 @@ def test_restoring_cursors_again_changes_no_value(snapshot):
 def test_importing_files_again_adds_no_ids(spark, warehouse):
     body = '{"cursor": "p2", "processed_ids": ["a", "\\u0061", 7, "b"]}'
     files = parse_checkpoints(local_rows(spark, [("shop", body)], schemas.CHECKPOINT_FILES))
-    assert rows_of(checkpoints.import_files(warehouse, files, CLOCK)) == [("shop", True, 2, 2, "p2", 2)]
-    assert rows_of(checkpoints.import_files(warehouse, files, CLOCK)) == [("shop", True, 2, 0, "p2", 2)]
+    for added in (2, 0):
+        report = checkpoints.import_files(warehouse, files, CLOCK)
+        assert rows_of(report) == [("shop", True, 2, added, "p2", 2)]
 
 
 def test_a_restarted_archiving_keeps_each_row_exactly_once(snapshot, monkeypatch):
@@ -66,9 +68,11 @@ def test_a_purge_keeps_other_feeds_rows_and_a_repeat_writes_nothing(snapshot):
     assert [store.pointer() for store in stores] == pointers
 
 
-def test_the_ledger_filter_misses_no_known_id_and_passes_few_others(spark, at_scale, snapshot, awkward_folder):
+def test_the_ledger_filter_misses_no_known_id_and_passes_few_others(
+    spark, at_scale, snapshot, awkward_folder
+):
     known = set(rows_of(snapshot.table(LEDGER.name), *schemas.LEDGER_KEY))
-    served = {(feed, key or "") for feed, key in rows_of(snapshot.source().records, *schemas.LEDGER_KEY)}
+    served = set(rows_of(snapshot.source().records.fillna(""), *schemas.LEDGER_KEY))
     answers = rows_of(queries.ledger_membership_filter(spark, awkward_folder))
     passed = {(feed, event_id) for feed, event_id, maybe_known in answers if maybe_known}
     assert [row[:2] for row in answers] == sorted(served)

@@ -85,7 +85,8 @@ def test_the_forecast_learns_the_week_and_is_not_misled_by_an_outage(spark, loca
     history = [logged_run(day, 0 if 6 <= day <= 12 else usual(day)) for day in range(1, 29)]
     VolumeModel.fit(log_of(spark, *history)).save(location)
     later = log_of(spark, logged_run(25, 0), logged_run(29, 0), logged_run(29, 0, feed="new"))
-    predicted = dict(rows_of(VolumeModel.load(location).predict(later), "run_id", "expected_records"))
+    forecast = VolumeModel.load(location).predict(later)
+    predicted = dict(rows_of(forecast, "run_id", "expected_records"))
     assert predicted == pytest.approx({"shop-25": 20, "shop-29": 100, "new-29": 75})
 
 
@@ -114,6 +115,7 @@ def test_the_forecast_beats_each_feeds_mean_on_held_out_runs(spark, test_data):
         """,
     ).to_pylist()[0]
     error = F.avg(F.abs(F.col("records_ingested") - F.col("expected_records")))
-    predicted_runs, model_error = queries.run_volume_forecast(spark, folder).agg(F.count("*"), error).first()
+    forecast = queries.run_volume_forecast(spark, folder)
+    predicted_runs, model_error = forecast.agg(F.count("*"), error).first()
     assert predicted_runs == baseline["runs"]
     assert model_error < 0.95 * baseline["error"]

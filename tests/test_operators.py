@@ -70,10 +70,11 @@ def test_a_sorted_table_is_numbered_across_partitions(at_scale, grouped):
 
 def test_exact_percentiles(at_scale, groups, grouped):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    found = exact_percentiles(grouped.withColumn("value", F.abs("value")), "name", "value", percents)
+    sizes = grouped.withColumn("value", F.abs("value"))
+    found = exact_percentiles(sizes, "name", "value", percents)
     ranked = {name: sorted(map(abs, values)) for name, values in groups.items()}
     assert rows_of(found) == [
-        (name, *[values[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values()])
+        (name, *[values[math.ceil(len(values) * part / 100) - 1] for part in percents.values()])
         for name, values in sorted(ranked.items())
     ]
 
@@ -121,7 +122,8 @@ def test_a_stored_bloom_filter_knows_its_keys_and_few_others(spark, location):
 def test_points_meet_exactly_the_spans_that_hold_them(spark, at_scale):
     draw = random.Random(5)
     gaps = [timedelta(seconds=seconds) for seconds in (-1, 0, 1e-6, 1, 16.777216, 900, 4e5, 3e9)]
-    points = [(draw.choice("ab"), n, CLOCK + draw.choice(gaps) + draw.choice(gaps)) for n in range(80)]
+    moments = [CLOCK + draw.choice(gaps) + draw.choice(gaps) for _ in range(80)]
+    points = [(draw.choice("ab"), n, moment) for n, moment in enumerate(moments)]
     starts = [CLOCK + draw.choice(gaps) for _ in range(40)]
     spans = [(draw.choice("ab"), n, at, at + draw.choice(gaps)) for n, at in enumerate(starts)]
     found = join_within_span(

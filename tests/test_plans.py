@@ -35,7 +35,8 @@ def job(spark, warehouse):
     }
     schemas = load_contracts().schemas
     datasets = {name: local_rows(spark, rows[name], schemas[name]) for name in schemas}
-    source = source_of(spark, shop=[[event("a", 10), event("b", "n/a"), event("c", None)]], idle=[[]])
+    page = [event("a", 10), event("b", "n/a"), event("c", None)]
+    source = source_of(spark, shop=[page], idle=[[]])
     return daily.DailyRun(warehouse, source, datasets, RunOptions(CLOCK, "today"))
 
 
@@ -77,7 +78,8 @@ def test_an_unexpected_error_is_logged_and_then_raised(warehouse, job, monkeypat
 def test_a_backfill_resets_only_the_named_feeds_and_keeps_bronze(spark, warehouse):
     before = source_of(spark, shop=[[event("a", 1)], [event("b")]], other=[[event("x")]])
     ingest(before, TableBackend(warehouse), RunOptions(CLOCK))
-    after = source_of(spark, shop=[[event("a", 9), event("missed")], [event("b")]], other=[[event("y")]])
+    repaired = [[event("a", 9), event("missed")], [event("b")]]
+    after = source_of(spark, shop=repaired, other=[[event("y")]])
 
     report = recovery.backfill(warehouse, after, RunOptions(CLOCK, feeds=["shop"]))
     assert rows_of(report) == [("shop", 2, 2, 3, 0, 0, "p2", 1)]

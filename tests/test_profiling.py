@@ -51,7 +51,8 @@ def test_later_loads_merge_into_the_stored_sketches(spark, location):
 
 def assert_heavy_ids(found, counts):
     total = counts.total()
-    assert {row.event_id for row in found} >= {key for key, n in counts.items() if n >= 0.002 * total}
+    heavy = {event_id for event_id, count in counts.items() if count >= 0.002 * total}
+    assert {row.event_id for row in found} >= heavy
     for event_id, estimate, total_rows in found:
         assert total_rows == total and counts[event_id] >= 0.001 * total
         assert abs(estimate - counts[event_id]) <= 0.001 * total
@@ -65,7 +66,7 @@ def test_heavy_ids(spark, folder):
 def test_heavy_ids_among_far_more_ids_than_counters(spark):
     number = F.col("id")
     event_id = F.when(number % 500 == 0, "just heavy").when(number % 1100 == 1, "just light")
-    records = spark.range(500_000).select(event_id.otherwise(number.cast("string")).alias("event_id"))
+    records = spark.range(500_000).withColumn("event_id", event_id.otherwise(number.cast("string")))
     counts = Counter(records.toArrow()["event_id"].to_pylist())
     assert_heavy_ids(sketches.heavy_ids(records).collect(), counts)
 

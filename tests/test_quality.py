@@ -109,4 +109,5 @@ def test_a_failed_contract_fails_the_job_and_skips_the_rest(location, tmp_path):
     with pytest.raises(ChecksFailed, match="items.range, items.unique"):
         report.raise_if_failed()
     violations = dataset_contracts.write_violations(config, tables, location / "violations")
-    assert rows_of(violations, "rule_name", "row_key") == [("range", 3), ("unique", 1), ("unique", 2)]
+    listed = rows_of(violations, "rule_name", "row_key")
+    assert listed == [("range", 3), ("unique", 1), ("unique", 2)]

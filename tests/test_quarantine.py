@@ -10,6 +10,7 @@ from feedlake.ingestion.options import RunOptions
 from feedlake.quality.rules import Rules
 from feedlake.quarantine import clusters, loading, metrics, rendering, replay, triage
 from feedlake.session import local_rows
+from feedlake.sources.quarantine_files import TEXT_MEMBERS
 from feedlake.sources.snapshot import Snapshot
 from tests.building import (
     CLOCK,
@@ -61,7 +62,8 @@ def test_a_filtered_report_as_text_still_counts_all_feeds(at_scale, quarantine):
 
 
 def test_a_report_as_json(quarantine):
-    assert json.loads(printed(rendering.as_json(metrics.table_report(quarantine, recent_limit=2)))) == {
+    lines = metrics.table_report(quarantine, recent_limit=2)
+    assert json.loads(printed(rendering.as_json(lines))) == {
         "total_records": 3,
         "by_failed_rule": {"freshness": 1, "required_fields": 1, "schema": 1},
         "by_pipeline": {"shop": 2, 'the "other"': 1},
@@ -82,9 +84,10 @@ def test_a_missing_file_gives_a_total_of_zero(location):
 
 def test_loading_lines_sets_bad_ones_aside_and_a_repeat_adds_nothing(spark, warehouse, location):
     # Made-up lines: a usable one, a blank one, a torn one and one without a payload.
-    texts = dict.fromkeys(["event_id", "failed_rule", "failure_message", schemas.FEED, "run_id"], "x")
+    texts = dict.fromkeys(TEXT_MEMBERS, "x")
     content = [json.dumps(texts | {"payload": None}), " ", '{"event_id', json.dumps(texts)]
-    lines = local_rows(spark, [("f", *line) for line in enumerate(content)], schemas.QUARANTINE_LINES)
+    numbered = [("f", *line) for line in enumerate(content)]
+    lines = local_rows(spark, numbered, schemas.QUARANTINE_LINES)
     assert loading.load_lines(warehouse, lines, location / "first", CLOCK) == 1
     assert loading.load_lines(warehouse, lines, location / "second", CLOCK) == 0
     aside = spark.read.parquet((location / "first" / "usable=false").path)

@@ -43,9 +43,10 @@ def test_a_null_in_a_required_column_refuses_the_whole_load(spark, warehouse):
 
 def test_a_replacement_that_fails_leaves_the_old_rows(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, bronze_row("old")))
-    new = bronze_of(spark, bronze_row("new")).repartition(1)
+    failure = F.raise_error("disk full").cast("string")
+    new = bronze_of(spark, bronze_row("new")).repartition(1).withColumn("payload", failure)
     with pytest.raises(Exception, match="disk full"):
-        warehouse.bronze.replace(new.withColumn("payload", F.raise_error("disk full").cast("string")))
+        warehouse.bronze.replace(new)
     assert values_of(warehouse.bronze.read()) == ["old"]
 
 
@@ -60,7 +61,8 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, warehouse):
 
 def test_a_delete_rewrites_only_the_slices_that_it_touches(spark, warehouse):
     store = warehouse.bronze
-    store.append(bronze_of(spark, *[bronze_row(name, day=int(name[0])) for name in ("1a", "1b", "2a", "3a")]))
+    rows = [bronze_row(name, day=int(name[0])) for name in ("1a", "1b", "2a", "3a")]
+    store.append(bronze_of(spark, *rows))
     before = set(files_in(store.data))
     store.delete_where(F.col("event_id").isin("1a", "2a"))
     (rewritten,) = set(files_in(store.data)) - before

@@ -120,7 +120,8 @@ def test_every_id_passes_and_never_twice_within_the_horizon(spark, at_scale, awk
         SELECT pipeline_name, event_id, epoch_us(published_at) AS moment
         FROM feed_records JOIN feed_pages USING (pipeline_name, page_no)
     """
-    offered = {tuple(row.values()) for row in run_sql(awkward_folder, statement).drop_null().to_pylist()}
+    dated = run_sql(awkward_folder, statement).drop_null()
+    offered = {tuple(row.values()) for row in dated.to_pylist()}
     result = queries.stream_dedup_bounded_state(spark, awkward_folder)
     passed = rows_of(result.withColumn("published_at", F.unix_micros("published_at")))
     moments = defaultdict(list)
