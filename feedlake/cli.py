@@ -29,6 +29,7 @@ from feedlake.quality.dataset_contracts import check_contracts, read_datasets
 from feedlake.quality.reports import CheckReport
 from feedlake.quarantine import metrics, rendering, replay
 from feedlake.registry import snapshot_queries
+from feedlake.reports import REPORT_NAMES, Reports
 from feedlake.session import build_session, local_rows
 from feedlake.sources.snapshot import Snapshot
 from feedlake.sources.web_api import HttpTransport, WebPages
@@ -38,7 +39,8 @@ from feedlake.streaming.polling import poll_feeds
 
 # The flags of all subcommands, as `argparse` takes them.
 FLAGS = {
-    "name": {"choices": snapshot_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": snapshot_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "report": {"choices": REPORT_NAMES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "--location": {"required": True, "help": "where the warehouse, or file storage, lies"},
     "--target": {"default": PRODUCTION, "help": "the environment within the location"},
     "--source": {"required": True, "help": "the folder with the input tables, as <name>.parquet"},
@@ -111,10 +113,15 @@ class Commands:
     def _inputs(self) -> Snapshot:
         return Snapshot(self._spark, self._args.source)
 
-    @_command("name", "--source")
+    @_command("query", "--source")
     def query(self) -> None:
         """Run a ready-made query over a snapshot folder, which is not changed."""
-        _print_rows(snapshot_queries()[self._args.name](self._spark, self._args.source))
+        _print_rows(snapshot_queries()[self._args.query](self._spark, self._args.source))
+
+    @_command("report", *_WAREHOUSE, "--clock")
+    def report(self) -> None:
+        """Print a report on a live warehouse."""
+        _print_rows(getattr(Reports(self._warehouse, self._options.clock), self._args.report)())
 
     @_command(*_WAREHOUSE, "--source")
     def bootstrap(self) -> None:
@@ -134,10 +141,10 @@ class Commands:
             wanted = "zero-records" in args.alert_on, "quarantine" in args.alert_on
             alerts.record_run_alerts(self._warehouse, run.summary, self._options, *wanted)
         _print_rows(run.summary)
-        if run.outcome.aborts is None:
-            return True
-        _print_rows(run.outcome.aborts)
-        return run.outcome.aborts.isEmpty()
+        stopped = [feeds for feeds in (run.outcome.aborts, run.not_run) if feeds is not None]
+        for feeds in stopped:
+            _print_rows(feeds.withColumn("stopped", F.lit(True)))
+        return all(feeds.isEmpty() for feeds in stopped)
 
     @_command(*_WAREHOUSE, "--clock", "--run-id", "--feeds", "--url-template")
     def poll(self) -> bool:

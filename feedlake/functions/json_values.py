@@ -4,15 +4,9 @@ VARIANT tells a missing member from a JSON null and a number from numeric text,
 rules need. Two gaps are closed here: Spark ignores whatever follows the first JSON value of a
 text, and it turns numbers with an exponent or more than 38 digits into doubles.
 
-Building a VARIANT is the main cost of most jobs. Nearly all payloads are *plain*: shallow objects
-without escapes, exponents or unusual spacing. One regular expression proves such a text valid and
-finds a member in it at a third of the cost, so only the other texts need parsing.
-
 Functions that end in `_sql` return SQL text, so that catalog views can share their definition.
 """
 
-import json
-import re
 from collections.abc import Sequence
 from functools import reduce
 from itertools import chain
@@ -21,6 +15,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions import plain_json
 from feedlake.session import configure
 
 # A number keeps its spelling by passing through the VARIANT as {"<mark>": "<digits>"}.
@@ -33,10 +28,6 @@ _MARKED_NUMBER = r'\{"' + _NUMBER_MARK + r'":"([-+.eE\d]++)"\}'
 
 _DECIMAL_DIGITS = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+"
-_PLAIN_SCALAR = f"(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|true|false|null)"
-
 # JSON's names for the VARIANT types that are not numbers.
 _JSON_TYPES = {
     "VOID": "null",
@@ -47,38 +38,6 @@ _JSON_TYPES = {
 }
 
 
-def _sequence_pattern(brackets: str, element: str) -> str:
-    """Brackets go by their codes, as `explain("codegen")` fails on unmatched ones."""
-    opening, closing = (rf"\x{ord(bracket):x}" for bracket in brackets)
-    return f"{opening}(?:{element}(?:, ?+(?!{closing})|(?={closing})))*+{closing}"
-
-
-def _as_key(name: str) -> str:
-    return json.dumps(name, ensure_ascii=False) + ":"
-
-
-def _plain_pattern(names: Sequence[str]) -> str:
-    """Matches a plain object in which `names` occur at the top level or not at all."""
-    other_key = "".join(f"(?!{re.escape(_as_key(name))})" for name in names) + _PLAIN_STRING
-    flat_object = _sequence_pattern("{}", f"{other_key}: ?+{_PLAIN_SCALAR}")
-    flat_list = _sequence_pattern("[]", _PLAIN_SCALAR)
-    pair = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_SCALAR}|{flat_object}|{flat_list})"
-    return r"\A" + _sequence_pattern("{}", pair) + r"\z"
-
-
-def _is_plain(text: str, names: Sequence[str] = ()) -> Column:
-    """A name that begins like the gap between two strings cannot be told from one by search."""
-    searchable = not any(name.startswith((",", ":", "]", "}")) for name in names)
-    return F.lit(searchable) & F.coalesce(F.col(text).rlike(_plain_pattern(names)), F.lit(False))
-
-
-def plain_number_sql(text: str, name: str) -> str:
-    """SQL for the digits of the number or numeric string `name` in a plain object, else ''."""
-    after_key = f"substring_index({text}, '{_as_key(name)}', -1)"
-    digits = rf"""regexp_extract({after_key}, r'\A ?+("?+)({_PLAIN_NUMBER})\1[,}}]', 2)"""
-    return f"IF({text} RLIKE r'{_plain_pattern([name])}', {digits}, '')"
-
-
 def _ends_with_its_value_sql(text: str) -> str:
     """SQL that is true if nothing follows the first JSON value of `text`.
 
@@ -132,9 +91,14 @@ def with_json(rows: DataFrame, text: str, name: str, keep_numbers: bool = False)
     return rows.withColumn(name, F.expr(parse_sql(text, keep_numbers)))
 
 
+def opens_object(text: str) -> Column:
+    """True if column `text` begins like a JSON object."""
+    return F.expr(rf"trim(LEADING ' \t\r\n' FROM {text})").startswith("{")
+
+
 def is_object(text: str, parsed: str) -> Column:
     """True if column `text`, whose VARIANT is in column `parsed`, holds a JSON object."""
-    return F.col(parsed).isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.col(parsed).isNotNull() & opens_object(text)
 
 
 def member(value: Column | str, name: str, as_type: str = "variant") -> Column:
@@ -154,9 +118,9 @@ def with_member_check(rows: DataFrame, text: str, required: Sequence[Sequence[st
 
     def has(name: str) -> Column:
         parsed = member("_parsed", name).isNotNull()
-        return F.when(plain, F.col(text).contains(_as_key(name))).otherwise(parsed)
+        return F.when(plain, plain_json.has_member(text, name)).otherwise(parsed)
 
-    sorted_out = rows.withColumn("_plain", _is_plain(text, list(chain(*required))))
+    sorted_out = rows.withColumn("_plain", plain_json.is_plain(text, list(chain(*required))))
     sorted_out = sorted_out.withColumn("_odd_text", F.when(~plain, F.col(text)))
     found = [reduce(or_, map(has, names)) for names in required]
     return with_json(sorted_out, "_odd_text", "_parsed").select(
@@ -202,7 +166,8 @@ def object_around(members: Sequence[str], text: str, is_valid: bool = False) ->
     """
     nested = F.replace(F.replace(F.col(text), F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     if not is_valid:
-        parses = _is_plain(text) | F.expr(parse_sql(text)).isNotNull()
+        parses = plain_json.is_plain(text) | F.expr(parse_sql(text)).isNotNull()
         nested = F.when(parses, nested).otherwise(encode(text))
     others = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    return F.concat(F.rtrim(others, F.lit("}")), F.lit(f',"{text}":'), nested, F.lit("}"))
+    inside = F.btrim(others, F.lit("{}"))
+    return F.concat(F.lit("{"), inside, F.lit(f',"{text}":'), nested, F.lit("}"))

@@ -92,7 +92,7 @@ class FileBackend:
         documents = self.checkpoints.load()
         wanted = F.lit(True) if feeds is None else F.col(FEED).isin(feeds)
         unreadable = documents.heads.where(wanted & ~F.col("file_ok")).select(FEED)
-        cursors, ids = documents.cursors().where(wanted), documents.known_ids().where(wanted)
+        cursors, ids = documents.cursors().where(wanted), documents.known_ids.where(wanted)
         return Progress(cursors, ids, unreadable)
 
     def store_rows(self, outcome: RunOutcome, options: RunOptions) -> None:

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions.json_values import (
-    decimal_sql,
-    json_type,
-    number_spelling_sql,
-    parse_sql,
-    plain_number_sql,
-)
+from feedlake.functions import plain_json
+from feedlake.functions.json_values import decimal_sql, json_type, number_spelling_sql, parse_sql
 from feedlake.operators.costly import where_computed
 from feedlake.session import configure
 from feedlake.storage.warehouse import BRONZE, QUARANTINE, Warehouse
@@ -21,7 +16,7 @@ COLUMNS = schemas.column_names(schemas.SILVER_EVENTS)
 # The steps from a payload to its value, shared by the DataFrame functions and the catalog view.
 # A payload is parsed only if it is not plain, and again only if the VARIANT rounded its number.
 _VALUE_STEPS = {
-    "plain_digits": plain_number_sql("payload", "value"),
+    "plain_digits": plain_json.number_sql("payload", "value"),
     "odd_value": f"IF(plain_digits = '', try_variant_get({parse_sql('payload')}, '$.value'), NULL)",
     "odd_text": (
         f"IF(schema_of_variant(odd_value) = 'DOUBLE', {number_spelling_sql('payload', 'value')}, "

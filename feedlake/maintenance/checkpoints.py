@@ -47,12 +47,12 @@ def import_files(warehouse: Warehouse, files: Checkpoints, clock: datetime) -> D
         return rows.groupBy(FEED).agg(F.count("*").alias(name))
 
     ledger_before = per_feed(warehouse.ledger.read(), "ledger_before")
-    writes.remember(warehouse, files.known_ids(), clock)
+    writes.remember(warehouse, files.known_ids, clock)
     writes.save_cursors(warehouse, files.cursors(), clock)
     report = side_by_side(
         files.heads.select(FEED, "file_ok"),
         [FEED],
-        per_feed(files.known_ids(), "ids_in_file"),
+        per_feed(files.known_ids, "ids_in_file"),
         ledger_before,
         per_feed(warehouse.ledger.read(), "ledger_ids"),
         warehouse.checkpoints.read(),

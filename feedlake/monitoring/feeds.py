@@ -15,15 +15,18 @@ from feedlake.sources.paging import Reading
 def checkpoint_ages(
     checkpoints: DataFrame,
     ledger: DataFrame,
-    pages: DataFrame,
+    other_feeds: DataFrame,
     clock: datetime,
     max_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """The state that each feed would resume from; `stale` if missing or over `max_age` old."""
+    """The state that each feed would resume from; `stale` if missing or over `max_age` old.
+
+    `other_feeds` is any table that names further feeds, such as the source's pages.
+    """
     ledger_sizes = ledger.groupBy(FEED).agg(F.count("*").alias("ledger_ids"))
     updated_at = F.col("updated_at")
     known_ids = F.when(updated_at.isNotNull(), F.col("ledger_ids"))
-    return merge_by_key([FEED], checkpoints, ledger_sizes, pages.select(FEED)).select(
+    return merge_by_key([FEED], checkpoints, ledger_sizes, other_feeds.select(FEED)).select(
         FEED,
         or_empty("saved_cursor").alias("saved_cursor"),
         F.coalesce(known_ids, F.lit(0)).alias("known_ids"),

@@ -51,8 +51,8 @@ class DailyRun:
     def run(self, tasks: Collection[str] = DAILY_TASKS) -> dict[str, str]:
         """Run the given tasks in their order, log each one's state, and return the states.
 
-        A failed task raises an alert, and the tasks after it are skipped. Failed checks are only
-        reported that way; any other error is raised again once all states are logged.
+        A failed task raises an alert, and the tasks after it are skipped and logged as try 0.
+        Failed checks are only reported that way; any other error is raised again at the end.
         """
         if unknown := set(tasks) - set(DAILY_TASKS):
             raise ValueError(f"unknown tasks: {sorted(unknown)}")
@@ -63,12 +63,11 @@ class DailyRun:
         for task in [task for task in DAILY_TASKS if task in tasks]:
             started_at = datetime.now(UTC) + offset
             if failure:
-                states[task] = SKIPPED
+                try_number, states[task] = 0, SKIPPED
             else:
                 failure = self._attempt(task, steps[task])
-                states[task] = FAILED if failure else SUCCESS
-            times = started_at, datetime.now(UTC) + offset
-            self._log((task, tries.get(task, 0) + 1, states[task], *times))
+                try_number, states[task] = tries.get(task, 0) + 1, FAILED if failure else SUCCESS
+            self._log((task, try_number, states[task], started_at, datetime.now(UTC) + offset))
         if failure and not isinstance(failure, ChecksFailed):
             raise failure
         return states
@@ -109,4 +108,4 @@ class DailyRun:
     def _log(self, attempt: tuple) -> None:
         task_log = self.warehouse.store(TASK_LOG)
         row = (self.name, self._run_date, *attempt)
-        task_log.append(local_rows(task_log.spark, [row], TASK_LOG.schema))
+        task_log.insert_absent(local_rows(task_log.spark, [row], TASK_LOG.schema))

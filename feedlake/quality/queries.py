@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.times import parse_event_time
-from feedlake.quality import dataset_contracts, duplicates, rules, suite
+from feedlake.quality import dataset_contracts, duplicates, suite
 from feedlake.quality.contract_config import load_contracts
+from feedlake.quality.rules import Rules, all_failures, first_failures
 from feedlake.schemas import RECORD_KEY
 from feedlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 from feedlake.storage.scratch import scratch
 
-_RULES = rules.Rules(SNAPSHOT_CLOCK)
+_RULES = Rules(SNAPSHOT_CLOCK)
 
 
 def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,21 +19,21 @@ def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(*RECORD_KEY, parse_event_time("occurred_at").alias("event_time"))
 
 
-def record_first_failure(spark: SparkSession, folder: str) -> DataFrame:
+def record_first_failure(spark: SparkSession, folder: str, rules: Rules = _RULES) -> DataFrame:
     """The invalid records, with the first rule that each fails."""
-    failures = rules.first_failures(Snapshot(spark, folder).table("feed_records"), _RULES)
+    failures = first_failures(Snapshot(spark, folder).table("feed_records"), rules)
     return failures.select(*RECORD_KEY, "failed_rule", "failure_message")
 
 
-def record_all_failures(spark: SparkSession, folder: str) -> DataFrame:
+def record_all_failures(spark: SparkSession, folder: str, rules: Rules = _RULES) -> DataFrame:
     """Every rule that each record fails."""
-    failures = rules.all_failures(Snapshot(spark, folder).table("feed_records"), _RULES)
+    failures = all_failures(Snapshot(spark, folder).table("feed_records"), rules)
     return failures.select(*RECORD_KEY, "failed_rule", "failure_message")
 
 
-def page_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+def page_quality_suite(spark: SparkSession, folder: str, rules: Rules = _RULES) -> DataFrame:
     """The verdict of the four rules on every page, with the offending ids."""
-    return suite.page_suite(Snapshot(spark, folder).table("feed_records"), _RULES)
+    return suite.page_suite(Snapshot(spark, folder).table("feed_records"), rules)
 
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:

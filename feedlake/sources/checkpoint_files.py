@@ -7,11 +7,19 @@ name order is the document, and many tasks read it.
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import encode, is_object, member, string_value, with_json
+from feedlake.functions.json_values import (
+    encode,
+    is_object,
+    member,
+    opens_object,
+    string_value,
+    with_json,
+)
 from feedlake.operators.joins import join_lookup, union_all
 from feedlake.schemas import CHECKPOINT_FILES, FEED
 from feedlake.session import no_rows
@@ -42,9 +50,11 @@ class Checkpoints:
     def _readable_parts(self) -> DataFrame:
         return join_lookup(self._parts, self.cursors(), [FEED], spread_by=["part"])
 
+    @cached_property
     def known_ids(self) -> DataFrame:
-        """The distinct ids of each readable document."""
-        return self._readable_parts().select(FEED, F.explode("ids").alias("event_id")).distinct()
+        """The distinct ids of each readable document, spread over all tasks once."""
+        ids = self._readable_parts().select(FEED, F.explode("ids").alias("event_id"))
+        return stage(ids.distinct(), "known-ids")
 
     def ids_in_order(self) -> DataFrame:
         """Each id with its place in the list, `id_order`. An empty list gives one row, at 0."""
@@ -71,7 +81,7 @@ def parse_checkpoints(documents: DataFrame) -> Checkpoints:
     # A part is completed to a document of its own; a whole one opens once and closes once.
     marked = documents.withColumns(
         {
-            "opens": F.ltrim("body", F.lit(" \t\r\n")).startswith("{"),
+            "opens": opens_object("body"),
             "closes": ~F.col("body").endswith(",\n"),
         }
     ).withColumn(

@@ -21,8 +21,11 @@ def create_namespace(name: str, folder: Location) -> None:
 
 
 def _external_table(store: Store, name: str, schema: str, path: str) -> None:
-    store.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    store.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {sql_string(path)}")
+    location = f"LOCATION {sql_string(path)}"
+    if store.spark.catalog.tableExists(name):
+        store.spark.sql(f"ALTER TABLE {name} SET {location}")
+    else:
+        store.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {location}")
 
 
 def _point_view(store: Store, name: str) -> None:

@@ -42,7 +42,7 @@ def stream_gold(
 def _negated(value: Column) -> Column:
     """Minus a decimal, by way of its text: Spark's own negation rounds to 34 digits."""
     text = value.cast("string")
-    flipped = F.when(value < 0, F.ltrim(text, F.lit("-"))).otherwise(F.concat(F.lit("-"), text))
+    flipped = F.when(value < 0, F.btrim(text, F.lit("-"))).otherwise(F.concat(F.lit("-"), text))
     return flipped.cast("decimal(38,9)")
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from feedlake.cli import main
+from feedlake.reports import REPORT_NAMES
 from tests.awkward_snapshot import write_snapshot
 from tests.building import CLOCK, event
 
@@ -48,3 +49,12 @@ def test_the_report_reads_what_file_storage_wrote(command):
     _, printed = command("quarantine-report", "--storage", "file", location="lake/quarantine")
     assert printed.splitlines()[:2] == ["# shop", "total_records: 1"]
     assert printed.splitlines()[-1] == "  run-1"
+
+
+def test_every_report_runs_on_a_live_warehouse(command):
+    assert command("daily", reads_source=True)[0] == 0
+    printed = {name: command("report", name, "--clock", "2026-07-17")[1] for name in REPORT_NAMES}
+    assert json.loads(printed["checkpoint_staleness"])["stale"]
+    assert json.loads(printed["landed_per_run"])["ingested_gap"] == 0
+    assert json.loads(printed["daily_run_sla"])["severity"] == "none"
+    assert printed["silent_drop_audit"] == printed["ledger_orphans"] == ""

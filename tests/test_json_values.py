@@ -112,3 +112,13 @@ def test_required_names_may_hold_any_character(spark, name):
     rows = local_rows(spark, zip(texts), "payload STRING")
     checked = json_values.with_member_check(rows, "payload", [[name]])
     assert [row.has_members for row in checked.collect()] == [True, False, False]
+
+
+def test_very_long_payloads_are_read_whole(spark):
+    wide = {f"key {number}": [number, {"deep": "x"}][number % 2] for number in range(50_000)}
+    texts = [json.dumps(members | {"value": 1.5}) for members in (wide, {"note": '"\n' * 200_000})]
+    rows = local_rows(spark, zip(texts), "payload STRING").repartition(1)
+    assert [row.event_value for row in with_value(rows).collect()] == [Decimal("1.5")] * 2
+    parsed = json_values.with_json(rows, "payload", "parsed", keep_numbers=True)
+    for text, written in parsed.select("payload", json_values.json_text(F.col("parsed"))).collect():
+        assert json.loads(written) == json.loads(text)
