@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +106,11 @@ class Commands:
         settings = given.keys() & {field.name for field in fields(RunOptions)}
         self._options = RunOptions(**{name: given[name] for name in settings})
 
-    @property
+    @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._args.location, self._args.target)
 
-    @property
+    @cached_property
     def _inputs(self) -> Snapshot:
         return Snapshot(self._spark, self._args.source)
 
@@ -127,7 +128,8 @@ class Commands:
     def bootstrap(self) -> None:
         """Create the stores and load existing state into them."""
         state = {spec.name: self._inputs.table(spec.name) for spec in INGESTION_STATE}
-        print(json.dumps(bootstrap.bootstrap(self._warehouse, state)))
+        bootstrap.bootstrap(self._warehouse, state)
+        _print_rows(bootstrap.inventory(self._warehouse))
 
     @_command(
         *_RUN, "--feeds", "--storage", "--max-pages", "--no-validate", "--fail-fast", "--alert-on"

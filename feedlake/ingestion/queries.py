@@ -1,6 +1,7 @@
 """Ingestion runs over a snapshot folder. They write to copies of its stores."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,8 @@ def landing_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.trial_warehouse(BRONZE)
     reading, known = _next_run(snapshot)
     decisions = routing.staged_decisions(reading.records(), known, _RULES)
-    log.info("bronze gained %d rows", writes.land(warehouse, decisions, SNAPSHOT_CLOCK))
+    merge = partial(writes.land, warehouse, decisions, SNAPSHOT_CLOCK)
+    log.info("%d rows were inserted into bronze", warehouse.bronze.rows_gained_by(merge))
     return warehouse.bronze.read_marking_additions("inserted")
 
 

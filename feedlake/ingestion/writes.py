@@ -14,20 +14,15 @@ from feedlake.session import run_together
 from feedlake.storage.warehouse import Warehouse
 
 
-def bronze_gains(warehouse: Warehouse, decisions: DataFrame, clock: datetime) -> DataFrame:
-    """The landed records whose id bronze lacks. Among feeds, the first by name wins an id."""
+def land(warehouse: Warehouse, decisions: DataFrame, clock: datetime) -> None:
+    """Add the landed records whose id bronze lacks. Among feeds, the first by name wins an id."""
     stamps = {"occurred_at": F.col("event_time"), "ingested_at": instant(clock)}
     landed = decisions.where(has_outcome(LANDED)).withColumns(stamps)
-    return warehouse.bronze.absent(landed, first_by=RECORD_KEY)
+    warehouse.bronze.insert_absent(landed, first_by=RECORD_KEY)
 
 
-def land(warehouse: Warehouse, decisions: DataFrame, clock: datetime) -> int:
-    """Add the landed records to bronze, and return how many rows it really gained."""
-    return warehouse.bronze.append(bronze_gains(warehouse, decisions, clock))
-
-
-def quarantine(warehouse: Warehouse, decisions: DataFrame, options: RunOptions) -> int:
-    """Add the refused records to quarantine under the run's id, and return how many were new."""
+def quarantine(warehouse: Warehouse, decisions: DataFrame, options: RunOptions) -> None:
+    """Add the refused records to quarantine under the run's id, unless they are there."""
     refused = decisions.where(has_outcome(QUARANTINED)).withColumns(
         {
             "occurred_at": F.col("event_time"),
@@ -36,7 +31,7 @@ def quarantine(warehouse: Warehouse, decisions: DataFrame, options: RunOptions)
             "quarantined_at": instant(options.clock),
         }
     )
-    return warehouse.quarantine.insert_absent(refused)
+    warehouse.quarantine.insert_absent(refused)
 
 
 def store_rows(warehouse: Warehouse, decisions: DataFrame, options: RunOptions) -> None:
@@ -50,16 +45,17 @@ def store_rows(warehouse: Warehouse, decisions: DataFrame, options: RunOptions)
 
 def remember(
     warehouse: Warehouse, ids: DataFrame, clock: datetime, unchecked: DataFrame | None = None
-) -> int:
-    """Add distinct ids to their feeds' ledger, and return how many were new.
+) -> None:
+    """Add distinct ids to their feeds' ledger, unless they are there.
 
     A caller that has already compared the ids with most of the ledger passes the `unchecked` rest,
     which saves shuffling all of it again.
     """
     entries = ids.withColumn("processed_at", instant(clock))
     if unchecked is None:
-        return warehouse.ledger.insert_absent(entries)
-    return warehouse.ledger.append(without_keys(entries, unchecked, LEDGER_KEY))
+        warehouse.ledger.insert_absent(entries)
+    else:
+        warehouse.ledger.append(without_keys(entries, unchecked, LEDGER_KEY))
 
 
 def save_cursors(warehouse: Warehouse, cursors: DataFrame, clock: datetime) -> None:

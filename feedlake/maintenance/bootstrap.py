@@ -26,20 +26,19 @@ TIME_COLUMNS = {
 }
 
 
-def bootstrap(warehouse: Warehouse, state: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
+def bootstrap(warehouse: Warehouse, state: Mapping[str, DataFrame]) -> None:
     """Create the namespaces and the four stores, and load `state`, which is keyed by store name.
 
     Only rows with an absent key are added, the earliest if there are several, so the job can be
-    repeated. A null in a required column refuses that store's load. Returns the rows added.
+    repeated. A null in a required column refuses that store's load.
     """
     warehouse.publish(*INGESTION_STATE)
-    specs = [spec for spec in INGESTION_STATE if spec.name in (state or {})]
     loads = [
         partial(warehouse.store(spec).insert_absent, state[spec.name], [TIME_COLUMNS[spec.name]])
-        for spec in specs
+        for spec in INGESTION_STATE
+        if spec.name in state
     ]
-    added = run_together(warehouse.spark, *loads)
-    return {spec.name: count for spec, count in zip(specs, added, strict=True)}
+    run_together(warehouse.spark, *loads)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -61,10 +61,10 @@ def record_run_alerts(
     options: RunOptions,
     on_zero_records: bool = True,
     on_quarantine: bool = True,
-) -> int:
-    """Add the alerts of the run with this `summary` to the table; return how many were new."""
+) -> None:
+    """Add the alerts of the run with this `summary` to the table, unless they are there."""
     raised = run_alerts(log_entries(summary, options), on_zero_records, on_quarantine)
-    return warehouse.alerts.insert_absent(raised)
+    warehouse.alerts.insert_absent(raised)
 
 
 def record_job_alert(

@@ -46,7 +46,10 @@ def _weekly_rhythm(runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VolumeModel:
-    """The usual volume per feed and weekday, and per weekday for feeds that were never seen."""
+    """The usual volume per feed and weekday, and per weekday for feeds that were never seen.
+
+    `week` always has seven rows, so it is broadcast.
+    """
 
     week: DataFrame
     feeds: DataFrame

@@ -1,6 +1,6 @@
 SELECT pipeline_name, coalesce(saved_cursor, '') AS saved_cursor,
     if(updated_at IS NULL, 0, coalesce(ids, 0)) AS known_ids, updated_at,
-    floor(age_micros / 1000000)::BIGINT AS age_seconds,
+    age_micros // 1000000 - (age_micros % 1000000 < 0)::INT AS age_seconds,
     coalesce(age_micros > 86400000000, true) AS stale
 FROM (
     SELECT *, epoch_us(TIMESTAMP '2026-07-15 12:00:00') - epoch_us(updated_at) AS age_micros

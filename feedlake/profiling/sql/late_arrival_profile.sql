@@ -5,7 +5,8 @@ FROM (
         count(*) FILTER (lag < 0) AS early_rows, count(*) FILTER (lag >= 86400) AS late_rows,
         list(lag ORDER BY lag) FILTER (lag >= 0) AS lags
     FROM (
-        SELECT *, floor((epoch_us(ingested_at) - epoch_us(occurred_at)) / 1000000)::BIGINT AS lag
+        SELECT *, epoch_us(ingested_at) - epoch_us(occurred_at) AS micros,
+            micros // 1000000 - (micros % 1000000 < 0)::INT AS lag
         FROM raw_events
     )
     GROUP BY ALL

@@ -13,8 +13,8 @@ from feedlake.storage.warehouse import Warehouse
 
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, sorted_out: Location, clock: datetime
-) -> int:
-    """Add the lines whose feed, id and run the table lacks, and return their number.
+) -> None:
+    """Add the lines whose feed, id and run the table lacks.
 
     Of several lines with one key, the first in file and line order wins. The lines are parsed once,
     into `sorted_out`, whose folder `usable=false` keeps those that are neither blank nor usable.
@@ -22,4 +22,4 @@ def load_lines(
     parsed = parse_rows(lines).withColumn("line_text", F.when(~F.col("usable"), F.col("line_text")))
     usable = sorted_out.write_table(parsed, partition_by=["usable"]).where("usable")
     rows = usable.withColumn("quarantined_at", instant(clock))
-    return warehouse.quarantine.insert_absent(rows, first_by=["file_name", "line_no"])
+    warehouse.quarantine.insert_absent(rows, first_by=["file_name", "line_no"])

@@ -29,6 +29,12 @@ from feedlake.storage.scratch import stage
 from feedlake.storage.store import Store, TableSpec
 
 IDS_PER_PART = 250_000
+CHARS_PER_PART = 2_000_000
+
+# A document in which every line that ends in a comma, after the opening, lies in the list of ids.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OPENING = rf'\A\s*\{{\s*(?:"cursor"\s*:\s*{_STRING}\s*,\s*)?"processed_ids"\s*:\s*\['
+_USUAL_FORM = rf'{_OPENING}(?:[^"\[\]{{}}]++|{_STRING})*+\]\s*\}}\s*\z'
 
 _CURRENT_SAVES = TableSpec("meta", "current_saves", "pipeline_name STRING, save STRING", [FEED])
 
@@ -38,17 +44,18 @@ class Checkpoints:
     """Parsed documents.
 
     `heads` has each feed's `file_ok` and, if so, its `saved_cursor` and its number of `listed_ids`.
+    `parts` has the `ids` of each part of a document.
     """
 
     heads: DataFrame
-    _parts: DataFrame
+    parts: DataFrame
 
     def cursors(self) -> DataFrame:
         """The cursor of each readable document."""
         return self.heads.where("file_ok").select(FEED, "saved_cursor")
 
     def _readable_parts(self) -> DataFrame:
-        return join_lookup(self._parts, self.cursors(), [FEED], spread_by=["part"])
+        return join_lookup(self.parts, self.cursors(), [FEED], spread_by=["part"])
 
     @cached_property
     def known_ids(self) -> DataFrame:
@@ -61,7 +68,7 @@ class Checkpoints:
         parts = self._readable_parts()
         so_far = Window.partitionBy(FEED).orderBy("part")
         earlier_ids = F.sum("id_count").over(so_far) - F.col("id_count")
-        offsets = self._parts.select(FEED, "part", earlier_ids.alias("offset")).where("offset > 0")
+        offsets = self.parts.select(FEED, "part", earlier_ids.alias("offset")).where("offset > 0")
         id_order = F.coalesce("offset", F.lit(0)) + F.coalesce(F.col("place") + 1, F.lit(0))
         return (
             parts.join(offsets, [FEED, "part"], "left")
@@ -70,14 +77,29 @@ class Checkpoints:
         )
 
 
+def _cut_into_parts(documents: DataFrame) -> DataFrame:
+    """Cut long documents of the usual form between two ids, so that many tasks can parse them."""
+    body = F.col("body")
+    next_part = rf'(?s)(?:{_OPENING})?.{{1,{CHARS_PER_PART}}}+.*?(?:,\n(?=\s*")|\z)'
+    can_be_cut = (F.octet_length(body) > CHARS_PER_PART) & body.rlike(_USUAL_FORM)
+    parts = F.when(can_be_cut, F.regexp_extract_all(body, F.lit(next_part), 0))
+    return (
+        documents.select(FEED, F.posexplode(parts.otherwise(F.array(body))).alias("place", "body"))
+        .select(FEED, F.format_string("%09d", "place").alias("part"), "body")
+        .repartition(FEED, "part")
+    )
+
+
 def parse_checkpoints(documents: DataFrame) -> Checkpoints:
-    """Parse rows of feed and `body`; with a column `part`, bodies may be parts of a document.
+    """Parse `CHECKPOINT_FILES`.
 
     A document is readable if it is a JSON object. A cursor that is no string counts as '', and
     only the strings of a list count as ids.
     """
-    if "part" not in documents.columns:
-        documents = documents.withColumn("part", F.lit(""))
+    return _parse_parts(_cut_into_parts(documents))
+
+
+def _parse_parts(documents: DataFrame) -> Checkpoints:
     # A part is completed to a document of its own; a whole one opens once and closes once.
     marked = documents.withColumns(
         {
@@ -172,13 +194,13 @@ class CheckpointFolder:
         """Read and parse the current documents."""
         spark, current = self._location.spark, self._current.read()
         earlier = self._plain_files() if self._earlier is None else self._earlier
-        documents = [earlier.join(current, FEED, "left_anti").withColumn("part", F.lit(""))]
+        documents = [_cut_into_parts(earlier.join(current, FEED, "left_anti"))]
         for (save,) in current.select("save").distinct().collect():
             files = read_feed_folders(spark, (self._location / "saves" / save).path, True)
-            parts = files.selectExpr(FEED, "value AS body", "_metadata.file_name AS part")
-            feeds = current.where(F.col("save") == save)
-            documents.append(join_lookup(parts, feeds, [FEED], ["part"], "left_semi"))
-        return parse_checkpoints(union_all(*documents))
+            parts = files.selectExpr("feed", "value AS body", "_metadata.file_name AS part")
+            feeds = current.where(F.col("save") == save).select(folder_name(), FEED)
+            documents.append(join_lookup(parts, feeds, ["feed"], spread_by=["part"]).drop("feed"))
+        return _parse_parts(union_all(*documents))
 
     def save(self, cursors: DataFrame, ids: DataFrame) -> None:
         """Replace the document of each feed in `cursors` by its cursor and its distinct `ids`."""

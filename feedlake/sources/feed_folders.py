@@ -1,4 +1,4 @@
-"""Text files kept in one folder per feed, `feed=<encoded name>/`, as file storage does."""
+"""Text files kept in one folder per feed, `feed=<name>/`, as file storage does."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from feedlake.schemas import FEED
 from feedlake.session import scoped_settings
 
-# Keeps the folder name from being empty, which Spark would read back as null.
-_PREFIX = "_"
+_SAFE_NAME = r"\A[a-z0-9][a-z0-9_-]{0,99}\z"
 
 
 def folder_name() -> Column:
-    """The partition column `feed`: the feed's name, made safe for any file system."""
-    return F.concat(F.lit(_PREFIX), F.url_encode(FEED)).alias("feed")
+    """The partition column `feed`: the feed's name if any file system takes it, else its digest."""
+    digest = F.concat(F.lit("~"), F.sha2(FEED, 256))
+    return F.when(F.col(FEED).rlike(_SAFE_NAME), F.col(FEED)).otherwise(digest).alias("feed")
 
 
 def read_feed_folders(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """The lines, or whole files, below `path` as `value`, with their feed and `_metadata`."""
+    """The lines, or whole files, below `path` as `value`, with their `feed` and `_metadata`."""
     # By default Spark lists each folder in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     with scoped_settings(spark, setting):
         texts = spark.read.schema("value STRING, feed STRING").text(path, wholetext=whole_files)
-    name = F.url_decode(F.substr("feed", F.lit(len(_PREFIX) + 1)))
-    return texts.select(name.alias(FEED), "value", "_metadata")
+    return texts.select("feed", "value", "_metadata")

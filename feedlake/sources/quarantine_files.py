@@ -51,7 +51,7 @@ def read_lines(location: Location) -> DataFrame:
     if not location.exists():
         return location.read_parquet(schemas.QUARANTINE_LINES)
     if location.last_match("feed=*"):
-        texts = read_feed_folders(spark, location.path).withColumnRenamed(FEED, "file_name")
+        texts = read_feed_folders(spark, location.path).withColumnRenamed("feed", "file_name")
     else:
         texts = spark.read.text(location.path)
         texts = texts.select(F.lit(location.path).alias("file_name"), "value", "_metadata")

@@ -12,11 +12,12 @@ A table must have one writer at a time.
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_lookup, keys_near, union_all, without_keys
@@ -144,15 +145,20 @@ class Store:
             rows = first_row(rows, self.spec.key, first_by)
         return without_keys(rows, stored, self.spec.key)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows whose keys are known to be new, and return their number."""
-        count = self._write(rows, self.pointer().version_sql(self.spec.slicing))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._write(rows, self.pointer().version_sql(self.spec.slicing))
         self.after_change()
-        return count
 
-    def insert_absent(self, rows: DataFrame, first_by: Sequence[str] | None = None) -> int:
-        """Add the rows whose key is absent and return their number. Stored rows never change."""
-        return self.append(self.absent(rows, first_by))
+    def insert_absent(self, rows: DataFrame, first_by: Sequence[str] | None = None) -> None:
+        """Add the rows that are `absent`. Stored rows never change."""
+        self.append(self.absent(rows, first_by))
+
+    def rows_gained_by(self, change: Callable[[], None]) -> int:
+        """Make a change and return how many rows it really added. Only file footers are read."""
+        before = self.read()
+        change()
+        return self.read().count() - before.count()
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of any stored rows with the same keys."""
@@ -236,16 +242,17 @@ class Store:
         checks = {name: check.format(name, self.spec.name) for name in required}
         return rows.selectExpr(*[checks.get(name, name) for name in rows.columns])
 
-    def _write(self, rows: DataFrame, version_sql: str) -> int:
+    def _write(self, rows: DataFrame, version_sql: str) -> None:
         rows = self._placed(self._checked(rows), version_sql)
         if self.spec.partitions:
             # Gathers a small slice into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partitions)
-        folders, written = ["version", *self.spec.partitions], Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        folders = ["version", *self.spec.partitions]
         rows = rows.sortWithinPartitions(*folders, *self.spec.sorted_by)
-        rows.write.mode("append").partitionBy(*folders).parquet(self.data.path)
-        return written.get["rows"]
+        # All jobs stage their files under attempt 0 by default, so a retry would also commit
+        # the files of the killed job before it.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.options(**attempt).mode("append").partitionBy(*folders).parquet(self.data.path)
 
     def _rewrite(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply `change` to the slices that the `affected` rows fall into, if there are any."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.joins import without_keys
+from feedlake.operators.joins import keys_near, without_keys
 from feedlake.operators.ordering import first_row
 from feedlake.schemas import FEED, PAGE_KEY
 from feedlake.session import run_together
@@ -78,10 +78,12 @@ class CursorStream:
         while self.step():
             pass
 
+    def _not_yet_fetched(self, rows: DataFrame) -> DataFrame:
+        return without_keys(rows, keys_near(self.fetched_pages(), rows, _CURSOR_KEY), _CURSOR_KEY)
+
     def _new_pages(self, requests: DataFrame) -> DataFrame:
         """A source may answer differently each time, so nothing is shuffled before it is staged."""
-        fetched = stage(self._fetcher.fetch(requests), "fetched")
-        return without_keys(fetched, self.fetched_pages(), _CURSOR_KEY)
+        return self._not_yet_fetched(stage(self._fetcher.fetch(requests), "fetched"))
 
     def _advance(self, requests: DataFrame, number: int) -> None:
         """Pages are stored before they are used, so a retried batch sees the same ones."""
@@ -100,7 +102,7 @@ class CursorStream:
             .where("next_cursor != ''")
             .selectExpr(FEED, "next_cursor AS page_cursor", "fetch_order + 1 AS fetch_order")
         )
-        unfetched = stage(without_keys(following, self.fetched_pages(), _CURSOR_KEY), "requests")
+        unfetched = stage(self._not_yet_fetched(following), "requests")
         if not unfetched.isEmpty():
             (self._requests / f"for-batch-{number + 1}").write_once(lambda: unfetched)
 

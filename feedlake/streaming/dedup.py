@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.schemas import LEDGER_KEY
 
@@ -31,8 +32,12 @@ def drop_recent_repeats(deliveries: DataFrame, horizon: timedelta = timedelta(da
     So an id may pass again, but never twice within the horizon. Deliveries must not come more than
     the horizon out of order, or they are dropped as late.
     """
+    # Spark's watermark starts at 1970, so a placeholder time up to then would be late at once.
+    remembered_from = F.greatest("published_at", F.timestamp_seconds(F.lit(1)))
     return (
         _thinned(deliveries, LEDGER_KEY)
-        .withWatermark("published_at", f"{int(horizon.total_seconds())} seconds")
+        .withColumn("remembered_from", remembered_from)
+        .withWatermark("remembered_from", f"{int(horizon.total_seconds())} seconds")
         .dropDuplicatesWithinWatermark(LEDGER_KEY)
+        .drop("remembered_from")
     )

@@ -6,7 +6,7 @@ keep only their keys and required columns; no table has to agree with another.
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,12 +15,13 @@ import pyarrow.parquet as pq
 from feedlake.quality.contract_config import load_contracts
 from feedlake.sources.snapshot import SNAPSHOT_CLOCK, TABLE_SCHEMAS
 
-FEEDS = ["hot", "", " hot", "Hot", "test-a", "Test-a", "tester", "é/ü=%41+", "_x", "😀", "ａ"]
+FEEDS = ["hot", "", " hot", "Hot", "test-a", "Test-a", "tester", "é/ü=%41+", "_x", "😀" * 70, "ａ"]
 BLANK_IDS = ["", " ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE} ", "\x1f"]
 ODD_IDS = ["e1 ", "E1", "é", "e\N{COMBINING ACUTE ACCENT}", "😀", "ｅ", "\N{ZERO WIDTH SPACE}"]
 ODD_IDS += ['q"\\', "a,\nb", "[x]", "null"]
 RULES = ["schema", "required_fields", "uniqueness", "freshness"]
 BAD_TIMES = [None, "", " ", "soon", "2026-07", "2026-02-30", "2026-07-01T24:00:00Z", " 2026-07-01"]
+FAR_TIMES = [datetime(year, 1, 1, tzinfo=UTC) for year in (1000, 1900, 1970, 9999)]
 TIME_FORMS = [
     "%Y-%m-%dT%H:%M:%SZ",
     "%Y-%m-%d %H:%M:%S.%f",
@@ -99,7 +100,7 @@ class Maker(random.Random):
         """Often exactly on, or a microsecond beside, a limit that some query has."""
         days = self.choice([-1, 0, 0, 1, 2.5, 3, 7, 7.5, 9, 12, 14.5, 30, 90, 129.4])
         nudge = self.choice([0, 0, 0, 1, -1, 1_500_000, self.randrange(10**10)])
-        return SNAPSHOT_CLOCK - timedelta(days=days, microseconds=nudge)
+        return self.rarely(FAR_TIMES, SNAPSHOT_CLOCK - timedelta(days, microseconds=nudge), 0.05)
 
     def time_text(self) -> str | None:
         return self.rarely(BAD_TIMES, self.moment().strftime(self.choice(TIME_FORMS)), 0.05)

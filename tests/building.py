@@ -11,6 +11,7 @@ from feedlake import schemas
 from feedlake.session import local_rows
 from feedlake.sources.paging import PagedSource
 from feedlake.storage.locations import Location
+from feedlake.storage.store import Store
 
 CLOCK = datetime(2026, 7, 15, 12, tzinfo=UTC)
 
@@ -71,6 +72,11 @@ def values_of(table: DataFrame, column: str = "event_id") -> list:
     return [value for (value,) in rows_of(table, column)]
 
 
+def inserted(store: Store, rows: DataFrame, first_by: list[str] | None = None) -> int:
+    """Insert the absent rows, and return their number."""
+    return store.rows_gained_by(lambda: store.insert_absent(rows, first_by))
+
+
 def files_in(location: Location, pattern: str = "part-*") -> list[Path]:
     return sorted(Path(urlparse(location.path).path).rglob(pattern))
 

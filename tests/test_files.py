@@ -3,10 +3,10 @@
 import json
 from datetime import datetime
 
-from feedlake.schemas import FEED
+from feedlake.schemas import CHECKPOINT_FILES, FEED
 from feedlake.session import local_rows, scoped_settings
-from feedlake.sources import csv_files, quarantine_files
-from feedlake.sources.checkpoint_files import CheckpointFolder
+from feedlake.sources import checkpoint_files, csv_files, quarantine_files
+from feedlake.sources.checkpoint_files import CheckpointFolder, parse_checkpoints
 from tests.building import files_in, json_lines, quarantine_of, refusal, rows_of, values_of
 
 # Made-up texts that trip up careless writers.
@@ -29,11 +29,11 @@ def test_a_long_checkpoint_is_one_document_in_several_parts(spark, at_scale, loc
     cursors = cursors_of(spark, hot='"p9"', small="", empty="p2")
     folder.save(cursors, ids_of(spark, hot=ids, small="ab"))
 
-    parts = files_in(location, "feed=_hot/part-*")
+    parts = files_in(location, "feed=hot/part-*")
     assert len({part.name[:10] for part in parts}) > 1
     whole = "".join(part.read_text(encoding="utf-8") for part in parts)
     assert json.loads(whole) == {"cursor": '"p9"', "processed_ids": ids}
-    assert len(files_in(location, "feed=_small/part-*")) == 1
+    assert len(files_in(location, "feed=small/part-*")) == 1
     assert rows_of(folder.load().ids_in_order()) == [
         ("empty", 0, None, "p2"),
         *[("hot", place, event_id, '"p9"') for place, event_id in enumerate(ids, start=1)],
@@ -42,6 +42,28 @@ def test_a_long_checkpoint_is_one_document_in_several_parts(spark, at_scale, loc
     ]
 
 
+def test_a_long_document_from_elsewhere_reads_the_same_when_cut_into_parts(spark, monkeypatch):
+    ids = HARD_TEXTS + [7, None, *HARD_TEXTS]
+    usual = json.dumps({"cursor": "a,\nb", "processed_ids": ids}, indent=2)
+    # Made-up documents, of which the last three are spoiled on purpose.
+    bodies = {
+        "usual": usual,
+        "two lists": json.dumps({"processed_ids": ["a"], "other": ids}, indent=2),
+        "nested": json.dumps({"processed_ids": ["a", ids]}, indent=2),
+        "torn": usual[:-40],
+        "stray comma": usual.replace("\n  ]", ",\n  ]"),
+        "missing comma": usual.replace("7,", "7"),
+    }
+    documents = local_rows(spark, bodies.items(), CHECKPOINT_FILES)
+    whole = parse_checkpoints(documents)
+    monkeypatch.setattr(checkpoint_files, "CHARS_PER_PART", 5)
+    cut = parse_checkpoints(documents)
+    assert values_of(cut.cursors(), FEED) == ["nested", "two lists", "usual"]
+    assert rows_of(cut.heads) == rows_of(whole.heads)
+    assert rows_of(cut.ids_in_order()) == rows_of(whole.ids_in_order())
+    assert cut.parts.count() > 4 * whole.parts.count()
+
+
 def test_saving_replaces_only_the_documents_of_its_feeds(spark, location):
     folder = CheckpointFolder(location)
     folder.save(cursors_of(spark, a="p2", b="p2"), ids_of(spark, a="xy", b="x"))
@@ -67,11 +89,12 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, location,
 
 
 def test_each_feed_folder_counts_as_one_file(spark, location):
-    rows = quarantine_of(spark, *[refusal("a", feed=feed) for feed in ("", "é/=", "")])
+    rows = quarantine_of(spark, *[refusal("a", feed=feed) for feed in ("", "é/=" * 90, "shop", "")])
     refused = rows.selectExpr("* EXCEPT (occurred_at)", "'' AS occurred_at", "1 page_no", "1 pos")
     quarantine_files.append_by_feed(refused, location)
     parsed = quarantine_files.parse_rows(quarantine_files.read_lines(location))
-    assert values_of(parsed, "file_name") == values_of(parsed, FEED) == ["", "", "é/="]
+    assert rows_of(parsed, FEED, "line_no") == [("", 1), ("", 2), ("shop", 1), ("é/=" * 90, 1)]
+    assert "shop" in values_of(parsed, "file_name")
 
 
 def test_csv_exports_come_back_unchanged(spark, at_scale, location):

@@ -1,5 +1,7 @@
 """Maintenance jobs can be repeated, and can be restarted after a stop midway."""
 
+from functools import partial
+
 import pytest
 
 from feedlake import schemas
@@ -19,10 +21,10 @@ def snapshot(spark, awkward_folder):
 def test_bootstrap_creates_the_stores_and_loads_each_key_once(spark, warehouse):
     rows = bronze_row("a", day=2), bronze_row("a"), bronze_row("b")
     state = {"raw_events": bronze_of(spark, *rows)}
-    assert bootstrap.bootstrap(warehouse) == {}
+    bootstrap.bootstrap(warehouse, {})
     assert spark.table("meta.feed_checkpoints").isEmpty()
-    assert bootstrap.bootstrap(warehouse, state) == {"raw_events": 2}
-    assert bootstrap.bootstrap(warehouse, state) == {"raw_events": 0}
+    load = partial(bootstrap.bootstrap, warehouse, state)
+    assert [warehouse.bronze.rows_gained_by(load) for _ in range(2)] == [2, 0]
     assert values_of(spark.table("bronze.raw_events")) == ["a", "b"]
 
 

@@ -11,7 +11,7 @@ from feedlake.monitoring import alerts, queries, runs, webhook
 from feedlake.monitoring.forecast import VolumeModel
 from feedlake.session import local_rows
 from tests.awkward_snapshot import write_snapshot
-from tests.building import july, rows_of, values_of
+from tests.building import inserted, july, rows_of, values_of
 from tests.comparing import run_sql
 
 
@@ -39,11 +39,11 @@ def test_an_alert_body_has_all_members_even_the_null_ones(spark):
 def test_each_kind_of_alert_can_be_switched_off_and_is_stored_once(spark, warehouse):
     log = log_of(spark, logged_run(1, 0, 2))
     table = warehouse.alerts
-    assert table.insert_absent(alerts.run_alerts(log, False, False)) == 0
-    assert table.insert_absent(alerts.run_alerts(log, on_quarantine=False)) == 1
+    assert inserted(table, alerts.run_alerts(log, False, False)) == 0
+    assert inserted(table, alerts.run_alerts(log, on_quarantine=False)) == 1
     assert values_of(table.read(), "event_type") == [alerts.ZERO_RECORDS]
-    assert table.insert_absent(alerts.run_alerts(log)) == 1
-    assert table.insert_absent(alerts.run_alerts(log)) == 0
+    assert inserted(table, alerts.run_alerts(log)) == 1
+    assert inserted(table, alerts.run_alerts(log)) == 0
 
 
 def test_an_alert_stays_pending_until_it_is_delivered(spark, warehouse):

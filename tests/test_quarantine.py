@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -88,8 +89,9 @@ def test_loading_lines_sets_bad_ones_aside_and_a_repeat_adds_nothing(spark, ware
     content = [json.dumps(texts | {"payload": None}), " ", '{"event_id', json.dumps(texts)]
     numbered = [("f", *line) for line in enumerate(content)]
     lines = local_rows(spark, numbered, schemas.QUARANTINE_LINES)
-    assert loading.load_lines(warehouse, lines, location / "first", CLOCK) == 1
-    assert loading.load_lines(warehouse, lines, location / "second", CLOCK) == 0
+    for folder, added in [("first", 1), ("second", 0)]:
+        load = partial(loading.load_lines, warehouse, lines, location / folder, CLOCK)
+        assert warehouse.quarantine.rows_gained_by(load) == added
     aside = spark.read.parquet((location / "first" / "usable=false").path)
     assert rows_of(aside, "line_no", "line_text") == list(enumerate(content))[2:]
 

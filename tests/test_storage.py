@@ -12,6 +12,7 @@ from tests.building import (
     bronze_of,
     bronze_row,
     files_in,
+    inserted,
     physical_plan,
     quarantine_of,
     refusal,
@@ -22,11 +23,11 @@ from tests.building import (
 
 def test_an_insert_adds_each_absent_key_once_and_changes_no_row(spark, warehouse):
     store = warehouse.bronze
-    assert store.insert_absent(bronze_of(spark)) == 0
-    assert store.insert_absent(bronze_of(spark, bronze_row("a", 1))) == 1
+    assert inserted(store, bronze_of(spark)) == 0
+    assert inserted(store, bronze_of(spark, bronze_row("a", 1))) == 1
     load = bronze_of(spark, bronze_row("a", 2), bronze_row("A", 4, day=2), bronze_row("A", 3))
-    assert store.insert_absent(load, first_by=["occurred_at"]) == 1
-    assert store.insert_absent(load, first_by=["occurred_at"]) == 0
+    assert inserted(store, load, first_by=["occurred_at"]) == 1
+    assert inserted(store, load, first_by=["occurred_at"]) == 0
     assert rows_of(store.read(), "event_id", "payload") == [
         ("A", '{"value": 3}'),
         ("a", '{"value": 1}'),
@@ -41,6 +42,14 @@ def test_a_null_in_a_required_column_refuses_the_whole_load(spark, warehouse):
     assert warehouse.bronze.read().isEmpty()
 
 
+def test_files_that_a_killed_insert_left_behind_are_not_committed_by_its_retry(spark, warehouse):
+    rows = bronze_of(spark, bronze_row("a"))
+    finished_task = "_temporary/0/task_1_0000_m_000000/version=initial/event_day=2026-07-01"
+    (warehouse.bronze.data / finished_task).write_table(rows)
+    warehouse.bronze.insert_absent(rows)
+    assert values_of(warehouse.bronze.read()) == ["a"]
+
+
 def test_a_replacement_that_fails_leaves_the_old_rows(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, bronze_row("old")))
     failure = F.raise_error("disk full").cast("string")
