@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlake.ingestion.backends import open_backend
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.run import ingest
+from feedlake.ingestion.writes import log_entries
 from feedlake.layers.gold import refresh_gold
 from feedlake.layers.transform import run_transform
 from feedlake.maintenance import bootstrap, ledger
@@ -141,7 +142,8 @@ class Commands:
         run = ingest(self._inputs.source(), backend, self._options)
         if args.alert_on:
             wanted = "zero-records" in args.alert_on, "quarantine" in args.alert_on
-            alerts.record_run_alerts(self._warehouse, run.summary, self._options, *wanted)
+            raised = alerts.run_alerts(log_entries(run.summary, self._options), *wanted)
+            self._warehouse.alerts.insert_absent(raised)
         _print_rows(run.summary)
         stopped = [feeds for feeds in (run.outcome.aborts, run.not_run) if feeds is not None]
         for feeds in stopped:

@@ -69,12 +69,13 @@ class TableBackend:
     def save_progress(self, before: Progress, outcome: RunOutcome, options: RunOptions) -> None:
         warehouse = self.warehouse
         ignored = orphaned_ids(read_feeds(warehouse.ledger, options.feeds), before.cursors)
-        writes.remember(warehouse, outcome.processed_ids, options.clock, unchecked=ignored)
+        # A retry that finds the ids in the ledger has nothing to report, so the log doesn't wait.
         run_together(
             warehouse.spark,
-            lambda: writes.save_cursors(warehouse, outcome.new_cursors, options.clock),
             lambda: warehouse.run_log.insert_absent(writes.log_entries(outcome.summary, options)),
+            lambda: writes.remember(warehouse, outcome.processed_ids, options.clock, ignored),
         )
+        writes.save_cursors(warehouse, outcome.new_cursors, options.clock)
 
 
 class FileBackend:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import or_empty
 from feedlake.operators.joins import join_lookup, keys_near, without_keys
 from feedlake.operators.ordering import first_rows
-from feedlake.quality.rules import UNIQUENESS, Rules, with_first_failure
+from feedlake.quality.messages import COPY_ON_PAGE, UNIQUENESS
+from feedlake.quality.rules import Rules, with_first_failure
 from feedlake.schemas import FEED, LEDGER_KEY, RECORD_KEY
 from feedlake.storage.scratch import stage
 
@@ -86,7 +87,7 @@ def decide(records: DataFrame, known: DataFrame | None, rules: Rules | None) ->
     is_first, is_valid = F.col("delivery") == 1, F.col("failed_rule").isNull()
     deliveries = Window.partitionBy(*_SAME_ID).orderBy(*DELIVERY_ORDER)
     first_landed_from = F.lag(F.when(is_valid, F.col("page_no"))).over(deliveries)
-    copy_message = F.concat(F.lit("duplicate event_id in page: "), "event_id")
+    copy_message = F.concat(F.lit(COPY_ON_PAGE), "event_id")
     return (
         with_first_failure(new, rules)
         .withColumn("first_landed_from", first_landed_from)

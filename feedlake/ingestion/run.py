@@ -51,7 +51,7 @@ def ingest(source: PagedSource, backend: Backend, options: RunOptions) -> RunRes
     """Resume each feed from its saved cursor, store what is new, and save the progress.
 
     Rows are stored before the ids and cursors that cover them. A run that stops at any point can
-    therefore be started again, and bronze still gets each id once.
+    therefore be started again, and bronze still gets each id once. Missing stores are created.
     """
     source = source.only(options.feeds)
     progress = backend.load_progress(options.feeds)

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.ingestion.options import RunOptions
-from feedlake.ingestion.writes import log_entries
 from feedlake.monitoring.runs import finished_runs
 from feedlake.schemas import ALERTS, FEED, RUN_SUMMARY
 from feedlake.session import local_rows
 from feedlake.storage.warehouse import Warehouse
 
+# The kinds of alert and their wording, which receivers of the webhook match on.
 ZERO_RECORDS = "zero_record_ingestion"
 QUARANTINED_RECORDS = "ingestion_quarantine"
 TASK_FAILURE = "task_failure"
+ZERO_RECORDS_MESSAGE = "Ingestion completed with zero new records"
+QUARANTINED_MESSAGE = "Ingestion quarantined %d record(s) after validation failures"
 
 # Members that every body has, as JSON null where they don't apply.
 _OPTIONAL_MEMBERS = ("summary", "dag_id", "task_id", "run_id")
@@ -42,31 +43,17 @@ def run_alerts(
     nothing_new = _raised(
         (F.col("records_ingested") == 0) & F.lit(on_zero_records),
         ZERO_RECORDS,
-        F.lit("Ingestion completed with zero new records"),
+        F.lit(ZERO_RECORDS_MESSAGE),
     )
     refusals = _raised(
         (F.col("records_quarantined") > 0) & F.lit(on_quarantine),
         QUARANTINED_RECORDS,
-        F.format_string(
-            "Ingestion quarantined %d record(s) after validation failures", "records_quarantined"
-        ),
+        F.format_string(QUARANTINED_MESSAGE, "records_quarantined"),
     )
     raised = finished_runs(log).select("*", F.inline(F.array(nothing_new, refusals)))
     return _with_body(raised.dropna(subset="event_type"), summary=F.struct(*RUN_SUMMARY))
 
 
-def record_run_alerts(
-    warehouse: Warehouse,
-    summary: DataFrame,
-    options: RunOptions,
-    on_zero_records: bool = True,
-    on_quarantine: bool = True,
-) -> None:
-    """Add the alerts of the run with this `summary` to the table, unless they are there."""
-    raised = run_alerts(log_entries(summary, options), on_zero_records, on_quarantine)
-    warehouse.alerts.insert_absent(raised)
-
-
 def record_job_alert(
     warehouse: Warehouse, event_type: str, job: str, message: str, run_id: str, task_id: str | None
 ) -> None:

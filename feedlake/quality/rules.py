@@ -11,11 +11,8 @@ from feedlake.functions.json_values import with_member_check
 from feedlake.functions.text import is_blank, or_empty
 from feedlake.functions.times import instant, parse_event_time
 from feedlake.operators.costly import where_computed
-
-SCHEMA = "schema"
-REQUIRED_FIELDS = "required_fields"
-FRESHNESS = "freshness"
-UNIQUENESS = "uniqueness"
+from feedlake.quality import messages
+from feedlake.quality.messages import FRESHNESS, REQUIRED_FIELDS, SCHEMA, UNIQUENESS
 
 # The rules that judge a record by itself, in the order in which they apply.
 RECORD_RULES = (SCHEMA, REQUIRED_FIELDS, FRESHNESS)
@@ -35,11 +32,7 @@ class Rules:
 
     def complaint(self, rule: str) -> str:
         """How a failure message of `rule` begins; the offending ids follow."""
-        return {
-            REQUIRED_FIELDS: "missing required payload fields for: ",
-            FRESHNESS: f"stale events beyond {self.max_age.days} days: ",
-            UNIQUENESS: "duplicate event_id values: ",
-        }[rule]
+        return messages.COMPLAINTS[rule].format(days=self.max_age.days)
 
     def check_payloads(self, rows: DataFrame) -> DataFrame:
         """Add `is_object`, and `has_members`: whether the payload has every required key."""
@@ -61,10 +54,10 @@ def _judged(records: DataFrame, rules: Rules) -> DataFrame:
     return facts.select(
         *records.columns,
         "event_time",
-        F.when(is_blank("event_id"), "event_id must be non-empty")
-        .when(is_blank("occurred_at"), "occurred_at must be non-empty")
-        .when(~F.col("is_object"), "payload must be an object")
-        .when(F.col("event_time").isNull(), "occurred_at must be a timestamp")
+        F.when(is_blank("event_id"), messages.BLANK_ID)
+        .when(is_blank("occurred_at"), messages.BLANK_TIME)
+        .when(~F.col("is_object"), messages.NO_OBJECT)
+        .when(F.col("event_time").isNull(), messages.UNREADABLE_TIME)
         .alias(SCHEMA),
         F.when(~F.col("has_members"), naming_the_id(REQUIRED_FIELDS)).alias(REQUIRED_FIELDS),
         F.when(rules.is_stale("event_time"), naming_the_id(FRESHNESS)).alias(FRESHNESS),

@@ -5,24 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import or_empty
 from feedlake.operators.joins import union_all
-from feedlake.quality.rules import (
-    FRESHNESS,
-    REQUIRED_FIELDS,
-    SCHEMA,
-    UNIQUENESS,
-    Rules,
-    all_failures,
-)
+from feedlake.quality.messages import COMPLAINTS, PASS_MESSAGES, SCHEMA, UNIQUENESS
+from feedlake.quality.rules import Rules, all_failures
 from feedlake.schemas import PAGE_KEY
 
-# What the suite says about a page that passes a rule.
-PASS_MESSAGES = {
-    SCHEMA: "record schema is valid",
-    REQUIRED_FIELDS: "required payload fields present",
-    UNIQUENESS: "event_id values are unique",
-    FRESHNESS: "events are within freshness window",
-}
-
 
 def _by_rule(texts: dict[str, str]) -> Column:
     table = F.create_map(*[F.lit(text) for pair in texts.items() for text in pair])
@@ -64,7 +50,7 @@ def page_suite(records: DataFrame, rules: Rules) -> DataFrame:
         )
     )
     passed = F.col("offenders") == 0
-    complaints = {rule: rules.complaint(rule) for rule in PASS_MESSAGES if rule != SCHEMA}
+    complaints = {rule: rules.complaint(rule) for rule in COMPLAINTS}
     failure = F.coalesce("schema_message", F.concat(_by_rule(complaints), "ids"))
     return checks.select(
         *PAGE_KEY,

@@ -108,6 +108,7 @@ def test_a_run_that_stops_at_any_write_can_be_retried(spark, warehouse, monkeypa
     assert values_of(warehouse.quarantine.read()) == ["bad", "twice"]
     assert values_of(warehouse.ledger.read()) == ["bad", "good-1", "good-2", "twice"]
     assert values_of(warehouse.checkpoints.read(), "saved_cursor") == ["p2"]
+    assert rows_of(warehouse.run_log.read(), *RUN_SUMMARY) == [(2, 3, 0, 2, "p2")]
 
 
 def test_file_storage_starts_from_plain_files_and_skips_a_torn_one(spark, location, tmp_path):
