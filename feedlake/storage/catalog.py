@@ -21,6 +21,7 @@ def create_namespace(name: str, folder: Location) -> None:
 
 
 def _external_table(store: Store, name: str, schema: str, path: str) -> None:
+    """Setting the location of an existing table also drops Spark's cached list of its files."""
     location = f"LOCATION {sql_string(path)}"
     if store.spark.catalog.tableExists(name):
         store.spark.sql(f"ALTER TABLE {name} SET {location}")
@@ -42,14 +43,8 @@ def _point_view(store: Store, name: str) -> None:
 
 
 def publish(store: Store, name: str) -> None:
-    """Register `store` under the qualified `name`, and keep the name current as it changes."""
-
-    def follow() -> None:
-        store.spark.catalog.refreshTable(f"{name}_files")
-        _point_view(store, name)
-
+    """Make the qualified `name` stand for the rows that `store` holds now."""
     _external_table(store, f"{name}_files", store.spec.file_schema, store.data.make_folder().path)
     if store.seed:
         _external_table(store, f"{name}_seed", store.spec.schema, store.seed)
     _point_view(store, name)
-    store.after_change = follow

@@ -3,6 +3,7 @@
 import re
 import threading
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +118,17 @@ class Warehouse:
         return f"{self.namespace(spec.namespace)}.{spec.name}"
 
     def publish(self, *specs: TableSpec) -> None:
-        """Create the namespaces and the given tables in the catalog. Stored rows are kept."""
+        """Put the namespaces and the given tables in the catalog, and keep them current there."""
         with self.catalog_lock:
             for layer in NAMESPACES:
                 catalog.create_namespace(self.namespace(layer), self.location / layer)
-            for spec in specs:
-                catalog.publish(self.store(spec), self.name_of(spec))
+        for store in map(self.store, specs):
+            store.after_change = partial(self._register, store)
+            self._register(store)
+
+    def _register(self, store: Store) -> None:
+        with self.catalog_lock:
+            catalog.publish(store, self.name_of(store.spec))
 
 
 def read_feeds(store: Store, feeds: list[str] | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting streaming queries in one way for all jobs."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two must not start at the same moment.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -40,7 +44,7 @@ class StreamRunner:
         settings = dict(STATE_ON_DISK) if large_state else {}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with scoped_settings(self.checkpoint.spark, settings):
+        with _starting, scoped_settings(self.checkpoint.spark, settings):
             return writer.start()
 
     def for_each_batch(

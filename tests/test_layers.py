@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from feedlake.layers import gold, silver
 from feedlake.layers.export import export_in_time_order
 from feedlake.layers.transform import run_transform
+from feedlake.session import run_together
 from feedlake.storage.scratch import stage
+from feedlake.storage.warehouse import Warehouse
 from tests.building import (
     bronze_of,
     bronze_row,
@@ -53,6 +56,16 @@ def test_the_silver_view_follows_both_stores(spark, warehouse):
     assert values_of(spark.table("silver.stg_events")) == ["a", "b"]
 
 
+def test_warehouses_that_share_catalog_names_each_read_their_own_view(spark, location):
+    def publish_and_read(name):
+        warehouse = Warehouse(spark, (location / name).path)
+        for _ in range(3):
+            warehouse.bronze.replace(bronze_of(spark, bronze_row(name)))
+            assert values_of(silver.publish_view(warehouse)) == [name]
+
+    run_together(spark, *[partial(publish_and_read, name) for name in "abc"])
+
+
 def test_strict_silver_fails_only_on_a_visible_value_that_is_not_numeric(spark):
     json_null = ("a", july(1), '{"value": null}', july(2))
     bronze = bronze_of(spark, json_null, bronze_row("b", "2.5"), bronze_row("c", True))
