@@ -17,8 +17,8 @@ from feedlake.layers.transform import run_transform
 from feedlake.operators.costly import where_computed
 from feedlake.operators.joins import all_keys, side_by_side, without_keys
 from feedlake.quality.reports import CheckReport, ChecksFailed
-from feedlake.schemas import FEED, RUN_SUMMARY
-from feedlake.session import run_together
+from feedlake.schemas import FEED, FEED_CHECKPOINTS, RUN_SUMMARY
+from feedlake.session import no_rows, run_together
 from feedlake.sources.paging import PagedSource, resume, with_feed_values
 from feedlake.storage.scratch import stage
 from feedlake.storage.warehouse import GOLD, INGESTION_STATE, Warehouse, read_feeds
@@ -92,7 +92,8 @@ def backfill_days(
     """
     bronze, quarantine = warehouse.bronze.read(), warehouse.quarantine.read()
     before = gold.daily_metrics(silver.silver_rows(bronze, quarantine))
-    records = resume(source.only(options.feeds), warehouse.checkpoints.read().limit(0)).records()
+    no_cursors = no_rows(warehouse.spark, FEED_CHECKPOINTS)
+    records = resume(source.only(options.feeds), no_cursors).records()
     timed = records.withColumn("event_time", parse_event_time("occurred_at"))
     in_window = where_computed(timed, utc_day("event_time").between(first_day, last_day))
     decisions = staged_decisions(in_window.drop("event_time"), None, options.rules)

@@ -11,8 +11,8 @@ from feedlake import schemas
 from feedlake.ingestion import routing, writes
 from feedlake.ingestion.options import RunOptions
 from feedlake.schemas import FEED
-from feedlake.session import run_together
-from feedlake.storage.warehouse import Warehouse
+from feedlake.session import no_rows, run_together
+from feedlake.storage.warehouse import LEDGER, Warehouse
 from feedlake.streaming.runner import StreamRunner
 
 DECISIONS = (
@@ -47,7 +47,7 @@ class BatchIngestion:
         options = replace(self._options, run_id=f"{self._options.run_id}-{number}", clock=clock)
         ledger = warehouse.ledger.read()
         # Fresh decisions hold no id of the ledger; those of an earlier try may be in it by now.
-        unchecked = None if entry.exists() else ledger.limit(0)
+        unchecked = None if entry.exists() else no_rows(warehouse.spark, LEDGER.schema)
         entry.write_once(lambda: routing.decide(records, ledger, options.rules))
         decisions = entry.read_parquet(DECISIONS)
         summary = writes.log_entries(_summarize(records, decisions), options)

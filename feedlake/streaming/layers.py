@@ -50,7 +50,8 @@ def _signed_changes(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
     """A stream of events with `sign` +1 when they begin to count and -1 when they are taken back.
 
     The state of an id is its event and the times of the batches that brought the event and its
-    first refusal. Spark gives each batch one time, which it keeps when the batch is retried.
+    first refusal. Spark gives each batch one time, which it keeps when the batch is retried. The
+    times must rise from batch to batch, and bronze must bring each id once.
     """
     valued = where_computed(silver.with_value(bronze), F.col("has_value"))
     arrivals = union_all(
