@@ -81,7 +81,8 @@ def _print_lines(texts: DataFrame) -> None:
 
 
 def _print_rows(rows: DataFrame) -> None:
-    _print_lines(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    _print_lines(rows.select(F.to_json(F.struct("*"), options)))
 
 
 def _print_checks(report: CheckReport) -> bool:

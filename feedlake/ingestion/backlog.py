@@ -18,7 +18,7 @@ def plan_drain(reading: Reading, known: DataFrame, rules: Rules, pages_per_run:
     """
     if pages_per_run < 1:
         raise ValueError(f"a run must read at least one page, not {pages_per_run}")
-    outcomes = decide(reading.records(), known, rules).groupBy(*PAGE_KEY).agg(*outcome_counts())
+    outcomes = decide(reading.records, known, rules).groupBy(*PAGE_KEY).agg(*outcome_counts())
     runs = (
         reading.in_read_order()
         .counted_pages()

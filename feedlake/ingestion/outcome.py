@@ -89,12 +89,12 @@ def _abort_at_bad_pages(reading: Reading, decisions: DataFrame, options: RunOpti
 
 def work_out(reading: Reading, known: DataFrame | None, options: RunOptions) -> RunOutcome:
     """Route the records of `reading`, given the ids that each feed already knows."""
-    decisions = staged_decisions(reading.records(), known, options.rules)
+    decisions = staged_decisions(reading.records, known, options.rules)
     if options.quarantine:
         return RunOutcome(reading, decisions, decided_ids(decisions))
     if options.validate:
         return _abort_at_bad_pages(reading, decisions, options)
     # With neither validation nor quarantine, nothing stops the copies within a page.
-    copies = with_first_failure(_new_on_their_page(reading.records(), decisions), None)
+    copies = with_first_failure(_new_on_their_page(reading.records, decisions), None)
     landed = stage(copies.withColumn("outcome", F.lit(LANDED)), "landed")
     return RunOutcome(reading, landed, decided_ids(decisions))

@@ -33,7 +33,7 @@ def _next_run(snapshot: Snapshot) -> tuple[Reading, DataFrame]:
 def ingest_route_records(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending record would land, go to quarantine or be skipped."""
     reading, known = _next_run(Snapshot(spark, folder))
-    return routing.route(reading.records(), routing.decide(reading.records(), known, _RULES))
+    return routing.route(reading.records, routing.decide(reading.records, known, _RULES))
 
 
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def ingest_unvalidated(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     backend = TableBackend(snapshot.trial_warehouse(CHECKPOINTS, LEDGER), use_bronze=False)
     run = ingest(snapshot.source(), backend, RunOptions(SNAPSHOT_CLOCK, validate=False))
-    routed = routing.route(run.outcome.reading.records(), run.outcome.decisions)
+    routed = routing.route(run.outcome.reading.records, run.outcome.decisions)
     return routed.select(*RECORD_KEY, "event_id", "outcome")
 
 
@@ -107,7 +107,7 @@ def landing_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.trial_warehouse(BRONZE)
     reading, known = _next_run(snapshot)
-    decisions = routing.staged_decisions(reading.records(), known, _RULES)
+    decisions = routing.staged_decisions(reading.records, known, _RULES)
     merge = partial(writes.land, warehouse, decisions, SNAPSHOT_CLOCK)
     log.info("%d rows were inserted into bronze", warehouse.bronze.rows_gained_by(merge))
     return warehouse.bronze.read_marking_additions("inserted")
@@ -119,7 +119,7 @@ def ledger_after_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.trial_warehouse(LEDGER)
     reading = resume(snapshot.source(), snapshot.table("feed_checkpoints"))
     # An unknown id is remembered whether it lands or is refused, so no record needs judging.
-    writes.remember(warehouse, routing.served_ids(reading.records()), SNAPSHOT_CLOCK)
+    writes.remember(warehouse, routing.served_ids(reading.records), SNAPSHOT_CLOCK)
     return warehouse.ledger.read_marking_additions("added")
 
 

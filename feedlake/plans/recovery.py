@@ -44,7 +44,7 @@ def run_halfway(warehouse: Warehouse, source: PagedSource, options: RunOptions)
     reading = resume(source.only(options.feeds), progress.cursors)
     halves = reading.pages.groupBy(FEED).agg(F.expr("(count(*) + 1) DIV 2").alias("half"))
     pages = with_feed_values(reading.in_read_order().pages, halves).where("read_order <= half")
-    records = replace(reading, pages=stage(pages, "first-half")).records()
+    records = replace(reading, pages=stage(pages, "first-half")).records
     decisions = staged_decisions(records, progress.known_ids, options.rules)
     writes.store_rows(warehouse, decisions, options)
 
@@ -93,7 +93,7 @@ def backfill_days(
     bronze, quarantine = warehouse.bronze.read(), warehouse.quarantine.read()
     before = gold.daily_metrics(silver.silver_rows(bronze, quarantine))
     no_cursors = no_rows(warehouse.spark, FEED_CHECKPOINTS)
-    records = resume(source.only(options.feeds), no_cursors).records()
+    records = resume(source.only(options.feeds), no_cursors).records
     timed = records.withColumn("event_time", parse_event_time("occurred_at"))
     in_window = where_computed(timed, utc_day("event_time").between(first_day, last_day))
     decisions = staged_decisions(in_window.drop("event_time"), None, options.rules)

@@ -5,12 +5,13 @@ needs a feed's pages in one task.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import or_empty
-from feedlake.operators.joins import all_keys, join_lookup
+from feedlake.operators.joins import all_keys, fits_broadcast, join_lookup, without_keys
 from feedlake.operators.ordering import first_rows, numbered
 from feedlake.schemas import FEED, PAGE_KEY
 from feedlake.storage.scratch import stage
@@ -44,9 +45,24 @@ class Reading:
     pages: DataFrame
     max_pages: int | None = None
 
+    @cached_property
     def records(self) -> DataFrame:
-        """The records on the pages read."""
-        return self.source.records.join(self.pages, PAGE_KEY, "left_semi")
+        """The records on the pages read.
+
+        With too many pages to broadcast but few enough feeds, each feed's range of pages stands in
+        for them, less the rare page numbers in it that are not listed. No payload is shuffled then.
+        """
+        records = self.source.records
+        if not fits_broadcast(self.pages):
+            bounds = F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page")
+            spans = stage(self.pages.groupBy(F.col(FEED).alias("feed")).agg(*bounds), "spans")
+            if fits_broadcast(spans):
+                within = F.expr(f"{FEED} = feed AND page_no BETWEEN first_page AND last_page")
+                records = records.join(F.broadcast(spans), within, "left_semi")
+                served = records.select(*PAGE_KEY).distinct()
+                unlisted = stage(without_keys(served, self.pages, PAGE_KEY), "unlisted")
+                return records.join(unlisted, PAGE_KEY, "left_anti")
+        return records.join(self.pages, PAGE_KEY, "left_semi")
 
     def counted_pages(self) -> DataFrame:
         """The pages read, each with its `record_count`."""

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from feedlake.cli import main
+from feedlake.quality.contract_config import load_contracts
 from feedlake.reports import REPORT_NAMES
 from tests.awkward_snapshot import write_snapshot
 from tests.building import CLOCK, event
@@ -58,3 +59,29 @@ def test_every_report_runs_on_a_live_warehouse(command):
     assert json.loads(printed["landed_per_run"])["ingested_gap"] == 0
     assert json.loads(printed["daily_run_sla"])["severity"] == "none"
     assert printed["silent_drop_audit"] == printed["ledger_orphans"] == ""
+
+
+def test_polling_a_feed_and_then_purging_it(command, tmp_path):
+    # A made-up response, served from a file.
+    record = {"event_id": "a", "occurred_at": "2026-07-14", "payload": {"value": 1}}
+    (tmp_path / "test-api-.json").write_text(json.dumps({"records": [record]}))
+    url = tmp_path.as_uri() + "/{feed}-{cursor}.json"
+    flags = ["--url-template", url, "--clock", CLOCK.isoformat()]
+    status, printed = command("poll", *flags, "--feeds", "test-api")
+    assert (status, json.loads(printed)["records_ingested"]) == (0, 1)
+    purged = json.loads(command("purge-feeds", "--name-like", "test-%")[1])
+    assert (purged["ledger_before"], purged["ledger_after"]) == (1, 0)
+
+
+def test_contracts_are_checked_on_plain_csv_files(spark, tmp_path, capsys):
+    rows = {
+        "orders": "1,7,O,9.5,2026-07-01T10:00:00,low",
+        "customer": "7,a made-up buyer,0,-1,retail",
+        "nation": "0,nowhere,0",
+    }
+    for name, schema in load_contracts().schemas.items():
+        header = ",".join(column.split()[0] for column in schema.split(","))
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n{rows[name]}\n")
+    assert main(["check-contracts", "--datasets", str(tmp_path)], spark) == 1
+    results = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [row["rule_name"] for row in results if row["check_status"] != "passed"] == ["range"]

@@ -12,7 +12,8 @@ from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.run import ingest
 from feedlake.quality.rules import Rules
 from feedlake.schemas import FEED, RUN_SUMMARY
-from feedlake.session import local_rows
+from feedlake.session import local_rows, scoped_settings
+from feedlake.sources.paging import PagedSource, resume
 from feedlake.storage.scratch import stage
 from tests.building import (
     CLOCK,
@@ -150,6 +151,19 @@ def test_unusable_storage_is_refused(spark, kind, path, complaint):
         open_backend(spark, kind, path)
 
 
+def test_a_long_backlog_is_picked_out_without_shuffling_its_records(spark):
+    numbers = spark.range(30_000).selectExpr("'shop' AS pipeline_name", "id AS page_no")
+    pages = numbers.where("page_no NOT IN (500, 29999)").selectExpr(
+        "*", "string(page_no) AS page_cursor", "'more' AS next_cursor"
+    )
+    source = PagedSource(pages, numbers.selectExpr("*", "0 AS pos"))
+    cursors = local_rows(spark, [("shop", "100")], "pipeline_name STRING, saved_cursor STRING")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        records = resume(source, cursors).records
+        assert "Exchange hashpartitioning" not in physical_plan(records)
+    assert values_of(records, "page_no") == [*range(100, 500), *range(501, 29_999)]
+
+
 def one_by_one(pages, known):
     """The outcomes of a feed's records, from what has happened to each id before."""
     history = dict.fromkeys(known, "done")
