@@ -1,0 +1,47 @@
+"""Joining texts to a narrow table that names a minority of them, without shuffling the others.
+
+A Bloom filter of the narrow table's keys goes to the scan of the texts. The filter never grows
+beyond `FILTER_KEYS`: with more keys it lets more rows through to the exact join, and that is all.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlake.operators.bloom import BloomTable
+from feedlake.operators.costly import where_computed
+from feedlake.operators.joins import fits_broadcast, union_all
+
+# A filter for this many keys has about 36 MB.
+FILTER_KEYS = 16_000_000
+
+
+def _screened(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key surely is not."""
+    summary = BloomTable.build(lookup.select(key), [key], min(lookup.count(), FILTER_KEYS))
+    marked = replace(summary, blocks=F.broadcast(summary.blocks)).probe(rows, "_maybe")
+    maybe = F.col("_maybe")
+    return where_computed(marked, maybe).drop(maybe), where_computed(marked, ~maybe).drop(maybe)
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose key is in the staged table `lookup`, and all rows of a few other keys."""
+    if fits_broadcast(lookup):
+        keys = F.broadcast(lookup.select(F.col(key).alias("_wanted")))
+        return rows.join(keys, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    return _screened(rows, lookup, key)[0]
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join `rows` to the staged table `lookup`, which holds each key once."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    likely, others = _screened(rows, lookup, key)
+    return union_all(likely.join(lookup, key, "left"), others)
+
+
+def without_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose key is not in the staged table `lookup`."""
+    marked = join_sparse(rows, lookup.select(key, F.lit(True).alias("_listed")), key)
+    return marked.where("_listed IS NULL").select(*rows.columns)
