@@ -1,0 +1,23 @@
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from feedlake.llm import sparse_joins
+from feedlake.llm.arrays import running_sum
+from feedlake.session import local_rows
+
+
+def test_running_sums(spark):
+    lists = local_rows(spark, [([*range(1, size + 1)],) for size in range(40)], "numbers ARRAY<INT>")
+    for numbers, sums in lists.select("numbers", running_sum(F.col("numbers"))).collect():
+        assert sums == list(accumulate(numbers))
+
+
+@pytest.mark.parametrize(("filter_keys", "most_passed"), [(10_000, 1100), (1, 20_000)])
+def test_a_full_filter_changes_no_result(spark, at_scale, monkeypatch, filter_keys, most_passed):
+    monkeypatch.setattr(sparse_joins, "FILTER_KEYS", filter_keys)
+    rows, lookup = spark.range(20_000), spark.range(0, 20_000, 20).withColumn("found", F.col("id"))
+    assert 1000 <= sparse_joins.likely_matches(rows, lookup, "id").count() <= most_passed
+    joined = sparse_joins.join_sparse(rows, lookup, "id").sort("id").collect()
+    assert joined == [(number, None if number % 20 else number) for number in range(20_000)]
