@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tasks import map_partitions, tuples
 from feedlake.operators.joins import join_lookup
+from feedlake.operators.tasks import map_partitions, tuples
 from feedlake.storage.scratch import stage
 
 LINKS = "node BIGINT, parent BIGINT"

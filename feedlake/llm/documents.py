@@ -8,8 +8,8 @@ other columns travel inside one struct, where their names cannot clash with work
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.sparse_joins import likely_matches, without_sparse
 from feedlake.operators.ordering import first_row
+from feedlake.operators.sparse_joins import likely_matches, without_sparse
 from feedlake.storage.scratch import stage
 
 SPACE = r"[\x20\x09-\x0D]"

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.documents import SPACE, document_key, kept_once, text_or_empty
-from feedlake.llm.sparse_joins import likely_matches
 from feedlake.operators.joins import join_lookup
+from feedlake.operators.sparse_joins import likely_matches
 from feedlake.storage.scratch import stage
 
 Digest = Callable[[Column], Column]

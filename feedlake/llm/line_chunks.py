@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import count_to, let
 from feedlake.llm.documents import NOT_SPACE, SPACE, boxed, document_key, text_or_empty, unboxed
-from feedlake.llm.sparse_joins import join_sparse, likely_matches
 from feedlake.operators.joins import join_lookup
+from feedlake.operators.sparse_joins import join_sparse, likely_matches
 from feedlake.storage.scratch import stage
 
 _TWO_LINES_WITH_WORDS = rf"\A{SPACE}*+[^\n]++{SPACE}++{NOT_SPACE}"

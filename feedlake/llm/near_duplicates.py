@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from feedlake.llm.components import LINKS, connected_components
 from feedlake.llm.documents import KEY_TYPE, document_key, kept_once, text_or_empty
 from feedlake.llm.minhash import MinHash, lower_words
-from feedlake.llm.sparse_joins import likely_matches, without_sparse
-from feedlake.llm.tasks import map_partitions, tuples
 from feedlake.llm.tiles import tiles
 from feedlake.operators.joins import join_lookup, union_all
+from feedlake.operators.sparse_joins import likely_matches, without_sparse
+from feedlake.operators.tasks import map_partitions, tuples
 from feedlake.storage.scratch import stage
 
 # What one block of a tile holds. A text counts as its shingles, and as this many at least.

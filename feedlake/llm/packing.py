@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.documents import text_or_empty
-from feedlake.llm.tasks import map_partitions
 from feedlake.llm.tokens import ID_TYPE, TextEncoder
+from feedlake.operators.tasks import map_partitions
 
 SEQUENCES = """
     sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY,

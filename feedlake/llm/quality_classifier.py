@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.documents import text_or_empty
-from feedlake.llm.tasks import map_partitions, slices, tuples
+from feedlake.operators.tasks import map_partitions, slices, tuples
 from feedlake.storage.scratch import stage
 
 # The bytes whose share of a text is measured: small letters with all that is not ASCII, capitals,

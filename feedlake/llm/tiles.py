@@ -7,8 +7,8 @@ only paired with the rest, and a group that is all one component gives no tile.
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from feedlake.llm.sparse_joins import likely_matches
 from feedlake.operators.joins import join_lookup
+from feedlake.operators.sparse_joins import likely_matches
 from feedlake.storage.scratch import stage
 
 

@@ -11,8 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tasks import map_partitions
 from feedlake.llm.warc_records import parse_record
+from feedlake.operators.tasks import map_partitions
 
 SUFFIX = ".warc.zst"
 

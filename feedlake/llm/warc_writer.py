@@ -14,11 +14,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.sparse_joins import join_sparse
-from feedlake.llm.tasks import map_partitions, tuples
 from feedlake.llm.warc_reader import DICTIONARY_MAGIC, SKIPPABLE_MAGICS, SUFFIX
 from feedlake.llm.warc_records import BLANK_LINE, build_record, labelled_digest
 from feedlake.operators.joins import join_lookup
+from feedlake.operators.sparse_joins import join_sparse
+from feedlake.operators.tasks import map_partitions, tuples
 from feedlake.storage.locations import Location
 from feedlake.storage.scratch import stage
 
