@@ -26,11 +26,11 @@ def _screened(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame,
 
 
 def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """All `rows` whose key is in the staged table `lookup`, and all rows of a few other keys."""
-    if fits_broadcast(lookup):
-        keys = F.broadcast(lookup.select(F.col(key).alias("_wanted")))
-        return rows.join(keys, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
-    return _screened(rows, lookup, key)[0]
+    """All `rows` whose key is in the staged table `lookup`, and all rows of some other keys.
+
+    Rows that fit a broadcast are not worth screening, and all come back.
+    """
+    return rows if fits_broadcast(rows) else _screened(rows, lookup, key)[0]
 
 
 def join_sparse(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

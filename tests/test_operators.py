@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.operators import chains, joins, ordering
+from feedlake.operators import chains, joins, ordering, sparse_joins
 from feedlake.operators.bloom import BloomTable
 from feedlake.operators.quantiles import exact_percentiles
 from feedlake.operators.spans import join_within_span
@@ -189,3 +189,12 @@ def test_steps_from_head(either_scale, successors, links):
         for name, graph in sorted(successors.items())
         for step in enumerate(walk(graph, min(graph)))
     ]
+
+
+@pytest.mark.parametrize(("filter_keys", "most_passed"), [(10_000, 1100), (1, 20_000)])
+def test_a_full_filter_changes_no_result(spark, at_scale, monkeypatch, filter_keys, most_passed):
+    monkeypatch.setattr(sparse_joins, "FILTER_KEYS", filter_keys)
+    rows, lookup = spark.range(20_000), spark.range(0, 20_000, 20).withColumn("found", F.col("id"))
+    assert 1000 <= sparse_joins.likely_matches(rows, lookup, "id").count() <= most_passed
+    joined = sparse_joins.join_sparse(rows, lookup, "id").sort("id").collect()
+    assert joined == [(number, None if number % 20 else number) for number in range(20_000)]
