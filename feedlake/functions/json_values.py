@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import plain_json
+from feedlake.functions.oversized_json import member_tokens_sql
 from feedlake.session import configure
 
 # A number keeps its spelling by passing through the VARIANT as {"<mark>": "<digits>"}.
@@ -112,21 +113,26 @@ def member(value: Column | str, name: str, as_type: str = "variant") -> Column:
 def with_member_check(rows: DataFrame, text: str, required: Sequence[Sequence[str]]) -> DataFrame:
     """Add `is_object` and `has_members` for the JSON in column `text`.
 
-    Each entry of `required` lists names of which the object must have one; JSON null will do.
+    Each entry of `required` lists names of which the object must have one; JSON null will do. The
+    answers hold for texts of any size and depth.
     """
-    plain = F.col("_plain")
+    plain, names = F.col("_plain"), list(chain(*required))
 
     def has(name: str) -> Column:
-        parsed = member("_parsed", name).isNotNull()
+        parsed = member("_parsed", name).isNotNull() | F.get("_long", names.index(name)).isNotNull()
         return F.when(plain, plain_json.has_member(text, name)).otherwise(parsed)
 
-    sorted_out = rows.withColumn("_plain", plain_json.is_plain(text, list(chain(*required))))
+    sorted_out = rows.withColumn("_plain", plain_json.is_plain(text, names))
     sorted_out = sorted_out.withColumn("_odd_text", F.when(~plain, F.col(text)))
-    found = [reduce(or_, map(has, names)) for names in required]
-    return with_json(sorted_out, "_odd_text", "_parsed").select(
-        *rows.columns,
-        (plain | is_object(text, "_parsed")).alias("is_object"),
-        reduce(and_, found, F.lit(True)).alias("has_members"),
+    found = [reduce(or_, map(has, choices)) for choices in required]
+    return (
+        with_json(sorted_out, "_odd_text", "_parsed")
+        .withColumn("_long", F.expr(member_tokens_sql("_odd_text", "_parsed", names)))
+        .select(
+            *rows.columns,
+            (plain | is_object(text, "_parsed") | F.col("_long").isNotNull()).alias("is_object"),
+            reduce(and_, found, F.lit(True)).alias("has_members"),
+        )
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.functions import plain_json
 from feedlake.functions.json_values import decimal_sql, json_type, number_spelling_sql, parse_sql
+from feedlake.functions.oversized_json import member_tokens_sql, scalar_text_sql, stand_in_sql
 from feedlake.operators.costly import where_computed
 from feedlake.session import configure
 from feedlake.storage.warehouse import BRONZE, QUARANTINE, Warehouse
@@ -14,13 +15,17 @@ VIEW_NAME = "stg_events"
 COLUMNS = schemas.column_names(schemas.SILVER_EVENTS)
 
 # The steps from a payload to its value, shared by the DataFrame functions and the catalog view.
-# A payload is parsed only if it is not plain, and again only if the VARIANT rounded its number.
+# A payload is parsed only if it is not plain, and again only if the VARIANT rounded its number or
+# could not hold it.
 _VALUE_STEPS = {
     "plain_digits": plain_json.number_sql("payload", "value"),
-    "odd_value": f"IF(plain_digits = '', try_variant_get({parse_sql('payload')}, '$.value'), NULL)",
+    "odd_payload": "IF(plain_digits = '', payload, NULL)",
+    "parsed": parse_sql("odd_payload"),
+    "long_token": f"{member_tokens_sql('odd_payload', 'parsed', ['value'])}[0]",
+    "odd_value": f"coalesce(try_variant_get(parsed, '$.value'), {stand_in_sql('long_token')})",
     "odd_text": (
         f"IF(schema_of_variant(odd_value) = 'DOUBLE', {number_spelling_sql('payload', 'value')}, "
-        "try_cast(odd_value AS STRING))"
+        f"coalesce({scalar_text_sql('long_token')}, try_cast(odd_value AS STRING)))"
     ),
     "has_value": "plain_digits != '' OR odd_value IS NOT NULL",
     "event_value": (
@@ -42,7 +47,7 @@ def with_value(bronze: DataFrame) -> DataFrame:
     configure(bronze.sparkSession)
     for name, sql in _VALUE_STEPS.items():
         bronze = bronze.withColumn(name, F.expr(sql))
-    return bronze.drop("plain_digits", "odd_text")
+    return bronze.drop("plain_digits", "odd_payload", "parsed", "long_token", "odd_text")
 
 
 def _visible(valued: DataFrame, quarantine: DataFrame) -> DataFrame:

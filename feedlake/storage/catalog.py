@@ -4,15 +4,11 @@ A store appears as an external table `<name>_files` with its declared schema, an
 `<name>` over the current version of these files. Dropping either leaves the files alone.
 """
 
+from feedlake.functions.text import sql_string
 from feedlake.storage.locations import Location
 from feedlake.storage.store import INITIAL_VERSION, Store
 
 
-def sql_string(text: str) -> str:
-    """`text` as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_namespace(name: str, folder: Location) -> None:
     """Create the namespace if it is missing."""
     if not folder.spark.catalog.databaseExists(name):

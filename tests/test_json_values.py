@@ -122,3 +122,10 @@ def test_very_long_payloads_are_read_whole(spark):
     parsed = json_values.with_json(rows, "payload", "parsed", keep_numbers=True)
     for text, written in parsed.select("payload", json_values.json_text(F.col("parsed"))).collect():
         assert json.loads(written) == json.loads(text)
+
+
+def test_the_reader_for_oversized_texts_agrees_on_all_payloads(payloads):
+    start = F.lit('{"long": 0.' + "1" * 1000 + ",")
+    oversized = payloads.select(F.concat(start, F.expr("substr(payload, 2)")).alias("payload"))
+    test_objects_and_their_members_are_recognized(oversized)
+    test_the_value_is_exact(oversized)

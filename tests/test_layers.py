@@ -1,5 +1,6 @@
 """Silver, gold and the transform job."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -7,6 +8,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.ingestion.backends import TableBackend
+from feedlake.ingestion.options import RunOptions
+from feedlake.ingestion.run import ingest
 from feedlake.layers import gold, silver
 from feedlake.layers.export import export_in_time_order
 from feedlake.layers.transform import run_transform
@@ -14,6 +18,7 @@ from feedlake.session import run_together
 from feedlake.storage.scratch import stage
 from feedlake.storage.warehouse import Warehouse
 from tests.building import (
+    CLOCK,
     bronze_of,
     bronze_row,
     files_in,
@@ -23,6 +28,7 @@ from tests.building import (
     quarantine_of,
     refusal,
     rows_of,
+    source_of,
     values_of,
 )
 
@@ -111,3 +117,24 @@ def test_exported_files_are_in_event_time_order(spark, at_scale, location):
         {"event_id": event_id, "occurred_at": f"{moment:%Y-%m-%dT%H:%M:%SZ}", "payload": payload}
         for event_id, moment, payload, _ in sorted(rows, key=lambda row: (row[1], row[0]))
     ]
+
+
+def test_payloads_beyond_the_parsers_limits_land_and_reach_silver(spark, warehouse):
+    extras = {
+        "number": '"x":0.' + "1" * 1100,
+        "key": f'"{"k" * 60_000}":1',
+        "note": f'"note":"\\n{"n" * 20_000_001}"',
+        "depth": '"x":' + "[" * 3000 + "]" * 3000,
+        "value": '"value":1.' + "0" * 1100,
+        "unclosed": '"x":' + "[" * 3000 + "]" * 2999,
+    }
+    page = [
+        (name + space, "2026-07-14", f'{{{space}"value":1,{extra}}}')
+        for name, extra in extras.items()
+        for space in ("", " ")
+    ]
+    source = source_of(spark, shop=[page])
+    source = replace(source, records=stage(source.records, "records"))
+    ingest(source, TableBackend(warehouse), RunOptions(CLOCK))
+    assert values_of(warehouse.quarantine.read()) == ["unclosed", "unclosed "]
+    assert values_of(silver.publish_view(warehouse), "event_value") == [1] * 10
