@@ -1,11 +1,31 @@
-"""Finding keys that occur more than once. Every step aggregates before it shuffles."""
+"""Finding keys that occur more than once.
 
-from collections.abc import Sequence
+The keys' hashes are counted first. Only the rows whose hash repeats, and a few more, then go
+through the exact aggregates, each of which combines its rows before it shuffles them.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import fits_broadcast
+from feedlake.operators.sparse_joins import likely_matches
 from feedlake.schemas import FEED, PAGE_KEY
+from feedlake.storage.scratch import stage
+
+
+def _repeats_in(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows of a table whose key `rows` repeat, and some others."""
+    if fits_broadcast(rows):
+        return lambda table: table
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    repeated = stage(rows.groupBy(key_hash).count().where("count > 1").drop("count"), "repeated")
+
+    def keep(table: DataFrame) -> DataFrame:
+        return likely_matches(table.select("*", key_hash), repeated, "_key_hash").drop("_key_hash")
+
+    return keep
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,7 +35,8 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     keyed = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
     return (
-        keyed.groupBy(*rows.columns)
+        keyed.transform(_repeats_in(keyed, key))
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -25,7 +46,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def repeated_event_ids(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """Ids delivered more than once: how their copies are spread, and how many bronze holds."""
-    per_page = records.dropna(subset="event_id").groupBy("event_id", *PAGE_KEY).count()
+    named = records.select("event_id", *PAGE_KEY).where("event_id IS NOT NULL")
+    suspects = _repeats_in(named, ["event_id"])
+    per_page = suspects(named).groupBy("event_id", *PAGE_KEY).count()
     per_feed = per_page.groupBy("event_id", FEED).agg(
         F.sum("count").alias("deliveries"),
         F.count("*").alias("page_count"),
@@ -37,6 +60,6 @@ def repeated_event_ids(records: DataFrame, bronze: DataFrame) -> DataFrame:
         F.sum("page_count").alias("page_count"),
         F.max("most_on_a_page").alias("most_on_a_page"),
     )
-    landed = bronze.groupBy("event_id").agg(F.count("*").alias("bronze_rows"))
+    landed = suspects(bronze).groupBy("event_id").agg(F.count("*").alias("bronze_rows"))
     repeated = per_id.where("deliveries > 1")
     return repeated.join(landed, "event_id", "left").fillna({"bronze_rows": 0})

@@ -15,6 +15,18 @@ def _by_rule(texts: dict[str, str]) -> Column:
     return F.try_element_at(table, "rule_name")
 
 
+def _check(rule: str) -> Column:
+    """The aggregate of a page's findings under one rule."""
+    offends = F.col("rule_name") == rule
+    if rule == SCHEMA:
+        details = F.min_by("schema_message", F.when(offends, F.col("pos")))
+    else:
+        listed = F.collect_list(F.when(offends, F.struct("pos", "event_id")))
+        details = F.array_join(F.sort_array(listed)["event_id"], ", ")
+    offenders = F.count_if(offends).alias("offenders")
+    return F.struct(F.lit(rule).alias("rule_name"), offenders, details.alias("details"))
+
+
 def page_suite(records: DataFrame, rules: Rules) -> DataFrame:
     """Four rows per page: `rule_name`, `passed`, the number of `offenders` and a `message`.
 
@@ -30,28 +42,15 @@ def page_suite(records: DataFrame, rules: Rules) -> DataFrame:
         F.when(~is_schema, F.col("event_id")).alias("event_id"),
         F.when(is_schema, F.col("failure_message")).alias("schema_message"),
     )
-    repeated = (
-        records.groupBy(*PAGE_KEY, "event_id")
-        .count()
-        .where("count > 1")
-        .selectExpr(*PAGE_KEY, f"'{UNIQUENESS}' AS rule_name", "0L AS pos", "event_id")
-    )
-    pages = records.select(*PAGE_KEY).distinct()
-    every_check = pages.withColumn("rule_name", F.explode(F.lit(list(PASS_MESSAGES))))
-
-    listed = F.when(F.col("event_id").isNotNull(), F.struct("pos", "event_id"))
-    checks = (
-        union_all(invalid, repeated, every_check)
-        .groupBy(*PAGE_KEY, "rule_name")
-        .agg(
-            F.count("pos").alias("offenders"),
-            F.min_by("schema_message", "pos").alias("schema_message"),
-            F.array_join(F.sort_array(F.collect_list(listed))["event_id"], ", ").alias("ids"),
-        )
-    )
+    # Every id of a page gives a row, so that clean pages are reported without another scan.
+    ids = records.groupBy(*PAGE_KEY, "event_id").count()
+    ids = ids.selectExpr(*PAGE_KEY, f"IF(count > 1, '{UNIQUENESS}', NULL) AS rule_name", "event_id")
+    findings = union_all(invalid, ids).groupBy(*PAGE_KEY)
+    checks = findings.agg(F.array(*map(_check, PASS_MESSAGES)).alias("checks"))
+    checks = checks.select(*PAGE_KEY, F.inline_outer("checks"))
     passed = F.col("offenders") == 0
     complaints = {rule: rules.complaint(rule) for rule in COMPLAINTS}
-    failure = F.coalesce("schema_message", F.concat(_by_rule(complaints), "ids"))
+    failure = F.concat_ws("", _by_rule(complaints), "details")
     return checks.select(
         *PAGE_KEY,
         "rule_name",

@@ -4,12 +4,13 @@ from datetime import timedelta
 
 import pytest
 
-from feedlake.quality import dataset_contracts, rules, suite
+from feedlake.quality import dataset_contracts, duplicates, rules, suite
 from feedlake.quality.column_tests import column_tests
 from feedlake.quality.contract_config import ContractConfigError, load_contracts, split_pin
 from feedlake.quality.reports import ChecksFailed
-from feedlake.session import local_rows
-from tests.building import CLOCK, event, rows_of, source_of
+from feedlake.session import local_rows, scoped_settings
+from feedlake.storage.scratch import stage
+from tests.building import CLOCK, event, physical_plan, rows_of, source_of, steps_above
 
 CONFIG = """
 [pins]
@@ -111,3 +112,22 @@ def test_a_failed_contract_fails_the_job_and_skips_the_rest(location, tmp_path):
     violations = dataset_contracts.write_violations(config, tables, location / "violations")
     listed = rows_of(violations, "rule_name", "row_key")
     assert listed == [("range", 3), ("unique", 1), ("unique", 2)]
+
+
+def test_rows_with_unique_keys_are_screened_out_before_any_shuffle(spark, at_scale):
+    source = source_of(spark, shop=[[event("a"), event("a"), event("b")]])
+    records = stage(source.records, "records")
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        for result in (
+            duplicates.duplicate_keys(records, ["event_id", "page_no"]),
+            duplicates.repeated_event_ids(records, records),
+        ):
+            scans = steps_above(physical_plan(result), "/records-")
+            unshuffled = [" ".join(steps).partition("Exchange")[0] for steps in scans]
+            assert scans and all("BroadcastHashJoin [block" in steps for steps in unshuffled)
+            assert rows_of(result, "event_id") == [("a",)]
+
+
+def test_the_suite_scans_the_records_twice(spark):
+    records = stage(source_of(spark, shop=[[event("a")]]).records, "records")
+    assert physical_plan(suite.page_suite(records, rules.Rules(CLOCK))).count("FileScan") == 2
