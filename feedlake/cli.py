@@ -8,7 +8,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from feedlake.ingestion.run import ingest
 from feedlake.ingestion.writes import log_entries
 from feedlake.layers.gold import refresh_gold
 from feedlake.layers.transform import run_transform
-from feedlake.maintenance import bootstrap, ledger
+from feedlake.maintenance import bootstrap, compaction, ledger
 from feedlake.monitoring import alerts, webhook
 from feedlake.monitoring.tasks import DAILY_TASKS, FAILED
 from feedlake.plans import recovery
@@ -69,7 +69,11 @@ FLAGS = {
     "--job": {"default": DailyRun.name, "help": "the job that the alert is about"},
     "--task-id": {"help": "the task that the alert is about"},
     "--message": {"required": True, "help": "what happened"},
-    "--webhook-url": {"required": True, "help": "where to post the alerts"},
+    "--webhook-url": {"help": "where to post the alerts; without it they stay pending"},
+    "--passes": {"type": int, "default": 3, "help": "how often a pending alert is posted"},
+    "--gate-threshold": {"type": float, "help": "fail a feed that quarantines this share or more"},
+    "--target-mb": {"type": int, "default": 128, "help": "the size of a file or bucket, in MiB"},
+    "--output": {"help": "write the rows to this new Parquet folder instead of printing them"},
 }
 _WAREHOUSE = ("--location", "--target")
 _RUN = (*_WAREHOUSE, "--source", "--clock", "--run-id")
@@ -116,15 +120,21 @@ class Commands:
     def _inputs(self) -> Snapshot:
         return Snapshot(self._spark, self._args.source)
 
-    @_command("query", "--source")
+    def _emit(self, rows: DataFrame) -> None:
+        if self._args.output:
+            rows.write.parquet(self._args.output)
+        else:
+            _print_rows(rows)
+
+    @_command("query", "--source", "--output")
     def query(self) -> None:
         """Run a ready-made query over a snapshot folder, which is not changed."""
-        _print_rows(snapshot_queries()[self._args.query](self._spark, self._args.source))
+        self._emit(snapshot_queries()[self._args.query](self._spark, self._args.source))
 
-    @_command("report", *_WAREHOUSE, "--clock")
+    @_command("report", *_WAREHOUSE, "--clock", "--output")
     def report(self) -> None:
-        """Print a report on a live warehouse."""
-        _print_rows(getattr(Reports(self._warehouse, self._options.clock), self._args.report)())
+        """Report on a live warehouse."""
+        self._emit(getattr(Reports(self._warehouse, self._options.clock), self._args.report)())
 
     @_command(*_WAREHOUSE, "--source")
     def bootstrap(self) -> None:
@@ -151,7 +161,7 @@ class Commands:
             _print_rows(feeds.withColumn("stopped", F.lit(True)))
         return all(feeds.isEmpty() for feeds in stopped)
 
-    @_command(*_WAREHOUSE, "--clock", "--run-id", "--feeds", "--url-template")
+    @_command(*_WAREHOUSE, "--clock", "--run-id", "--feeds", "--max-pages", "--url-template")
     def poll(self) -> bool:
         """Ingest from a paginated web API: the given feeds, or all that have a checkpoint."""
         warehouse, api = self._warehouse, WebPages(HttpTransport(self._args.url_template))
@@ -167,6 +177,11 @@ class Commands:
         """Build silver and gold, and run the column tests."""
         return _print_checks(run_transform(self._warehouse))
 
+    @_command(*_WAREHOUSE, "--clock", "--run-id")
+    def repair_transform(self) -> bool:
+        """Quarantine the events that fail the column tests, and publish gold once all pass."""
+        return _print_checks(recovery.repair_transform(self._warehouse, self._options))
+
     @_command(*_WAREHOUSE, "--since")
     def refresh_gold(self) -> None:
         """Rewrite only the days of gold that have been touched."""
@@ -179,13 +194,13 @@ class Commands:
         tables = read_datasets(config, Location(self._spark, self._args.datasets))
         return _print_checks(check_contracts(config, tables))
 
-    @_command(*_RUN, "--tasks", "--contracts")
+    @_command(*_RUN, "--tasks", "--contracts", "--gate-threshold")
     def daily(self) -> bool:
         """Ingest, transform, and check the dataset contracts."""
         inputs, config = self._inputs, load_contracts(self._args.contracts)
         datasets = {name: inputs.table(name) for name in config.schemas}
         job = DailyRun(self._warehouse, inputs.source(), datasets, self._options, config)
-        states = job.run(self._args.tasks)
+        states = replace(job, gate_threshold=self._args.gate_threshold).run(self._args.tasks)
         print(json.dumps(states))
         return FAILED not in states.values()
 
@@ -210,13 +225,13 @@ class Commands:
         _print_rows(replay.replay_from_source(warehouse, fixes, records, options))
 
     @_command(*_RUN, "--feeds", "--days")
-    def backfill(self) -> None:
+    def backfill(self) -> bool:
         """Reset the feeds and ingest them again, or with --days read just these event dates."""
         warehouse, source = self._warehouse, self._inputs.source()
         if self._args.days:
             _print_rows(recovery.backfill_days(warehouse, source, *self._args.days, self._options))
-        else:
-            _print_rows(recovery.backfill(warehouse, source, self._options))
+            return run_transform(warehouse).passed
+        return _print_checks(recovery.backfill(warehouse, source, self._options))
 
     @_command(*_RUN)
     def rebuild(self) -> bool:
@@ -234,6 +249,17 @@ class Commands:
         """Move old ids from the ledger to its archive."""
         ledger.archive_ids(self._warehouse, self._options.clock - timedelta(self._args.keep_days))
 
+    @_command(*_WAREHOUSE, "--target-mb")
+    def compact(self) -> None:
+        """Merge bronze's small files, size the feed buckets, and list the folders out of use."""
+        warehouse, target_bytes = self._warehouse, self._args.target_mb << 20
+        days = compaction.compact_bronze(warehouse.bronze, target_bytes)
+        for store in (warehouse.ledger, warehouse.quarantine):
+            compaction.resize_buckets(store, target_bytes)
+        stores = map(warehouse.store, INGESTION_STATE)
+        superseded = [folder for store in stores for folder in store.superseded_folders()]
+        print(json.dumps({"compacted_days": days, "superseded_folders": superseded}))
+
     @_command(*_WAREHOUSE, "--event-type", "--job", "--message", "--run-id", "--task-id")
     def raise_alert(self) -> None:
         """Record an alert by hand or from a scheduler's failure hook, for send-alerts to post."""
@@ -242,13 +268,19 @@ class Commands:
             self._warehouse, args.event_type, args.job, args.message, run_id, args.task_id
         )
 
-    @_command(*_WAREHOUSE, "--webhook-url")
+    @_command(*_WAREHOUSE, "--clock")
+    def gather_alerts(self) -> None:
+        """Add the alerts on runs, failed tasks, outages and stale checkpoints to the outbox."""
+        raised = Reports(self._warehouse, self._options.clock).alert_outbox()
+        self._warehouse.alerts.insert_absent(raised)
+
+    @_command(*_WAREHOUSE, "--webhook-url", "--passes")
     def send_alerts(self) -> bool:
-        """Post the alerts that have not been delivered yet."""
-        send = webhook.http_sender(self._args.webhook_url)
-        attempts = webhook.deliver_alerts(self._warehouse, send)
-        _print_rows(attempts.drop("body"))
-        return attempts.where("error IS NOT NULL").isEmpty()
+        """Post the alerts that have not been delivered yet, and print those that stay pending."""
+        sender = webhook.http_sender(self._args.webhook_url)
+        report = webhook.deliver_alerts(self._warehouse, sender, self._args.passes)
+        _print_rows(report.results.where("NOT delivered"))
+        return report.passed
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from feedlake.ingestion import writes
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.outcome import RunOutcome
-from feedlake.ingestion.routing import QUARANTINED, has_outcome, known_ids, orphaned_ids
-from feedlake.schemas import FEED
+from feedlake.ingestion.routing import QUARANTINED, KnownIds, has_outcome, orphaned_ids
+from feedlake.operators.joins import keys_near
+from feedlake.schemas import FEED, LEDGER_KEY
 from feedlake.session import run_together
 from feedlake.sources import quarantine_files
 from feedlake.sources.checkpoint_files import CheckpointFolder
 from feedlake.storage.locations import Location
-from feedlake.storage.warehouse import PRODUCTION, Warehouse, read_feeds
+from feedlake.storage.warehouse import PRODUCTION, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,14 +24,15 @@ class Progress:
     """The feeds' cursors and known ids, and the feeds whose state is unreadable."""
 
     cursors: DataFrame
-    known_ids: DataFrame
+    known_ids: KnownIds
     unreadable: DataFrame | None = None
 
 
 class Backend(Protocol):
-    """What a run needs from its storage."""
+    """What a run needs from its storage. `use_bronze` means that records need time and payload."""
 
     location: Location
+    use_bronze: bool
 
     def load_progress(self, feeds: list[str] | None) -> Progress:
         """The saved state of the named feeds, or of all."""
@@ -45,22 +47,22 @@ class Backend(Protocol):
 class TableBackend:
     """Bronze, quarantine, ledger, checkpoints and run log of a warehouse.
 
-    Bronze needs a readable time and a payload. Pass `use_bronze=False` for unvalidated feeds whose
-    records may lack them; their records are then only emitted.
+    Bronze needs a readable time and a payload. An unvalidated feed stops before a page with a
+    record that lacks them, unless `use_bronze` is false; its records are then only emitted.
     """
 
     def __init__(self, warehouse: Warehouse, use_bronze: bool = True) -> None:
         self.warehouse = warehouse
         self.location = warehouse.location
-        self._use_bronze = use_bronze
+        self.use_bronze = use_bronze
 
     def load_progress(self, feeds: list[str] | None) -> Progress:
-        cursors = read_feeds(self.warehouse.checkpoints, feeds)
-        return Progress(cursors, known_ids(read_feeds(self.warehouse.ledger, feeds), cursors))
+        cursors = self.warehouse.checkpoints.read_feeds(feeds)
+        return Progress(cursors, KnownIds(self.warehouse.ledger.keys(feeds), cursors))
 
     def store_rows(self, outcome: RunOutcome, options: RunOptions) -> None:
         actions = []
-        if self._use_bronze:
+        if self.use_bronze:
             actions.append(lambda: writes.land(self.warehouse, outcome.decisions, options.clock))
         if options.quarantine:
             actions.append(lambda: writes.quarantine(self.warehouse, outcome.decisions, options))
@@ -68,7 +70,9 @@ class TableBackend:
 
     def save_progress(self, before: Progress, outcome: RunOutcome, options: RunOptions) -> None:
         warehouse = self.warehouse
-        ignored = orphaned_ids(read_feeds(warehouse.ledger, options.feeds), before.cursors)
+        # Only feeds that started afresh can have processed an id that the ledger holds.
+        afresh = orphaned_ids(outcome.processed_ids, before.cursors)
+        ignored = keys_near(before.known_ids.ledger, afresh, LEDGER_KEY)
         # A retry that finds the ids in the ledger has nothing to report, so the log doesn't wait.
         run_together(
             warehouse.spark,
@@ -79,22 +83,19 @@ class TableBackend:
 
 
 class FileBackend:
-    """A JSON checkpoint and a JSON Lines quarantine for each feed, and no bronze table.
+    """A JSON checkpoint and a JSON Lines quarantine for each feed, and no bronze table."""
 
-    `earlier` holds checkpoint documents to start from, as `CheckpointFolder` describes.
-    """
+    use_bronze = False
 
-    def __init__(self, location: Location, earlier: DataFrame | None = None) -> None:
+    def __init__(self, location: Location) -> None:
         self.location = location
-        self.checkpoints = CheckpointFolder(location, earlier)
+        self.checkpoints = CheckpointFolder(location)
         self.quarantine_folder = location / "quarantine"
 
     def load_progress(self, feeds: list[str] | None) -> Progress:
-        documents = self.checkpoints.load()
-        wanted = F.lit(True) if feeds is None else F.col(FEED).isin(feeds)
-        unreadable = documents.heads.where(wanted & ~F.col("file_ok")).select(FEED)
-        cursors, ids = documents.cursors().where(wanted), documents.known_ids.where(wanted)
-        return Progress(cursors, ids, unreadable)
+        documents = self.checkpoints.load(feeds)
+        unreadable = documents.heads.where("NOT file_ok").select(FEED)
+        return Progress(documents.cursors(), KnownIds(documents.known_ids), unreadable)
 
     def store_rows(self, outcome: RunOutcome, options: RunOptions) -> None:
         if options.quarantine:
@@ -103,7 +104,7 @@ class FileBackend:
             quarantine_files.append_by_feed(stamped, self.quarantine_folder)
 
     def save_progress(self, before: Progress, outcome: RunOutcome, options: RunOptions) -> None:
-        ids = before.known_ids.unionByName(outcome.processed_ids)
+        ids = before.known_ids.ledger.unionByName(outcome.processed_ids)
         self.checkpoints.save(outcome.new_cursors, ids)
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.ingestion.routing import decide, outcome_counts, with_duplicate_count
+from feedlake.ingestion.routing import KnownIds, decide, outcome_counts, with_duplicate_count
 from feedlake.operators.ordering import preceding_sum
 from feedlake.quality.rules import Rules
 from feedlake.schemas import FEED, PAGE_KEY, RUN_COUNTERS
 from feedlake.sources.paging import Reading
 
 
-def plan_drain(reading: Reading, known: DataFrame, rules: Rules, pages_per_run: int) -> DataFrame:
+def plan_drain(reading: Reading, known: KnownIds, rules: Rules, pages_per_run: int) -> DataFrame:
     """What each of the page-capped runs that clear a backlog will load, and the `records_left`.
 
     Each run knows the ids of those before it, so the whole backlog is routed once and the outcomes

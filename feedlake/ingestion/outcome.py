@@ -11,13 +11,15 @@ from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.routing import (
     LANDED,
     QUARANTINED,
+    KnownIds,
     decided_ids,
     has_outcome,
     outcome_counts,
     staged_decisions,
     with_duplicate_count,
 )
-from feedlake.operators.joins import side_by_side
+from feedlake.operators.joins import join_lookup, side_by_side
+from feedlake.quality.messages import SCHEMA, UNSTORABLE
 from feedlake.quality.rules import with_first_failure
 from feedlake.quality.suite import failed_pages
 from feedlake.schemas import FEED, PAGE_KEY, RUN_SUMMARY
@@ -87,7 +89,23 @@ def _abort_at_bad_pages(reading: Reading, decisions: DataFrame, options: RunOpti
     return RunOutcome(reading, landed, decided_ids(placed.where(finished)), aborts)
 
 
-def work_out(reading: Reading, known: DataFrame | None, options: RunOptions) -> RunOutcome:
+def stop_at_unstorable(outcome: RunOutcome) -> RunOutcome:
+    """An unvalidated feed aborts at the first page that lands a record without time or payload."""
+    unstorable = outcome.landed.where("event_time IS NULL OR payload IS NULL")
+    first = F.min(F.struct("page_no", "pos", "event_id"))
+    aborts = unstorable.groupBy(FEED).agg(
+        first["page_no"].alias("bad_page_no"),
+        F.lit(SCHEMA).alias("failed_rules"),
+        F.concat(F.lit(f"{SCHEMA}: {UNSTORABLE}"), first["event_id"]).alias("report"),
+    )
+    aborts = stage(aborts, "aborts")
+    placed = with_feed_values(outcome.decisions, aborts.select(FEED, "bad_page_no"), "left")
+    kept = placed.where("bad_page_no IS NULL OR page_no < bad_page_no").drop("bad_page_no")
+    ids = join_lookup(outcome.processed_ids, aborts, [FEED], ["event_id"], "left_anti")
+    return RunOutcome(outcome.reading, kept, ids, aborts)
+
+
+def work_out(reading: Reading, known: KnownIds | None, options: RunOptions) -> RunOutcome:
     """Route the records of `reading`, given the ids that each feed already knows."""
     decisions = staged_decisions(reading.records, known, options.rules)
     if options.quarantine:

@@ -24,10 +24,10 @@ log = logging.getLogger(__name__)
 _RULES = Rules(SNAPSHOT_CLOCK)
 
 
-def _next_run(snapshot: Snapshot) -> tuple[Reading, DataFrame]:
+def _next_run(snapshot: Snapshot) -> tuple[Reading, routing.KnownIds]:
     """What the next run would read, and the ids that it would know."""
     checkpoints, ledger = snapshot.tables("feed_checkpoints", "processed_event_ids")
-    return resume(snapshot.source(), checkpoints), routing.known_ids(ledger, checkpoints)
+    return resume(snapshot.source(), checkpoints), routing.KnownIds(ledger, checkpoints)
 
 
 def ingest_route_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,8 @@ def ingest_unchecked(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_file_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed on file storage; return its summary and the size of its new checkpoint."""
     snapshot = Snapshot(spark, folder)
-    backend = FileBackend(scratch(spark, "file-storage"), snapshot.table("checkpoint_files"))
+    backend = FileBackend(scratch(spark, "file-storage"))
+    backend.checkpoints.restore(snapshot.table("checkpoint_files"))
     run = ingest(snapshot.source(), backend, RunOptions(SNAPSHOT_CLOCK))
     saved = backend.checkpoints.load().heads
     return saved.join(run.summary.select(FEED, *RUN_SUMMARY), FEED, "left").selectExpr(

@@ -11,11 +11,13 @@ So the map tasks drop all but two deliveries per id before the shuffle. An id th
 costs no more than any other, and only what is new gets its payload parsed.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import or_empty
-from feedlake.operators.joins import join_lookup, keys_near, without_keys
+from feedlake.operators.joins import fits_broadcast, join_lookup, keys_near, without_keys
 from feedlake.operators.ordering import first_rows
 from feedlake.quality.messages import COPY_ON_PAGE, UNIQUENESS
 from feedlake.quality.rules import Rules, with_first_failure
@@ -57,10 +59,19 @@ def served_ids(records: DataFrame) -> DataFrame:
     return records.select(FEED, or_empty("event_id").alias("event_id")).distinct()
 
 
-def known_ids(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The ledger rows that count: a feed that has lost its checkpoint starts afresh."""
-    feeds = checkpoints.select(FEED)
-    return join_lookup(ledger.select(*LEDGER_KEY), feeds, [FEED], ["event_id"], "left_semi")
+@dataclass(frozen=True)
+class KnownIds:
+    """A ledger's keys. Given `checkpoints`, a feed that has lost its own starts afresh."""
+
+    ledger: DataFrame
+    checkpoints: DataFrame | None = None
+
+    def near(self, records: DataFrame) -> DataFrame:
+        """Those that count and that `records` may hold. The others are not shuffled."""
+        ids = keys_near(self.ledger, records, _SAME_ID)
+        if self.checkpoints is None:
+            return ids
+        return join_lookup(ids, self.checkpoints.select(FEED), [FEED], ["event_id"], "left_semi")
 
 
 def orphaned_ids(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -73,16 +84,22 @@ def decided_ids(decisions: DataFrame) -> DataFrame:
     return decisions.where(~F.col("failed_rule").eqNullSafe(UNIQUENESS)).select(*LEDGER_KEY)
 
 
-def decide(records: DataFrame, known: DataFrame | None, rules: Rules | None) -> DataFrame:
+def _first_two_deliveries(records: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Known ids that fit a broadcast are dropped at the scan, so their payloads do not move."""
+    if known is not None and fits_broadcast(known):
+        records, known = records.join(F.broadcast(known), _SAME_ID, "left_anti"), None
+    firsts = first_rows(records, _SAME_ID, DELIVERY_ORDER, 2, "delivery")
+    return firsts if known is None else without_keys(firsts, known, _SAME_ID)
+
+
+def decide(records: DataFrame, known: KnownIds | None, rules: Rules | None) -> DataFrame:
     """The records that land or are quarantined; all others are duplicates.
 
     They keep their columns, with a null id as '', and gain `event_time`, `outcome`, `failed_rule`
     and `failure_message`. Both windows and the ledger join share one shuffle on (feed, id).
     """
     records = records.withColumn("event_id", or_empty("event_id"))
-    new = first_rows(records, _SAME_ID, DELIVERY_ORDER, 2, "delivery")
-    if known is not None:
-        new = without_keys(new, keys_near(known, records, _SAME_ID), _SAME_ID)
+    new = _first_two_deliveries(records, known and known.near(records))
 
     is_first, is_valid = F.col("delivery") == 1, F.col("failed_rule").isNull()
     deliveries = Window.partitionBy(*_SAME_ID).orderBy(*DELIVERY_ORDER)
@@ -104,7 +121,7 @@ def decide(records: DataFrame, known: DataFrame | None, rules: Rules | None) ->
     )
 
 
-def staged_decisions(records: DataFrame, known: DataFrame | None, rules: Rules | None) -> DataFrame:
+def staged_decisions(records: DataFrame, known: KnownIds | None, rules: Rules | None) -> DataFrame:
     """`decide`, computed once for the several writes that follow."""
     return stage(decide(records, known, rules), "decisions")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from feedlake.functions.json_values import object_around
 from feedlake.ingestion.backends import Backend
 from feedlake.ingestion.options import RunOptions
-from feedlake.ingestion.outcome import RunOutcome, work_out
+from feedlake.ingestion.outcome import RunOutcome, stop_at_unstorable, work_out
 from feedlake.schemas import RECORD_KEY
 from feedlake.session import run_together
 from feedlake.sources.paging import PagedSource, resume, with_feed_values
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 class RunResult:
     """A finished run.
 
-    `output` holds the JSON Lines folders `landed` and `summary`, and `aborts` for a run without
-    quarantine. `not_run` lists the feeds whose checkpoint file could not be read.
+    `output` holds the JSON Lines folders `landed` and `summary`, and `aborts` for a run in which
+    feeds can abort. `not_run` lists the feeds whose checkpoint file could not be read.
     """
 
     outcome: RunOutcome
@@ -60,6 +60,8 @@ def ingest(source: PagedSource, backend: Backend, options: RunOptions) -> RunRes
         source = replace(source, pages=readable)
     reading = resume(source, progress.cursors, options.max_pages)
     outcome = work_out(reading, progress.known_ids, options)
+    if backend.use_bronze and not options.validate:
+        outcome = stop_at_unstorable(outcome)
 
     output = backend.location / "runs" / options.folder_name / f"attempt-{uuid.uuid4().hex}"
     run_together(

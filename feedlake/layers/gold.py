@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import instant, utc_day
 from feedlake.layers.silver import silver_rows
+from feedlake.operators.joins import all_keys
 from feedlake.storage.warehouse import Warehouse
 
 
@@ -45,12 +46,16 @@ def rebuild_gold(warehouse: Warehouse, days: Collection | None = None) -> DataFr
 
 
 def refresh_gold(warehouse: Warehouse, since: datetime) -> list[str]:
-    """Rewrite the days on which an event was landed or quarantined from `since` on; return them."""
+    """Rewrite the days of events that landed, were refused or were released from `since` on.
+
+    Returns these days.
+    """
     bronze, quarantine = warehouse.bronze.read(), warehouse.quarantine.read()
-    refused = quarantine.where(F.col("quarantined_at") >= instant(since)).select("event_id")
+    refused = quarantine.where(F.col("quarantined_at") >= instant(since))
+    released = warehouse.releases.read().where(F.col("released_at") >= instant(since))
     landed = bronze.where(F.col("ingested_at") >= instant(since))
-    hidden = bronze.join(refused.distinct(), "event_id", "left_semi")
-    days = warehouse.bronze.slices_of(landed.unionByName(hidden))
+    changed = bronze.join(all_keys("event_id", refused, released), "event_id", "left_semi")
+    days = warehouse.bronze.slices_of(landed.unionByName(changed))
     if days:
         rebuild_gold(warehouse, days)
     return days

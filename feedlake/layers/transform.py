@@ -3,6 +3,8 @@
 import logging
 import uuid
 
+from pyspark.sql import DataFrame
+
 from feedlake.layers import silver
 from feedlake.layers.gold import daily_metrics
 from feedlake.operators.joins import union_all
@@ -21,21 +23,31 @@ TESTED_COLUMNS = {
 }
 
 
-def run_transform(warehouse: Warehouse) -> CheckReport:
+def _publish_gold(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
+    warehouse.gold.replace(metrics)
+    warehouse.publish(GOLD)
+    return warehouse.gold.read()
+
+
+def run_transform(warehouse: Warehouse, publish_failing: bool = True) -> CheckReport:
     """Publish the silver view, replace gold in full, and run the column tests on the result.
 
-    The warehouse chooses the target environment. Gold is built whether or not the tests pass, and
-    their results are kept in the warehouse's folder `test_results`.
+    The warehouse chooses the target environment, and keeps the results in its folder
+    `test_results`. Without `publish_failing`, gold is built aside and replaces the published table
+    only if all tests pass.
     """
     # The view is read once, so payloads are parsed once and gold and the tests see the same rows.
     events = stage(silver.publish_view(warehouse).drop("ingested_at"), "silver")
-    warehouse.gold.replace(daily_metrics(events))
-    warehouse.publish(GOLD)
-    models = {
-        BRONZE.name: warehouse.bronze.read(),
-        silver.VIEW_NAME: events,
-        GOLD.name: warehouse.gold.read(),
-    }
+    if publish_failing:
+        return _test(warehouse, events, _publish_gold(warehouse, daily_metrics(events)))
+    candidate = stage(daily_metrics(events), "gold")
+    if (report := _test(warehouse, events, candidate)).passed:
+        _publish_gold(warehouse, candidate)
+    return report
+
+
+def _test(warehouse: Warehouse, events: DataFrame, metrics: DataFrame) -> CheckReport:
+    models = {BRONZE.name: warehouse.bronze.read(), silver.VIEW_NAME: events, GOLD.name: metrics}
     tests = union_all(
         *[
             column_tests(models[model], model, unique=columns[0], not_null=columns)

@@ -3,10 +3,13 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlake.functions.times import utc_day
 from feedlake.ingestion.routing import orphaned_ids, served_ids
-from feedlake.maintenance import bootstrap, checkpoints, ledger
+from feedlake.maintenance import bootstrap, checkpoints, compaction, ledger
 from feedlake.operators.bloom import BloomTable
+from feedlake.operators.ordering import quantile_number
 from feedlake.schemas import LEDGER_KEY
 from feedlake.sources.checkpoint_files import CheckpointFolder, parse_checkpoints
 from feedlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
@@ -24,6 +27,31 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return bootstrap.inventory(warehouse)
 
 
+def bronze_compaction(
+    spark: SparkSession, folder: str, loads: int = 4, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Fill a new bronze store in several loads and compact it; show each day's rows and files."""
+    snapshot = Snapshot(spark, folder)
+    bronze, events = snapshot.trial_warehouse().bronze, snapshot.table(BRONZE.name)
+    load = quantile_number(events, F.unix_micros("ingested_at"), loads)
+    for number in range(loads):
+        bronze.append(events.where(load == number))
+    before = compaction.files_by_day(bronze).toDF("event_date", "files_before", "bytes_before")
+    compaction.compact_bronze(bronze, target_bytes)
+    after = compaction.files_by_day(bronze).selectExpr("event_date", "files AS files_after")
+    return (
+        bronze.read()
+        .groupBy(utc_day("occurred_at").alias("event_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.octet_length("payload")).alias("payload_bytes"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .join(before, "event_date")
+        .join(after, "event_date")
+    )
+
+
 def checkpoint_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoints after their cursors are restored from the run log."""
     snapshot = Snapshot(spark, folder)

@@ -1,26 +1,35 @@
 """Alerts as rows of the `ALERTS` table, each with the JSON body that a webhook gets."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.monitoring.runs import finished_runs
-from feedlake.schemas import ALERTS, FEED, RUN_SUMMARY
+from feedlake.functions.times import as_utc
+from feedlake.monitoring.runs import OUTAGE_RUNS, finished_runs, outage_starts
+from feedlake.monitoring.tasks import exhausted_tasks
+from feedlake.operators.joins import union_all
+from feedlake.schemas import ALERT_KEY, ALERTS, FEED, RUN_SUMMARY
 from feedlake.session import local_rows
 from feedlake.storage.warehouse import Warehouse
 
 # The kinds of alert and their wording, which receivers of the webhook match on.
 ZERO_RECORDS = "zero_record_ingestion"
 QUARANTINED_RECORDS = "ingestion_quarantine"
-TASK_FAILURE = "task_failure"
+TASK_FAILURE = "airflow_task_failure"
+OUTAGE = "outage"
+STALE_CHECKPOINT = "stale_checkpoint"
 ZERO_RECORDS_MESSAGE = "Ingestion completed with zero new records"
 QUARANTINED_MESSAGE = "Ingestion quarantined %d record(s) after validation failures"
+OUTAGE_MESSAGE = f"Ingestion returns zero records for {OUTAGE_RUNS} consecutive runs"
+STALE_CHECKPOINT_MESSAGE = "No checkpoint update within 24 hours"
 
 # Members that every body has, as JSON null where they don't apply.
 _OPTIONAL_MEMBERS = ("summary", "dag_id", "task_id", "run_id")
 
 
 def _with_body(rows: DataFrame, **details: Column) -> DataFrame:
-    """Add the `body` to rows of run id, `event_type`, feed and `message`.
+    """Add the `body` to rows of `ALERT_KEY` and `message`.
 
     `details` gives values to the optional members: summary, dag_id, task_id and run_id.
     """
@@ -28,7 +37,7 @@ def _with_body(rows: DataFrame, **details: Column) -> DataFrame:
     optional = [details.get(name, nothing).alias(name) for name in _OPTIONAL_MEMBERS]
     content = F.struct("event_type", FEED, "message", *optional)
     body = F.to_json(content, {"ignoreNullFields": "false"})
-    return rows.select("run_id", "event_type", FEED, "message", body.alias("body"))
+    return rows.select(*ALERT_KEY, "message", body.alias("body"))
 
 
 def _raised(condition: Column, event_type: str, message: Column) -> Column:
@@ -51,7 +60,43 @@ def run_alerts(
         F.format_string(QUARANTINED_MESSAGE, "records_quarantined"),
     )
     raised = finished_runs(log).select("*", F.inline(F.array(nothing_new, refusals)))
-    return _with_body(raised.dropna(subset="event_type"), summary=F.struct(*RUN_SUMMARY))
+    raised = raised.dropna(subset="event_type").withColumnRenamed("run_id", "alert_ref")
+    return _with_body(raised, summary=F.struct(*RUN_SUMMARY))
+
+
+def _of_one_kind(rows: DataFrame, event_type: str, alert_ref: Column, message: Column) -> DataFrame:
+    alert = {"event_type": F.lit(event_type), "alert_ref": alert_ref, "message": message}
+    return rows.withColumns(alert)
+
+
+def task_alerts(failures: DataFrame) -> DataFrame:
+    """An alert for each row of `TASK_KEY` and `message`."""
+    day = F.col("run_date").cast("string")
+    rows = _of_one_kind(failures, TASK_FAILURE, F.concat_ws("/", day, "task_id"), F.col("message"))
+    return _with_body(rows, dag_id=F.col(FEED), task_id=F.col("task_id"), run_id=day)
+
+
+def outage_alerts(runs: DataFrame) -> DataFrame:
+    """An alert for each run, by feed and `run_id`, that made a streak an outage."""
+    return _with_body(_of_one_kind(runs, OUTAGE, F.col("run_id"), F.lit(OUTAGE_MESSAGE)))
+
+
+def stale_alerts(checkpoint_ages: DataFrame, clock: datetime) -> DataFrame:
+    """An alert for each stale checkpoint, and so one on every day that it stays stale."""
+    day, message = F.lit(as_utc(clock).date().isoformat()), F.lit(STALE_CHECKPOINT_MESSAGE)
+    return _with_body(_of_one_kind(checkpoint_ages.where("stale"), STALE_CHECKPOINT, day, message))
+
+
+def all_alerts(
+    log: DataFrame, attempts: DataFrame, checkpoint_ages: DataFrame, clock: datetime
+) -> DataFrame:
+    """The alerts on runs, on tasks that failed after retries, on outages and on checkpoints."""
+    return union_all(
+        run_alerts(log),
+        task_alerts(exhausted_tasks(attempts)),
+        outage_alerts(outage_starts(log)),
+        stale_alerts(checkpoint_ages, clock),
+    )
 
 
 def record_job_alert(
@@ -59,7 +104,7 @@ def record_job_alert(
 ) -> None:
     """Add one alert about a run of the job `job`, or about one of its tasks, unless it is there."""
     subject = run_id if task_id is None else f"{run_id}/{task_id}"
-    alert = local_rows(warehouse.spark, [(subject, event_type, job, message, None)], ALERTS)
+    alert = local_rows(warehouse.spark, [(job, event_type, subject, message, None)], ALERTS)
     details = {"dag_id": job, "task_id": task_id, "run_id": run_id}
     literals = {name: F.lit(value).cast("string") for name, value in details.items()}
     warehouse.alerts.insert_absent(_with_body(alert, **literals))

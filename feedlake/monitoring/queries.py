@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import instant
-from feedlake.monitoring import alerts, feeds, runs, tasks
+from feedlake.monitoring import alerts, feeds, runs, tasks, webhook
 from feedlake.monitoring.forecast import VolumeModel
 from feedlake.schemas import FEED
 from feedlake.sources.paging import resume
 from feedlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 from feedlake.storage.scratch import scratch
+from feedlake.storage.warehouse import Warehouse
 
 TRAINING_END = datetime(2026, 7, 8, tzinfo=UTC)
 
@@ -24,17 +25,36 @@ def ingestion_alerts(
     table = snapshot.trial_warehouse().alerts
     log = snapshot.table("ingest_runs")
     table.insert_absent(alerts.run_alerts(log, on_zero_records, on_quarantine))
-    return table.read()
+    return table.read().selectExpr("alert_ref AS run_id", "event_type", FEED, "message", "body")
 
 
 def task_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Record an alert for each task that failed after its retries; show if it has recovered."""
     snapshot = Snapshot(spark, folder)
     failures = tasks.exhausted_tasks(snapshot.table("task_attempts"))
-    snapshot.trial_warehouse().store(tasks.TASK_ALERTS).insert_absent(failures)
+    snapshot.trial_warehouse().alerts.insert_absent(alerts.task_alerts(failures))
     return failures
 
 
+def _with_all_alerts(spark: SparkSession, folder: str) -> Warehouse:
+    snapshot = Snapshot(spark, folder)
+    warehouse, logs = snapshot.trial_warehouse(), snapshot.tables("ingest_runs", "task_attempts")
+    raised = alerts.all_alerts(*logs, checkpoint_staleness(spark, folder), SNAPSHOT_CLOCK)
+    warehouse.alerts.insert_absent(raised)
+    return warehouse
+
+
+def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather the alerts of every kind in the table that delivery reads, and return it."""
+    return _with_all_alerts(spark, folder).alerts.read()
+
+
+def alert_delivery(spark: SparkSession, folder: str, passes: int = 3) -> DataFrame:
+    """Rehearse the delivery of all alerts against the snapshot's webhook responses."""
+    sender = webhook.answered_by(Snapshot(spark, folder).table("webhook_responses"))
+    return webhook.deliver_alerts(_with_all_alerts(spark, folder), sender, passes).results
+
+
 def daily_run_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each daily run completed before business hours, graded for escalation."""
     return tasks.sla_report(Snapshot(spark, folder).table("task_attempts"))
@@ -52,7 +72,8 @@ def quarantine_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_ratio_gate(spark: SparkSession, folder: str, threshold: float = 1.0) -> DataFrame:
     """Whether each run passes, warns or fails, by the share of its records that were refused."""
-    return runs.ratio_gate(Snapshot(spark, folder).table("ingest_runs"), threshold)
+    grades = runs.ratio_gate(Snapshot(spark, folder).table("ingest_runs"), threshold)
+    return grades.select("run_id", FEED, "quarantine_ratio", "gate")
 
 
 def landed_per_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import side_by_side
-from feedlake.operators.ordering import preceding_sum, with_trailing_sum
+from feedlake.operators.ordering import first_rows, preceding_sum, with_trailing_sum
 from feedlake.operators.spans import join_within_span
 from feedlake.schemas import FEED, RUN_COUNTERS, RUN_KEY
 
@@ -54,6 +54,13 @@ def empty_streaks(log: DataFrame, at_least: int = OUTAGE_RUNS) -> DataFrame:
     )
 
 
+def outage_starts(log: DataFrame) -> DataFrame:
+    """The run with which each streak of empty runs becomes an outage."""
+    empty = with_stretch(with_empty_runs(finished_runs(log))).where("empty_runs > 0")
+    firsts = first_rows(empty, [FEED, "stretch"], RUN_ORDER, OUTAGE_RUNS, "place")
+    return firsts.where(F.col("place") == OUTAGE_RUNS).select(*RUN_KEY)
+
+
 def spikes(log: DataFrame, recent_runs: int = 7, factor: float = 3) -> DataFrame:
     """Flag runs that quarantined over `factor` times the mean of the runs just before them.
 
@@ -75,9 +82,8 @@ def ratio_gate(log: DataFrame, threshold: float = 1.0) -> DataFrame:
     refused = F.col("records_quarantined")
     ratio = F.try_divide(refused, F.col("records_ingested") + refused)
     gate = F.when(ratio >= threshold, "fail").when(refused > 0, "warn").otherwise("pass")
-    return finished_runs(log).select(
-        "run_id", FEED, ratio.alias("quarantine_ratio"), gate.alias("gate")
-    )
+    grade = ratio.alias("quarantine_ratio"), gate.alias("gate")
+    return finished_runs(log).select("run_id", FEED, "records_ingested", refused, *grade)
 
 
 def rows_written(

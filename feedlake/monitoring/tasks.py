@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import on_day_at
 from feedlake.schemas import FEED, TASK_KEY
-from feedlake.storage.store import TableSpec
 
 DAILY_TASKS = ("ingest", "transform", "contracts")
 SUCCESS = "success"
@@ -16,14 +15,6 @@ FAILED = "failed"
 # The first try and two retries are automatic; any later try was started by hand.
 AUTOMATIC_TRIES = 3
 
-TASK_ALERTS = TableSpec(
-    "meta",
-    "task_alerts",
-    "pipeline_name STRING, run_date DATE, task_id STRING, failed_at TIMESTAMP, message STRING",
-    key=TASK_KEY,
-    optional=["failed_at"],
-)
-
 
 def _first_success(condition: Column) -> Column:
     return F.min(F.when(condition & (F.col("task_state") == SUCCESS), F.col("ended_at")))

@@ -1,9 +1,15 @@
-"""Posting stored alerts to a webhook, from the executors."""
+"""Posting stored alerts to a webhook, from the executors.
 
+The outcome of every post is stored, and an alert is pending until one of its posts has succeeded.
+Delivery is at least once, as Spark may repeat a task that it lost.
+"""
+
+import logging
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -11,58 +17,90 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import without_keys
+from feedlake.operators.tasks import map_partitions, tuples
+from feedlake.quality.reports import CheckReport
+from feedlake.schemas import ALERT_KEY, WEBHOOK_RESPONSES
 from feedlake.storage.scratch import stage
 from feedlake.storage.store import TableSpec
-from feedlake.storage.warehouse import ALERTS, Warehouse
+from feedlake.storage.warehouse import Warehouse
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DELIVERIES = TableSpec(
+log = logging.getLogger(__name__)
+
+POSTS = TableSpec(
     "meta",
-    "alert_deliveries",
-    "pipeline_name STRING, run_id STRING, event_type STRING, delivered_at TIMESTAMP",
-    key=ALERTS.key,
+    "alert_posts",
+    f"{WEBHOOK_RESPONSES}, error STRING",
+    key=[*ALERT_KEY, "attempt"],
+    optional=["status", "error"],
 )
 
-Sender = Callable[[str], None]
+# Takes posts, as their key and `body`, and gives each one's row of `POSTS`.
+Sender = Callable[[DataFrame], DataFrame]
+
+
+def calling(post: Callable[[str], int], connections: int = 8) -> Sender:
+    """A sender that calls `post` with each body, in so many tasks. It returns the HTTP status."""
 
+    def post_all(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for *key, body in tuples(batches):
+            try:
+                yield *key, post(body), None
+            except (OSError, HTTPException) as error:
+                yield *key, error.code if isinstance(error, HTTPError) else None, repr(error)
 
-def _post_json(url: str, timeout_seconds: float, body: str) -> None:
+    def send(posts: DataFrame) -> DataFrame:
+        return map_partitions(posts.repartition(connections, *ALERT_KEY), post_all, POSTS.schema)
+
+    return send
+
+
+def post_json(url: str, body: str, timeout_seconds: float = 5.0) -> int:
+    """Post one body, and return the status of the response."""
     request = Request(url, body.encode(), {"Content-Type": "application/json"})
-    urlopen(request, timeout=timeout_seconds).close()
+    with urlopen(request, timeout=timeout_seconds) as response:
+        return response.status
+
 
+def http_sender(url: str | None, timeout_seconds: float = 5.0) -> Sender | None:
+    """A sender that posts each body to `url`; without an address there is none."""
+    return calling(partial(post_json, url, timeout_seconds=timeout_seconds)) if url else None
 
-def http_sender(url: str, timeout_seconds: float = 5.0) -> Sender:
-    """A sender that posts each body to `url`."""
-    return partial(_post_json, url, timeout_seconds)
 
+def answered_by(responses: DataFrame) -> Sender:
+    """A sender for rehearsals, which looks each post up in a table of `WEBHOOK_RESPONSES`."""
+    answers = responses.distinct().withColumn("error", F.lit(None).cast("string"))
+    return lambda posts: posts.drop("body").join(answers, POSTS.key, "left")
 
-def _send_all(send: Sender, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def attempt(body: str) -> str | None:
-        try:
-            send(body)
-        except (OSError, HTTPException) as error:
-            return repr(error)
-        return None
 
-    for batch in batches:
-        errors = pa.array(map(attempt, batch["body"].to_pylist()), pa.string())
-        yield batch.append_column("error", errors)
+def delivery_states(warehouse: Warehouse) -> DataFrame:
+    """Every alert with whether it is `delivered`, its number of `attempts` and `last_status`."""
+    posts = warehouse.store(POSTS).read().groupBy(*ALERT_KEY)
+    states = posts.agg(
+        F.bool_or(F.col("status").between(200, 299)).alias("delivered"),
+        F.count("*").alias("attempts"),
+        F.max_by("status", "attempt").alias("last_status"),
+    )
+    alerts = warehouse.alerts.read().join(states, ALERT_KEY, "left")
+    return alerts.fillna({"delivered": False, "attempts": 0})
 
 
-def deliver_alerts(warehouse: Warehouse, send: Sender, senders: int = 8) -> DataFrame:
-    """Send the alerts that are not yet delivered; return them with the `error`, if any.
+def deliver_alerts(warehouse: Warehouse, sender: Sender | None, passes: int = 3) -> CheckReport:
+    """Post every pending alert once in each pass, and report on all alerts.
 
-    `senders` limits how many tasks call the endpoint at once. A failed alert stays pending for the
-    next call. Delivery is at least once, as Spark may repeat a task that it lost.
+    An alert that fails holds up no other. The report has failed if alerts were posted and stay
+    pending. Without a sender nothing is posted.
     """
-    deliveries = warehouse.store(DELIVERIES)
-    pending = without_keys(warehouse.alerts.read(), deliveries.read(), ALERTS.key)
-    spread = pending.repartition(senders, *ALERTS.key)
-    attempts = spread.mapInArrow(partial(_send_all, send), f"{ALERTS.schema}, error STRING")
-    attempts = stage(attempts, "deliveries")
-    delivered = attempts.where(F.col("error").isNull())
-    deliveries.insert_absent(delivered.withColumn("delivered_at", F.current_timestamp()))
-    return attempts
+    for _ in range(passes if sender else 0):
+        pending = delivery_states(warehouse).where("NOT delivered")
+        posts = pending.selectExpr(*ALERT_KEY, "attempts + 1 AS attempt", "body")
+        if (outcomes := stage(sender(posts), "posts")).isEmpty():
+            break
+        warehouse.store(POSTS).append(outcomes)
+
+    states = delivery_states(warehouse).drop("message", "body")
+    if stuck := states.where("attempts > 0 AND NOT delivered").count():
+        log.error("%d alerts were posted and are still pending", stuck)
+    return CheckReport(states, ["alert_delivery"] if stuck else [])

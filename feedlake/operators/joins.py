@@ -4,16 +4,21 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.bloom import BloomTable
 from feedlake.session import shuffle_partitions
+from feedlake.storage.scratch import stage
 
 # A Bloom filter of this many keys has about 110 MB.
 MAX_FILTER_KEYS = 50_000_000
 _WORTHWHILE_RATIO = 10
 
+# The column in which a table may store `key_range`; null where it is not known.
+KEY_RANGE = "key_range"
+_KEY_RANGES = 4096
+
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 8
 
@@ -55,25 +60,45 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_range(keys: Sequence[str]) -> Column:
+    """Which of many equal ranges a key hashes to. Files sorted by it can be read range by range."""
+    return F.pmod(F.hash(*sorted(keys)), F.lit(_KEY_RANGES))
+
+
+def _filtered(table: DataFrame, wanted: DataFrame, key_count: int, ranges: range) -> DataFrame:
+    """The keys of `table` within `ranges` that pass a Bloom filter of the `wanted` ones there."""
+    keys, bounds = wanted.columns, (ranges.start, ranges.stop - 1)
+    if KEY_RANGE in table.columns:
+        table = table.where(F.col(KEY_RANGE).between(*bounds) | F.col(KEY_RANGE).isNull())
+    in_ranges = key_range(keys).between(*bounds)
+    summary = BloomTable.build(wanted.where(in_ranges), keys, min(key_count, MAX_FILTER_KEYS))
+    summary = replace(summary, blocks=F.broadcast(summary.blocks))
+    passed = summary.probe(table.where(in_ranges).select(*keys), "_maybe").where("_maybe")
+    return stage(passed.drop("_maybe"), "near-keys")
+
+
 def keys_near(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of `table`, less most of those that `batch` lacks, found without shuffling `table`.
 
-    This keeps a small load from paying for a shuffle of all history. The batch's keys are sent to
-    the table's scan if they fit a broadcast, and else a Bloom filter of them if that is within
-    `MAX_FILTER_KEYS`. A batch that is larger, or not much smaller than the table, gets all keys.
+    This keeps a load from paying for a shuffle of all history. The batch's distinct keys are
+    staged, so their true size decides. They are sent to the table's scan if they fit a broadcast,
+    and else as Bloom filters of `MAX_FILTER_KEYS` at most, one after the other, each for some
+    ranges of keys. Only a batch of over a tenth of the table gets all keys.
     """
     stored, wanted = table.select(*keys), batch.select(*keys)
     if fits_broadcast(stored):
         return stored
+    if not fits_broadcast(wanted):
+        if not (stored_count := stored.count()):
+            return stored
+        wanted = stage(wanted.distinct(), "batch-keys")
     if fits_broadcast(wanted):
-        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    if estimated_bytes(wanted) * _WORTHWHILE_RATIO > estimated_bytes(stored):
-        return stored
-    if (key_count := wanted.count()) > MAX_FILTER_KEYS:
+        return stage(stored.join(F.broadcast(wanted), list(keys), "left_semi"), "near-keys")
+    if (key_count := wanted.count()) * _WORTHWHILE_RATIO > stored_count:
         return stored
-    summary = BloomTable.build(wanted, keys, key_count)
-    broadcast = replace(summary, blocks=F.broadcast(summary.blocks))
-    return broadcast.probe(stored, "_maybe").where("_maybe").drop("_maybe")
+    width = min(max(_KEY_RANGES * MAX_FILTER_KEYS // (key_count + 1), 1), _KEY_RANGES)
+    passes = [range(first, first + width) for first in range(0, _KEY_RANGES, width)]
+    return union_all(*[_filtered(table, wanted, key_count, ranges) for ranges in passes])
 
 
 def without_keys(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:

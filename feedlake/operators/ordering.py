@@ -118,6 +118,13 @@ def with_trailing_sum(
     )
 
 
+def quantile_number(rows: DataFrame, position: Column, parts: int) -> Column:
+    """Which of about equal `parts` a row is in, from 0, by a number. Equal ones stay together."""
+    fractions = [cut / parts for cut in range(1, parts + 1)]
+    (cuts,) = rows.agg(F.percentile_approx(position, fractions, 30 * parts)).first()
+    return F.size(F.filter(F.lit((cuts or [])[:-1]).cast("array<long>"), lambda x: position > x))
+
+
 def sorted_and_numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort a whole table and add each row's place, from 1, in column `name`.
 

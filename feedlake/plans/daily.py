@@ -4,10 +4,12 @@ Scheduling and retries belong to whatever starts the job. Each task works from s
 so it can be started again by itself.
 """
 
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -17,12 +19,13 @@ from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.run import ingest
 from feedlake.layers.transform import run_transform
 from feedlake.monitoring import alerts
+from feedlake.monitoring.runs import ratio_gate
 from feedlake.monitoring.tasks import DAILY_TASKS, FAILED, SUCCESS
 from feedlake.quality.contract_config import ContractConfig, load_contracts
 from feedlake.quality.contract_rules import Tables
 from feedlake.quality.dataset_contracts import check_contracts, export_datasets
 from feedlake.quality.reports import ChecksFailed
-from feedlake.schemas import FEED, TASK_KEY
+from feedlake.schemas import FEED, RUN_KEY, TASK_KEY
 from feedlake.session import local_rows
 from feedlake.sources.paging import PagedSource
 from feedlake.storage.scratch import scratch
@@ -31,6 +34,19 @@ from feedlake.storage.warehouse import Warehouse
 
 SKIPPED = "skipped"
 TASK_LOG = TableSpec("meta", "task_attempts", schemas.TASK_ATTEMPTS, [*TASK_KEY, "try_number"])
+GATE_GRADES = TableSpec(
+    "meta",
+    "gate_grades",
+    "pipeline_name STRING, run_id STRING, records_ingested BIGINT, records_quarantined BIGINT, "
+    "quarantine_ratio DOUBLE, gate STRING, warning STRING",
+    key=RUN_KEY,
+    optional=["quarantine_ratio", "warning"],
+)
+_GATE_MESSAGE = "Task ingest failed in DAG %s: %d record(s) were quarantined and %d ingested"
+
+
+class SomeFeedsFailed(ChecksFailed):
+    """A task has failed for some feeds, and the run goes on for the others."""
 
 
 @dataclass
@@ -38,7 +54,8 @@ class DailyRun:
     """One day's run against `warehouse`. `options` holds its clock and run id.
 
     `datasets` are the tables that the contracts name, and `name` stands for the job in the task log
-    and in its alerts.
+    and in its alerts. With a `gate_threshold`, a feed fails its ingestion if at least that share
+    of its new records is quarantined. Its writes stay, and the run goes on unless all feeds fail.
     """
 
     warehouse: Warehouse
@@ -47,6 +64,7 @@ class DailyRun:
     options: RunOptions = field(default_factory=RunOptions)
     contracts: ContractConfig = field(default_factory=load_contracts)
     name: str = "daily"
+    gate_threshold: float | None = None
 
     def run(self, tasks: Collection[str] = DAILY_TASKS) -> dict[str, str]:
         """Run the given tasks in their order, log each one's state, and return the states.
@@ -62,7 +80,7 @@ class DailyRun:
         tries, states, failure = self._tries_so_far(), {}, None
         for task in [task for task in DAILY_TASKS if task in tasks]:
             started_at = datetime.now(UTC) + offset
-            if failure:
+            if failure and not isinstance(failure, SomeFeedsFailed):
                 try_number, states[task] = 0, SKIPPED
             else:
                 failure = self._attempt(task, steps[task])
@@ -72,10 +90,44 @@ class DailyRun:
             raise failure
         return states
 
+    def grades(self) -> DataFrame:
+        """The rows of `GATE_GRADES` for this run."""
+        grades = self.warehouse.store(GATE_GRADES).read()
+        return grades.where(F.col("run_id") == self.options.run_id)
+
+    def feed_report(self, states: Mapping[str, str]) -> DataFrame:
+        """Each feed's grade and its first `failed_task`, given the states that `run` returned."""
+        shared = next((task for task in DAILY_TASKS[1:] if states.get(task) == FAILED), None)
+        failed_task = F.when(F.col("gate") == "fail", "ingest").otherwise(shared)
+        return self.grades().withColumn("failed_task", failed_task)
+
     def _ingest(self) -> None:
         ingest(self.source, TableBackend(self.warehouse), self.options)
         logged = self.warehouse.run_log.read().where(F.col("run_id") == self.options.run_id)
         self.warehouse.alerts.insert_absent(alerts.run_alerts(logged))
+        if self.gate_threshold is not None:
+            self._apply_gate(logged)
+
+    def _apply_gate(self, logged: DataFrame) -> None:
+        """Grades come from the log, which keeps the summary of a run's first try."""
+        counts = "records_quarantined", "records_ingested"
+        warning = F.format_string(alerts.QUARANTINED_MESSAGE, "records_quarantined")
+        graded = ratio_gate(logged, self.gate_threshold)
+        graded = graded.withColumn("warning", F.when(F.col("gate") == "warn", warning))
+        self.warehouse.store(GATE_GRADES).insert_absent(graded)
+
+        grades, fails = self.grades(), F.col("gate") == "fail"
+        failures = grades.where(fails).select(
+            FEED,
+            F.lit(self._run_date).alias("run_date"),
+            F.lit("ingest").alias("task_id"),
+            F.format_string(_GATE_MESSAGE, FEED, *counts).alias("message"),
+        )
+        failed, feeds = grades.agg(F.count_if(fails), F.count("*")).first()
+        if failed:
+            self.warehouse.alerts.insert_absent(alerts.task_alerts(failures))
+            failure = ChecksFailed if failed == feeds else SomeFeedsFailed
+            raise failure(f"{failed} of {feeds} feeds failed the quarantine gate")
 
     def _transform(self) -> None:
         run_transform(self.warehouse).raise_if_failed()
@@ -83,7 +135,10 @@ class DailyRun:
     def _contracts(self) -> None:
         folder = scratch(self.warehouse.spark, "datasets")
         exports = export_datasets(self.contracts, self.datasets, folder)
-        check_contracts(self.contracts, exports).raise_if_failed()
+        report = check_contracts(self.contracts, exports)
+        results = self.warehouse.location / "contract_results" / self.options.folder_name
+        (results / uuid.uuid4().hex).write_table(report.results.coalesce(1))
+        report.raise_if_failed()
 
     def _attempt(self, task: str, step: Callable[[], None]) -> Exception | None:
         try:

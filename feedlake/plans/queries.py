@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.times import utc_day
 from feedlake.ingestion.backends import TableBackend
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.run import ingest
@@ -18,13 +19,38 @@ from feedlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 from feedlake.storage.warehouse import BRONZE, INGESTION_STATE, QUARANTINE
 
 
+def _daily_run(snapshot: Snapshot, gate_threshold: float | None = None) -> DailyRun:
+    warehouse, options = snapshot.trial_warehouse(*INGESTION_STATE), RunOptions(SNAPSHOT_CLOCK)
+    datasets = {name: snapshot.table(name) for name in load_contracts().schemas}
+    return DailyRun(warehouse, snapshot.source(), datasets, options, gate_threshold=gate_threshold)
+
+
 def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Do the daily run, and return the gold table that it built with whether its tests passed."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.trial_warehouse(*INGESTION_STATE)
-    datasets = {name: snapshot.table(name) for name in load_contracts().schemas}
-    states = DailyRun(warehouse, snapshot.source(), datasets, RunOptions(SNAPSHOT_CLOCK)).run()
-    return warehouse.gold.read().withColumn("tests_passed", F.lit(states["transform"] == SUCCESS))
+    job = _daily_run(Snapshot(spark, folder))
+    tests_passed = job.run()["transform"] == SUCCESS
+    return job.warehouse.gold.read().withColumn("tests_passed", F.lit(tests_passed))
+
+
+def daily_run_quarantine_gate(spark: SparkSession, folder: str, threshold: float = 1) -> DataFrame:
+    """Do the daily run with the quarantine gate; return each feed's grade and its failed task."""
+    job = _daily_run(Snapshot(spark, folder), threshold)
+    return job.feed_report(job.run()).drop("run_id", "warning")
+
+
+def transform_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the events that fail the transform, and return the gold that is then published."""
+    warehouse = Snapshot(spark, folder).trial_warehouse(BRONZE, QUARANTINE)
+    options = RunOptions(SNAPSHOT_CLOCK)
+    recovery.repair_transform(warehouse, options)
+    by_day = (
+        warehouse.quarantine.read_feeds([recovery.REPAIR_FEED])
+        .where(F.col("run_id") == options.run_id)
+        .groupBy(utc_day("occurred_at").alias("event_date"))
+    )
+    set_aside = by_day.agg(F.count("*").alias("events_set_aside"))
+    days = set_aside.join(warehouse.gold.read(), "event_date", "full")
+    return days.fillna(0, ["events_set_aside", "event_count"])
 
 
 def ingest_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +90,8 @@ def backfill_reset_rerun(
     """Reset the `feeds`, by default all, ingest them from the start and rebuild the layers."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.trial_warehouse(*INGESTION_STATE)
-    return recovery.backfill(warehouse, snapshot.source(), RunOptions(SNAPSHOT_CLOCK, feeds=feeds))
+    options = RunOptions(SNAPSHOT_CLOCK, feeds=feeds)
+    return recovery.backfill(warehouse, snapshot.source(), options).results
 
 
 def backfill_date_window(

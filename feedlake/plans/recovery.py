@@ -1,4 +1,4 @@
-"""Recovery procedures: restart after a crash, backfill, and rebuild from nothing."""
+"""Recovery procedures: restart after a crash, repair a transform, backfill, and rebuild."""
 
 from dataclasses import replace
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import parse_event_time, utc_day
+from feedlake.functions.times import instant, parse_event_time, utc_day
 from feedlake.ingestion import writes
 from feedlake.ingestion.backends import TableBackend
 from feedlake.ingestion.options import RunOptions
@@ -15,13 +15,17 @@ from feedlake.ingestion.run import RunResult, ingest
 from feedlake.layers import gold, silver
 from feedlake.layers.transform import run_transform
 from feedlake.operators.costly import where_computed
-from feedlake.operators.joins import all_keys, side_by_side, without_keys
+from feedlake.operators.joins import all_keys, keys_near, side_by_side, without_keys
+from feedlake.quality.messages import NOT_NUMERIC, SCHEMA
 from feedlake.quality.reports import CheckReport, ChecksFailed
 from feedlake.schemas import FEED, FEED_CHECKPOINTS, RUN_SUMMARY
 from feedlake.session import no_rows, run_together
 from feedlake.sources.paging import PagedSource, resume, with_feed_values
 from feedlake.storage.scratch import stage
-from feedlake.storage.warehouse import GOLD, INGESTION_STATE, Warehouse, read_feeds
+from feedlake.storage.warehouse import GOLD, INGESTION_STATE, Warehouse
+
+# The feed name under which a repair quarantines events, whichever feed landed them.
+REPAIR_FEED = "transform-repair"
 
 
 def confirm_unique_bronze(warehouse: Warehouse) -> None:
@@ -49,9 +53,30 @@ def run_halfway(warehouse: Warehouse, source: PagedSource, options: RunOptions)
     writes.store_rows(warehouse, decisions, options)
 
 
+def repair_transform(warehouse: Warehouse, options: RunOptions) -> CheckReport:
+    """Build and test; if that fails, quarantine the events without a numeric value and try again.
+
+    Gold is published only by a build that passes, and bronze is not changed. Returns the report of
+    the last build.
+    """
+    if (first := run_transform(warehouse, publish_failing=False)).passed:
+        return first
+    failures = silver.value_failures(warehouse.bronze.read(), warehouse.quarantine.read())
+    details = {
+        "failed_rule": F.lit(SCHEMA),
+        "failure_message": F.concat(F.lit(NOT_NUMERIC), "cause"),
+        FEED: F.lit(REPAIR_FEED),
+        "run_id": F.lit(options.run_id),
+        "quarantined_at": instant(options.clock),
+    }
+    # Silver holds no id that has a quarantine row, so these keys are new.
+    warehouse.quarantine.append(failures.withColumns(details))
+    return run_transform(warehouse, publish_failing=False)
+
+
 def reset_progress(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> None:
     """Make the feeds of `options` forget their ids and start from the first page again."""
-    stored = read_feeds(warehouse.checkpoints, options.feeds)
+    stored = warehouse.checkpoints.read_feeds(options.feeds)
     feeds = stage(all_keys(FEED, source.only(options.feeds).pages, stored), "feeds")
     blank_cursors = feeds.withColumn("saved_cursor", F.lit(""))
     run_together(
@@ -61,26 +86,28 @@ def reset_progress(warehouse: Warehouse, source: PagedSource, options: RunOption
     )
 
 
-def backfill(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> DataFrame:
+def backfill(warehouse: Warehouse, source: PagedSource, options: RunOptions) -> CheckReport:
     """Reset the feeds of `options`, ingest them from the start, and rebuild and test the layers.
 
     Bronze and quarantine keep their rows, so most records land without being inserted. Each feed's
-    summary therefore also has the `rows_inserted` that bronze really gained.
+    summary, in the report's results, therefore also has the `rows_inserted` that bronze really
+    gained. The report has failed if a column test did.
     """
-    old_ledger, old_bronze = read_feeds(warehouse.ledger, options.feeds), warehouse.bronze.read()
+    old_ledger, old_bronze = warehouse.ledger.read_feeds(options.feeds), warehouse.bronze.keys()
     reset_progress(warehouse, source, options)
     run = ingest(source, TableBackend(warehouse), options)
-    run_transform(warehouse)
+    tests = run_transform(warehouse)
 
     winners = run.outcome.landed.groupBy("event_id").agg(F.min(FEED).alias(FEED))
-    gained = without_keys(winners, old_bronze, ["event_id"])
+    gained = without_keys(winners, keys_near(old_bronze, winners, ["event_id"]), ["event_id"])
     report = side_by_side(
         run.summary,
         [FEED],
         old_ledger.groupBy(FEED).agg(F.count("*").alias("ledger_rows_deleted")),
         gained.groupBy(FEED).agg(F.count("*").alias("rows_inserted")),
     ).fillna(0, ["ledger_rows_deleted", "rows_inserted"])
-    return report.select(FEED, "ledger_rows_deleted", *RUN_SUMMARY, "rows_inserted")
+    summary = report.select(FEED, "ledger_rows_deleted", *RUN_SUMMARY, "rows_inserted")
+    return CheckReport(summary, tests.failed)
 
 
 def backfill_days(

@@ -18,6 +18,10 @@ COMPLAINTS = {
     FRESHNESS: "stale events beyond {days} days: ",
 }
 COPY_ON_PAGE = "duplicate event_id in page: "
+UNSTORABLE = "bronze needs a readable time and a payload for: "
+
+# Why a repair of the transform sets a landed event aside; the type follows.
+NOT_NUMERIC = "value is not numeric; its JSON type is: "
 
 # What the suite says about a page that passes a rule, in the order of its report.
 PASS_MESSAGES = {

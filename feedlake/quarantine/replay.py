@@ -5,6 +5,8 @@ always the last write: until then the request still applies, and a replay that s
 again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def _requests(fixes: DataFrame, quarantine: DataFrame, action: str) -> DataFrame
     return latest.where(F.col("fix_action") == action).join(held, LEDGER_KEY, "left")
 
 
+def _release(warehouse: Warehouse, keys: DataFrame, clock: datetime) -> None:
+    """Delete quarantine rows, after noting their ids so that a refresh of gold finds their days."""
+    ids = keys.select("event_id").distinct()
+    warehouse.releases.insert_absent(ids.withColumn("released_at", instant(clock)))
+    warehouse.quarantine.delete_matching(keys)
+
+
 def replay_corrected(warehouse: Warehouse, fixes: DataFrame, rules: Rules) -> DataFrame:
     """Land the valid corrections, release their feeds' quarantine rows, and report on each fix.
 
@@ -44,7 +53,7 @@ def replay_corrected(warehouse: Warehouse, fixes: DataFrame, rules: Rules) -> Da
     stamps = {"occurred_at": F.col("event_time"), "ingested_at": instant(rules.clock)}
     gains = stage(warehouse.bronze.absent(accepted.withColumns(stamps), ["fix_id"]), "gains")
     warehouse.bronze.append(gains)
-    warehouse.quarantine.delete_matching(accepted.select(*LEDGER_KEY))
+    _release(warehouse, accepted.select(*LEDGER_KEY), rules.clock)
 
     blocked = warehouse.quarantine.read().selectExpr("event_id", "true AS blocked").distinct()
     outcome = (
@@ -88,7 +97,7 @@ def replay_from_source(
     writes.remember(warehouse, decided_ids(decisions), options.clock)
     earlier = quarantine.where(F.col("run_id") != options.run_id).select(*QUARANTINE_KEY)
     released = join_lookup(earlier, wanted, LEDGER_KEY, ["run_id"], "left_semi")
-    warehouse.quarantine.delete_matching(released)
+    _release(warehouse, stage(released, "released"), options.clock)
 
     verdicts = decisions.groupBy(*LEDGER_KEY).agg(
         F.max("failed_rule").alias("failed_rule"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from feedlake.ingestion.routing import orphaned_ids
 from feedlake.layers import audits, gold, silver
 from feedlake.maintenance.ledger import silent_drops
-from feedlake.monitoring import feeds, runs, tasks
+from feedlake.monitoring import alerts, feeds, runs, tasks
 from feedlake.plans.daily import TASK_LOG
 from feedlake.profiling.lateness import arrival_lags
 from feedlake.quarantine import clusters, triage
@@ -30,6 +30,11 @@ class Reports:
         """Feeds whose checkpoint was not updated within a day."""
         return feeds.checkpoint_ages(*self._read(CHECKPOINTS, LEDGER, RUN_LOG), self.clock)
 
+    def alert_outbox(self) -> DataFrame:
+        """The alerts that the logs and the checkpoints give rise to."""
+        logs = self._read(RUN_LOG, TASK_LOG)
+        return alerts.all_alerts(*logs, self.checkpoint_staleness(), self.clock)
+
     def source_freshness(self) -> DataFrame:
         """How recent each feed's landed events are."""
         return feeds.data_freshness(*self._read(LEDGER, BRONZE, CHECKPOINTS), self.clock)

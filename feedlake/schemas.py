@@ -10,6 +10,7 @@ LEDGER_KEY = [FEED, "event_id"]
 QUARANTINE_KEY = [FEED, "event_id", "run_id"]
 RUN_KEY = [FEED, "run_id"]
 TASK_KEY = [FEED, "run_date", "task_id"]
+ALERT_KEY = [FEED, "event_type", "alert_ref"]
 
 RUN_COUNTERS = ["pages_read", "records_ingested", "duplicates_skipped", "records_quarantined"]
 RUN_SUMMARY = [*RUN_COUNTERS, "final_cursor"]
@@ -58,7 +59,11 @@ QUARANTINE_FIXES = (
     "fix_id BIGINT, pipeline_name STRING, event_id STRING, fix_action STRING, occurred_at STRING, "
     "payload STRING, submitted_at TIMESTAMP"
 )
-ALERTS = "run_id STRING, event_type STRING, pipeline_name STRING, message STRING, body STRING"
+RELEASES = "event_id STRING, released_at TIMESTAMP"
+ALERTS = "pipeline_name STRING, event_type STRING, alert_ref STRING, message STRING, body STRING"
+WEBHOOK_RESPONSES = (
+    "pipeline_name STRING, event_type STRING, alert_ref STRING, attempt BIGINT, status BIGINT"
+)
 
 
 def column_names(schema: str) -> list[str]:

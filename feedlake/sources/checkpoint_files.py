@@ -1,209 +1,176 @@
 """JSON checkpoint documents, `{"cursor": ..., "processed_ids": [...]}`, one for each feed.
 
-A document is written from one row per id, so no list is ever gathered in memory. It is one file,
-unless it has more than `IDS_PER_PART` ids. Then many tasks write it as parts whose concatenation in
-name order is the document, and many tasks read it.
+Ids are sorted and rendered by all tasks. Only the finished text of a document passes through one
+task, as a stream, and so does its text when it is read. No list of ids is ever held in memory.
 """
 
-import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import (
-    encode,
-    is_object,
-    member,
-    opens_object,
-    string_value,
-    with_json,
-)
+from feedlake.functions.json_values import encode
 from feedlake.operators.joins import join_lookup, union_all
-from feedlake.schemas import CHECKPOINT_FILES, FEED
-from feedlake.session import no_rows
-from feedlake.sources.feed_folders import folder_name, read_feed_folders
+from feedlake.operators.tasks import map_partitions, tuples
+from feedlake.schemas import FEED
+from feedlake.sources.checkpoint_scan import SCANNED, scan_checkpoint
 from feedlake.storage.locations import Location
 from feedlake.storage.scratch import stage
 from feedlake.storage.store import Store, TableSpec
+from feedlake.storage.task_files import file_names, open_uri, publish, read_chunks
 
-IDS_PER_PART = 250_000
-CHARS_PER_PART = 2_000_000
+_IDS_PER_PIECE = 1000
+_SCANNED_DOCUMENTS = f"{FEED} STRING, {SCANNED}"
 
-# A document in which every line that ends in a comma, after the opening, lies in the list of ids.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_OPENING = rf'\A\s*\{{\s*(?:"cursor"\s*:\s*{_STRING}\s*,\s*)?"processed_ids"\s*:\s*\['
-_USUAL_FORM = rf'{_OPENING}(?:[^"\[\]{{}}]++|{_STRING})*+\]\s*\}}\s*\z'
-
-_CURRENT_SAVES = TableSpec("meta", "current_saves", "pipeline_name STRING, save STRING", [FEED])
+# Names that no file can have, or that look like the digest which stands in for those.
+_UNFIT_NAME = r"\A~|[/\p{Cntrl}]"
+_RENAMED_FEEDS = TableSpec("meta", "renamed_feeds", "file_name STRING, feed STRING", ["file_name"])
 
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """Parsed documents.
+    """Parsed documents, as a staged table of each feed's `SCANNED` rows."""
 
-    `heads` has each feed's `file_ok` and, if so, its `saved_cursor` and its number of `listed_ids`.
-    `parts` has the `ids` of each part of a document.
-    """
+    scanned: DataFrame
 
-    heads: DataFrame
-    parts: DataFrame
+    @property
+    def heads(self) -> DataFrame:
+        """Each feed's `file_ok` and, if so, its `saved_cursor` and its number of `listed_ids`."""
+        ends = self.scanned.where("file_ok IS NOT NULL")
+        return ends.selectExpr(FEED, "file_ok", "saved_cursor", "offset AS listed_ids")
 
     def cursors(self) -> DataFrame:
         """The cursor of each readable document."""
         return self.heads.where("file_ok").select(FEED, "saved_cursor")
 
-    def _readable_parts(self) -> DataFrame:
-        return join_lookup(self.parts, self.cursors(), [FEED], spread_by=["part"])
+    def _listed_ids(self) -> DataFrame:
+        runs = self.scanned.where("file_ok IS NULL").select(FEED, "list_no", "offset", "ids")
+        lists = self.scanned.where("file_ok").select(FEED, "list_no", "saved_cursor")
+        return (
+            join_lookup(runs, lists, [FEED, "list_no"], spread_by=["offset"])
+            .select("*", F.posexplode("ids").alias("place", "event_id"))
+            .selectExpr(FEED, "offset + place + 1 AS id_order", "event_id", "saved_cursor")
+        )
 
     @cached_property
     def known_ids(self) -> DataFrame:
         """The distinct ids of each readable document, spread over all tasks once."""
-        ids = self._readable_parts().select(FEED, F.explode("ids").alias("event_id"))
-        return stage(ids.distinct(), "known-ids")
+        return stage(self._listed_ids().select(FEED, "event_id").distinct(), "known-ids")
 
     def ids_in_order(self) -> DataFrame:
         """Each id with its place in the list, `id_order`. An empty list gives one row, at 0."""
-        parts = self._readable_parts()
-        so_far = Window.partitionBy(FEED).orderBy("part")
-        earlier_ids = F.sum("id_count").over(so_far) - F.col("id_count")
-        offsets = self.parts.select(FEED, "part", earlier_ids.alias("offset")).where("offset > 0")
-        id_order = F.coalesce("offset", F.lit(0)) + F.coalesce(F.col("place") + 1, F.lit(0))
-        return (
-            parts.join(offsets, [FEED, "part"], "left")
-            .select("*", F.posexplode_outer("ids").alias("place", "event_id"))
-            .select(FEED, id_order.alias("id_order"), "event_id", "saved_cursor")
-        )
-
-
-def _cut_into_parts(documents: DataFrame) -> DataFrame:
-    """Cut long documents of the usual form between two ids, so that many tasks can parse them."""
-    body = F.col("body")
-    next_part = rf'(?s)(?:{_OPENING})?.{{1,{CHARS_PER_PART}}}+.*?(?:,\n(?=\s*")|\z)'
-    can_be_cut = (F.octet_length(body) > CHARS_PER_PART) & body.rlike(_USUAL_FORM)
-    parts = F.when(can_be_cut, F.regexp_extract_all(body, F.lit(next_part), 0))
-    return (
-        documents.select(FEED, F.posexplode(parts.otherwise(F.array(body))).alias("place", "body"))
-        .select(FEED, F.format_string("%09d", "place").alias("part"), "body")
-        .repartition(FEED, "part")
-    )
+        empty = self.heads.where("listed_ids = 0")
+        return union_all(self._listed_ids(), empty.selectExpr(FEED, "0L id_order", "saved_cursor"))
 
 
 def parse_checkpoints(documents: DataFrame) -> Checkpoints:
     """Parse `CHECKPOINT_FILES`.
 
-    A document is readable if it is a JSON object. A cursor that is no string counts as '', and
-    only the strings of a list count as ids.
+    A document is readable if it is a JSON object, of any size. A cursor that is no string counts
+    as '', and only the strings of a list count as ids.
     """
-    return _parse_parts(_cut_into_parts(documents))
-
-
-def _parse_parts(documents: DataFrame) -> Checkpoints:
-    # A part is completed to a document of its own; a whole one opens once and closes once.
-    marked = documents.withColumns(
-        {
-            "opens": opens_object("body"),
-            "closes": ~F.col("body").endswith(",\n"),
-        }
-    ).withColumn(
-        "completed",
-        F.concat(
-            F.when(F.col("opens"), "").otherwise('{"processed_ids": ['),
-            "body",
-            F.when(F.col("closes"), "").otherwise("null]}"),
-        ),
-    )
-    elements = member("document", "processed_ids", "array<variant>")
-    parts = with_json(marked, "completed", "document").select(
-        FEED,
-        "part",
-        "opens",
-        "closes",
-        is_object("completed", "document").alias("parses"),
-        string_value(member("document", "cursor")).alias("cursor"),
-        F.array_compact(F.transform(elements, string_value)).alias("ids"),
-    )
-    parts = stage(parts.withColumn("id_count", F.array_size("ids")), "checkpoint-parts")
-    whole = F.every("parses") & (F.count_if("opens") == 1) & (F.count_if("closes") == 1)
-    heads = parts.groupBy(FEED).agg(
-        whole.alias("file_ok"),
-        F.when(whole, F.coalesce(F.max("cursor"), F.lit(""))).alias("saved_cursor"),
-        F.when(whole, F.coalesce(F.sum("id_count"), F.lit(0))).alias("listed_ids"),
-    )
-    return Checkpoints(heads, parts.select(FEED, "part", "ids", "id_count"))
 
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for feed, body in tuples(batches):
+            yield from ((feed, *row) for row in scan_checkpoint([body or ""]))
 
-def _write_documents(cursors: DataFrame, ids: DataFrame, path: str, ids_per_part: int) -> None:
-    extents = ids.groupBy(FEED).agg(
-        F.min("event_id").alias("first_id"),
-        F.max("event_id").alias("last_id"),
-        (F.count("*") > ids_per_part).alias("is_split"),
-    )
-    heads = stage(cursors.select(FEED, "saved_cursor").join(extents, FEED, "left"), "heads")
-    rows = union_all(
-        join_lookup(ids.select(FEED, "event_id"), heads, [FEED], spread_by=["event_id"]),
-        heads.where(F.col("first_id").isNull()),
-    )
-    event_id = F.col("event_id")
-    opening = F.format_string('{\n  "cursor": %s,\n  "processed_ids": [\n', encode("saved_cursor"))
-    text = F.concat_ws(
-        "",
-        F.when(event_id.eqNullSafe(F.col("first_id")), opening),
-        F.when(event_id.isNotNull(), F.concat(F.lit("    "), encode(event_id))),
-        F.when(event_id.eqNullSafe(F.col("last_id")), "\n  ]\n}").otherwise(","),
+    scanned = map_partitions(documents.select(FEED, "body"), scan, _SCANNED_DOCUMENTS, 32)
+    return Checkpoints(stage(scanned, "checkpoints"))
+
+
+def _file_name() -> Column:
+    is_unfit = F.col(FEED).rlike(_UNFIT_NAME) | (F.octet_length(FEED) > 240)
+    stem = F.when(is_unfit, F.concat(F.lit("~"), F.sha2(FEED, 256))).otherwise(F.col(FEED))
+    return F.concat(stem, F.lit(".json")).alias("file_name")
+
+
+def _pieces(cursors: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `text` of the documents in pieces, whose order is that of `section` and `first_id`."""
+
+    def join_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for feed, rows in groupby(tuples(batches), itemgetter(0)):
+            for run in batched(rows, _IDS_PER_PIECE):
+                yield feed, 1, run[0][1], "".join(line for *_, line in run)
+
+    firsts = ids.groupBy(FEED).agg(F.min("event_id").alias("first_id"))
+    firsts = stage(firsts.join(cursors, FEED, "left_semi"), "first-ids")
+    indent = F.when(F.col("event_id") == F.col("first_id"), "\n    ").otherwise(",\n    ")
+    lines = (
+        join_lookup(ids.select(FEED, "event_id"), firsts, [FEED], spread_by=["event_id"])
+        .repartitionByRange(FEED, "event_id")
+        .sortWithinPartitions(FEED, "event_id")
+        .select(FEED, "event_id", F.concat(indent, encode("event_id")).alias("line"))
     )
-    (
-        rows.select(folder_name(), "is_split", "event_id", text.alias("text"))
-        .repartitionByRange("feed", F.when(F.col("is_split"), event_id))
-        .sortWithinPartitions("feed", "event_id")
-        .select("feed", "text")
-        .write.option("maxRecordsPerFile", ids_per_part)
-        .partitionBy("feed")
-        .text(path)
+    opening = F.format_string('{\n  "cursor": %s,\n  "processed_ids": [', encode("saved_cursor"))
+    schema = f"{FEED} STRING, section INT, first_id STRING, text STRING"
+    return union_all(
+        cursors.select(FEED, F.lit(0).alias("section"), opening.alias("text")),
+        map_partitions(lines, join_runs, schema),
+        cursors.select(FEED, F.lit(2).alias("section"), F.lit("\n  ]\n}\n").alias("text")),
     )
 
 
 class CheckpointFolder:
-    """The current checkpoint document of each feed.
+    """Each feed's checkpoint, as the file `<feed>.json` that any JSON reader can open.
 
-    Saving writes new documents to `saves/<id>/` and then names that save as their feeds' current
-    one. So a document is replaced in one step, and those of other feeds are not touched. Until its
-    first save a feed has its row in `earlier`, by default its file `<feed>.json` in the location.
+    A feed whose name no file can have uses its digest, which the table `renamed_feeds` explains.
     """
 
-    def __init__(
-        self, location: Location, earlier: DataFrame | None = None, ids_per_part: int = IDS_PER_PART
-    ) -> None:
+    def __init__(self, location: Location) -> None:
         self._location = location
-        self._earlier = earlier
-        self._ids_per_part = ids_per_part
-        self._current = Store(_CURRENT_SAVES, location / "current")
-
-    def _plain_files(self) -> DataFrame:
-        spark = self._location.spark
-        if not self._location.last_match("*.json"):
-            return no_rows(spark, CHECKPOINT_FILES)
-        # Spark reports file names as URI paths, in which '+' is no escape for a space.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return spark.read.text((self._location / "*.json").path, wholetext=True).select(
-            F.regexp_replace(name, r"\.json\z", "").alias(FEED), F.col("value").alias("body")
-        )
+        self._renamed = Store(_RENAMED_FEEDS, location / _RENAMED_FEEDS.name)
+
+    def _files(self, uri: str) -> DataFrame:
+        """Each `file_name` with its feed. Spark's own listing would pass over an emptied file."""
+
+        def list_names(_: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            return zip(name for name in file_names(*open_uri(uri)) if name.endswith(".json"))
+
+        one_task = self._location.spark.range(1, numPartitions=1)
+        names = map_partitions(one_task, list_names, "file_name STRING")
+        feed = F.coalesce("feed", F.regexp_replace("file_name", r"\.json\z", ""))
+        named = names.join(self._renamed.read(), "file_name", "left")
+        return named.select(feed.alias(FEED), "file_name")
+
+    def load(self, feeds: list[str] | None = None) -> Checkpoints:
+        """Read the documents of the named feeds, or of all, as `parse_checkpoints` would."""
+        uri = self._location.uri()
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            files, folder = open_uri(uri)
+            for feed, name in tuples(batches):
+                rows = scan_checkpoint(read_chunks(files, f"{folder}/{name}"))
+                yield from ((feed, *row) for row in rows)
 
-    def load(self) -> Checkpoints:
-        """Read and parse the current documents."""
-        spark, current = self._location.spark, self._current.read()
-        earlier = self._plain_files() if self._earlier is None else self._earlier
-        documents = [_cut_into_parts(earlier.join(current, FEED, "left_anti"))]
-        for (save,) in current.select("save").distinct().collect():
-            files = read_feed_folders(spark, (self._location / "saves" / save).path, True)
-            parts = files.selectExpr("feed", "value AS body", "_metadata.file_name AS part")
-            feeds = current.where(F.col("save") == save).select(folder_name(), FEED)
-            documents.append(join_lookup(parts, feeds, ["feed"], spread_by=["part"]).drop("feed"))
-        return _parse_parts(union_all(*documents))
+        wanted = self._files(uri).where(F.lit(True) if feeds is None else F.col(FEED).isin(feeds))
+        wanted = wanted.repartition(wanted.sparkSession.sparkContext.defaultParallelism, FEED)
+        scanned = map_partitions(wanted, scan, _SCANNED_DOCUMENTS, 32)
+        return Checkpoints(stage(scanned, "checkpoints"))
 
     def save(self, cursors: DataFrame, ids: DataFrame) -> None:
         """Replace the document of each feed in `cursors` by its cursor and its distinct `ids`."""
-        save = uuid.uuid4().hex
-        _write_documents(cursors, ids, (self._location / "saves" / save).path, self._ids_per_part)
-        self._current.upsert(cursors.withColumn("save", F.lit(save)))
+        self._publish(cursors, _pieces(cursors, ids), "section", "first_id")
+
+    def restore(self, documents: DataFrame) -> None:
+        """Write `CHECKPOINT_FILES` to their files as they are."""
+        self._publish(documents, documents.withColumnRenamed("body", "text"))
+
+    def _publish(self, feeds: DataFrame, pieces: DataFrame, *order: str) -> None:
+        uri = self._location.make_folder().uri()
+
+        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            files, folder = open_uri(uri)
+            for name, rows in groupby(tuples(batches), itemgetter(0)):
+                publish(files, f"{folder}/{name}", map(itemgetter(1), rows))
+                yield (name,)
+
+        renamed = feeds.select(_file_name(), F.col(FEED).alias("feed"))
+        self._renamed.insert_absent(renamed.where(F.col("file_name").startswith("~")))
+        tasks = feeds.sparkSession.sparkContext.defaultParallelism
+        in_order = pieces.repartition(tasks, FEED).sortWithinPartitions(FEED, *order)
+        map_partitions(in_order.select(_file_name(), "text"), write, "file_name STRING").count()

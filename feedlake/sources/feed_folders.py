@@ -15,11 +15,11 @@ def folder_name() -> Column:
     return F.when(F.col(FEED).rlike(_SAFE_NAME), F.col(FEED)).otherwise(digest).alias("feed")
 
 
-def read_feed_folders(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """The lines, or whole files, below `path` as `value`, with their `feed` and `_metadata`."""
+def read_feed_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The lines below `path` as `value`, with their `feed` and `_metadata`."""
     # By default Spark lists each folder in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     with scoped_settings(spark, setting):
-        texts = spark.read.schema("value STRING, feed STRING").text(path, wholetext=whole_files)
+        texts = spark.read.schema("value STRING, feed STRING").text(path)
     return texts.select("feed", "value", "_metadata")

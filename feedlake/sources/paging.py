@@ -66,7 +66,9 @@ class Reading:
 
     def counted_pages(self) -> DataFrame:
         """The pages read, each with its `record_count`."""
-        counts = self.source.records.groupBy(*PAGE_KEY).agg(F.count("*").alias("record_count"))
+        # Counting first is cheaper than a join that would have to shuffle the records.
+        records = self.records if fits_broadcast(self.pages) else self.source.records
+        counts = records.groupBy(*PAGE_KEY).agg(F.count("*").alias("record_count"))
         return self.pages.join(counts, PAGE_KEY, "left").fillna({"record_count": 0})
 
     def in_read_order(self) -> "Reading":

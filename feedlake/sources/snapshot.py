@@ -28,6 +28,7 @@ TABLE_SCHEMAS = {
     "quarantine_fixes": schemas.QUARANTINE_FIXES,
     "ingest_runs": schemas.INGEST_RUNS,
     "task_attempts": schemas.TASK_ATTEMPTS,
+    "webhook_responses": schemas.WEBHOOK_RESPONSES,
 }
 
 

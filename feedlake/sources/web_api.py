@@ -1,6 +1,7 @@
 """Fetching pages from paginated web APIs, on the executors and many feeds at a time."""
 
 import json
+import math
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -70,7 +71,8 @@ class WebPages:
 
     Timeouts, server errors and torn bodies are tried `retries` more times, with a pause that
     doubles. A page that still fails gives a row with its `error` and stops only its own feed.
-    `connections` is the number of tasks, and so of requests that are open at once.
+    `connections` is the number of tasks, and so of requests that are open at once. No feed is
+    read beyond its page number `max_pages`.
     """
 
     transport: Transport
@@ -78,6 +80,7 @@ class WebPages:
     retries: int = 2
     pause_seconds: float = 1.0
     connections: int = 8
+    max_pages: float = math.inf
 
     page_schema = (
         "pipeline_name STRING, page_cursor STRING, fetch_order BIGINT, next_cursor STRING, "
@@ -99,7 +102,7 @@ class WebPages:
 
     def _follow(self, request: dict) -> Iterator[dict]:
         seen = set()
-        while len(seen) < self.pages_per_batch:
+        while len(seen) < self.pages_per_batch and request["fetch_order"] <= self.max_pages:
             seen.add(request["page_cursor"])
             page = request | self._get(request[FEED], request["page_cursor"])
             yield page

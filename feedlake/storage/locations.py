@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from feedlake.session import no_rows
 
+# How much of a backlog a stream takes on at a time, unless it is told otherwise.
+MAX_BATCH_BYTES = 64 << 30
+
 
 class Location:
     """A file or folder on any file system that the session can read."""
@@ -39,6 +42,10 @@ class Location:
         """The same place with its scheme and full path, as a catalog needs it."""
         return Location(self.spark, self._files.makeQualified(self._hadoop_path).toString())
 
+    def uri(self) -> str:
+        """The absolute place as a URI, in which special characters are escaped."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """True if a file or folder is here."""
         return self._files.exists(self._hadoop_path)
@@ -105,9 +112,16 @@ class Location:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream_parquet(self, schema: StructType | str) -> DataFrame:
-        """The Parquet files that are, or will appear, below this folder, as a stream."""
+    def stream_parquet(
+        self, schema: StructType | str, max_batch_bytes: int | None = None
+    ) -> DataFrame:
+        """The Parquet files that are, or will appear, below this folder, as a stream.
+
+        A batch takes whole files, oldest first. Those beyond `max_batch_bytes` wait for the next.
+        """
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.make_folder().path)
 
 

@@ -26,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feedlake-")
+        fallback = TemporaryFolder(Location(spark, tempfile.gettempdir()), "feedlake")
+        fallback.remove_at_exit()
+        folder = fallback.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -15,16 +15,24 @@ import json
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import join_lookup, keys_near, union_all, without_keys
+from feedlake.operators.joins import (
+    KEY_RANGE,
+    join_lookup,
+    key_range,
+    keys_near,
+    union_all,
+    without_keys,
+)
 from feedlake.operators.ordering import first_row
-from feedlake.schemas import column_names
+from feedlake.schemas import FEED, column_names
 from feedlake.session import no_rows
-from feedlake.storage.locations import Location
+from feedlake.storage.buckets import Buckets
+from feedlake.storage.locations import MAX_BATCH_BYTES, Location
 
 INITIAL_VERSION = "initial"
 
@@ -42,6 +50,10 @@ class Slicing:
     derived_by: str | None = None
 
 
+# A table with this slicing follows the `Buckets` in its pointer.
+BY_FEED = Slicing("feed_bucket", "INT", Buckets().sql)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table is called and what it holds. All columns but the `optional` are required."""
@@ -67,9 +79,9 @@ class TableSpec:
 
     @property
     def file_schema(self) -> str:
-        """The schema with the columns that folder names add."""
+        """The schema with the columns that the order in files and the names of folders add."""
         folders = [f"{column} {self.slicing.data_type}" for column in self.partitions]
-        return ", ".join([self.schema, "version STRING", *folders])
+        return ", ".join([self.schema, f"{KEY_RANGE} INT", "version STRING", *folders])
 
 
 @dataclass(frozen=True)
@@ -79,6 +91,20 @@ class Pointer:
     number: int = 0
     version: str = INITIAL_VERSION
     slices: dict[str, str] = field(default_factory=dict)
+    buckets: Buckets = field(default_factory=Buckets)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Pointer":
+        """The pointer that a file holds."""
+        members = json.loads(text)
+        return cls(**members | {"buckets": Buckets(**members.get("buckets", {}))})
+
+    def followed_by(self, version: str, slices: Collection | None = None) -> "Pointer":
+        """The next pointer, under which `version` holds the whole table or the given `slices`."""
+        if slices is None:
+            return Pointer(self.number + 1, version, {}, self.buckets)
+        rewritten = self.slices | {str(value): version for value in slices}
+        return Pointer(self.number + 1, self.version, rewritten, self.buckets)
 
     @property
     def live_versions(self) -> set[str]:
@@ -113,33 +139,58 @@ class Store:
     def pointer(self) -> Pointer:
         """The current state of the table."""
         newest = self._pointers.last_match("*.json")
-        return Pointer(**json.loads(newest.read_text())) if newest else Pointer()
+        return Pointer.from_json(newest.read_text()) if newest else Pointer()
 
     def read(self, slices: Collection | None = None) -> DataFrame:
         """The rows as they are now. Given `slices`, other partitions are not read."""
-        return self._live_rows(self.pointer(), slices, with_seed=True)
+        rows = self._live_rows(self.pointer())
+        if slices is not None:
+            rows = rows.where(F.col(self.spec.slicing.column).isin(*slices))
+        return rows.selectExpr(*self.spec.columns)
+
+    def read_feeds(self, feeds: Sequence[str] | None, *columns: str) -> DataFrame:
+        """The rows of the named feeds, or of all if None, read from these feeds' buckets only."""
+        pointer = self.pointer()
+        rows = self._live_rows(pointer)
+        if feeds is not None:
+            rows = rows.where(F.col(FEED).isin(*feeds))
+        if feeds and self.spec.slicing == BY_FEED:
+            own = [pointer.buckets.may_hold(F.col(BY_FEED.column), feed) for feed in feeds]
+            rows = rows.where(F.greatest(*own) if len(own) > 1 else own[0])
+        return rows.selectExpr(*(columns or self.spec.columns))
+
+    def keys(self, feeds: Sequence[str] | None = None) -> DataFrame:
+        """The keys of `read_feeds`, with the stored range that lets `keys_near` skip others."""
+        return self.read_feeds(feeds, *self.spec.key, KEY_RANGE)
+
+    def files(self) -> DataFrame:
+        """The `slice`, `path` and `bytes` of each file in use; for a copy, of its own files."""
+        rows = self._live_rows(self.pointer(), with_seed=False)
+        about = "_file.file_path AS path", "_file.file_size AS bytes"
+        return rows.selectExpr(f"{self.spec.slicing.column} AS slice", *about).distinct()
 
     def read_marking_additions(self, name: str) -> DataFrame:
         """The rows of a copy that was only added to, with `name` true where the seed lacks them."""
         pointer = self.pointer()
         if not self.seed or pointer != Pointer():
             raise ValueError(f"{self.spec.name} is not a copy that was only added to")
-        added = self._live_rows(pointer, None, with_seed=False).withColumn(name, F.lit(True))
+        added = self._live_rows(pointer, with_seed=False)
+        added = added.select(*self.spec.columns, F.lit(True).alias(name))
         return self._seed_rows().withColumn(name, F.lit(False)).unionByName(added)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The rows of a table that is only added to, as a stream that follows its inserts."""
         pointer = self.pointer()
         if self.seed or pointer.slices:
             raise ValueError(f"{self.spec.name} is a copy or was partly rewritten")
-        return self._folder(pointer.version).stream_parquet(self.spec.schema)
+        return self._folder(pointer.version).stream_parquet(self.spec.schema, max_batch_bytes)
 
     def absent(self, rows: DataFrame, first_by: Sequence[str] | None = None) -> DataFrame:
         """The `rows` whose key the table lacks.
 
         If `rows` may hold a key twice, `first_by` names the order in which the first one wins.
         """
-        stored = keys_near(self.read(), rows, self.spec.key)
+        stored = keys_near(self.keys(), rows, self.spec.key)
         rows = self._checked(rows)
         if first_by is not None:
             rows = first_row(rows, self.spec.key, first_by)
@@ -147,7 +198,7 @@ class Store:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, self.pointer().version_sql(self.spec.slicing))
+        self._write(rows, self.pointer())
         self.after_change()
 
     def insert_absent(self, rows: DataFrame, first_by: Sequence[str] | None = None) -> None:
@@ -180,32 +231,48 @@ class Store:
 
         self._rewrite(joined(self.read(), "left_semi"), lambda old: joined(old, "left_anti"))
 
-    def replace(self, rows: DataFrame, slices: Collection | None = None) -> None:
-        """Make `rows` the whole table, or the whole content of the given `slices`."""
+    def replace(
+        self, rows: DataFrame, slices: Collection | None = None, rebalance: bool = True
+    ) -> None:
+        """Make `rows` the whole table, or the whole content of the given `slices`.
+
+        Without `rebalance`, each partition of `rows` gives one file per slice.
+        """
         pointer, version = self.pointer(), uuid.uuid4().hex
-        self._write(rows, f"'{version}'")
-        if slices is None:
-            self._switch(Pointer(pointer.number + 1, version))
-        else:
-            rewritten = pointer.slices | {str(value): version for value in slices}
-            self._switch(Pointer(pointer.number + 1, pointer.version, rewritten))
+        self._write(rows, pointer.followed_by(version), rebalance)
+        self._switch(pointer.followed_by(version, slices))
+
+    def rebucket(self, buckets: Buckets) -> None:
+        """Rewrite a table that is sliced `BY_FEED`; all later reads and writes follow `buckets`."""
+        pointer = replace(self.pointer().followed_by(uuid.uuid4().hex), buckets=buckets)
+        self._write(self.read(), pointer)
+        self._switch(pointer)
 
     def truncate(self) -> None:
         """Empty the table."""
-        self._switch(Pointer(self.pointer().number + 1, uuid.uuid4().hex))
+        self._switch(self.pointer().followed_by(uuid.uuid4().hex))
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices that `rows` fall into. There are as many as days or buckets at the most."""
-        slicing = self.spec.slicing
-        value = F.expr(slicing.derived_by or slicing.column).alias("value")
+        column = self.spec.slicing.column
+        value = F.expr(self._partitions(self.pointer()).get(column, column)).alias("value")
         values = rows.select(value).distinct().select(F.col("value").cast("string"))
         return sorted(row.value for row in values.collect())
 
     def superseded_folders(self) -> list[str]:
-        """Version folders that no new reader needs, for a retention policy to expire."""
-        live = self.pointer().live_versions
-        folders = [folder.path for folder in self.data.matches("version=*")]
-        return [path for path in folders if path.rpartition("=")[2] not in live]
+        """The version and slice folders that no new reader needs, for retention to expire.
+
+        Of a table with slice folders, all other files hold exactly the live rows.
+        """
+        pointer, superseded = self.pointer(), []
+        for folder in self.data.matches("version=*"):
+            if (version := folder.path.rpartition("=")[2]) not in pointer.live_versions:
+                superseded.append(folder.path)
+                continue
+            for part in folder.matches("*=*"):
+                if pointer.slices.get(part.path.rpartition("=")[2], pointer.version) != version:
+                    superseded.append(part.path)
+        return superseded
 
     def _folder(self, version: str) -> Location:
         return self.data / f"version={version}"
@@ -213,27 +280,33 @@ class Store:
     def _seed_rows(self) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(self.seed)
 
-    def _live_rows(self, pointer: Pointer, slices: Collection | None, with_seed: bool) -> DataFrame:
+    def _live_rows(self, pointer: Pointer, with_seed: bool = True) -> DataFrame:
+        """The rows in the file schema, with the `_file` of those that are not in the seed."""
         folders = [self._folder(version) for version in sorted(pointer.live_versions)]
         parts = []
         if paths := [folder.path for folder in folders if folder.exists()]:
             reader = self.spark.read.schema(self.spec.file_schema)
-            parts.append(reader.option("basePath", self.data.path).parquet(*paths))
+            files = reader.option("basePath", self.data.path).parquet(*paths)
+            parts.append(files.selectExpr("*", "_metadata AS _file"))
         if with_seed and self.seed and pointer.version == INITIAL_VERSION:
-            parts.append(self._placed(self._seed_rows(), f"'{INITIAL_VERSION}'"))
+            parts.append(self._placed(self._seed_rows(), Pointer(), f"int(NULL) AS {KEY_RANGE}"))
         if not parts:
-            return no_rows(self.spark, self.spec.schema)
+            no_file = "_file STRUCT<file_path: STRING, file_size: BIGINT>"
+            return no_rows(self.spark, f"{self.spec.file_schema}, {no_file}")
         rows = union_all(*parts)
-        if pointer.slices:
-            rows = rows.where(f"version = {pointer.version_sql(self.spec.slicing)}")
-        if slices is not None:
-            rows = rows.where(F.col(self.spec.slicing.column).isin(*slices))
-        return rows.selectExpr(*self.spec.columns)
+        is_live = f"version = {pointer.version_sql(self.spec.slicing)}"
+        return rows.where(is_live) if pointer.slices else rows
+
+    def _partitions(self, pointer: Pointer) -> dict[str, str]:
+        if self.spec.slicing == BY_FEED:
+            return {BY_FEED.column: pointer.buckets.sql}
+        return self.spec.partitions
 
-    def _placed(self, rows: DataFrame, version_sql: str) -> DataFrame:
-        """The table's columns, and those that name the folder of each row."""
-        partitions = [f"{sql} AS {name}" for name, sql in self.spec.partitions.items()]
-        return rows.selectExpr(*self.spec.columns, *partitions, f"{version_sql} AS version")
+    def _placed(self, rows: DataFrame, pointer: Pointer, *more: str) -> DataFrame:
+        """The table's columns, and those that name the folder of each row under `pointer`."""
+        folders = self._partitions(pointer) | {"version": pointer.version_sql(self.spec.slicing)}
+        named = [f"{sql} AS {name}" for name, sql in folders.items()]
+        return rows.selectExpr(*self.spec.columns, *more, *named)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Make a null in a required column fail the job, which then commits no file."""
@@ -242,9 +315,11 @@ class Store:
         checks = {name: check.format(name, self.spec.name) for name in required}
         return rows.selectExpr(*[checks.get(name, name) for name in rows.columns])
 
-    def _write(self, rows: DataFrame, version_sql: str) -> None:
-        rows = self._placed(self._checked(rows), version_sql)
-        if self.spec.partitions:
+    def _write(self, rows: DataFrame, pointer: Pointer, rebalance: bool = True) -> None:
+        rows = self._placed(self._checked(rows), pointer)
+        if KEY_RANGE in self.spec.sorted_by:
+            rows = rows.withColumn(KEY_RANGE, key_range(self.spec.key))
+        if self.spec.partitions and rebalance:
             # Gathers a small slice into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partitions)
         folders = ["version", *self.spec.partitions]

@@ -5,31 +5,27 @@ import threading
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from feedlake import schemas
 from feedlake.functions.times import utc_day_sql
+from feedlake.operators.joins import KEY_RANGE
 from feedlake.schemas import FEED
 from feedlake.session import configure
 from feedlake.storage import catalog
 from feedlake.storage.locations import Location
-from feedlake.storage.store import Slicing, Store, TableSpec
+from feedlake.storage.store import BY_FEED, Slicing, Store, TableSpec
 
 NAMESPACES = ("bronze", "silver", "gold", "meta")
 PRODUCTION = "prod"
 
-# Feeds are hashed into a fixed number of folders and sorted within the files. A reader of one feed
-# opens one folder and skips other feeds' row groups, and the folders don't multiply with the feeds.
-FEED_BUCKETS = 16
-BY_FEED = Slicing("feed_bucket", "INT", f"pmod(hash({FEED}), {FEED_BUCKETS})")
-
 BRONZE = TableSpec(
     "bronze",
     "raw_events",
     schemas.RAW_EVENTS,
     key=["event_id"],
     slicing=Slicing("event_day", "DATE", utc_day_sql("occurred_at")),
+    sorted_by=[KEY_RANGE],
 )
 QUARANTINE = TableSpec(
     "bronze",
@@ -47,7 +43,7 @@ LEDGER = TableSpec(
     schemas.PROCESSED_EVENT_IDS,
     key=schemas.LEDGER_KEY,
     slicing=BY_FEED,
-    sorted_by=[FEED],
+    sorted_by=[KEY_RANGE, FEED],
 )
 GOLD = TableSpec(
     "gold",
@@ -64,7 +60,10 @@ RUN_LOG = TableSpec(
     key=schemas.RUN_KEY,
     optional=["finished_at", *schemas.RUN_SUMMARY],
 )
-ALERTS = TableSpec("meta", "alerts", schemas.ALERTS, key=[*schemas.RUN_KEY, "event_type"])
+ALERTS = TableSpec("meta", "alerts", schemas.ALERTS, key=schemas.ALERT_KEY)
+RELEASES = TableSpec(
+    "meta", "quarantine_releases", schemas.RELEASES, key=["event_id", "released_at"]
+)
 
 INGESTION_STATE = (BRONZE, QUARANTINE, CHECKPOINTS, LEDGER)
 
@@ -101,6 +100,7 @@ class Warehouse:
         self.gold = self.store(GOLD)
         self.run_log = self.store(RUN_LOG)
         self.alerts = self.store(ALERTS)
+        self.releases = self.store(RELEASES)
 
     def store(self, spec: TableSpec) -> Store:
         """The table that `spec` describes. It is empty until its first write creates it."""
@@ -129,12 +129,3 @@ class Warehouse:
     def _register(self, store: Store) -> None:
         with self.catalog_lock:
             catalog.publish(store, self.name_of(store.spec))
-
-
-def read_feeds(store: Store, feeds: list[str] | None) -> DataFrame:
-    """The rows of the named feeds, or of all if None, read from these feeds' buckets only."""
-    if feeds is None:
-        return store.read()
-    buckets = [F.pmod(F.hash(F.lit(feed)), F.lit(FEED_BUCKETS)) for feed in feeds]
-    rows = store.read(buckets if store.spec.slicing == BY_FEED else None)
-    return rows.where(F.col(FEED).isin(feeds))

@@ -222,6 +222,18 @@ class Maker(random.Random):
         ]
         return self.with_repeats(rows)
 
+    def responses(self) -> list[tuple]:
+        subjects = [("airflow_task_failure", f"2026-07-{day}/ingest") for day in (14, 15, 16)]
+        subjects += [("stale_checkpoint", "2026-07-15")]
+        kinds = ["zero_record_ingestion", "ingestion_quarantine", "outage"]
+        rows = [
+            (feed, *subject, attempt, self.choice([None, 199, 200, 299, 300, 503]))
+            for feed in FEEDS
+            for subject in subjects + [(kind, f"{feed}/{n}") for kind in kinds for n in range(30)]
+            for attempt in self.sample(range(5), 4)
+        ]
+        return self.with_repeats(rows)
+
     def datasets(self, clean_orders: bool) -> dict[str, list[tuple]]:
         names = [None, "", " ", "%null", "%0A", '"', "a,b\r\nc", "\\", "#"]
         balances = [None, float("nan"), float("inf"), -0.0, -1e-300, 12.5]
@@ -268,4 +280,5 @@ def write_awkward_snapshot(folder: Path, seed: int) -> str:
         ingest_runs=make.runs(),
         task_attempts=make.attempts(),
         **make.datasets(clean_orders=seed % 2 == 1),
+        webhook_responses=make.responses(),
     )

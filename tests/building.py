@@ -54,6 +54,10 @@ def refusal(
     return event_id, july(1), payload, rule, f"{rule} failed for {event_id}", feed, run, at
 
 
+def logged_run(day: int, ingested: int | None, quarantined: int = 0, feed: str = "shop") -> tuple:
+    return f"{feed}-{day}", feed, july(day), july(day, 11), 1, ingested, 0, quarantined, "p2"
+
+
 def bronze_of(spark: SparkSession, *rows: tuple) -> DataFrame:
     return local_rows(spark, rows, schemas.RAW_EVENTS)
 
@@ -89,3 +93,23 @@ def json_lines(location: Location) -> list[dict]:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def steps_above(plan: str, scan: str) -> list[list[str]]:
+    """For each line of a plan that mentions `scan`, the steps above it from the nearest up."""
+    found, path = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = [(above, name) for above, name in path if above < depth]
+        if scan in step:
+            found.append([name for _, name in reversed(path)])
+        path.append((depth, step))
+    return found
+
+
+def rows_in_use(store: Store) -> DataFrame:
+    """The rows of all files of a store that are not in a superseded folder."""
+    superseded = [Path(urlparse(folder).path) for folder in store.superseded_folders()]
+    files = [path for path in files_in(store.data) if not set(path.parents) & set(superseded)]
+    return store.spark.read.schema(store.spec.schema).parquet(*map(str, files))

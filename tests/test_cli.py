@@ -7,8 +7,9 @@ import pytest
 from feedlake.cli import main
 from feedlake.quality.contract_config import load_contracts
 from feedlake.reports import REPORT_NAMES
+from feedlake.storage.warehouse import Warehouse
 from tests.awkward_snapshot import write_snapshot
-from tests.building import CLOCK, event
+from tests.building import CLOCK, bronze_of, bronze_row, event
 
 
 @pytest.fixture
@@ -39,6 +40,18 @@ def test_from_ingestion_through_a_replay_to_gold(spark, command):
     assert spark.table("gold.fct_daily_event_metrics").first().total_value == 33
 
 
+def test_a_backfill_whose_tests_fail_exits_with_1_until_it_is_repaired(spark, command, tmp_path):
+    Warehouse(spark, str(tmp_path / "lake")).bronze.append(bronze_of(spark, bronze_row("x", "n/a")))
+    assert command("backfill", reads_source=True)[0] == 1
+    assert command("repair-transform")[0] == 0
+    assert json.loads(command("compact")[1])["compacted_days"] == ["2026-07-01"]
+    command("gather-alerts", "--clock", CLOCK.isoformat())
+    status, printed = command("send-alerts")
+    assert (status, json.loads(printed)["event_type"]) == (0, "ingestion_quarantine")
+    assert command("report", "quarantine_triage", "--output", str(tmp_path / "out")) == (0, "")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
 def test_an_aborted_feed_fails_the_command(command):
     status, printed = command("ingest", "--fail-fast", reads_source=True)
     assert status == 1

@@ -18,6 +18,7 @@ ON_SAMPLE_DATA = [
     "quarantine_insert_if_absent",
     "quarantine_replay_corrected",
     "landed_per_run",
+    "alert_delivery",
     "daily_run_sla",
     "dataset_contract_checks",
     "composite_key_duplicates",

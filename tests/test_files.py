@@ -1,12 +1,15 @@
 """Round trips through the file formats: checkpoint documents, JSON Lines and CSV."""
 
 import json
+import random
 from datetime import datetime
+from itertools import batched
 
-from feedlake.schemas import CHECKPOINT_FILES, FEED
+from feedlake.schemas import FEED
 from feedlake.session import local_rows, scoped_settings
-from feedlake.sources import checkpoint_files, csv_files, quarantine_files
+from feedlake.sources import csv_files, quarantine_files
 from feedlake.sources.checkpoint_files import CheckpointFolder, parse_checkpoints
+from feedlake.sources.checkpoint_scan import scan_checkpoint
 from tests.building import files_in, json_lines, quarantine_of, refusal, rows_of, values_of
 
 # Made-up texts that trip up careless writers.
@@ -23,45 +26,61 @@ def ids_of(spark, **ids):
     return local_rows(spark, pairs, "pipeline_name STRING, event_id STRING")
 
 
-def test_a_long_checkpoint_is_one_document_in_several_parts(spark, at_scale, location):
-    ids = sorted(HARD_TEXTS + [f"id-{number}" for number in range(40)])
-    folder = CheckpointFolder(location, ids_per_part=7)
-    cursors = cursors_of(spark, hot='"p9"', small="", empty="p2")
-    folder.save(cursors, ids_of(spark, hot=ids, small="ab"))
+def test_a_checkpoint_of_any_length_is_one_json_file(spark, at_scale, location, tmp_path):
+    ids = sorted(HARD_TEXTS + [f"id-{number}" for number in range(250_001)])
+    folder = CheckpointFolder(location / "a %41 é")
+    cursors = cursors_of(spark, **{"hot": '"p9"', "a/b": "", "empty": "p2"})
+    folder.save(cursors, ids_of(spark, **{"hot": ids, "a/b": "ab"}))
 
-    parts = files_in(location, "feed=hot/part-*")
-    assert len({part.name[:10] for part in parts}) > 1
-    whole = "".join(part.read_text(encoding="utf-8") for part in parts)
-    assert json.loads(whole) == {"cursor": '"p9"', "processed_ids": ids}
-    assert len(files_in(location, "feed=small/part-*")) == 1
+    document = json.loads((tmp_path / "a %41 é" / "hot.json").read_bytes())
+    assert document == {"cursor": '"p9"', "processed_ids": ids}
+    assert len(list(tmp_path.glob("*/*.json"))) == 3 and not files_in(location, "_draft*")
     assert rows_of(folder.load().ids_in_order()) == [
+        ("a/b", 1, "a", ""),
+        ("a/b", 2, "b", ""),
         ("empty", 0, None, "p2"),
         *[("hot", place, event_id, '"p9"') for place, event_id in enumerate(ids, start=1)],
-        ("small", 1, "a", ""),
-        ("small", 2, "b", ""),
     ]
 
 
-def test_a_long_document_from_elsewhere_reads_the_same_when_cut_into_parts(spark, monkeypatch):
-    ids = HARD_TEXTS + [7, None, *HARD_TEXTS]
-    usual = json.dumps({"cursor": "a,\nb", "processed_ids": ids}, indent=2)
-    # Made-up documents, of which the last three are spoiled on purpose.
-    bodies = {
-        "usual": usual,
-        "two lists": json.dumps({"processed_ids": ["a"], "other": ids}, indent=2),
-        "nested": json.dumps({"processed_ids": ["a", ids]}, indent=2),
-        "torn": usual[:-40],
-        "stray comma": usual.replace("\n  ]", ",\n  ]"),
-        "missing comma": usual.replace("7,", "7"),
-    }
-    documents = local_rows(spark, bodies.items(), CHECKPOINT_FILES)
-    whole = parse_checkpoints(documents)
-    monkeypatch.setattr(checkpoint_files, "CHARS_PER_PART", 5)
-    cut = parse_checkpoints(documents)
-    assert values_of(cut.cursors(), FEED) == ["nested", "two lists", "usual"]
-    assert rows_of(cut.heads) == rows_of(whole.heads)
-    assert rows_of(cut.ids_in_order()) == rows_of(whole.ids_in_order())
-    assert cut.parts.count() > 4 * whole.parts.count()
+def test_one_line_documents_over_128_mib_are_read_in_full(spark, location, tmp_path):
+    members = {"cursor": "p2", "processed_ids": [f"{number:0400}" for number in range(340_000)]}
+    (tmp_path / "first.json").write_text(json.dumps(members))
+    (tmp_path / "last.json").write_text(json.dumps(dict(reversed(members.items()))))
+    assert (tmp_path / "last.json").stat().st_size > 128 << 20
+    table = spark.read.text(str(tmp_path / "last.json")).selectExpr(f"'row' {FEED}", "value body")
+    ids = CheckpointFolder(location).load().known_ids.union(parse_checkpoints(table).known_ids)
+    assert values_of(ids.groupBy(FEED).count(), "count") == [340_000] * 3
+
+
+def test_a_document_reads_as_a_json_parser_reads_it_wherever_its_chunks_end():
+    draw = random.Random(3)
+    values = [HARD_TEXTS, [7, "a", None, "b", ["c"], {"d": "e"}, -1.5e-7], [], "p\n2", True, 10, {}]
+    for _ in range(3000):
+        names = draw.choices(['"cursor"', '"processed_ids"', '"processed\\u005fids"', '"x"'], k=3)
+        indent = draw.choice([None, 1])
+        members = [f"{name}:{json.dumps(draw.choice(values), indent=indent)}" for name in names]
+        # Made-up documents, of which about half are spoiled on purpose.
+        text, place = f" {{{','.join(members)}}}", draw.randrange(250)
+        text = text[:place] + draw.choice(["", "", "", *',:"]}0 \\']) + text[place + 1 :]
+        *runs, (list_no, count, _, is_ok, cursor) = scan_checkpoint(
+            map("".join, batched(text, draw.choice([1, 7, 999])))
+        )
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            assert not is_ok, text
+            continue
+        listed, saved = parsed.get("processed_ids"), parsed.get("cursor")
+        ids = [x for x in listed if isinstance(x, str)] if isinstance(listed, list) else []
+        assert (is_ok, count, cursor) == (True, len(ids), saved if isinstance(saved, str) else "")
+        found = [event_id for run in runs if run[0] == list_no for event_id in run[2]]
+        assert found == [event_id.encode(errors="replace").decode() for event_id in ids]
+
+
+def test_an_emptied_file_is_unreadable_and_not_a_fresh_start(location, tmp_path):
+    (tmp_path / "shop.json").touch()
+    assert rows_of(CheckpointFolder(location).load().heads) == [("shop", False, None, None)]
 
 
 def test_saving_replaces_only_the_documents_of_its_feeds(spark, location):

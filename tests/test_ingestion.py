@@ -5,11 +5,13 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedlake.ingestion import routing, writes
 from feedlake.ingestion.backends import TableBackend, open_backend
 from feedlake.ingestion.options import RunOptions
 from feedlake.ingestion.run import ingest
+from feedlake.operators import joins
 from feedlake.quality.rules import Rules
 from feedlake.schemas import FEED, RUN_SUMMARY
 from feedlake.session import local_rows, scoped_settings
@@ -18,11 +20,11 @@ from feedlake.storage.scratch import stage
 from tests.building import (
     CLOCK,
     event,
-    files_in,
     json_lines,
     physical_plan,
     rows_of,
     source_of,
+    steps_above,
     values_of,
 )
 
@@ -122,8 +124,7 @@ def test_file_storage_starts_from_plain_files_and_skips_a_torn_one(spark, locati
     first = ingest(source, backend, options)
     assert summary_of(first) == [(1, 1, 1, 2, "p2")]
     assert values_of(first.not_run, FEED) == ["torn"]
-    (document,) = files_in(location / "saves", "feed=*/part-*")
-    assert json.loads(document.read_text(encoding="utf-8")) == {
+    assert json.loads((tmp_path / "my shop+1.json").read_bytes()) == {
         "cursor": "p2",
         "processed_ids": ["bad", "good-2", "twice", "é"],
     }
@@ -164,6 +165,51 @@ def test_a_long_backlog_is_picked_out_without_shuffling_its_records(spark):
     assert values_of(records, "page_no") == [*range(100, 500), *range(501, 29_999)]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "filter_keys"), [("20k", 10**6), ("-1", 60)])
+def test_one_new_page_shuffles_none_of_the_stored_ids(
+    spark, warehouse, monkeypatch, broadcast_limit, filter_keys
+):
+    ids = spark.range(50_000).selectExpr(
+        *(f"'shop' {FEED}", "id DIV 100 page_no", "id pos", "md5(string(id)) event_id"),
+        *("'2026-07-14' occurred_at", "to_json(struct(1 value)) payload"),
+    )
+    cursors = "string(page_no) page_cursor", "'more' next_cursor"
+    pages = ids.selectExpr(FEED, "page_no", *cursors).distinct()
+    source = PagedSource(stage(pages, "pages"), stage(ids, "records"))
+    times = [f"now() {name}" for name in ("occurred_at", "ingested_at", "processed_at")]
+    history = ids.where("pos < 49910").selectExpr(FEED, "event_id", "payload", *times)
+    warehouse.bronze.append(history)
+    warehouse.ledger.append(history)
+    writes.save_cursors(warehouse, spark.sql(f"SELECT 'shop' {FEED}, '499' saved_cursor"), CLOCK)
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", filter_keys)
+    limits = {"autoBroadcastJoinThreshold": broadcast_limit, "maxMetadataStringLength": "999"}
+    with scoped_settings(spark, {f"spark.sql.{name}": limits[name] for name in limits}):
+        assert summary_of(run(source, warehouse)) == [(2, 90, 10, 0, "")]
+    for store in (warehouse.bronze, warehouse.ledger):
+        scans = [steps for plan in plans for steps in steps_above(plan, store.data.path)]
+        assert scans and not any("Exchange" in step for steps in scans for step in steps)
+        assert store.read().count() == store.read().select("event_id").distinct().count() == 50_000
+
+
+def test_a_record_that_bronze_cannot_hold_stops_only_its_unvalidated_feed(spark, warehouse):
+    broken = [[event("a")], [event("b"), event("timeless", time="soon")], [event("c")]]
+    result = run(source_of(spark, shop=broken, other=[[event("x")]]), warehouse, validate=False)
+    assert rows_of(result.outcome.aborts) == [
+        ("shop", 2, "schema", "schema: bronze needs a readable time and a payload for: timeless")
+    ]
+    assert values_of(warehouse.bronze.read()) == ["a", "x"]
+    assert values_of(warehouse.ledger.read()) == ["x"]
+    assert values_of(warehouse.checkpoints.read(), FEED) == ["other"]
+
+
 def one_by_one(pages, known):
     """The outcomes of a feed's records, from what has happened to each id before."""
     history = dict.fromkeys(known, "done")
@@ -187,7 +233,7 @@ def test_routing_equals_going_through_the_records_one_by_one(spark, either_scale
     pairs = [(feed, event_id) for feed in feeds for event_id in known[feed]]
     ledger = local_rows(spark, pairs, "pipeline_name STRING, event_id STRING")
     records = source_of(spark, **feeds).records
-    routed = routing.route(records, routing.decide(records, ledger, Rules(CLOCK)))
+    routed = routing.route(records, routing.decide(records, routing.KnownIds(ledger), Rules(CLOCK)))
     assert [row[-1] for row in rows_of(routed, FEED, "page_no", "pos", "outcome")] == [
         outcome for feed, pages in feeds.items() for outcome in one_by_one(pages, known[feed])
     ]
@@ -195,7 +241,8 @@ def test_routing_equals_going_through_the_records_one_by_one(spark, either_scale
 
 def test_a_flooding_id_is_thinned_out_before_the_only_shuffle_of_records(spark, at_scale):
     records = stage(source_of(spark, shop=MIXED).records, "records")
-    plan = physical_plan(routing.decide(records, records.select(FEED, "event_id"), Rules(CLOCK)))
+    known = routing.KnownIds(records.select(FEED, "event_id"))
+    plan = physical_plan(routing.decide(records, known, Rules(CLOCK)))
     above, record_side, ledger_side = plan.split("Exchange hashpartitioning")
     assert "row_number(), 2, Partial" in record_side
     assert "Join" in above and "Join" not in record_side + ledger_side

@@ -3,14 +3,24 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.maintenance import bootstrap, checkpoints, ledger, queries
+from feedlake.maintenance import bootstrap, checkpoints, compaction, ledger, queries
 from feedlake.session import local_rows
 from feedlake.sources.checkpoint_files import parse_checkpoints
 from feedlake.sources.snapshot import Snapshot
-from feedlake.storage.warehouse import CHECKPOINTS, LEDGER
-from tests.building import CLOCK, bronze_of, bronze_row, july, rows_of, values_of
+from feedlake.storage.warehouse import CHECKPOINTS, LEDGER, Warehouse
+from tests.building import (
+    CLOCK,
+    bronze_of,
+    bronze_row,
+    files_in,
+    july,
+    rows_in_use,
+    rows_of,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -80,3 +90,52 @@ def test_the_ledger_filter_misses_no_known_id_and_passes_few_others(
     assert [row[:2] for row in answers] == sorted(served)
     assert passed >= served & known
     assert len(passed - known) <= 0.02 * len(served - known)
+
+
+def test_buckets_follow_the_data_and_deleted_rows_can_be_reclaimed(spark, warehouse, tmp_path):
+    feed = "IF(id < 12000, 'hot', concat('test-', id % 40)) pipeline_name"
+    day = "timestamp'2026-07-01 12:00:00Z' + make_interval(0, 0, 0, int(id % 3)) processed_at"
+    warehouse.ledger.append(spark.range(24_000).selectExpr(feed, "md5(string(id)) event_id", day))
+    buckets = compaction.resize_buckets(warehouse.ledger, target_bytes=100_000)
+    assert 4 < buckets.count < 16 and list(buckets.spreads.values()) == [(buckets.count + 1) // 2]
+
+    reopened = Warehouse(spark, str(tmp_path / "warehouse"))
+    store = reopened.ledger
+    assert store.pointer().buckets == buckets
+    assert store.read_feeds(["hot", "test-7"]).count() == 12_300
+    store.delete_where(F.expr("event_id = md5('0')"))
+    assert 0 < store.read(store.pointer().slices).count() < 6000
+
+    ledger.archive_ids(reopened, july(2))
+    ledger.purge_feeds(reopened, "test-1%")
+    assert store.read().count() == 8000 + 29 * 200
+    assert rows_of(rows_in_use(store)) == rows_of(store.read())
+
+
+def test_compaction_merges_only_crowded_days_and_changes_no_row(spark, warehouse, monkeypatch):
+    def stop(pointer):
+        raise ConnectionError("stopped before the switch")
+
+    store = warehouse.bronze
+    loads = [[bronze_row(f"{load}-{n}", n) for n in range(500)] for load in range(6)]
+    for load in [*loads, [bronze_row("alone", day=2)]]:
+        store.append(bronze_of(spark, *load))
+    rows, target = store.read(), sum(path.stat().st_size for path in files_in(store.data)) // 3
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store, "_switch", stop)
+        compaction.compact_bronze(store, target)
+    assert rows_of(store.read()) == rows_of(rows)
+
+    assert compaction.compact_bronze(store, target) == ["2026-07-01"]
+    assert compaction.compact_bronze(store, target) == []
+    assert values_of(compaction.files_by_day(store), "files") == [1, 2]
+    store.insert_absent(rows)
+    assert rows_of(store.read()) == rows_of(rows_in_use(store)) == rows_of(rows)
+
+
+def test_the_compaction_rehearsal_keeps_all_events(spark, snapshot, awkward_folder):
+    days = queries.bronze_compaction(spark, awkward_folder).collect()
+    payloads = values_of(snapshot.table("raw_events"), "payload")
+    assert sum(day.row_count for day in days) == len(payloads)
+    assert sum(day.payload_bytes for day in days) == len("".join(payloads).encode())
+    assert {day.files_after for day in days} == {1} != {day.files_before for day in days}

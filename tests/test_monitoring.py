@@ -10,15 +10,12 @@ from feedlake import schemas
 from feedlake.monitoring import alerts, queries, runs, webhook
 from feedlake.monitoring.forecast import VolumeModel
 from feedlake.session import local_rows
+from feedlake.sources.snapshot import Snapshot
 from tests.awkward_snapshot import write_snapshot
-from tests.building import inserted, july, rows_of, values_of
+from tests.building import inserted, july, logged_run, rows_of, values_of
 from tests.comparing import run_sql
 
 
-def logged_run(day, ingested, quarantined=0, feed="shop"):
-    return f"{feed}-{day}", feed, july(day), july(day, 11), 1, ingested, 0, quarantined, "p2"
-
-
 def log_of(spark, *rows):
     return local_rows(spark, rows, schemas.INGEST_RUNS)
 
@@ -50,22 +47,52 @@ def test_an_alert_stays_pending_until_it_is_delivered(spark, warehouse):
     def refuse_one_kind(body):
         if "zero_record" in body:
             raise ConnectionRefusedError("nobody listens")
-
-    warehouse.alerts.insert_absent(alerts.run_alerts(log_of(spark, logged_run(1, 0, 2))))
-    first = webhook.deliver_alerts(warehouse, refuse_one_kind)
-    assert rows_of(first, "event_type", "error") == [
-        (alerts.QUARANTINED_RECORDS, None),
-        (alerts.ZERO_RECORDS, "ConnectionRefusedError('nobody listens')"),
-    ]
-    second = webhook.deliver_alerts(warehouse, lambda body: None)
-    assert rows_of(second, "event_type", "error") == [(alerts.ZERO_RECORDS, None)]
-    assert webhook.deliver_alerts(warehouse, refuse_one_kind).isEmpty()
+        return 204
+
+    def deliver(post, passes):
+        report = webhook.deliver_alerts(warehouse, post and webhook.calling(post, 2), passes)
+        return report.passed, [row[3:] for row in rows_of(report.results)]
+
+    raised = alerts.run_alerts(log_of(spark, logged_run(1, 0, 2)))
+    warehouse.alerts.insert_absent(raised)
+    assert deliver(None, 3) == (True, [(False, 0, None)] * 2)
+    assert deliver(refuse_one_kind, 2) == (False, [(True, 1, 204), (False, 2, None)])
+    errors = values_of(warehouse.store(webhook.POSTS).read(), "error")
+    assert errors == [None, *["ConnectionRefusedError('nobody listens')"] * 2]
+    assert deliver(lambda body: 200, 3) == (True, [(True, 1, 204), (True, 3, 200)])
+    warehouse.alerts.insert_absent(raised)
+    assert deliver(refuse_one_kind, 1) == (True, [(True, 1, 204), (True, 3, 200)])
+
+
+def test_task_and_outage_alerts_are_stored_once_and_reach_the_sender(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def keep(body):
+        (tmp_path / json.loads(body)["event_type"]).write_text(body)
+        return 200
+
+    folder = write_snapshot(
+        tmp_path,
+        ingest_runs=[logged_run(day, 0) for day in (1, 2, 3, 4)],
+        task_attempts=[("shop", july(1).date(), "ingest", 3, "failed", july(1), july(1))],
+    )
+    monkeypatch.setattr(Snapshot, "trial_warehouse", lambda *_: warehouse)
+    for _ in range(2):
+        queries.task_failure_alerts(spark, folder)
+        assert values_of(warehouse.alerts.read(), "alert_ref") == ["2026-07-01/ingest"]
+    outbox = queries.alert_outbox(spark, folder)
+    assert outbox.count() == 6
+    assert values_of(outbox.where("event_type = 'outage'"), "alert_ref") == ["shop-3"]
+    assert webhook.deliver_alerts(warehouse, webhook.calling(keep, 1), passes=1).passed
+    task = json.loads((tmp_path / alerts.TASK_FAILURE).read_text())
+    assert task.items() >= {"dag_id": "shop", "task_id": "ingest", "run_id": "2026-07-01"}.items()
+    assert json.loads((tmp_path / alerts.OUTAGE).read_text())["message"] == alerts.OUTAGE_MESSAGE
 
 
 def test_the_http_sender_posts_json_with_a_timeout():
     # The address is made up, and nothing is sent.
     with patch.object(webhook, "urlopen") as urlopen:
-        webhook.http_sender("https://hooks.invalid/alerts")('{"a": "é"}')
+        webhook.post_json("https://hooks.invalid/alerts", '{"a": "é"}')
     (request,), settings = urlopen.call_args
     assert (request.get_method(), request.data) == ("POST", '{"a": "é"}'.encode())
     assert request.get_header("Content-type") == "application/json"

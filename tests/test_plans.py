@@ -1,6 +1,7 @@
 """The daily run and the recovery procedures."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -44,11 +45,11 @@ def test_a_failed_task_alerts_holds_back_the_rest_and_can_be_run_again_alone(spa
     assert job.run() == {"ingest": "success", "transform": "failed", "contracts": "skipped"}
     raised = rows_of(warehouse.alerts.read(), "event_type", FEED, "body")
     assert [alert[:2] for alert in raised] == [
+        ("airflow_task_failure", "daily"),
         ("ingestion_quarantine", "shop"),
-        ("task_failure", "daily"),
         ("zero_record_ingestion", "idle"),
     ]
-    assert json.loads(raised[1][2]).items() >= {"task_id": "transform", "run_id": "today"}.items()
+    assert json.loads(raised[0][2]).items() >= {"task_id": "transform", "run_id": "today"}.items()
 
     warehouse.quarantine.append(quarantine_of(spark, refusal("b")))
     assert job.run(["transform", "contracts"]) == {"transform": "success", "contracts": "success"}
@@ -61,6 +62,40 @@ def test_a_failed_task_alerts_holds_back_the_rest_and_can_be_run_again_alone(spa
     ]
 
 
+def test_the_gate_fails_single_feeds_and_keeps_its_grades_on_a_retry(spark, warehouse, job):
+    feeds = {"bad": [[event("x", None)]], "mixed": [[event("a"), event("b", None)]], "idle": [[]]}
+    job = replace(job, source=source_of(spark, **feeds), gate_threshold=1)
+    assert job.run() == {"ingest": "failed", "transform": "success", "contracts": "success"}
+    retried = job.feed_report(job.run(["ingest"]))
+    assert rows_of(retried, FEED, "gate", "warning", "failed_task") == [
+        ("bad", "fail", None, "ingest"),
+        ("idle", "pass", None, None),
+        ("mixed", "warn", "Ingestion quarantined 1 record(s) after validation failures", None),
+    ]
+    failures = warehouse.alerts.read().where("alert_ref = '2026-07-15/ingest'")
+    assert values_of(failures, FEED) == ["bad"]
+    assert values_of(warehouse.ledger.read()) == ["a", "b", "x"]
+    stored = (warehouse.location / "contract_results").read_parquet("check_status STRING")
+    assert set(values_of(stored, "check_status")) == {"passed"}
+
+
+def test_the_run_stops_if_every_feed_fails_the_gate(job):
+    job = replace(job, source=job.source.only(["shop"]), gate_threshold=1 / 3)
+    assert job.run() == {"ingest": "failed", "transform": "skipped", "contracts": "skipped"}
+
+
+def test_failing_gold_is_held_back_until_its_events_are_set_aside(spark, warehouse):
+    def repaired(*rows):
+        warehouse.bronze.append(bronze_of(spark, *rows))
+        report = recovery.repair_transform(warehouse, RunOptions(CLOCK))
+        return report.passed, rows_of(warehouse.gold.read(), "event_count", "total_value")
+
+    assert repaired(bronze_row("a", 2), bronze_row("text", "n/a")) == (True, [(1, 2)])
+    assert repaired(bronze_row("huge", "9e28"), bronze_row("too", "9e28")) == (False, [(1, 2)])
+    assert values_of(warehouse.quarantine.read()) == ["text"]
+    assert len((warehouse.location / "test_results").matches("*")) == 4
+
+
 def test_an_unexpected_error_is_logged_and_then_raised(warehouse, job, monkeypatch):
     def crash(*arguments):
         raise ConnectionError("the storage is gone")
@@ -82,7 +117,7 @@ def test_a_backfill_resets_only_the_named_feeds_and_keeps_bronze(spark, warehous
     after = source_of(spark, shop=repaired, other=[[event("y")]])
 
     report = recovery.backfill(warehouse, after, RunOptions(CLOCK, feeds=["shop"]))
-    assert rows_of(report) == [("shop", 2, 2, 3, 0, 0, "p2", 1)]
+    assert report.passed and rows_of(report.results) == [("shop", 2, 2, 3, 0, 0, "p2", 1)]
     assert values_of(warehouse.ledger.read()) == ["a", "b", "missed", "x"]
     assert rows_of(warehouse.gold.read(), "event_count", "total_value") == [(4, 4)]
 

@@ -5,9 +5,11 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.ingestion.options import RunOptions
+from feedlake.layers import gold
 from feedlake.quality.rules import Rules
 from feedlake.quarantine import clusters, loading, metrics, rendering, replay, triage
 from feedlake.session import local_rows
@@ -15,7 +17,10 @@ from feedlake.sources.quarantine_files import TEXT_MEMBERS
 from feedlake.sources.snapshot import Snapshot
 from tests.building import (
     CLOCK,
+    bronze_of,
+    bronze_row,
     event,
+    files_in,
     july,
     quarantine_of,
     refusal,
@@ -174,3 +179,28 @@ def test_a_refetch_brings_all_three_stores_up_to_date(spark, warehouse):
         ("still bad", "replay"),
         ("unasked", "run-1"),
     ]
+
+
+@pytest.mark.parametrize("action", [replay.CORRECT, replay.REFETCH])
+def test_a_refresh_after_a_replay_equals_a_full_rebuild(spark, warehouse, action):
+    events = bronze_row("seen", 1, loaded=july(2)), bronze_row("hidden", 5, loaded=july(2))
+    warehouse.bronze.append(bronze_of(spark, *events))
+    warehouse.quarantine.append(quarantine_of(spark, refusal("hidden", at=july(2))))
+    gold.rebuild_gold(warehouse)
+    fixes = fixes_of(spark, action, event("hidden"))
+    if action == replay.CORRECT:
+        replay.replay_corrected(warehouse, fixes, Rules(CLOCK))
+    else:
+        replay.replay_from_source(warehouse, fixes, source_of(spark).records, RunOptions(CLOCK))
+    assert gold.refresh_gold(warehouse, july(10)) == ["2026-07-01"]
+    assert rows_of(warehouse.gold.read(), "event_count", "total_value") == [(2, 6)]
+    assert rows_of(warehouse.gold.read()) == rows_of(gold.rebuild_gold(warehouse))
+
+
+def test_reports_are_saved_as_text_and_as_json(quarantine, location):
+    rendering.save_reports(metrics.table_report(quarantine, "shop", 1), F.lit("shop"), location)
+    text, document = (
+        "".join(path.read_text() for path in files_in(location / form)) for form in ("text", "json")
+    )
+    assert text.splitlines()[:2] == ["# shop", "total_records: 2"]
+    assert json.loads(document).items() >= {"report": "shop", "total_records": 2}.items()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.storage import scratch
-from feedlake.storage.warehouse import BRONZE, QUARANTINE, Warehouse, read_feeds
+from feedlake.storage.warehouse import BRONZE, QUARANTINE, Warehouse
 from tests.building import (
     bronze_of,
     bronze_row,
@@ -102,7 +102,7 @@ def test_a_copy_changes_without_touching_its_seed(spark, location):
 def test_one_day_or_feed_is_read_without_the_other_partitions(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, bronze_row("a"), bronze_row("b", day=2)))
     warehouse.quarantine.append(quarantine_of(spark, *[refusal(n, feed=n) for n in "abcdef"]))
-    day, feed = warehouse.bronze.read([date(2026, 7, 2)]), read_feeds(warehouse.quarantine, ["c"])
+    day, feed = warehouse.bronze.read([date(2026, 7, 2)]), warehouse.quarantine.read_feeds(["c"])
     assert (values_of(day), values_of(feed)) == (["b"], ["c"])
     assert "PartitionFilters: [isnotnull(event_day" in physical_plan(day)
     assert "PartitionFilters: [isnotnull(feed_bucket" in physical_plan(feed)
