@@ -111,16 +111,16 @@ class StoredPages:
     """Serves a `PagedSource` by cursor, so that the longest feed takes about `batches` batches.
 
     The chains of cursors are resolved once. Fetching the next pages is then a lookup by position,
-    not one join per page.
+    not one join per page. No feed gets more than `max_pages_per_batch` at a time.
     """
 
     page_schema = f"{REQUESTS}, next_cursor STRING, page_no BIGINT"
 
-    def __init__(self, source: PagedSource, batches: int) -> None:
+    def __init__(self, source: PagedSource, batches: int, max_pages_per_batch: int = 10**6) -> None:
         self._records = source.records
         self._chains = stage(pages_in_fetch_order(source.pages), "chains")
         (longest,) = self._chains.agg(F.max("fetch_order")).first()
-        self._pages_per_batch = math.ceil((longest or 1) / batches)
+        self._pages_per_batch = min(math.ceil((longest or 1) / batches), max_pages_per_batch)
 
     def first_cursors(self) -> DataFrame:
         """The cursor '' for each feed that has a first page."""

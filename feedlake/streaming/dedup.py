@@ -1,16 +1,18 @@
 """Suppressing repeated deliveries with state of bounded age, in place of an ever-growing ledger."""
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.functions.times import instant
 from feedlake.schemas import LEDGER_KEY
 
 
-def _thinned(deliveries: DataFrame, key: list[str]) -> DataFrame:
+def thinned(deliveries: DataFrame, key: list[str]) -> DataFrame:
     """Keep one row per key in each Arrow batch.
 
     Streaming deduplication has no map-side step, so without this all copies of a flooding id would
@@ -26,18 +28,30 @@ def _thinned(deliveries: DataFrame, key: list[str]) -> DataFrame:
     return deliveries.mapInArrow(first_of_each_key, deliveries.schema)
 
 
-def drop_recent_repeats(deliveries: DataFrame, horizon: timedelta = timedelta(days=3)) -> DataFrame:
+def drop_recent_repeats(
+    deliveries: DataFrame, horizon: timedelta = timedelta(days=3), clock: datetime | None = None
+) -> DataFrame:
     """Let an id of a feed through once, and forget it after `horizon` by `published_at`.
 
-    So an id may pass again, but never twice within the horizon. Deliveries must not come more than
-    the horizon out of order, or they are dropped as late.
+    So an id may pass again, but never twice within the horizon. A delivery that comes half the
+    horizon out of order is dropped, and `dropped_as_late` counts it. A time beyond `clock`, by
+    default the present, counts as that time, so that it cannot make all others late.
     """
+    present = F.current_timestamp() if clock is None else instant(clock)
     # Spark's watermark starts at 1970, so a placeholder time up to then would be late at once.
-    remembered_from = F.greatest("published_at", F.timestamp_seconds(F.lit(1)))
+    remembered_from = F.least(F.greatest("published_at", F.timestamp_seconds(F.lit(1))), present)
+    # Spark keeps an id for the delay, behind a watermark that itself lags by the delay.
+    delay = horizon / 2 // timedelta(milliseconds=1)
     return (
-        _thinned(deliveries, LEDGER_KEY)
+        thinned(deliveries, LEDGER_KEY)
         .withColumn("remembered_from", remembered_from)
-        .withWatermark("remembered_from", f"{int(horizon.total_seconds())} seconds")
+        .withWatermark("remembered_from", f"{delay} milliseconds")
         .dropDuplicatesWithinWatermark(LEDGER_KEY)
         .drop("remembered_from")
     )
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many deliveries a query's recent batches dropped. Copies that came together are one."""
+    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)

@@ -45,7 +45,7 @@ class BatchIngestion:
         warehouse, entry = self._warehouse, self._journal / f"batch-{number}"
         clock = datetime.now(UTC) if self._live_clock else self._options.clock
         options = replace(self._options, run_id=f"{self._options.run_id}-{number}", clock=clock)
-        ledger = warehouse.ledger.read()
+        ledger = routing.KnownIds(warehouse.ledger.keys())
         # Fresh decisions hold no id of the ledger; those of an earlier try may be in it by now.
         unchecked = None if entry.exists() else no_rows(warehouse.spark, LEDGER.schema)
         entry.write_once(lambda: routing.decide(records, ledger, options.rules))

@@ -12,16 +12,19 @@ from feedlake.storage.locations import Location
 from feedlake.storage.scratch import stage
 from feedlake.storage.store import TableSpec
 from feedlake.storage.warehouse import Warehouse
+from feedlake.streaming.dedup import thinned
 from feedlake.streaming.runner import StreamRunner
 
+# Values are summed in two parts, which hold a billion times more than a total in gold does.
 RUNNING_TOTALS = TableSpec(
     "meta",
     "daily_running_totals",
-    "event_date DATE, event_count BIGINT, value_count BIGINT, total_value DECIMAL(38,9), "
-    "last_batch BIGINT",
+    "event_date DATE, event_count BIGINT, value_count BIGINT, wholes DECIMAL(38,0), "
+    "billionths DECIMAL(38,0), last_batch BIGINT",
     key=["event_date"],
-    optional=["total_value"],
+    optional=["wholes", "billionths"],
 )
+_BILLION = 10**9
 
 
 def stream_silver(
@@ -39,44 +42,32 @@ def stream_gold(
     return runner.for_each_batch(metrics, lambda days, _: warehouse.gold.replace(days), "complete")
 
 
-def _negated(value: Column) -> Column:
-    """Minus a decimal, by way of its text: Spark's own negation rounds to 34 digits."""
-    text = value.cast("string")
-    flipped = F.when(value < 0, F.btrim(text, F.lit("-"))).otherwise(F.concat(F.lit("-"), text))
-    return flipped.cast("decimal(38,9)")
-
-
 def _signed_changes(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """A stream of events with `sign` +1 when they begin to count and -1 when they are taken back.
+    """A stream of events with `sign` +1 when they arrive and -1 when they are taken back.
 
-    The state of an id is its event and the times of the batches that brought the event and its
-    first refusal. Spark gives each batch one time, which it keeps when the batch is retried. The
-    times must rise from batch to batch, and bronze must bring each id once.
+    An event meets its id's first refusal exactly once, in the batch that brings the later of the
+    two. So no clock and no order of batches matters. Bronze must bring each id once.
     """
     valued = where_computed(silver.with_value(bronze), F.col("has_value"))
-    arrivals = union_all(
-        valued.select("event_id", utc_day("occurred_at").alias("event_date"), "event_value"),
-        quarantine.select("event_id"),
-    ).withColumn("batch_time", F.current_timestamp())
-    is_event, batch_time = F.col("event_date").isNotNull(), F.col("batch_time")
-    state = arrivals.groupBy("event_id").agg(
-        F.max("event_date").alias("event_date"),
-        F.max("event_value").alias("event_value"),
-        F.min(F.when(is_event, batch_time)).alias("landed"),
-        F.min(F.when(~is_event, batch_time)).alias("refused"),
-        F.max(batch_time).alias("now"),
-    )
-    sign = F.when(F.expr("landed = now AND refused IS NULL"), 1).when(
-        F.expr("refused = now AND landed < now"), -1
-    )
-    return state.select("event_date", "event_value", sign.alias("sign")).dropna(subset="sign")
+    events = valued.select("event_id", utc_day("occurred_at").alias("event_date"), "event_value")
+    refused = thinned(quarantine.select("event_id"), ["event_id"]).dropDuplicates()
+    return union_all(
+        events.withColumn("sign", F.lit(1)),
+        events.join(refused, "event_id").withColumn("sign", F.lit(-1)),
+    ).drop("event_id")
 
 
 def _summed_by_day(amounts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("event_count", "value_count", "total_value")]
+    sums = [F.sum(name).alias(name) for name in RUNNING_TOTALS.columns[1:-1]]
     return amounts.groupBy("event_date").agg(*sums, F.max("last_batch").alias("last_batch"))
 
 
+def _total_value() -> Column:
+    """The sum of both parts, null while it is too large. Dividing would round, so it is spelt."""
+    billionths = F.try_add(F.try_multiply("wholes", F.lit(_BILLION)), "billionths")
+    return F.concat(billionths, F.lit("e-9")).try_cast("decimal(38,9)")
+
+
 def _apply_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> None:
     """Add a batch to the running totals, unless they have it already, and rewrite its gold days."""
     totals, sign, value = warehouse.store(RUNNING_TOTALS), F.col("sign"), F.col("event_value")
@@ -84,7 +75,8 @@ def _apply_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> Non
         "event_date",
         sign.alias("event_count"),
         F.when(value.isNull(), 0).otherwise(sign).alias("value_count"),
-        F.when(sign > 0, value).otherwise(_negated(value)).alias("total_value"),
+        (sign * F.floor(value)).alias("wholes"),
+        (sign * F.pmod(value, F.lit(1)) * _BILLION).cast("decimal(38,0)").alias("billionths"),
         F.lit(number).alias("last_batch"),
     )
     # Spark commits a batch's state while its rows are read, so a retried batch is read too.
@@ -96,7 +88,7 @@ def _apply_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> Non
     if totals.read().where(in_this_batch).isEmpty():
         totals.replace(_summed_by_day(union_all(totals.read(), deltas)))
 
-    changed = totals.read().where(in_this_batch)
+    changed = totals.read().where(in_this_batch).withColumn("total_value", _total_value())
     if changed_days := warehouse.gold.slices_of(changed):
         warehouse.gold.replace(gold.metrics_of(changed.where("event_count > 0")), changed_days)
 
@@ -112,6 +104,5 @@ def stream_gold_with_retractions(
     return runner.for_each_batch(
         _signed_changes(bronze, quarantine),
         lambda changes, number: _apply_changes(warehouse, changes, number),
-        mode="update",
         large_state=True,
     )

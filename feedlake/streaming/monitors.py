@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.times import utc_day
-from feedlake.monitoring import runs
+from feedlake.monitoring import alerts, runs
 from feedlake.monitoring.runs import OUTAGE_RUNS, RUN_ORDER
 from feedlake.operators.joins import join_lookup, union_all
 from feedlake.operators.ordering import first_row, first_rows
@@ -49,7 +49,7 @@ def count_quarantine(
     )
     table = warehouse.store(QUARANTINE_COUNTS)
     return runner.for_each_batch(
-        counts, lambda changed, _: table.upsert(stage(changed, "changed")), "update"
+        counts, lambda rows, _: table.upsert(stage(rows, "changed")), "update", large_state=True
     )
 
 
@@ -71,7 +71,7 @@ def _streak_alerts(stretched: DataFrame) -> DataFrame:
 
 
 def advance_streaks(warehouse: Warehouse, log: DataFrame) -> None:
-    """Take in more of the run log, and add the alerts that it raises to `STREAK_ALERTS`.
+    """Take in more of the run log, add its alerts to `STREAK_ALERTS`, and outages to the outbox.
 
     `OPEN_STREAKS` has each feed's last run and the empty runs up to it. That row joins the new runs
     as a stand-in for all earlier ones. Runs up to it are ignored, so input may be repeated. The
@@ -87,7 +87,9 @@ def advance_streaks(warehouse: Warehouse, log: DataFrame) -> None:
     stretched = runs.with_stretch(union_all(known, new.withColumn("is_new", F.lit(True))))
     stretched = stage(stretched, "stretches")
 
-    warehouse.store(STREAK_ALERTS).insert_absent(_streak_alerts(stretched))
+    raised = stage(_streak_alerts(stretched), "raised")
+    warehouse.store(STREAK_ALERTS).insert_absent(raised)
+    warehouse.alerts.insert_absent(alerts.outage_alerts(raised.where("alert_kind = 'outage'")))
     latest = first_row(runs.stretches(stretched), [FEED], [F.desc("stretch")]).selectExpr(
         FEED, "coalesce(recovery, last) AS run", "IF(recovery IS NULL, empty_runs, 0) AS empty_runs"
     )

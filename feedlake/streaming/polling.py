@@ -1,5 +1,7 @@
 """Polling paginated web APIs into the warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ def poll_feeds(
 
     Calling this again with the same run id resumes the sweep; a new run id begins the next one. The
     raw responses are kept in the run's folder. Returns a line per feed, with the `error` of a feed
-    that could not be read to its end.
+    that could not be read to its end. A feed stops early after `options.max_pages`, and the next
+    sweep goes on from there.
     """
+    if options.max_pages is not None:
+        api = replace(api, max_pages=options.max_pages)
     ingestion = BatchIngestion(warehouse, options)
 
     def ingest_pages(pages: DataFrame, number: int) -> None:

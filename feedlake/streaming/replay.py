@@ -4,40 +4,58 @@ This primes a new stream with history, and rehearses restarts: the job is stoppe
 delivery and resumes from its checkpoint for the next. The rows themselves are not changed.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.operators.ordering import quantile_number
+from feedlake.storage.locations import MAX_BATCH_BYTES
 from feedlake.storage.scratch import scratch
 from feedlake.streaming.runner import StreamRunner
 
+# The fewest deliveries of a replay, and the rows beyond which an ordered one takes more.
 DELIVERIES = 3
+MAX_BATCH_ROWS = 500_000_000
 _BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 class Replay:
-    """`rows` as a file stream. `delivery` numbers each row, from 0 to below `DELIVERIES`."""
+    """`rows` as a file stream. `delivery` numbers each row, from 0 to below `deliveries`.
 
-    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+    A delivery is one batch, or with `max_batch_bytes` as many as it takes, in any order.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        delivery: Column,
+        deliveries: int = DELIVERIES,
+        max_batch_bytes: int | None = None,
+    ) -> None:
         folder = scratch(rows.sparkSession, "replay")
         self._held, self._arrived = folder / "held", folder / "arrived"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._held.path)
+        self.deliveries = deliveries
         self.stored_bytes = self._held.size_in_bytes()
-        self.stream = self._arrived.stream_parquet(rows.schema)
+        self.stream = self._arrived.stream_parquet(rows.schema, max_batch_bytes)
 
     @classmethod
-    def in_any_order(cls, rows: DataFrame, *key: str) -> "Replay":
+    def in_any_order(
+        cls, rows: DataFrame, *key: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> "Replay":
         """Deal the rows out evenly by the hash of their key."""
-        return cls(rows, F.pmod(F.xxhash64(*key), F.lit(DELIVERIES)))
+        return cls(rows, F.pmod(F.xxhash64(*key), F.lit(DELIVERIES)), DELIVERIES, max_batch_bytes)
 
     @classmethod
-    def in_order_of(cls, rows: DataFrame, position: Column) -> "Replay":
+    def in_order_of(
+        cls, rows: DataFrame, position: Column, max_batch_rows: int = MAX_BATCH_ROWS
+    ) -> "Replay":
         """Cut the rows at quantiles of a number, so that equal positions arrive together."""
-        fractions = [cut / DELIVERIES for cut in range(1, DELIVERIES)]
-        (cuts,) = rows.agg(F.percentile_approx(position, fractions, 100)).first()
-        return cls(rows, sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0)))
+        deliveries = max(DELIVERIES, math.ceil(rows.count() / max_batch_rows))
+        return cls(rows, quantile_number(rows, position, deliveries), deliveries)
 
     def deliver(self, number: int) -> None:
         """Let the files of one delivery arrive."""
@@ -55,7 +73,7 @@ def run_replayed(start: Callable[[StreamRunner], StreamingQuery], *replays: Repl
     by_size = sum(replay.stored_bytes for replay in replays) // _BYTES_PER_STATE_PARTITION
     partitions = max(by_size, spark.sparkContext.defaultParallelism)
     runner = StreamRunner(scratch(spark, "progress"), state_partitions=partitions)
-    for number in range(DELIVERIES):
+    for number in range(max(replay.deliveries for replay in replays)):
         for replay in replays:
             replay.deliver(number)
         start(runner).awaitTermination()

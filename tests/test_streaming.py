@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.ingestion.options import RunOptions
+from feedlake.layers import gold, silver
 from feedlake.session import local_rows
 from feedlake.streaming import layers, monitors, queries
 from feedlake.streaming.cursors import CursorStream, StoredPages
-from feedlake.streaming.dedup import drop_recent_repeats
+from feedlake.streaming.dedup import drop_recent_repeats, dropped_as_late
 from feedlake.streaming.ingestion import BatchIngestion
 from feedlake.streaming.replay import Replay, run_replayed
 from feedlake.streaming.runner import StreamRunner, read_appended
@@ -86,6 +87,51 @@ def test_retractions_are_exact_and_survive_a_batch_that_fails_halfway(
     ]
 
 
+def test_retractions_need_no_clock_and_outlast_an_overflow_in_batches_of_any_size(
+    spark, warehouse, runner, monkeypatch
+):
+    def catch_up(hour):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(july(1, hour)))
+        streams = [store.read_stream(max_batch_bytes=1) for store in stores]
+        query = layers.stream_gold_with_retractions(*streams, warehouse, runner)
+        query.awaitTermination()
+        rebuilt = gold.daily_metrics(silver.silver_rows(*[store.read() for store in stores]))
+        assert rows_of(warehouse.gold.read()) == rows_of(rebuilt)
+        return len(query.recentProgress), values_of(rebuilt, "total_value")
+
+    stores = warehouse.bronze, warehouse.quarantine
+    warehouse.bronze.append(bronze_of(spark, bronze_row("a", "9e28"), bronze_row("b", "-0.25")))
+    warehouse.bronze.append(bronze_of(spark, bronze_row("c", "9e28")))
+    assert catch_up(hour=10) == (2, [None])
+    warehouse.quarantine.append(quarantine_of(spark, refusal("c")))
+    assert catch_up(hour=9) == (1, [Decimal(f"8{'9' * 28}.75")])
+
+
+def test_smaller_batches_keep_pages_whole_and_in_order(spark):
+    records = source_of(spark, shop=[[event("a"), event("b")]] * 10).records
+    pages, batches = Replay.in_order_of(records, F.col("page_no"), max_batch_rows=4), []
+
+    def note(batch, number):
+        batches.append(values_of(batch, "page_no"))
+
+    run_replayed(lambda runner: runner.for_each_batch(pages.stream, note), pages)
+    assert batches == [[first, first, first + 1, first + 1] for first in (1, 3, 5, 7, 9)]
+
+
+def test_an_id_is_forgotten_at_the_horizon_and_late_drops_are_counted(spark, location, runner):
+    schema = "pipeline_name STRING, event_id STRING, published_at TIMESTAMP, batch INT"
+    batches = [[("a", 1), ("x", 3)], [("a", 3), ("y", 4)], [("a", 5), ("late", 2)]]
+    rows = [("shop", name, july(day), n) for n, batch in enumerate(batches) for name, day in batch]
+    deliveries, dropped = Replay(local_rows(spark, rows, schema), F.col("batch")), []
+    firsts = drop_recent_repeats(deliveries.stream, clock=CLOCK)
+    for number in range(len(batches)):
+        deliveries.deliver(number)
+        (query := runner.append_to(firsts, location / "out", large_state=True)).awaitTermination()
+        dropped.append(dropped_as_late(query))
+    passed = rows_of(read_appended(location / "out", schema), "event_id", "batch")
+    assert (passed, dropped) == ([("a", 0), ("a", 2), ("x", 0), ("y", 1)], [0, 0, 1])
+
+
 def test_a_cursor_stream_resumes_in_a_new_process_without_gap_or_repeat(spark, location):
     source = source_of(spark, shop=[[event("a")], [], [event("b")], [event("c")], [event("d")]])
     pages, handled = StoredPages(source, batches=3), []
@@ -146,3 +192,4 @@ def test_streaks_carry_over_batches_and_repeats_raise_nothing(spark, warehouse):
         ("run-4", "outage", 3),
         ("run-6", "recovered", 4),
     ]
+    assert rows_of(warehouse.alerts.read(), "event_type", "alert_ref") == [("outage", "run-4")]

@@ -60,3 +60,12 @@ def test_sweeps_stop_at_loops_and_resume_at_the_page_that_failed(spark, warehous
     serve("shop", "p 2", ["b", "c"], None)
     assert sweep("second") == [("loop", 2, 0, "1", True), ("shop", 1, 1, "p 2", True)]
     assert values_of(warehouse.bronze.read()) == ["a", "b", "c", "x", "y"]
+
+
+def test_a_sweep_stops_at_the_page_cap_and_saves_where_to_go_on(spark, warehouse):
+    def endless(feed, cursor):
+        return json.dumps({"records": [], "next_cursor": cursor + "+"})
+
+    feeds, api = local_rows(spark, [("shop",)], "pipeline_name STRING"), WebPages(endless, 2)
+    report = poll_feeds(warehouse, feeds, api, RunOptions(CLOCK, max_pages=3))
+    assert rows_of(report, "pages_read", "saved_cursor") == [(3, "+++")]
