@@ -58,7 +58,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of documents from (doc_id, text) or (doc_id, text, source)."""
-    full = [(i, text, None, [*rest, "web"][0], text and len(text) or None) for i, text, *rest in rows]
+    full = [(i, text, None, [*rest, "web"][0], len(text or "")) for i, text, *rest in rows]
     schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
     return with_clashing_columns(local_rows(spark, full, schema))
 

@@ -7,6 +7,6 @@ from feedlake.session import local_rows
 
 
 def test_running_sums(spark):
-    lists = local_rows(spark, [([*range(1, size + 1)],) for size in range(40)], "numbers ARRAY<INT>")
+    lists = local_rows(spark, [([*range(1, end)],) for end in range(1, 41)], "numbers ARRAY<INT>")
     for numbers, sums in lists.select("numbers", running_sum(F.col("numbers"))).collect():
         assert sums == list(accumulate(numbers))

@@ -48,7 +48,8 @@ def test_each_source_gives_exactly_its_target(spark, at_scale):
         assert 0 <= row.taken <= 2 * row.size
     for source, taken in summed((row.source, row.taken) for row in plan).items():
         assert abs(taken - expected[source]) <= 0.5
-    assert max(Counter(row.source for row in plan if row.size and row.taken % row.size).values()) == 1
+    cut_documents = Counter(row.source for row in plan if row.size and row.taken % row.size)
+    assert max(cut_documents.values()) == 1
 
 
 def test_the_mix_holds_the_planned_words_however_the_input_is_partitioned(spark):
@@ -56,8 +57,8 @@ def test_the_mix_holds_the_planned_words_however_the_input_is_partitioned(spark)
     plan, mix = plan_mix(table, RECIPE).collect(), mix_sources(table.coalesce(1), RECIPE).collect()
     mixed = summed((row.doc_id, len(words_of(row.text))) for row in mix)
     assert mixed == summed((row.doc_id, row.taken) for row in plan)
-    texts = dict(row[:2] for row in ROWS)
-    assert all(texts[row.doc_id].startswith(row.text) for row in mix if 0 < (row.doc_id or 0) < 9000)
+    texts = dict(row[:2] for row in ROWS[: len(SOURCES)])
+    assert all(texts[row.doc_id].startswith(row.text) for row in mix if row.doc_id in texts)
     assert all(row.n_chars == len(row.text) for row in mix)
     assert_columns_survive(mix)
 

@@ -38,7 +38,7 @@ def test_the_tree_fills_windows_as_a_search_through_all_of_them_does(window):
 
 def test_ids_equal_those_of_the_tokenizer_file(spark, ids_of):
     points = [*range(0x800), *range(0x800, 0xD800, 7), *range(0xE000, sys.maxunicode, 97)]
-    texts = ["".join(f"a{c}'s {c}1 {c}{c}! " for c in some) for some in batched(map(chr, points), 8)]
+    texts = [*map("".join, batched((f"a{c}'s {c}1 {c}{c}! " for c in map(chr, points)), 8))]
     texts += ["", "it's  we'LL\n\n x \n", "a <|endoftext|> b", " " * 2_000_000 + "x"]
     texts += [prose(1, 30_000).replace("a", " \xa0 ").replace("b", "\n")]
     found = TextEncoder(spark, default_tokenizer()).encode(pa.array(texts), 1)
@@ -55,7 +55,8 @@ def test_other_kinds_of_tokenizer_are_used_as_they_are(spark):
 
 def test_every_id_lies_in_exactly_one_piece(spark, ids_of):
     rows = [*[(n, prose(n, n * 37 % 400)) for n in range(600)], *ODD_DOCUMENTS]
-    sequences = pack_documents(documents(spark, rows), default_tokenizer(), 500, shard_tokens=30_000)
+    table = documents(spark, rows)
+    sequences = pack_documents(table, default_tokenizer(), 500, shard_tokens=30_000)
     packed, pieces = sequences.collect(), Counter()
     for row in packed:
         ids, end = np.frombuffer(row.token_ids, "<u4").tolist(), 0

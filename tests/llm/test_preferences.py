@@ -11,8 +11,8 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 def formatted(spark, pairs):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
-    table = with_clashing_columns(local_rows(spark, rows, f"id INT, chosen {SIDE}, rejected {SIDE}"))
-    return format_preferences(table, "id").sort("id").collect()
+    table = local_rows(spark, rows, f"id INT, chosen {SIDE}, rejected {SIDE}")
+    return format_preferences(with_clashing_columns(table), "id").sort("id").collect()
 
 
 def gathered(spark, rows, **options):

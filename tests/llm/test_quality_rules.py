@@ -81,12 +81,8 @@ def test_the_prior_matches_the_moments_of_the_hosts(spark):
 
 
 def test_hosts_of_urls(spark):
-    urls = local_rows(spark, [("https://WWW.Example.org:80/a",), ("no url",), (None,)], "url STRING")
-    assert [host for (host,) in urls.select(host_of(F.col("url"))).collect()] == [
-        "example.org",
-        None,
-        None,
-    ]
+    urls = local_rows(spark, zip(["https://WWW.Example.org:80/a", "no url", None]), "url STRING")
+    assert urls.select(host_of(F.col("url"))).collect() == [("example.org",), (None,), (None,)]
 
 
 def test_an_empty_table(spark):

@@ -16,7 +16,8 @@ from tests.llm.corpus import prose, with_clashing_columns
 # A record that is made up for the test, as are the damaged forms of it below.
 RECORD = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:a>\r\n"
-    b"warc-date: 2026-01-01T00:00:00Z\r\nNote: one\r\n  two\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    b"warc-date: 2026-01-01T00:00:00Z\r\nNote: one\r\n  two\r\n"
+    b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 )
 
 
@@ -28,7 +29,8 @@ def written(spark, folder, rows, **options):
 
 
 def skippable(last_digit, content):
-    return bytes([0x50 + last_digit, 0x2A, 0x4D, 0x18]) + len(content).to_bytes(4, "little") + content
+    magic = bytes([0x50 + last_digit, 0x2A, 0x4D, 0x18])
+    return magic + len(content).to_bytes(4, "little") + content
 
 
 def test_pages_come_back_byte_for_byte(spark, either_scale, tmp_path):
@@ -62,7 +64,8 @@ def test_an_archive_is_a_standard_stream_behind_its_dictionary(spark, tmp_path):
         data = path.read_bytes()
         assert data[:4] == b"\x5d\x2a\x4d\x18"
         packed = data[8 : 8 + int.from_bytes(data[4:8], "little")]
-        reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(packed)))
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(packed))
+        reader = zstandard.ZstdDecompressor(dictionary)
         content = reader.stream_reader(io.BytesIO(data), read_across_frames=True).read()
         records += content.count(b"WARC/1.1\r\n")
     assert records == 300
@@ -87,7 +90,8 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
         (tmp_path / f"{name}.warc.zst").write_bytes(data)
     rows = read_archives(spark, str(tmp_path), max_record_bytes=10**6).sort("offset").collect()
     assert all((row.error is None) == (row.payload == b"hello") for row in rows)
-    assert {n: [not row.error for row in rows if f"/{n}.warc" in row.archive] for n in archives} == {
+    sound = {n: [not row.error for row in rows if f"/{n}.warc" in row.archive] for n in archives}
+    assert sound == {
         "sound": [True, True],
         "bare": [True],
         "flipped": [False, True],
@@ -109,8 +113,8 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
         (b"Length: 5", b"Length: 4", "content-length"),
         (b"Length: 5", b"Length: +5", "content-length"),
         (b"hello\r\n\r\n", b"hello", "content-length"),
-        (b"Content-", b"WARC-Block-Digest: sha1:" + b"A" * 32 + b"\r\nContent-", "block-digest"),
-        (b"Content-", b"WARC-Payload-Digest: sha1:" + b"a" * 40 + b"\r\nContent-", "payload-digest"),
+        (b"Note", b"WARC-Block-Digest: sha1:" + b"A" * 32 + b"\r\nNote", "block-digest"),
+        (b"Note", b"WARC-Payload-Digest: sha1:" + b"a" * 40 + b"\r\nNote", "payload-digest"),
     ],
 )
 def test_headers_and_lengths_are_validated(old, new, complaint):
