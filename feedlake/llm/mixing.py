@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedlake.llm.documents import NOT_SPACE, SPACE, boxed, null_safe, text_or_empty, unboxed, words
 from feedlake.operators.joins import join_lookup, union_all
 from feedlake.operators.ordering import preceding_sum, sorted_and_numbered
-from feedlake.session import local_rows
 from feedlake.storage.scratch import stage
 
 # Adds column `weight` to a table that has one row per `source`.
@@ -37,9 +36,10 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
     """Weigh the sources by name. Those of weight 0 are left out of the mix."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        table = local_rows(sources.sparkSession, weights.items(), "name STRING, weight DOUBLE")
-        named = sources.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")), "left")
-        return named.fillna({"weight": float(default)})
+        names = F.transform(F.lit([*weights]).cast("array<string>"), null_safe)
+        table = F.map_from_arrays(names, F.lit([*map(float, weights.values())]))
+        weight = F.try_element_at(table, null_safe(F.col("source")))
+        return sources.withColumn("weight", F.coalesce(weight, F.lit(float(default))))
 
     return weigh
 

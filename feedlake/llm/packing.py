@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.documents import text_or_empty
@@ -153,3 +153,14 @@ def pack_documents(
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     texts = texts.sortWithinPartitions("doc_id", "text")
     return map_partitions(texts.withColumn("partition", F.spark_partition_id()), pack, SEQUENCES)
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its `sequence_id` and its own `token_ids`."""
+    width = ID_TYPE.itemsize
+
+    def with_ids(piece: Column) -> Column:
+        ids = F.substring("token_ids", width * piece["offset"] + 1, width * piece["length"])
+        return piece.withField("token_ids", ids)
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))

@@ -9,11 +9,10 @@ from feedlake.llm.exact_duplicates import exact_duplicates
 from feedlake.llm.line_chunks import repeated_chunks
 from feedlake.llm.mixing import Recipe, cyclic_weights, plan_mix
 from feedlake.llm.near_duplicates import near_duplicates
-from feedlake.llm.packing import pack_documents
+from feedlake.llm.packing import pack_documents, pieces_of
 from feedlake.llm.quality_classifier import score_quality
 from feedlake.llm.quality_rules import judge_documents
 from feedlake.llm.secret_scan import ENTROPY, scan_secrets
-from feedlake.llm.tokens import ID_TYPE
 from feedlake.llm.warc_reader import read_archives
 from feedlake.llm.warc_writer import page_id_of, write_archives
 from feedlake.operators.joins import estimated_bytes
@@ -43,23 +42,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of its ids."""
-    width = ID_TYPE.itemsize
-
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("token_ids", width * piece["offset"] + 1, width * piece["length"])
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     documents = Snapshot(spark, folder).table("documents")
-    return piece_manifest(pack_documents(documents, default_tokenizer()))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces_of(pack_documents(documents, default_tokenizer())).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

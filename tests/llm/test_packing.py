@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from feedlake.llm.packing import best_fit_decreasing, pack_documents
-from feedlake.llm.queries import default_tokenizer, piece_manifest
+from feedlake.llm.packing import best_fit_decreasing, pack_documents, pieces_of
+from feedlake.llm.queries import default_tokenizer
 from feedlake.llm.tokens import TextEncoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
@@ -73,7 +73,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, ids_of):
     assert len({row.sequence_id for row in packed}) == len(packed)
     assert sum(row.n_tokens for row in packed) > 0.97 * 500 * len(packed)
 
-    listed = piece_manifest(sequences).select("doc_id", "start", "ids_crc32").collect()
+    listed = pieces_of(sequences).select("doc_id", "start", F.crc32("token_ids")).collect()
     checksums = [(i, at, zlib.crc32(np.array(ids[at : at + 500], "<u4"))) for i, at, ids in cuts]
     assert Counter(listed) == Counter(checksums)
 

@@ -1,6 +1,8 @@
 """The ready-made queries and the pipeline, on the sample tables and on planted cases."""
 
 from collections import Counter
+from hashlib import sha256
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,19 @@ def test_a_query_has_a_row_for_each_document(spark, test_data, query, columns):
     assert sorted(found["doc_id"].to_pylist()) == sorted(given["doc_id"].to_pylist())
 
 
+def test_the_digest_columns_by_hand(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = "token = '3f9a1c7e5b2d8046fa3c9e71' q8Zr3LmX0vTk9BwYc2NfH7sJd4GpA6eU"
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    known = "assign:9:33,hex:9:33"
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"{known},entropy:35:67"),
+        (2, 0, 0, 0, sha256().hexdigest(), ""),
+    ]
+    piece = queries.packed_pieces(spark, str(tmp_path)).where("doc_id = 2").first()
+    assert piece[:5] == (2, 0, 1, crc32(bytes([1, 0, 0, 0])), 1)
+
+
 def test_held_out_accuracy(spark, test_data):
     scores = queries.quality_scores(spark, str(test_data / "sf0.01")).where("held_out")
     labels = spark.read.parquet(str(test_data / "sf0.01" / "labels.parquet"))
