@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared checkpoint folder and read again, so a lost executor never repeats an earlier stage.
+
+All stages work on whole texts, however long, and give no rows for an empty table. A null doc_id or
+source is a value like any other. Extra columns of any name pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.llm.line_chunks import remove_repeated_chunks
 from feedlake.llm.mixing import mix_sources
 from feedlake.llm.near_duplicates import drop_near_duplicates
-from feedlake.llm.packing import pack_documents
+from feedlake.llm.packing import pack_documents, pieces_of
 from feedlake.llm.quality_rules import drop_rejected
-from feedlake.llm.queries import TRAINING_MIX, default_tokenizer, piece_manifest, spread_over_cores
+from feedlake.llm.queries import TRAINING_MIX, default_tokenizer, spread_over_cores
 from feedlake.sources.snapshot import Snapshot
 from feedlake.storage.scratch import scratch, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, or whose source mostly does."""
+    """Drop the documents that fail a rule, or whose source mostly does.
+
+    Null and empty texts go, a value exactly at a limit passes, and repeated rows fare alike.
+    """
     return drop_rejected(spread_over_cores(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the chunks of lines that an earlier document has too."""
+    """Remove the chunks of lines that an earlier document, by doc_id, has too.
+
+    Every row stays, even if no text is left. Repeated rows are not copies of each other.
+    """
     return remove_repeated_chunks(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the smallest doc_id.
+
+    Repeated rows leave one. Null and wordless texts are like no other, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source until it has its share of the words."""
+    """Repeat or thin out each source until it has its share of the words.
+
+    A text that is taken twice gives two rows, and one without words none. Repeated rows each count.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 2048 tokens, and list their pieces."""
-    return piece_manifest(pack_documents(docs, default_tokenizer()))
+    """Pack the mix into sequences of 2048 tokens: one row per piece, with its place and its ids.
+
+    Each row is packed, repeated or not. A null or empty text is the end id alone.
+    """
+    return pieces_of(pack_documents(docs, default_tokenizer()))
 
 
 STAGES = [
