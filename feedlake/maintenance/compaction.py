@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_lookup
 from feedlake.schemas import FEED
 from feedlake.session import shuffle_partitions
 from feedlake.storage.buckets import Buckets
@@ -36,8 +37,8 @@ def compact_bronze(bronze: Store, target_bytes: int = TARGET_BYTES) -> list[str]
             return sorted(compacted)
         rows = bronze.read(wanted).withColumn("event_date", F.expr(bronze.spec.slicing.derived_by))
         tasks = max(sum(wanted.values()), shuffle_partitions(bronze.spark))
-        file_of_row = F.pmod(F.xxhash64("event_id"), "files")
-        merged = rows.join(shares, "event_date").repartition(tasks, "event_date", file_of_row)
+        rows = join_lookup(rows, shares, ["event_date"], spread_by=["event_id"])
+        merged = rows.repartition(tasks, "event_date", F.pmod(F.hash("event_id"), "files"))
         bronze.replace(merged, wanted, rebalance=False)
         compacted |= wanted.keys()
 

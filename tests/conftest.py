@@ -4,11 +4,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedlake.session import build_session, scoped_settings
 from feedlake.storage.locations import Location
 from feedlake.storage.warehouse import Warehouse
 from tests.awkward_snapshot import write_awkward_snapshot
+from tests.building import physical_plan
 
 # Makes tiny tables take the paths that huge ones do: nothing is broadcast, and rows stay spread
 # over several partitions. The zone has daylight saving and is far from UTC.
@@ -62,3 +64,16 @@ def location(spark, tmp_path) -> Location:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of each Parquet write, as the test goes on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return plans

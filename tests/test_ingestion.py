@@ -5,7 +5,6 @@ import random
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from feedlake.ingestion import routing, writes
 from feedlake.ingestion.backends import TableBackend, open_backend
@@ -167,7 +166,7 @@ def test_a_long_backlog_is_picked_out_without_shuffling_its_records(spark):
 
 @pytest.mark.parametrize(("broadcast_limit", "filter_keys"), [("20k", 10**6), ("-1", 60)])
 def test_one_new_page_shuffles_none_of_the_stored_ids(
-    spark, warehouse, monkeypatch, broadcast_limit, filter_keys
+    spark, warehouse, monkeypatch, written_plans, broadcast_limit, filter_keys
 ):
     ids = spark.range(50_000).selectExpr(
         *(f"'shop' {FEED}", "id DIV 100 page_no", "id pos", "md5(string(id)) event_id"),
@@ -182,19 +181,12 @@ def test_one_new_page_shuffles_none_of_the_stored_ids(
     warehouse.ledger.append(history)
     writes.save_cursors(warehouse, spark.sql(f"SELECT 'shop' {FEED}, '499' saved_cursor"), CLOCK)
 
-    plans, write = [], DataFrameWriter.parquet
-
-    def noting_the_plan(writer, *arguments):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
     monkeypatch.setattr(joins, "MAX_FILTER_KEYS", filter_keys)
     limits = {"autoBroadcastJoinThreshold": broadcast_limit, "maxMetadataStringLength": "999"}
     with scoped_settings(spark, {f"spark.sql.{name}": limits[name] for name in limits}):
         assert summary_of(run(source, warehouse)) == [(2, 90, 10, 0, "")]
     for store in (warehouse.bronze, warehouse.ledger):
-        scans = [steps for plan in plans for steps in steps_above(plan, store.data.path)]
+        scans = [steps for plan in written_plans for steps in steps_above(plan, store.data.path)]
         assert scans and not any("Exchange" in step for steps in scans for step in steps)
         assert store.read().count() == store.read().select("event_id").distinct().count() == 50_000
 
