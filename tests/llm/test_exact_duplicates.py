@@ -32,6 +32,16 @@ def test_groups_equal_brute_force_whatever_the_digest(spark, at_scale, digest):
     assert Counter(row[:4] for row in found) == Counter(expected)
 
 
+def test_texts_are_combined_on_full_content_before_each_shuffle(spark, written_plans):
+    exact_duplicates(documents(spark, ROWS))
+    plan = re.sub(r"#\d+", "", written_plans[-1])
+    assert re.findall(r"(\w+)\((?:keys=\[)?(digest.*?content)", plan) == [
+        (step, keys)
+        for keys in ("digest, content", "digest, salt, content")
+        for step in ("HashAggregate", "hashpartitioning", "HashAggregate")
+    ]
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_exact_duplicates(documents(spark, ROWS)).collect()
     assert Counter(row.doc_id for row in kept) == Counter(first for first, _ in groups())

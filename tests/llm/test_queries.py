@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the sample tables and on planted cases."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedlake.llm import queries
+from feedlake.storage.scratch import stage
 from tests.comparing import assert_matches_definition
 from tests.llm.corpus import ODD_DOCUMENTS, assert_columns_survive, documents, paragraphs, prose
 
@@ -29,8 +31,11 @@ def test_a_query_equals_its_definition(spark, test_data, query):
         (queries.deduplicated_lines, "text n_removed_lines removed_lines"),
     ],
 )
-def test_a_query_has_a_row_for_each_document(spark, test_data, query, columns):
-    found = query(spark, str(test_data / "sf0.001")).toArrow()
+def test_a_query_has_a_row_for_each_document(spark, test_data, written_plans, query, columns):
+    found = stage(query(spark, str(test_data / "sf0.001")), "result").toArrow()
+    plans = "".join(written_plans)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|Pandas", plans)
+    assert ("InArrow" in plans) == (query is queries.near_duplicate_groups)
     given = spark.read.parquet(str(test_data / "sf0.001" / "documents.parquet")).toArrow()
     assert " ".join(found.column_names).startswith(f"doc_id {columns}")
     assert sorted(found["doc_id"].to_pylist()) == sorted(given["doc_id"].to_pylist())
