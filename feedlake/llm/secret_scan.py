@@ -20,7 +20,7 @@ from feedlake.llm.documents import text_or_empty
 
 @dataclass(frozen=True)
 class KnownForm:
-    """A secret is `group` of a match of `pattern`, which must end the match, if long enough."""
+    """A match of `pattern` is a finding if its `group`, the secret, has `min_length`."""
 
     kind: str
     pattern: str
@@ -111,12 +111,13 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 def _spans(
     text: Column, form: KnownForm, rank: int, accepts: Callable[[Column], Column] | None = None
 ) -> Column:
-    """The secrets of one form. Their places are the summed lengths of the matches and the gaps."""
+    """The findings of one form. Their places are the summed lengths of the matches and the gaps."""
 
-    def span(end: Column, secret: Column) -> Column:
+    def span(found: Column) -> Column:
+        end, secret = found["end"], found["secret"]
         is_secret = F.length(secret) >= form.min_length
         place = F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(found["match"])).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(form.kind).alias("kind"),
@@ -127,8 +128,9 @@ def _spans(
         matches = F.regexp_extract_all(text, F.lit(form.pattern), 0) if form.group else secrets
         gaps = F.slice(F.split(text, form.pattern), 1, F.size(secrets))
         ends = running_sum(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        found = F.array_compact(F.zip_with(ends, secrets, span))
-        return F.when(F.size(secrets) > 0, found).otherwise(F.array())
+        found_type = "array<struct<end: int, match: string, secret: string>>"
+        spans = F.transform(F.arrays_zip(ends, matches, secrets).cast(found_type), span)
+        return F.when(F.size(secrets) > 0, F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(form.pattern), form.group), located)
 
@@ -165,9 +167,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row: `doc_id`, and `spans` of `kind`, `start` and `end`.
 
-    Places count code points from 0, and the end is exclusive. The span of an assignment is its
-    value. Spans are ordered by start, and ties as in `KNOWN_FORMS`, with kind 'entropy' last. The
-    patterns of `allow_list` suppress random runs, but never a known form.
+    Places count code points from 0, and the end is exclusive. An assignment's span runs from its
+    name through its value. Spans are ordered by start, and ties as in `KNOWN_FORMS`, with kind
+    'entropy' last. The patterns of `allow_list` suppress random runs, but never a known form.
 
     Null and empty texts have no spans, and long ones are scanned whole. Each row is scanned by
     itself, repeated or not, and a null doc_id is passed on. Other columns are ignored, and an

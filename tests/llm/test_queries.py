@@ -45,7 +45,7 @@ def test_the_digest_columns_by_hand(spark, tmp_path):
     # The credentials are made up for the test.
     text = "token = '3f9a1c7e5b2d8046fa3c9e71' q8Zr3LmX0vTk9BwYc2NfH7sJd4GpA6eU"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:9:33,hex:9:33"
+    known = "assign:0:33,hex:9:33"
     assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"{known},entropy:35:67"),
         (2, 0, 0, 0, sha256().hexdigest(), ""),

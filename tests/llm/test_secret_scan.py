@@ -30,7 +30,7 @@ FORMS = [
 
 def known_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -80,7 +80,7 @@ def test_random_runs_of_each_class_are_added_once(spark):
         [("entropy", 0, 20)],
         [("entropy", 0, 632)],
         [("hex", 0, 24)],
-        [("assign", 6, 38)],
+        [("assign", 0, 38)],
     ]
 
 
