@@ -14,6 +14,7 @@ A table must have one writer at a time.
 import json
 import secrets
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -115,9 +116,15 @@ class Pointer:
         """SQL for the version that holds a row's slice."""
         if not self.slices:
             return f"'{self.version}'"
-        pairs = ", ".join(f"'{value}', '{version}'" for value, version in self.slices.items())
-        rewritten = f"try_element_at(map({pairs}), CAST({slicing.column} AS STRING))"
-        return f"coalesce({rewritten}, '{self.version}')"
+        # One set lookup per version, however many slices each holds.
+        held = defaultdict(list)
+        for value, version in self.slices.items():
+            held[version].append(f"'{value}'")
+        cases = [
+            f"WHEN string({slicing.column}) IN ({', '.join(values)}) THEN '{version}'"
+            for version, values in held.items()
+        ]
+        return f"CASE {' '.join(cases)} ELSE '{self.version}' END"
 
 
 class Store:
