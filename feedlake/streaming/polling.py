@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake import schemas
 from feedlake.functions.text import or_empty
 from feedlake.ingestion import routing, writes
 from feedlake.ingestion.options import RunOptions
 from feedlake.operators.joins import side_by_side
 from feedlake.operators.ordering import first_row
-from feedlake.schemas import FEED, PAGE_KEY
+from feedlake.schemas import FEED, PAGE_KEY, RECORD_KEY
 from feedlake.sources.page_dumps import parse_bodies
 from feedlake.sources.web_api import WebPages
 from feedlake.storage.scratch import stage
@@ -20,6 +19,13 @@ from feedlake.streaming.cursors import CursorStream
 from feedlake.streaming.ingestion import BatchIngestion
 
 
+def _records_on(pages: DataFrame) -> DataFrame:
+    """A body that Spark cannot parse becomes one record without a time, which quarantine keeps."""
+    parsed = parse_bodies(pages.where("error IS NULL").select(*PAGE_KEY, "body"))
+    event_id = "IF(corrupt, 'unreadable-page-' || sha2(body, 256), event_id) AS event_id"
+    return parsed.selectExpr(*RECORD_KEY, event_id, "occurred_at", "nvl(body, payload) AS payload")
+
+
 def _cursors_after(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Where each feed resumes. A page that failed, or an end page with records, is read again."""
     filled = records.select(*PAGE_KEY, F.lit(True).alias("has_records")).distinct()
@@ -45,8 +51,7 @@ def poll_feeds(
 
     def ingest_pages(pages: DataFrame, number: int) -> None:
         pages = pages.withColumn("page_no", F.col("fetch_order"))
-        parsed = parse_bodies(pages.where("error IS NULL").select(*PAGE_KEY, "body"))
-        records = stage(parsed.select(*schemas.column_names(schemas.FEED_RECORDS)), "records")
+        records = stage(_records_on(pages), "records")
         ingestion(records, number)
         writes.save_cursors(warehouse, _cursors_after(pages, records), options.clock)
 

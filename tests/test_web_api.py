@@ -69,3 +69,10 @@ def test_a_sweep_stops_at_the_page_cap_and_saves_where_to_go_on(spark, warehouse
     feeds, api = local_rows(spark, [("shop",)], "pipeline_name STRING"), WebPages(endless, 2)
     report = poll_feeds(warehouse, feeds, api, RunOptions(CLOCK, max_pages=3))
     assert rows_of(report, "pages_read", "saved_cursor") == [(3, "+++")]
+
+
+def test_a_page_beyond_the_parsers_limits_goes_to_quarantine_whole(spark, warehouse):
+    body = json.dumps({"records": [{"event_id": "a", "payload": {"k" * 60_000: 1}}]})
+    feeds = local_rows(spark, [("shop",)], "pipeline_name STRING")
+    poll_feeds(warehouse, feeds, WebPages(lambda feed, cursor: body), RunOptions(CLOCK))
+    assert values_of(warehouse.quarantine.read(), "payload") == [body]
