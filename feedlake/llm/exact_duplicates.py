@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.content_groups import join_groups
 from feedlake.llm.documents import SPACE, document_key, kept_once, text_or_empty
-from feedlake.operators.joins import join_lookup
 from feedlake.operators.sparse_joins import likely_matches
 from feedlake.storage.scratch import stage
 
@@ -41,18 +41,6 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(rows: DataFrame, digests: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each row beside its winner: found by digest, or by content where contents share a digest."""
-    columns = ["key", "digest", "keep_id", "group_size"]
-    ambiguous = winners.groupBy("digest").count().where("count > 1")
-    if ambiguous.isEmpty():
-        return join_lookup(digests, winners.drop("content"), ["digest"], ["key"], "left")
-    clear = [table.join(ambiguous, "digest", "left_anti") for table in (digests, winners)]
-    rivals = winners.join(ambiguous, "digest", "left_semi")
-    by_content = join_lookup(rows, rivals, ["digest", "content"], ["key"])
-    return _memberships(rows, *clear).select(*columns).union(by_content.select(*columns))
-
-
 def exact_duplicates(documents: DataFrame, digest: Digest = sha256) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `digest` and `key`.
 
@@ -71,7 +59,7 @@ def exact_duplicates(documents: DataFrame, digest: Digest = sha256) -> DataFrame
 
     doc_id = F.col("key.doc_id")
     keep_id = F.coalesce("keep_id", doc_id)
-    return _memberships(rows, digests, winners).select(
+    return join_groups(rows, digests, winners, ["key"]).select(
         doc_id,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

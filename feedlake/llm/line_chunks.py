@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import count_to, let
+from feedlake.llm.content_groups import join_groups
 from feedlake.llm.documents import NOT_SPACE, SPACE, boxed, document_key, text_or_empty, unboxed
-from feedlake.operators.joins import join_lookup
 from feedlake.operators.sparse_joins import join_sparse, likely_matches
 from feedlake.storage.scratch import stage
 
@@ -59,54 +59,51 @@ def chunk_spans(lines: Column) -> Column:
     return let(F.array_append(let(rolling, _local_minima), F.size(lines)), spans)
 
 
-def _with_contents(lines: Column, spans: Column) -> Column:
-    def content(span: Column) -> Column:
-        return F.array_join(F.slice(lines, span["first"], span["last"] - span["first"] + 1), "\n")
+def _units(documents: DataFrame, min_bytes: int, with_single_lines: bool) -> DataFrame:
+    """One row for each chunk of several lines, and if wanted each line, that has `min_bytes`."""
 
-    return F.transform(spans, lambda span: span.withField("content", content(span)))
+    def of_lines(lines: Column) -> Column:
+        def with_content(span: Column) -> Column:
+            own = F.slice(lines, span["first"], span["last"] - span["first"] + 1)
+            return span.withField("content", F.array_join(own, "\n"))
 
-
-def _fingerprints(texts: DataFrame, min_bytes: int, passage_words: int | None) -> DataFrame:
-    """One narrow row for each chunk, and each long line, that is worth removing."""
-
-    def units(lines: Column) -> Column:
         chunks = F.filter(chunk_spans(lines), lambda span: span["last"] > span["first"])
         singles = F.transform(count_to(F.size(lines)), lambda line: _span(line, line))
-        return _with_contents(lines, chunks if passage_words is None else F.concat(chunks, singles))
+        return F.transform(F.concat(chunks, singles) if with_single_lines else chunks, with_content)
 
-    content = F.col("content")
-    is_passage = content.rlike(rf"\A(?:{SPACE}*+{NOT_SPACE}++){{{(passage_words or 0) + 1}}}+")
-    is_substantial = F.when(F.col("first") == F.col("last"), is_passage).otherwise(
-        content.rlike(_TWO_LINES_WITH_WORDS)
-    )
     return (
-        texts.select("key", F.inline(let(F.split("text", "\n"), units)))
-        .where((F.octet_length(content) >= min_bytes) & is_substantial)
-        .select("key", "first", "last", _fingerprint(content).alias("hash"))
+        documents.select(document_key(), text_or_empty().alias("text"))
+        .select("key", F.inline(let(F.split("text", "\n"), of_lines)))
+        .where(F.octet_length("content") >= min_bytes)
+        .withColumn("digest", _fingerprint(F.col("content")))
     )
 
 
-def _suspects(texts: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """The chunks whose hash occurs more than once, with their content."""
-    repeated = stage(fingerprints.groupBy("hash").count().where("count > 1"), "repeated")
-    likely = likely_matches(fingerprints, repeated, "hash")
-    spans = F.collect_set(F.struct("first", "last", "hash")).alias("spans")
-    wanted = join_lookup(likely, repeated, ["hash"], ["key", "first"]).groupBy("key").agg(spans)
-    wanted = stage(wanted, "wanted")
-    chunks = let(F.split("text", "\n"), lambda lines: _with_contents(lines, F.col("spans")))
-    return likely_matches(texts, wanted, "key").join(wanted, "key").select("key", F.inline(chunks))
+def _is_worth_removing(content: Column, passage_words: int | None) -> Column:
+    is_passage = F.lit(False)
+    if passage_words is not None:
+        is_passage = content.rlike(rf"\A(?:{SPACE}*+{NOT_SPACE}++){{{passage_words + 1}}}+")
+    is_chunk = content.contains("\n")
+    return F.when(is_chunk, content.rlike(_TWO_LINES_WITH_WORDS)).otherwise(is_passage)
 
 
-def _later_copies(suspects: DataFrame) -> DataFrame:
-    """For each document, the lines of its chunks that equal an earlier chunk byte for byte."""
+def _later_copies(units: DataFrame, passage_words: int | None) -> DataFrame:
+    """For each document, the lines of its units that equal an earlier unit byte for byte."""
+    digests = stage(units.drop("content"), "digests")
+    repeated = stage(digests.groupBy("digest").count().where("count > 1"), "repeated")
+    suspects = stage(likely_matches(digests, repeated, "digest"), "suspects")
+
     place = F.struct("key", "first")
-    originals = suspects.groupBy("hash", "content").agg(F.min(place).alias("original"))
-    originals = stage(originals.withColumnRenamed("content", "original_content"), "originals")
-    is_copy = (F.col("content") == F.col("original_content")) & (place != F.col("original"))
+    groups = (
+        likely_matches(units, repeated, "digest")
+        .groupBy("digest", "content")
+        .agg(F.min(place).alias("original"))
+        .withColumn("counts", _is_worth_removing(F.col("content"), passage_words))
+    )
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return (
-        join_lookup(suspects, originals, ["hash"], ["key", "first"])
-        .where(is_copy)
+        join_groups(units, suspects, stage(groups, "groups"), ["key", "first"])
+        .where(F.col("counts") & (place != F.col("original")))
         .groupBy("key")
         .agg(F.sort_array(lines).alias("removed_lines"))
     )
@@ -114,9 +111,8 @@ def _later_copies(suspects: DataFrame) -> DataFrame:
 
 def _edits(documents: DataFrame, min_bytes: int, passage_words: int | None) -> DataFrame:
     """The boxed documents, with `removed_lines` and `new_text` for those that change."""
-    texts = documents.select(document_key(), text_or_empty().alias("text"))
-    fingerprints = stage(_fingerprints(texts, min_bytes, passage_words), "fingerprints")
-    removals = stage(_later_copies(stage(_suspects(texts, fingerprints), "suspects")), "removals")
+    units = _units(documents, min_bytes, with_single_lines=passage_words is not None)
+    removals = stage(_later_copies(units, passage_words), "removals")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(count_to(F.size(lines)), "removed_lines")
