@@ -1,6 +1,6 @@
 """Connected components of a graph that fits no single machine.
 
-Each round gathers the links of a node in one task, which replaces all links that it holds by stars
+Each pass gathers the links of a node in one task, which replaces all links that it holds by stars
 around their smallest nodes. Every link then jumps to its parent's parent. Links are dealt out by
 their larger end, so the centre of a huge star is never gathered anywhere. This is the alternation
 of Kiveris et al., "Connected Components in MapReduce and Beyond", 2014, with larger local steps.
@@ -49,10 +49,11 @@ def connected_components(links: DataFrame, nodes_per_task: int = 500_000) -> Dat
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         return _stars(tuples(batches), nodes_per_task)
 
-    links = map_partitions(links.select("node", "parent"), contract, LINKS)
+    links = stage(links.select("node", "parent"), "links")
+    # The more links a task holds, the more it contracts, so the first pass fills its tasks.
+    gathered = links.coalesce(links.count() // nodes_per_task + 1)
     while True:
-        gathered = links.repartition("node").sortWithinPartitions("node")
-        links = stage(map_partitions(gathered, contract, LINKS), "links")
+        links = stage(map_partitions(gathered, contract, LINKS), "stars")
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         bounds = F.min("parent").alias("least"), F.max("parent").alias("most")
         nodes = stage(ends.groupBy("node").agg(*bounds), "nodes")
@@ -60,4 +61,5 @@ def connected_components(links: DataFrame, nodes_per_task: int = 500_000) -> Dat
         if unsettled.isEmpty():
             return nodes.where("least < node").selectExpr("node", "least AS parent")
         jumped = join_lookup(links, unsettled, ["parent"], ["node"], "left")
-        links = jumped.selectExpr("node", "coalesce(least, parent) AS parent")
+        jumped = jumped.selectExpr("node", "coalesce(least, parent) AS parent")
+        gathered = jumped.repartition("node").sortWithinPartitions("node")

@@ -3,7 +3,7 @@
 1. Each text is sketched. Of texts with the same words, only one goes on.
 2. Texts that share a band form a bucket. Each is compared with one of them, the bucket's pivot.
    That joins a family of close copies in linear work, however large it is.
-3. Buckets that still hold several components are searched in tiles, by signature alone.
+3. Where the others still form several components, they are searched in tiles, by signature alone.
 4. The texts that this connects form neighbourhoods, whose tiles are searched on the full sets.
 
 So every pair that shares a band is tested, unless it is connected already. The bit counts only
@@ -13,8 +13,6 @@ choose what to test: each link is confirmed on the shingles themselves.
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +29,7 @@ from feedlake.operators.tasks import map_partitions, tuples
 from feedlake.storage.scratch import stage
 
 # What one block of a tile holds. A text counts as its shingles, and as this many at least.
-BLOCK_SIGNATURES = 1024
+BLOCK_SIGNATURES = 256
 BLOCK_SHINGLES = 100_000
 _LEAST_SHINGLES = 100
 
@@ -55,35 +53,33 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _with_pivots(rows: DataFrame) -> DataFrame:
-    """The rows of `node` and `group` that are not alone, with their smallest node as `parent`."""
+    """The rows of `node` and `group` but for each group's smallest, which they get as `parent`."""
     groups = rows.groupBy("group").agg(F.min("node").alias("parent"), F.count("*").alias("size"))
     pivots = stage(groups.where("size > 1").drop("size"), "pivots")
     shared = join_lookup(likely_matches(rows, pivots, "group"), pivots, ["group"], ["node"])
-    return stage(shared, "members")
+    return stage(shared.where("node != parent"), "members")
 
 
-def _pivot_links(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The confirmed links between the members of buckets and their pivots."""
+def _pivot_links(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `pairs` of member and pivot that the estimate favours and the full sets confirm."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for (parent, parent_text), pairs in groupby(tuples(batches), itemgetter(0, 1)):
-            theirs = minhash.shingles(lower_words(parent_text))
-            for *_, node, text in pairs:
-                own = minhash.shingles(lower_words(text))
-                if minhash.is_link(len(own & theirs), len(own), len(theirs)):
-                    yield node, parent
-
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        own = candidates.select("node", column)
-        theirs = likely_matches(own.toDF("parent", f"parent_{column}"), pairs, "parent")
-        halves = join_lookup(pairs, theirs, ["parent"], ["node"])
-        return halves.join(likely_matches(own, pairs, "node"), "node")
-
-    pairs = stage(members.where("node != parent").select("node", "parent").distinct(), "pairs")
+        for node, parent, *texts in tuples(batches):
+            own, theirs = (minhash.shingles(lower_words(text)) for text in texts)
+            if minhash.is_link(len(own & theirs), len(own), len(theirs)):
+                yield node, parent
+
+    def with_both(rows: DataFrame, own: DataFrame, theirs: DataFrame) -> DataFrame:
+        return join_lookup(rows, theirs, ["parent"], ["node"]).join(own, "node")
+
+    signatures, texts = (candidates.select("node", column) for column in ("signature", "text"))
+    signed = with_both(pairs, signatures, signatures.toDF("parent", "parent_signature"))
     estimate = minhash.estimate(F.col("signature"), F.col("parent_signature"))
-    likely = with_both(pairs, "signature").where(estimate >= minhash.least_estimate)
-    texts = with_both(stage(likely.select("node", "parent"), "likely"), "text")
-    return map_partitions(texts.select("parent", "parent_text", "node", "text"), confirm, LINKS)
+    likely = signed.where(estimate >= minhash.least_estimate).select("node", "parent")
+    likely = stage(likely, "likely")
+    parent_texts = likely_matches(texts.toDF("parent", "parent_text"), likely, "parent")
+    both = with_both(likely, likely_matches(texts, likely, "node"), parent_texts)
+    return map_partitions(both.select("node", "parent", "text", "parent_text"), confirm, LINKS)
 
 
 def _set_comparison(texts: pa.ChunkedArray, minhash: MinHash) -> Callable[[int, int], bool]:
@@ -148,33 +144,33 @@ def _remaining_links(
     )
     buckets = stage(members.join(labels, "node").withColumn("weight", F.lit(1)), "buckets")
     bucket_tiles = tiles(buckets, candidates.select("node", "signature"), BLOCK_SIGNATURES)
-    likely = stage(bucket_tiles.applyInArrow(by_signature, LINKS), "likely")
-    if likely.isEmpty():
-        return likely
+    stars = connected_components(bucket_tiles.applyInArrow(by_signature, LINKS))
+    if stars.isEmpty():
+        return stars
 
-    stars = connected_components(likely)
     centres = stars.selectExpr("parent AS node", "parent").distinct()
     neighbours = stars.union(centres).withColumnRenamed("parent", "group").join(labels, "node")
     weight = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))
     neighbours = stage(neighbours.withColumn("weight", weight), "neighbours")
     text_tiles = tiles(neighbours, candidates.select("node", "signature", "text"), BLOCK_SHINGLES)
-    return stage(text_tiles.applyInArrow(by_full_set, LINKS), "confirmed")
+    return text_tiles.applyInArrow(by_full_set, LINKS)
 
 
 def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     digests = sketches.where("digest IS NOT NULL").selectExpr("node", "digest AS group")
-    copies = _with_pivots(digests).where("node != parent").select("node", "parent")
+    copies = _with_pivots(digests).select("node", "parent")
     originals = without_sparse(sketches.select("node", "bands"), copies, "node")
     members = _with_pivots(originals.select("node", F.explode("bands").alias("group")))
 
-    wanted = sketches.select("node", "key", "n_shingles", "signature")
-    wanted = likely_matches(wanted, members, "node").join(members, "node", "left_semi")
-    wanted = stage(wanted, "wanted")
+    pairs = stage(members.select("node", "parent").distinct(), "pairs")
+    ends = pairs.select(F.explode(F.array("node", "parent")).alias("node"))
+    wanted = likely_matches(sketches.select("node", "key", "n_shingles", "signature"), ends, "node")
+    wanted = stage(wanted.join(ends.distinct(), "node"), "wanted")
     candidates = likely_matches(texts, wanted, "key").dropDuplicates(["key"]).join(wanted, "key")
     candidates = stage(candidates.drop("key"), "candidates")
 
-    known = connected_components(_pivot_links(members, candidates, minhash))
-    remaining = _remaining_links(members.drop("parent"), candidates, known, minhash)
+    known = connected_components(_pivot_links(pairs, candidates, minhash))
+    remaining = _remaining_links(members, candidates, known, minhash)
     return connected_components(union_all(copies, known, remaining))
 
 

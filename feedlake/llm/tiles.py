@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_lookup
 from feedlake.operators.sparse_joins import likely_matches
+from feedlake.session import shuffle_partitions
 from feedlake.storage.scratch import stage
 
 
@@ -53,5 +54,7 @@ def tiles(members: DataFrame, details: DataFrame, capacity: int) -> GroupedData:
         .withColumn("partner", partner)
         .withColumn("left", F.least("own_block", "partner"))
         .withColumn("right", F.greatest("own_block", "partner"))
+        # Tiles are costly for their size, so Spark must not merge their tasks by bytes.
+        .repartition(shuffle_partitions(members.sparkSession), "group", "left", "right")
         .groupBy("group", "left", "right")
     )

@@ -61,12 +61,18 @@ def expected():
     return {row: (row[0], len(sets[row]), firsts[row], row[0] == firsts[row]) for row in sets}
 
 
+def tiles_of_whole_buckets(members, *others, search=module._remaining_links):
+    """Leave all links to the tiles, by making the pivots members like any other."""
+    return search(members.union(members.withColumn("node", F.col("parent")).distinct()), *others)
+
+
 @pytest.mark.parametrize("with_pivots", [True, False])
 def test_components_equal_brute_force(spark, at_scale, monkeypatch, expected, with_pivots):
     monkeypatch.setattr(module, "BLOCK_SIGNATURES", 16)
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 3000)
     if not with_pivots:
         monkeypatch.setattr(module, "_pivot_links", lambda *_: no_rows(spark, LINKS))
+        monkeypatch.setattr(module, "_remaining_links", tiles_of_whole_buckets)
     found = near_duplicates(documents(spark, ROWS)).collect()
     assert Counter(row[:4] for row in found) == Counter(expected[row[:2]] for row in ROWS)
 
