@@ -1,7 +1,8 @@
 """Finding keys that occur more than once.
 
 The keys' hashes are counted first. Only the rows whose hash repeats, and a few more, then go
-through the exact aggregates, each of which combines its rows before it shuffles them.
+through the exact aggregates, each of which combines its rows before it shuffles them. A table whose
+keys fit a broadcast is not worth the first step.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from feedlake.storage.scratch import stage
 
 def _repeats_in(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps all rows of a table whose key `rows` repeat, and some others."""
-    if fits_broadcast(rows):
+    if fits_broadcast(rows.select(*key)):
         return lambda table: table
     key_hash = F.xxhash64(*key).alias("_key_hash")
     repeated = stage(rows.groupBy(key_hash).count().where("count > 1").drop("count"), "repeated")
