@@ -7,6 +7,7 @@ from feedlake.operators.joins import side_by_side
 from feedlake.operators.ordering import first_rows, preceding_sum, with_trailing_sum
 from feedlake.operators.spans import join_within_span
 from feedlake.schemas import FEED, RUN_COUNTERS, RUN_KEY
+from feedlake.storage.scratch import stage
 
 RUN_ORDER = ["started_at", "run_id"]
 OUTAGE_RUNS = 3
@@ -94,11 +95,9 @@ def rows_written(
     Ledger and bronze rows carry no run id, so they go to the runs of their feed by their time.
     """
     runs = finished_runs(log)
-    moments = (
-        ledger.join(bronze.select("event_id", "ingested_at"), "event_id", "left")
-        .groupBy(FEED, "processed_at", "ingested_at")
-        .agg(F.count("*").alias("ids"))
-    )
+    timed = ledger.join(bronze.select("event_id", "ingested_at"), "event_id", "left")
+    moments = timed.groupBy(FEED, "processed_at", "ingested_at").agg(F.count("*").alias("ids"))
+    moments = stage(moments, "moments")
     spans = runs.select(*RUN_KEY, "started_at", "finished_at")
     landed_in_span = F.expr("ingested_at BETWEEN started_at AND finished_at")
     marked = (

@@ -47,7 +47,8 @@ def join_lookup(
     `spread_by`, and each lookup row is copied to just the salts that its key has. A hot key is
     then spread over all tasks, while a rare key is not copied at all.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A key with several rows in the lookup
+    matches each of them, as in any join.
     """
     keys = list(keys)
     if fits_broadcast(lookup):

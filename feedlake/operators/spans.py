@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_lookup
+
 # Bins are 2**bits microseconds wide: about a second at the least, and 16 times more per step.
 _NARROWEST_BITS = 20
 _BITS_PER_STEP = 4
@@ -18,20 +20,23 @@ def join_within_span(
     Joining on the key alone would try every point of a busy key against each of its spans. So a
     span is filed under the one or two time bins, about as wide as itself, that it touches, and a
     point looks in one bin of each width in use. There are at most a dozen widths.
+
+    Many overlapping spans share a bin, so a bin's points are spread over all tasks. That may read
+    `points` twice; stage them if they are costly.
     """
     length = F.greatest(F.unix_micros(end) - F.unix_micros(start), F.lit(1 << _NARROWEST_BITS))
     bits = (F.ceil(F.log2(length) / _BITS_PER_STEP) * _BITS_PER_STEP).cast("int")
     spans = spans.where(F.col(start) <= F.col(end)).withColumn("_bits", bits)
     widths = [row["_bits"] for row in spans.select("_bits").distinct().collect()]
 
-    def bin_of(column: str):
+    def bin_of(column: str) -> Column:
         return F.expr(f"shiftright(unix_micros({column}), _bits)")
 
     filed = spans.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
     probes = points.withColumn("_bits", F.explode(F.lit(widths).cast("array<int>")))
+    probes = probes.withColumn("_bin", bin_of(at))
     return (
-        probes.withColumn("_bin", bin_of(at))
-        .join(filed, [*keys, "_bits", "_bin"])
+        join_lookup(probes, filed, [*keys, "_bits", "_bin"], points.columns)
         .where(F.col(at).between(F.col(start), F.col(end)))
         .drop("_bits", "_bin")
     )

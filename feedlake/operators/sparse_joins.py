@@ -1,7 +1,8 @@
 """Joining wide rows to a narrow table that names a minority of them, without shuffling the rest.
 
 A Bloom filter of the narrow table's keys goes to the scan of the rows. The filter never grows
-beyond `FILTER_KEYS`: with more keys it lets more rows through to the exact join, and that is all.
+beyond `FILTER_KEYS`: with more keys it lets more rows through to the exact join. Once it would let
+most of them through it is left out, as it would cost a second scan and save little of the shuffle.
 """
 
 from dataclasses import replace
@@ -16,10 +17,15 @@ from feedlake.operators.joins import fits_broadcast, union_all
 # A filter for this many keys has about 36 MB.
 FILTER_KEYS = 16_000_000
 
+# With so many times the keys that it has room for, a filter passes half of all other keys.
+_MAX_OVERLOAD = 5
+
 
 def _screened(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in `lookup`, and those whose key surely is not."""
-    summary = BloomTable.build(lookup.select(key), [key], min(lookup.count(), FILTER_KEYS))
+    if (key_count := lookup.count()) > _MAX_OVERLOAD * FILTER_KEYS:
+        return rows, rows.limit(0)
+    summary = BloomTable.build(lookup.select(key), [key], min(key_count, FILTER_KEYS))
     marked = replace(summary, blocks=F.broadcast(summary.blocks)).probe(rows, "_maybe")
     maybe = F.col("_maybe")
     return where_computed(marked, maybe).drop(maybe), where_computed(marked, ~maybe).drop(maybe)

@@ -140,6 +140,21 @@ def test_points_meet_exactly_the_spans_that_hold_them(spark, at_scale):
     ]
 
 
+def test_overlapping_spans_of_one_key_share_their_work_among_tasks(spark, at_scale):
+    points = [("hot", CLOCK + timedelta(microseconds=step)) for step in range(300)]
+    spans = [("hot", span, CLOCK, CLOCK + timedelta(hours=1)) for span in range(10)]
+    found = join_within_span(
+        local_rows(spark, points, "name STRING, moment TIMESTAMP"),
+        local_rows(spark, spans, "name STRING, span INT, since TIMESTAMP, until TIMESTAMP"),
+        ["name"],
+        *("moment", "since", "until"),
+    )
+    per_task = Counter(row[0] for row in found.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 3000
+    assert len(per_task) == 3
+    assert max(per_task.values()) < 2000
+
+
 @pytest.fixture(scope="module")
 def successors():
     """Chains in order, interleaved, backwards and at random, with merges and loops."""
@@ -191,10 +206,20 @@ def test_steps_from_head(either_scale, successors, links):
     ]
 
 
-@pytest.mark.parametrize(("filter_keys", "most_passed"), [(10_000, 1100), (1, 20_000)])
+@pytest.mark.parametrize(
+    ("filter_keys", "most_passed"), [(10_000, 1100), (200, 12_000), (1, 20_000)]
+)
 def test_a_full_filter_changes_no_result(spark, at_scale, monkeypatch, filter_keys, most_passed):
     monkeypatch.setattr(sparse_joins, "FILTER_KEYS", filter_keys)
     rows, lookup = spark.range(20_000), spark.range(0, 20_000, 20).withColumn("found", F.col("id"))
     assert 1000 <= sparse_joins.likely_matches(rows, lookup, "id").count() <= most_passed
     joined = sparse_joins.join_sparse(rows, lookup, "id").sort("id").collect()
     assert joined == [(number, None if number % 20 else number) for number in range(20_000)]
+
+
+def test_rows_are_scanned_once_if_no_filter_could_thin_them(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(sparse_joins, "FILTER_KEYS", 1)
+    joined = sparse_joins.join_sparse(spark.range(20_000), spark.range(1000), "id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (0, 20000") == 1
+    assert "Broadcast" not in plan
