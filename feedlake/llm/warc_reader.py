@@ -2,9 +2,14 @@
 
 Such an archive may begin with a skippable frame that holds a dictionary, itself compressed or not.
 Each record then is one frame, and further skippable frames may lie between them.
+
+Spark hands small archives to the tasks whole. A task opens a large one itself and streams it, so
+its memory does not grow with the archive.
 """
 
+import io
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.warc_records import parse_record
 from feedlake.operators.tasks import map_partitions
+from feedlake.storage.task_files import open_uri
 
 SUFFIX = ".warc.zst"
 
@@ -27,25 +33,28 @@ _RECORDS = """
 
 # Frames are fed in steps, so that a decompression bomb is stopped early.
 _STEP_BYTES = 2048
+_BUFFER_BYTES = 8 << 20
 
 
-def _skippable_frame(data: bytes, offset: int) -> tuple[int, int] | None:
+def _skippable_frame(archive: BinaryIO, offset: int, archive_bytes: int) -> tuple[int, int] | None:
     """The magic number and the end of the skippable frame at `offset`, if there is one."""
-    magic, size = (int.from_bytes(data[at : at + 4], "little") for at in (offset, offset + 4))
+    archive.seek(offset)
+    magic, size = (int.from_bytes(archive.read(4), "little") for _ in range(2))
     if magic not in SKIPPABLE_MAGICS:
         return None
-    if (end := offset + _HEADER_BYTES + size) > len(data):
+    if (end := offset + _HEADER_BYTES + size) > archive_bytes:
         raise ValueError("a skippable frame is cut short")
     return magic, end
 
 
 def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, data: bytes, offset: int, max_bytes: int
+    decompressor: zstandard.ZstdDecompressor, archive: BinaryIO, offset: int, max_bytes: int
 ) -> tuple[bytes, int]:
     """The content and the end of the frame at `offset`."""
+    archive.seek(offset)
     stream, content = decompressor.decompressobj(), bytearray()
     while not stream.eof:
-        if not (step := data[offset : offset + _STEP_BYTES]):
+        if not (step := archive.read(_STEP_BYTES)):
             raise ValueError("a frame is cut short")
         content += stream.decompress(step)
         offset += len(step)
@@ -54,32 +63,73 @@ def _decode_frame(
     return bytes(content), offset - len(stream.unused_data)
 
 
-def _decompressor(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _decompressor(archive: BinaryIO, end: int, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decompressor for the dictionary that lies between the archive's position and `end`."""
+    if (size := end - archive.tell()) > max_bytes:
+        raise ValueError(f"a dictionary holds more than {max_bytes} bytes")
+    dictionary = archive.read(size)
     if dictionary.startswith(zstandard.FRAME_HEADER):
-        dictionary, _ = _decode_frame(zstandard.ZstdDecompressor(), dictionary, 0, max_bytes)
+        packed = io.BytesIO(dictionary)
+        dictionary, _ = _decode_frame(zstandard.ZstdDecompressor(), packed, 0, max_bytes)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 
-def _records(data: bytes, max_bytes: int) -> Iterator[tuple]:
+def _next_frame(archive: BinaryIO, offset: int) -> int:
+    """Where the first frame from `offset` on begins, or else where the archive ends."""
+    while True:
+        archive.seek(offset)
+        step = archive.read(_STEP_BYTES)
+        if (place := step.find(zstandard.FRAME_HEADER)) >= 0:
+            return offset + place
+        if len(step) < _STEP_BYTES:
+            return offset + len(step)
+        offset += len(step) - len(zstandard.FRAME_HEADER) + 1
+
+
+def _records(archive: BinaryIO, max_bytes: int) -> Iterator[tuple]:
     """Each frame's offset, and its record or its fault. After damage, the next frame is sought."""
     decompressor, end = zstandard.ZstdDecompressor(), 0
-    while 0 <= (offset := end) < len(data):
+    archive_bytes = archive.seek(0, io.SEEK_END)
+    while (offset := end) < archive_bytes:
         try:
-            if skippable := _skippable_frame(data, offset):
+            if skippable := _skippable_frame(archive, offset, archive_bytes):
                 magic, end = skippable
                 if magic == DICTIONARY_MAGIC:
-                    decompressor = _decompressor(data[offset + _HEADER_BYTES : end], max_bytes)
+                    decompressor = _decompressor(archive, end, max_bytes)
             else:
-                content, end = _decode_frame(decompressor, data, offset, max_bytes)
+                content, end = _decode_frame(decompressor, archive, offset, max_bytes)
                 yield offset, *parse_record(content), None
         except (ValueError, zstandard.ZstdError) as fault:
             yield offset, None, None, None, None, str(fault)
             if end == offset:
-                end = data.find(zstandard.FRAME_HEADER, offset + 1)
+                end = _next_frame(archive, offset + 1)
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """One row per record of all '.warc.zst' files below `folder`, each of less than 2 GiB.
+def _opened(uri: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    files, path = open_uri(uri)
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
+
+
+def _listed(spark: SparkSession, folder: str, max_whole_bytes: int) -> DataFrame:
+    """Each archive's `path` and `uri`, and its `content` unless it is too large to load."""
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    places = "path", F.col("_metadata.file_path").alias("uri")
+    is_small = F.col("length") <= max_whole_bytes
+    small = files.where(is_small).select(*places, "content")
+    large = files.where(~is_small).select(*places, F.lit(None).cast("binary"))
+    return small.union(large) if large.count() else small
+
+
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = 1 << 30,
+    max_whole_bytes: int = 128 << 20,
+) -> DataFrame:
+    """One row per record of all '.warc.zst' files below `folder`, of any size.
 
     A row has its `archive` and `offset`, its `headers`, the main ones as columns too, and its
     `payload` with `payload_bytes` and the hex SHA-1 `payload_digest`. A revisit has no payload, and
@@ -87,21 +137,23 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
 
     A frame that is damaged or too large, or whose headers, length or digests are wrong, gives a
     row with `error` and no record; the others are still read. A folder without archives gives no
-    rows.
+    rows. Archives beyond `max_whole_bytes` give the same rows, but PyArrow must be able to reach
+    their file system.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                yield from ((path, *row) for row in _records(content.as_py(), max_record_bytes))
+            for cells in zip(*batch.columns, strict=True):
+                path, uri, content = (cell.as_py() for cell in cells)
+                with _opened(uri, content) as archive:
+                    yield from ((path, *row) for row in _records(archive, max_record_bytes))
 
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     main_headers = {
         "record_type": "warc-type",
         "record_id": "warc-record-id",
         "target_uri": "warc-target-uri",
         "refers_to": "warc-refers-to",
     }
-    records = map_partitions(files.select("path", "content"), read, _RECORDS, batch_rows=128)
+    archives = _listed(spark, folder, max_whole_bytes)
+    records = map_partitions(archives, read, _RECORDS, batch_rows=128)
     return records.withColumns({to: F.col("headers")[name] for to, name in main_headers.items()})

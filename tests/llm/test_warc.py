@@ -71,7 +71,8 @@ def test_an_archive_is_a_standard_stream_behind_its_dictionary(spark, tmp_path):
     assert records == 300
 
 
-def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [1 << 20, 200, 0], ids=["loaded", "mixed", "streamed"])
+def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path, whole_bytes):
     dictionary = zstandard.train_dictionary(1024, [RECORD + b"%d" % n for n in range(200)])
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
     opening, good = skippable(13, dictionary.as_bytes()), compress(RECORD)
@@ -82,13 +83,15 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
         "torn": opening + good + good[:-6],
         "two_in_a_frame": opening + compress(RECORD * 2) + good,
         "bomb": opening + compress(b"0" * 10**7) + good,
+        "long_gap": opening + b"?" * 2047 + good,
         "no_dictionary": good,
         "torn_dictionary": opening[:50],
         "empty": b"",
     }
     for name, data in archives.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(data)
-    rows = read_archives(spark, str(tmp_path), max_record_bytes=10**6).sort("offset").collect()
+    found = read_archives(spark, str(tmp_path), max_record_bytes=10**6, max_whole_bytes=whole_bytes)
+    rows = found.sort("offset").collect()
     assert all((row.error is None) == (row.payload == b"hello") for row in rows)
     sound = {n: [not row.error for row in rows if f"/{n}.warc" in row.archive] for n in archives}
     assert sound == {
@@ -98,12 +101,24 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
         "torn": [True, False],
         "two_in_a_frame": [False, True],
         "bomb": [False, True],
+        "long_gap": [False, True],
         "no_dictionary": [False],
         "torn_dictionary": [False],
         "empty": [],
     }
 
 
+def test_an_archive_too_large_for_one_value_is_read_to_its_end(spark, tmp_path):
+    frame, gap = zstandard.compress(RECORD), 3 << 30
+    # The gap is a hole in the file, and takes no room on disk.
+    with open(tmp_path / "crawl 100%.warc.zst", "wb") as archive:
+        archive.write(frame + skippable(1, b"")[:4] + gap.to_bytes(4, "little"))
+        archive.seek(gap, io.SEEK_CUR)
+        archive.write(frame)
+    found = read_archives(spark, str(tmp_path)).select("offset", "payload").collect()
+    assert found == [(0, b"hello"), (len(frame) + 8 + gap, b"hello")]
+
+
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [
