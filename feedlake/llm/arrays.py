@@ -1,6 +1,7 @@
 """Expressions over the arrays within one row, whose cost stays near linear for long arrays."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,15 +17,27 @@ def count_to(last: Column) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
-def running_sum(numbers: Column) -> Column:
-    """Each element plus all before it, in log2(n) passes that double their reach."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, in log2(n) passes that double their reach."""
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    def with_earlier(so_far: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step - 1)
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(
+            so_far, lambda x, i: combine(x, F.coalesce(F.get(so_far, i - reach), F.lit(0)))
+        )
 
     def all_passes(values: Column) -> Column:
         passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
-        return F.aggregate(count_to(passes), values, add_earlier)
+        return F.aggregate(count_to(passes), values, with_earlier)
 
     return let(numbers.cast("array<int>"), all_passes)
+
+
+def running_sum(numbers: Column) -> Column:
+    """Each element plus all before it."""
+    return _running(numbers, add)
+
+
+def running_max(numbers: Column) -> Column:
+    """The highest of each element and all before it, for numbers that are not negative."""
+    return _running(numbers, F.greatest)

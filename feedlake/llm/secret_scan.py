@@ -14,7 +14,7 @@ from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import count_to, let, running_sum
+from feedlake.llm.arrays import count_to, let, running_max, running_sum
 from feedlake.llm.documents import text_or_empty
 
 
@@ -119,6 +119,7 @@ def _spans(
         place = F.struct(
             (end - F.length(found["match"])).alias("start"),
             F.lit(rank).alias("rank"),
+            (-end).alias("longest_first"),
             end.alias("end"),
             F.lit(form.kind).alias("kind"),
         )
@@ -151,13 +152,16 @@ def _random_spans(text: Column, chars: CharacterClass, allow_list: Sequence[str]
 
 
 def _without_echoes(spans: Column) -> Column:
-    """Of sorted spans, drop each random one that lies within the span before it."""
+    """Of sorted spans, drop each random one that lies within any span before it."""
 
-    def adds_something(span: Column, place: Column) -> Column:
-        covered_to = F.coalesce(F.get(spans, place - 1)["end"], F.lit(0))
-        return (span["kind"] != ENTROPY) | (span["end"] > covered_to)
+    def beyond(reaches: Column) -> Column:
+        def adds_something(span: Column, place: Column) -> Column:
+            covered_to = F.coalesce(F.get(reaches, place - 1), F.lit(0))
+            return (span["kind"] != ENTROPY) | (span["end"] > covered_to)
 
-    return F.filter(spans, adds_something)
+        return F.filter(spans, adds_something)
+
+    return let(running_max(spans["end"]), beyond)
 
 
 def scan_secrets(
@@ -169,7 +173,8 @@ def scan_secrets(
 
     Places count code points from 0, and the end is exclusive. An assignment's span runs from its
     name through its value. Spans are ordered by start, and ties as in `KNOWN_FORMS`, with kind
-    'entropy' last. The patterns of `allow_list` suppress random runs, but never a known form.
+    'entropy' last. A random run that lies within another finding is not listed again. The patterns
+    of `allow_list` suppress random runs, but never a known form.
 
     Null and empty texts have no spans, and long ones are scanned whole. Each row is scanned by
     itself, repeated or not, and a null doc_id is passed on. Other columns are ignored, and an

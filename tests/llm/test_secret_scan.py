@@ -84,6 +84,16 @@ def test_random_runs_of_each_class_are_added_once(spark):
     ]
 
 
+def test_a_run_within_another_finding_is_not_listed_again(spark):
+    upper = HEX.upper()
+    texts = [f"{upper}_{TOKEN}", f"x_{upper}_{upper}_{upper}", f"token={HEX}.{TOKEN}"]
+    assert spans_of(spark, texts) == [
+        [("entropy", 0, 57)],
+        [("entropy", 0, 76)],
+        [("assign", 0, 63), ("hex", 6, 30)],
+    ]
+
+
 def test_the_allow_list_suppresses_random_runs_but_no_known_form(spark):
     harmless = [
         "7c9E6679-7425-40De-944b-e07fC1f90Ae7",
