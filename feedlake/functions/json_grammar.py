@@ -9,6 +9,9 @@ STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 OTHER_SCALAR = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
 PADDING = r"[ \t\r\n]*+"
 
+# Group 1 is the token. A stray character matches without it, and the grammar has no step for that.
+TOKEN = rf"({STRING}|{OTHER_SCALAR}|[\[\]{{}}:,])|[^ \t\r\n]"
+
 # Tokens are 's' for a string, 'n' for another scalar, and punctuation as it is.
 _VALUE_STARTS = {"s": "", "n": "", "{": "O", "[": "L"}
 
@@ -24,6 +27,7 @@ STEPS = {
 }
 
 AN_OBJECT = "T"
+ANY_VALUE = "V"
 
 # The whole stack, when the next token is a key or begins a value of the outermost object.
 BEFORE_TOP_KEY = ("O", "K")

@@ -7,6 +7,7 @@ text, and it turns numbers with an exponent or more than 38 digits into doubles.
 Functions that end in `_sql` return SQL text, so that catalog views can share their definition.
 """
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from itertools import chain
@@ -15,8 +16,12 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions import plain_json
-from feedlake.functions.oversized_json import member_tokens_sql
+from feedlake.functions import json_parts, plain_json
+from feedlake.functions.oversized_json import (
+    is_long_value_sql,
+    may_be_oversized_sql,
+    member_tokens_sql,
+)
 from feedlake.session import configure
 
 # A number keeps its spelling by passing through the VARIANT as {"<mark>": "<digits>"}.
@@ -27,6 +32,9 @@ _UP_TO_NEXT_NUMBER = (
 )
 _MARKED_NUMBER = r'\{"' + _NUMBER_MARK + r'":"([-+.eE\d]++)"\}'
 
+# The key under which a part of an oversized document keeps its text. No document can guess it.
+_TEXT_MARK = f"text_{uuid.uuid4().hex}"
+
 _DECIMAL_DIGITS = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 # JSON's names for the VARIANT types that are not numbers.
@@ -92,6 +100,36 @@ def with_json(rows: DataFrame, text: str, name: str, keep_numbers: bool = False)
     return rows.withColumn(name, F.expr(parse_sql(text, keep_numbers)))
 
 
+def _if_oversized(text: str, parsed: str) -> Column:
+    return F.when(F.expr(may_be_oversized_sql(text, parsed)), F.col(text))
+
+
+def with_document(rows: DataFrame, text: str, name: str, schema: str) -> DataFrame:
+    """Add column `name`: the JSON object in column `text` as `schema`, null if it is no object.
+
+    The leaves of `schema` are VARIANTs, to be read with `json_text`, `plain_text` or
+    `string_value`. The object may be nested to any depth and hold tokens of any length.
+    """
+    folded = json_parts.folded(_if_oversized(text, "_parsed"), schema, _TEXT_MARK)
+    document = F.try_variant_get(F.coalesce("_parsed", F.try_parse_json(folded)), "$", schema)
+    parsed = with_json(rows, text, "_parsed", keep_numbers=True)
+    return parsed.withColumn(name, F.when(opens_object(text), document)).drop("_parsed")
+
+
+def with_members(rows: DataFrame, text: str, parsed: str, name: str) -> DataFrame:
+    """Add column `name`: a map of the top-level members of column `text`, null if it is no object.
+
+    `parsed` is its VARIANT. The values are for `json_type`; an oversized object has stand-ins.
+    """
+    stand_ins = F.try_variant_get(F.try_parse_json("_outline.stand_ins"), "$", "array<variant>")
+    members = F.coalesce(
+        F.try_variant_get(parsed, "$", "map<string, variant>"),
+        F.map_from_arrays("_outline.names", stand_ins),
+    )
+    outlined = rows.withColumn("_outline", json_parts.outlines(_if_oversized(text, parsed)))
+    return outlined.withColumn(name, members).drop("_outline")
+
+
 def opens_object(text: str) -> Column:
     """True if column `text` begins like a JSON object."""
     return F.expr(rf"trim(LEADING ' \t\r\n' FROM {text})").startswith("{")
@@ -150,7 +188,8 @@ def string_value(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """The value as compact JSON text."""
-    return F.regexp_replace(F.to_json(value), _MARKED_NUMBER, "$1")
+    kept_text = F.array_join(member(value, _TEXT_MARK, "array<string>"), "")
+    return F.coalesce(kept_text, F.regexp_replace(F.to_json(value), _MARKED_NUMBER, "$1"))
 
 
 def plain_text(value: Column) -> Column:
@@ -173,7 +212,7 @@ def object_around(members: Sequence[str], text: str, is_valid: bool = False) ->
     nested = F.replace(F.replace(F.col(text), F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     if not is_valid:
         parses = plain_json.is_plain(text) | F.expr(parse_sql(text)).isNotNull()
-        nested = F.when(parses, nested).otherwise(encode(text))
+        nested = F.when(parses | F.expr(is_long_value_sql(text)), nested).otherwise(encode(text))
     others = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
     inside = F.btrim(others, F.lit("{}"))
     return F.concat(F.lit("{"), inside, F.lit(f',"{text}":'), nested, F.lit("}"))

@@ -13,23 +13,37 @@ from feedlake.functions.text import sql_string
 
 _SMALLEST_LIMIT = 1000
 
-# A stray character is a token without text, for which the grammar has no step.
-_TOKEN = rf"({grammar.STRING}|{grammar.OTHER_SCALAR}|[\[\]{{}}:,])|[^ \t\r\n]"
-
 
 def _strings(texts: Sequence[str]) -> str:
     return ", ".join(map(sql_string, texts))
 
 
+def may_be_oversized_sql(text: str, parsed: str) -> str:
+    """SQL that is true if `text` has no VARIANT, `parsed`, and is long enough to meet a limit."""
+    return f"{parsed} IS NULL AND octet_length({text}) > {_SMALLEST_LIMIT}"
+
+
+def _step_sql(stack: str) -> str:
+    """SQL for the grammar's `stack` after the lambda variable `token`; null if that cannot come."""
+    steps = _strings([part for step in grammar.STEPS.items() for part in step])
+    kind = f"""translate(left(token, 1), '"-0123456789tf', 's{"n" * 13}')"""
+    return f"try_element_at(map({steps}), left({stack}, 1) || {kind}) || substr({stack}, 2)"
+
+
+def is_long_value_sql(text: str) -> str:
+    """SQL that is true if `text` is long enough to meet a limit, and is one JSON value."""
+    tokens = f"regexp_extract_all({text}, r'{grammar.TOKEN}')"
+    left_over = f"aggregate({tokens}, '{grammar.ANY_VALUE}', (rest, token) -> {_step_sql('rest')})"
+    return f"octet_length({text}) > {_SMALLEST_LIMIT} AND {left_over} = ''"
+
+
 def member_tokens_sql(text: str, parsed: str, names: Sequence[str]) -> str:
     """SQL for the first token of the value of each of `names`, or null for one that is missing.
 
     The whole list is null unless `text` is a JSON object although its VARIANT, `parsed`, is null.
     """
-    steps = _strings([part for step in grammar.STEPS.items() for part in step])
-    kind = f"""translate(left(token, 1), '"-0123456789tf', 's{"n" * 13}')"""
-    return f"""IF({parsed} IS NULL AND octet_length({text}) > {_SMALLEST_LIMIT}, aggregate(
-        regexp_extract_all({text}, r'{_TOKEN}'),
+    return f"""IF({may_be_oversized_sql(text, parsed)}, aggregate(
+        regexp_extract_all({text}, r'{grammar.TOKEN}'),
         named_struct(
             'stack', '{grammar.AN_OBJECT}',
             'name', '',
@@ -37,7 +51,7 @@ def member_tokens_sql(text: str, parsed: str, names: Sequence[str]) -> str:
         ),
         (seen, token) -> named_struct(
             'stack',
-            try_element_at(map({steps}), left(seen.stack, 1) || {kind}) || substr(seen.stack, 2),
+            {_step_sql("seen.stack")},
             'name',
             IF(seen.stack IN ({_strings(grammar.BEFORE_TOP_KEY)}),
                 string(try_parse_json(token)), seen.name),

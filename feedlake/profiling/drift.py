@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import is_object, json_type, with_json
+from feedlake.functions.json_values import json_type, with_json, with_members
 from feedlake.operators.costly import where_computed
 from feedlake.operators.joins import join_lookup
 from feedlake.schemas import FEED
@@ -18,9 +18,9 @@ def member_profile(records: DataFrame) -> DataFrame:
     nameless stand-in if it is empty.
     """
     parsed = with_json(records, "payload", "document")
-    members = F.try_variant_get("document", "$", "map<string, variant>")
+    parsed, members = with_members(parsed, "payload", "document", "members"), F.col("members")
     profile = (
-        where_computed(parsed, is_object("payload", "document"))
+        where_computed(parsed, members.isNotNull())
         .select(FEED, "page_no", F.posexplode_outer(members).alias("place", "member_name", "value"))
         .groupBy(FEED, "member_name", json_type("value").alias("json_type"))
         .agg(

@@ -12,7 +12,7 @@ All of this is counting over distinct shapes; no two records are ever compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import json_type, with_json
+from feedlake.functions.json_values import json_type, with_json, with_members
 from feedlake.functions.text import is_blank
 from feedlake.operators.costly import spread_if_small
 from feedlake.operators.joins import join_lookup
@@ -36,10 +36,15 @@ def _shaped(quarantine: DataFrame) -> DataFrame:
         F.replace(padded, padded_id, F.lit(" <id> "))
     )
     pattern = F.trim(F.regexp_replace(without_id, r"\d++(?:[-:.]\d++)*+", "<n>"))
-    entries = F.map_entries(F.try_variant_get("document", "$", "map<string, variant>"))
+    entries = F.map_entries("top_level")
     members = F.transform(entries, lambda pair: F.concat_ws(":", pair.key, json_type(pair.value)))
-    payload_type = F.when(F.col("document").isNull(), "unreadable").otherwise(json_type("document"))
-    shaped = with_json(quarantine, "payload", "document").select(
+    payload_type = (
+        F.when(F.col("top_level").isNotNull(), "object")
+        .when(F.col("document").isNull(), "unreadable")
+        .otherwise(json_type("document"))
+    )
+    parsed = with_json(quarantine, "payload", "document")
+    shaped = with_members(parsed, "payload", "document", "top_level").select(
         *QUARANTINE_KEY,
         "failed_rule",
         pattern.alias("message_pattern"),

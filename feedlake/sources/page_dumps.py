@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import json_text, member, plain_text, with_json
+from feedlake.functions.json_values import json_text, member, plain_text, with_document
 from feedlake.storage.locations import Location
 
 # The leaves are VARIANTs, so that a member of an unexpected type spoils only itself.
@@ -20,16 +20,12 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     `pos` -1. Only these rows keep their `body`.
     """
     kept = [column for column in responses.columns if column != "body"]
-    bodies = (
-        with_json(responses, "body", "document", keep_numbers=True)
-        .select(*kept, "body", F.try_variant_get("document", "$", BODY_SCHEMA).alias("page"))
-        .select(
-            *kept,
-            "page.records",
-            F.col("page.records").isNull().alias("corrupt"),
-            F.when(F.col("page.records").isNull(), F.col("body")).alias("body"),
-            plain_text(F.col("page.next_cursor")).alias("next_cursor"),
-        )
+    bodies = with_document(responses, "body", "page", BODY_SCHEMA).select(
+        *kept,
+        "page.records",
+        F.col("page.records").isNull().alias("corrupt"),
+        F.when(F.col("page.records").isNull(), F.col("body")).alias("body"),
+        plain_text(F.col("page.next_cursor")).alias("next_cursor"),
     )
     readable = ~F.col("corrupt")
     return (

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions.json_values import (
-    is_object,
-    json_text,
-    object_around,
-    string_value,
-    with_json,
-)
+from feedlake.functions.json_values import json_text, object_around, string_value, with_document
 from feedlake.functions.text import is_blank
 from feedlake.functions.times import format_instant, parse_event_time
 from feedlake.operators.costly import spread_if_small
@@ -69,9 +63,7 @@ def read_lines(location: Location) -> DataFrame:
 def with_entries(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `entry`, of `LINE_SCHEMA`; null if the line is no JSON object."""
     filled = spread_if_small(lines.where(~is_blank("line_text")), "line_text")
-    parsed = with_json(filled, "line_text", "line", keep_numbers=True)
-    entry = F.when(is_object("line_text", "line"), F.try_variant_get("line", "$", LINE_SCHEMA))
-    return parsed.select(*lines.columns, entry.alias("entry"))
+    return with_document(filled, "line_text", "entry", LINE_SCHEMA)
 
 
 def parse_rows(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedlake.functions.json_parts import split
 from feedlake.schemas import FEED
 
 # The task code below travels with the job, so executors need not have this package installed.
@@ -56,9 +57,20 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _decoded(body: str) -> object:
+    """A body's JSON value. One that is too deep or long for `json` keeps its records as texts."""
+    try:
+        return json.loads(body, parse_constant=_refuse_constant)
+    except (RecursionError, ValueError) as fault:
+        if not isinstance(members := split(body), dict):
+            raise ValueError(f"the response is no JSON object: {fault}") from fault
+    cursor = json.loads(members.get("next_cursor", "null"))
+    return {"records": split(members.get("records", "null")), "next_cursor": cursor}
+
+
 def _next_cursor(body: str) -> str:
     """The token of the following page. Raises `ValueError` if the body is torn or no page."""
-    page = json.loads(body, parse_constant=_refuse_constant)
+    page = _decoded(body)
     if not isinstance(page, dict) or not isinstance(page.get("records"), list):
         raise ValueError("the response has no list of records")
     token = page.get("next_cursor")

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.functions import json_values
+from feedlake.functions import json_parts, json_values
 from feedlake.layers.silver import with_value
 from feedlake.session import local_rows
 
@@ -129,3 +129,15 @@ def test_the_reader_for_oversized_texts_agrees_on_all_payloads(payloads):
     oversized = payloads.select(F.concat(start, F.expr("substr(payload, 2)")).alias("payload"))
     test_objects_and_their_members_are_recognized(oversized)
     test_the_value_is_exact(oversized)
+    test_any_text_can_be_nested_in_one_line(oversized)
+
+
+def test_texts_are_split_as_a_strict_parser_reads_them(payloads):
+    for (text,) in payloads.dropna().collect():
+        parsed, parts = strictly(text), json_parts.split(text)
+        if isinstance(parsed, dict):
+            assert {name: strictly(part) for name, part in parts.items()} == parsed, text
+        elif isinstance(parsed, list):
+            assert [strictly(part) for part in parts] == parsed, text
+        else:
+            assert parts is None, text

@@ -3,6 +3,7 @@
 import json
 from urllib.error import HTTPError
 
+from feedlake.functions import json_parts
 from feedlake.ingestion.options import RunOptions
 from feedlake.schemas import FEED
 from feedlake.session import local_rows
@@ -71,7 +72,22 @@ def test_a_sweep_stops_at_the_page_cap_and_saves_where_to_go_on(spark, warehouse
     assert rows_of(report, "pages_read", "saved_cursor") == [(3, "+++")]
 
 
-def test_a_page_beyond_the_parsers_limits_goes_to_quarantine_whole(spark, warehouse):
+def test_records_of_any_depth_and_length_land(spark, warehouse):
+    notes = {"deep": "[" * 30_000 + "]" * 30_000, "long": "7" * 5000, "plain": "1"}
+    payloads = {name: f'{{"value":1,"note":{note}}}' for name, note in notes.items()}
+    records = ",".join(
+        f'{{"event_id": "{name}", "occurred_at": "2026-07-14", "payload": {payload}}}'
+        for name, payload in payloads.items()
+    )
+    feeds = local_rows(spark, [("shop",)], "pipeline_name STRING")
+    api = WebPages(lambda feed, cursor: f'{{"records": [{records}]}}', retries=0)
+    poll_feeds(warehouse, feeds, api, RunOptions(CLOCK))
+    assert rows_of(warehouse.bronze.read(), "event_id", "payload") == list(payloads.items())
+
+
+def test_a_page_beyond_the_parsers_limits_goes_to_quarantine_whole(spark, warehouse, monkeypatch):
+    # The long key then survives the rewriting, and stands in for a page of over 128 MiB.
+    monkeypatch.setattr(json_parts, "_SAFE_KEY_CHARS", 60_000)
     body = json.dumps({"records": [{"event_id": "a", "payload": {"k" * 60_000: 1}}]})
     feeds = local_rows(spark, [("shop",)], "pipeline_name STRING")
     poll_feeds(warehouse, feeds, WebPages(lambda feed, cursor: body), RunOptions(CLOCK))
