@@ -3,11 +3,12 @@
 1. Each text is sketched. Of texts with the same words, only one goes on.
 2. Texts that share a band form a bucket. Each is compared with one of them, the bucket's pivot.
    That joins a family of close copies in linear work, however large it is.
-3. Where the others still form several components, they are searched in tiles, by signature alone.
-4. The texts that this connects form neighbourhoods, whose tiles are searched on the full sets.
+3. Buckets that are crowded with unlike texts are thinned out by exact bounds, in linear work too.
+4. Where the others still form several components, they are searched in tiles, by signature alone.
+5. The texts that this connects form neighbourhoods, whose tiles are searched on the full sets.
 
-So every pair that shares a band is tested, unless it is connected already. The bit counts only
-choose what to test: each link is confirmed on the shingles themselves.
+So every pair that shares a band is tested, unless it is connected already or cannot be linked. The
+bit counts only choose what to test: each link is confirmed on the shingles themselves.
 """
 
 import hashlib
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.components import LINKS, connected_components
+from feedlake.llm.crowds import APART, thin_crowds
 from feedlake.llm.documents import KEY_TYPE, document_key, kept_once, text_or_empty
 from feedlake.llm.minhash import MinHash, lower_words
 from feedlake.llm.tiles import tiles
@@ -33,6 +35,9 @@ BLOCK_SIGNATURES = 256
 BLOCK_SHINGLES = 100_000
 _LEAST_SHINGLES = 100
 
+# With more members outside a bucket's largest component, counting shingles is cheaper than tiles.
+MAX_STRANGERS = 512
+
 _SKETCHES = f"""
     key {KEY_TYPE}, digest BINARY, n_shingles BIGINT,
     bands ARRAY<BIGINT>, signature ARRAY<BIGINT>"""
@@ -102,11 +107,11 @@ def _set_comparison(texts: pa.ChunkedArray, minhash: MinHash) -> Callable[[int,
 
 
 def _spanning_links(
-    tile: pa.Table, minhash: MinHash, joined_by: str, is_link: Callable[[int, int], bool]
+    tile: pa.Table, minhash: MinHash, joined_by: np.ndarray, is_link: Callable[[int, int], bool]
 ) -> pa.Table:
     """A forest that connects all likely pairs of a tile, across components, that `is_link` takes.
 
-    Rows that are equal in column `joined_by` start out connected. The likeliest pairs go first.
+    Rows that are equal in `joined_by` start out connected. The likeliest pairs go first.
     """
     nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy()
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -115,7 +120,7 @@ def _spanning_links(
         for side in ("left", "right")
     )
     is_one_block = tile["left"][0] == tile["right"][0]
-    trees, links = tile[joined_by].to_numpy().copy(), []
+    trees, links = joined_by.copy(), []
     for place, one in enumerate(left.tolist()):
         others = right[place + 1 :] if is_one_block else right
         others = others[(components[others] != components[one]) & (trees[others] != trees[one])]
@@ -134,15 +139,19 @@ def _remaining_links(
     """Confirmed links that connect whatever in a bucket the `known` components leave apart."""
 
     def by_signature(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, minhash, "node", lambda one, other: True)
+        return _spanning_links(tile, minhash, tile["node"].to_numpy(), lambda one, other: True)
 
     def by_full_set(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, minhash, "component", _set_comparison(tile["text"], minhash))
+        nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy()
+        joined_by = np.where(components == APART, nodes, components)
+        return _spanning_links(tile, minhash, joined_by, _set_comparison(tile["text"], minhash))
 
     labels = candidates.join(known, "node", "left").selectExpr(
         "node", "coalesce(parent, node) AS component", "n_shingles"
     )
     buckets = stage(members.join(labels, "node").withColumn("weight", F.lit(1)), "buckets")
+    texts = candidates.select("node", "text")
+    buckets, labels = thin_crowds(buckets, labels, texts, minhash, MAX_STRANGERS)
     bucket_tiles = tiles(buckets, candidates.select("node", "signature"), BLOCK_SIGNATURES)
     stars = connected_components(bucket_tiles.applyInArrow(by_signature, LINKS))
     if stars.isEmpty():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm import near_duplicates as module
 from feedlake.llm.components import LINKS, connected_components
+from feedlake.llm.crowds import APART, thin_crowds
 from feedlake.llm.minhash import MinHash
 from feedlake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from feedlake.llm.tiles import tiles
@@ -31,6 +32,7 @@ TEXTS = [
     *[edited(prose("family", 120), seed % 7, seed) for seed in range(120)],
     *[window(start, start + 100) for start in range(0, 200, 10)],
     *[f"{prose('template', 80)} {prose(n, 20)}" for n in range(30)],
+    *[f"{prose('frame', 94)} {prose(('own', n), 5 + n)}" for n in range(40)],
     *(window(320, 328), window(320, 327), window(350, 377), window(350, 371)),
     *("Two Words", "two\n words ", "two words too", "É", "é", "a a a a a a a a", "a a a a a"),
     edited(ODD_DOCUMENTS[5][1], 500, 1),
@@ -66,8 +68,11 @@ def tiles_of_whole_buckets(members, *others, search=module._remaining_links):
     return search(members.union(members.withColumn("node", F.col("parent")).distinct()), *others)
 
 
-@pytest.mark.parametrize("with_pivots", [True, False])
-def test_components_equal_brute_force(spark, at_scale, monkeypatch, expected, with_pivots):
+@pytest.mark.parametrize(("with_pivots", "max_strangers"), [(True, 4), (False, 4), (False, 999)])
+def test_components_equal_brute_force(
+    spark, at_scale, monkeypatch, expected, with_pivots, max_strangers
+):
+    monkeypatch.setattr(module, "MAX_STRANGERS", max_strangers)
     monkeypatch.setattr(module, "BLOCK_SIGNATURES", 16)
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 3000)
     if not with_pivots:
@@ -131,3 +136,24 @@ def test_tiles_are_small_and_pair_a_core_only_with_the_rest(spark):
     met = {pair for nodes in contents for pair in combinations(sorted(nodes), 2)}
     assert met >= {(one, other) for other in range(500, 530) for one in range(other)}
     assert len(contents) <= 3 + 2 * 25 and max(map(len, contents)) < 60
+
+
+def test_a_crowd_is_thinned_exactly_at_its_bounds(spark):
+    # Each text has 12 common words and so many of its own. Nodes 5 and 6 are linked already.
+    own_words = {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 3, 6: 3}
+    rows = [
+        (node, min(node, 5), 12 + own, f"{prose('common', 12)} {prose(min(node, 5), own)}".encode())
+        for node, own in own_words.items()
+    ]
+    nodes = local_rows(spark, rows, "node BIGINT, component BIGINT, n_shingles BIGINT, text BINARY")
+    labels, texts = nodes.drop("text"), nodes.select("node", "text")
+    groups = F.when(F.col("node").isin(0, 4), F.lit(["crowd", "pair"])).otherwise(F.lit(["crowd"]))
+    buckets = labels.withColumn("group", F.explode(groups))
+
+    buckets, labels = thin_crowds(buckets, labels, texts, MinHash(shingle_words=1), max_strangers=1)
+    components = {0: 0, 1: 1, 2: APART, 3: APART, 4: APART, 5: APART, 6: 5}
+    assert dict(labels.select("node", "component").collect()) == components
+    assert sorted(buckets.select("group", "node", "component").collect()) == [
+        *[("crowd", node, components[node]) for node in (0, 1, 2, 3, 5, 6)],
+        *[("pair", node, components[node]) for node in (0, 4)],
+    ]
