@@ -4,21 +4,22 @@ A hash rolls over each document's line hashes, and a chunk ends where it has a l
 boundary depends only on the two lines on either side of it, so a shared run of lines is cut in the
 same places wherever it stands. Chunks have at least two lines, and three on average.
 
-Only hashes are shuffled at first. The chunks whose hash repeats are then compared byte for byte,
+A short shared run may hold no whole chunk, so passages are compared too: the shortest runs of over
+so many words that begin or end at each line. These cover every longer run, whatever surrounds it.
+
+Only hashes are shuffled at first. The units whose hash repeats are then compared byte for byte,
 and only the documents that lose lines are rebuilt.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import count_to, let
+from feedlake.llm.arrays import count_to, let, running_sum
 from feedlake.llm.content_groups import join_groups
-from feedlake.llm.documents import NOT_SPACE, SPACE, boxed, document_key, text_or_empty, unboxed
+from feedlake.llm.documents import boxed, document_key, text_or_empty, unboxed, words
 from feedlake.operators.sparse_joins import join_sparse, likely_matches
 from feedlake.storage.scratch import stage
 
-_TWO_LINES_WITH_WORDS = rf"\A{SPACE}*+[^\n]++{SPACE}++{NOT_SPACE}"
-
 
 def _fingerprint(content: Column) -> Column:
     return F.xxhash64(content)
@@ -59,36 +60,90 @@ def chunk_spans(lines: Column) -> Column:
     return let(F.array_append(let(rolling, _local_minima), F.size(lines)), spans)
 
 
-def _units(documents: DataFrame, min_bytes: int, with_single_lines: bool) -> DataFrame:
-    """One row for each chunk of several lines, and if wanted each line, that has `min_bytes`."""
+def _passage_spans(sizes: Column, limit: int) -> Column:
+    """The shortest runs of over `limit` words from and up to each line with a word, each once.
+
+    `sizes` has the number of words in each line.
+    """
+
+    def of_lines(numbers: Column, sums: Column) -> Column:
+        def size(first: Column, last: Column) -> Column:
+            return F.get(sums, last) - F.get(sums, first - 1)
+
+        def starting_at(first: Column) -> Column:
+            ahead = F.slice(sums, first + 1, limit)
+            fitting = F.filter(ahead, lambda total: total - F.get(sums, first - 1) <= limit)
+            return _span(first, first + F.size(fitting))
+
+        def ending_at(last: Column) -> Column:
+            reach = F.least(last, F.lit(limit))
+            behind = F.slice(sums, last - reach + 1, reach)
+            fitting = F.filter(behind, lambda total: F.get(sums, last) - total <= limit)
+            return _span(last - F.size(fitting), last)
+
+        def in_lines(span: Column) -> Column:
+            return _span(F.get(numbers, span["first"] - 1), F.get(numbers, span["last"] - 1))
+
+        places = count_to(F.size(numbers))
+        forward = F.filter(F.transform(places, starting_at), lambda x: x["last"] <= F.size(numbers))
+        # A run that needs its last line to pass the limit is among the forward ones already.
+        backward = F.filter(
+            F.transform(places, ending_at), lambda x: size(x["first"], x["last"] - 1) > limit
+        )
+        return F.transform(F.concat(forward, backward), in_lines)
+
+    def with_sums(numbers: Column) -> Column:
+        sums = running_sum(F.filter(sizes, lambda size: size > 0))
+        return let(F.array_prepend(sums, 0), lambda bound: of_lines(numbers, bound))
 
-    def of_lines(lines: Column) -> Column:
-        def with_content(span: Column) -> Column:
-            own = F.slice(lines, span["first"], span["last"] - span["first"] + 1)
-            return span.withField("content", F.array_join(own, "\n"))
+    with_words = F.filter(count_to(F.size(sizes)), lambda line: F.get(sizes, line - 1) > 0)
+    return let(with_words, with_sums)
 
-        chunks = F.filter(chunk_spans(lines), lambda span: span["last"] > span["first"])
-        singles = F.transform(count_to(F.size(lines)), lambda line: _span(line, line))
-        return F.transform(F.concat(chunks, singles) if with_single_lines else chunks, with_content)
 
+def _within(values: Column, span: Column) -> Column:
+    return F.slice(values, span["first"], span["last"] - span["first"] + 1)
+
+
+def _units(documents: DataFrame, min_bytes: int, passage_words: int | None) -> DataFrame:
+    """One row for each chunk or passage that is worth removing if it repeats."""
+    lines = F.col("lines")
+
+    def content(span: Column) -> Column:
+        return F.array_join(_within(lines, span), "\n")
+
+    def spans(sizes: Column) -> Column:
+        def is_needed(own: Column) -> Column:
+            has_two_lines = F.size(F.array_remove(own, 0)) > 1
+            if passage_words is None:
+                return has_two_lines
+            # Passages cover all of a long chunk, but for blank lines at its ends.
+            is_long = F.aggregate(own, F.lit(0), lambda total, size: total + size) > passage_words
+            return has_two_lines & ~(is_long & (own[0] > 0) & (F.element_at(own, -1) > 0))
+
+        def counts(span: Column) -> Column:
+            has_bytes = F.octet_length(content(span)) >= min_bytes
+            return let(_within(sizes, span), is_needed) & has_bytes
+
+        chunks = F.filter(chunk_spans(lines), counts)
+        if passage_words is None:
+            return chunks
+        return F.concat(chunks, _passage_spans(sizes, passage_words))
+
+    sizes = F.transform(lines, lambda line: F.size(words(line)))
+    # Passages overlap, so their texts are made a row at a time. The generator is an outer one, as
+    # Catalyst would else compute the spans again to test that there are any.
     return (
-        documents.select(document_key(), text_or_empty().alias("text"))
-        .select("key", F.inline(let(F.split("text", "\n"), of_lines)))
-        .where(F.octet_length("content") >= min_bytes)
+        documents.select(document_key(), F.split(text_or_empty(), "\n").alias("lines"))
+        .withColumn("spans", let(sizes, spans))
+        .select("key", "lines", F.explode_outer("spans").alias("span"))
+        .where(F.col("span").isNotNull())
+        .select("key", "span.*", content(F.col("span")).alias("content"))
         .withColumn("digest", _fingerprint(F.col("content")))
     )
 
 
-def _is_worth_removing(content: Column, passage_words: int | None) -> Column:
-    is_passage = F.lit(False)
-    if passage_words is not None:
-        is_passage = content.rlike(rf"\A(?:{SPACE}*+{NOT_SPACE}++){{{passage_words + 1}}}+")
-    is_chunk = content.contains("\n")
-    return F.when(is_chunk, content.rlike(_TWO_LINES_WITH_WORDS)).otherwise(is_passage)
-
-
-def _later_copies(units: DataFrame, passage_words: int | None) -> DataFrame:
-    """For each document, the lines of its units that equal an earlier unit byte for byte."""
+def _later_copies(units: DataFrame) -> DataFrame:
+    """For each document, the lines of its units that equal a wholly earlier one byte for byte."""
     digests = stage(units.drop("content"), "digests")
     repeated = stage(digests.groupBy("digest").count().where("count > 1"), "repeated")
     suspects = stage(likely_matches(digests, repeated, "digest"), "suspects")
@@ -98,12 +153,14 @@ def _later_copies(units: DataFrame, passage_words: int | None) -> DataFrame:
         likely_matches(units, repeated, "digest")
         .groupBy("digest", "content")
         .agg(F.min(place).alias("original"))
-        .withColumn("counts", _is_worth_removing(F.col("content"), passage_words))
+    )
+    follows_original = (F.col("key") != F.col("original.key")) | (
+        F.col("first") - F.col("original.first") > F.col("last") - F.col("first")
     )
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return (
         join_groups(units, suspects, stage(groups, "groups"), ["key", "first"])
-        .where(F.col("counts") & (place != F.col("original")))
+        .where(follows_original)
         .groupBy("key")
         .agg(F.sort_array(lines).alias("removed_lines"))
     )
@@ -111,8 +168,7 @@ def _later_copies(units: DataFrame, passage_words: int | None) -> DataFrame:
 
 def _edits(documents: DataFrame, min_bytes: int, passage_words: int | None) -> DataFrame:
     """The boxed documents, with `removed_lines` and `new_text` for those that change."""
-    units = _units(documents, min_bytes, with_single_lines=passage_words is not None)
-    removals = stage(_later_copies(units, passage_words), "removals")
+    removals = stage(_later_copies(_units(documents, min_bytes, passage_words)), "removals")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(count_to(F.size(lines)), "removed_lines")
@@ -129,10 +185,10 @@ def repeated_chunks(
     """One row per input row: `doc_id`, the `text` that is left, and `removed_lines`, from 1.
 
     Of equal chunks the first stays, by doc_id and then by line, so no content leaves the corpus
-    altogether. A chunk counts if it has `min_bytes` and two lines with a word. Running text often
-    holds a whole passage on one line, so a line of more than `passage_words` words also counts by
-    itself; None turns that off. Lines at the ends of a shared run stay if their chunk reaches
-    beyond it.
+    altogether. A chunk counts if it has `min_bytes` and two lines with a word. Any run of whole lines
+    with more than `passage_words` words also goes, from its first to its last line with a word, if
+    an equal run ends before it begins; None turns that off. Of a shorter shared run, the lines at
+    its ends stay if their chunk reaches beyond it.
 
     Null and empty texts are unchanged, and long ones are chunked whole. A text that loses all its
     lines becomes empty. A null doc_id comes first. Repeated rows are one document, not copies of

@@ -1,4 +1,5 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -38,10 +39,26 @@ def chunks(lines):
     return pairwise([0, *ends, len(lines)])
 
 
-def brute_force():
-    seen, outcomes = set(), {}
-    for doc_id, text in sorted({row[:2] for row in ROWS}, key=lambda row: row[0] or 0):
-        lines, removed = (text or "").split("\n"), set()
+def lines_of_repeated_runs(lines, earlier):
+    """Extend each match with an earlier line as far as it goes, and note the lines in `earlier`."""
+    removed = set()
+    for start, line in enumerate(lines):
+        for other, at in earlier[line]:
+            before = other[at:start] if other is lines else other[at:]
+            agree = [a == b for a, b in zip(lines[start:], before, strict=False)]
+            run = range(start, start + [*agree, False].index(False))
+            line_of_word = [i + 1 for i in run for _ in words_of(lines[i])]
+            if len(line_of_word) > 50:
+                removed.update(range(line_of_word[0], line_of_word[-1] + 1))
+        earlier[line].append((lines, start))
+    return removed
+
+
+def brute_force(rows=ROWS):
+    seen, earlier, outcomes = set(), defaultdict(list), {}
+    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: row[0] or 0):
+        lines = (text or "").split("\n")
+        removed = lines_of_repeated_runs(lines, earlier)
         units = [(a, b) for a, b in chunks(lines) if sum(map(bool, map(words_of, lines[a:b]))) > 1]
         units += [(i, i + 1) for i, line in enumerate(lines) if len(words_of(line)) > 50]
         for start, end in units:
@@ -51,7 +68,7 @@ def brute_force():
             seen.add(content)
         left = "\n".join(line for i, line in enumerate(lines, 1) if i not in removed)
         outcomes[doc_id, text] = (doc_id, text and left, tuple(sorted(removed)))
-    return Counter(outcomes[row[:2]] for row in ROWS)
+    return Counter(outcomes[row[:2]] for row in rows)
 
 
 @pytest.mark.parametrize("hashes_collide", [False, True])
@@ -77,6 +94,31 @@ def test_shared_runs_go_at_any_offset_and_the_rest_stays(spark):
     assert after[31] == f"{paragraphs(31, 2)}\n{paragraphs(-31, 1)}"
 
 
+def test_a_passage_of_a_few_lines_goes_whole_whatever_surrounds_it(spark):
+    shapes = [[51 // n] * (n - 1) + [51 // n + 51 % n] for n in range(2, 9)]
+    shapes += [[50, 1], [1, 50], [30, 30, 2, 1], [2, 60, 3], [26, 0, 0, 25], [1] * 51]
+    rows, expected = [], []
+    for number, shape in enumerate(shapes):
+        run = [prose((number, line), size) for line, size in enumerate(shape)]
+        for copy, (above, below) in enumerate([(1, 1), (0, 2), (2, 0), (3, 3), (0, 0)]):
+            own = [prose((number, copy, line), 12) for line in range(above + below)]
+            text = "\n".join(own[:above] + run + own[above:])
+            rows.append((len(rows), text))
+            expected.append("\n".join(own) if copy else text)
+    found = repeated_chunks(documents(spark, rows)).sort("doc_id").collect()
+    assert [row.text for row in found] == expected
+
+
+def test_overlapping_runs_equal_brute_force(spark):
+    chance = random.Random(1)
+    pool = ["", " ", *[prose(size, size) for size in (1, 2, 9, 16, 25, 26, 49, 50, 51)]]
+    texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 12))) for _ in range(150)]
+    texts += ["\n".join([prose(("refrain", count), 10)] * count) for count in (7, 12, 20)]
+    rows = [*enumerate(texts), (None, "\n".join([prose("no id", 30)] * 4))]
+    found = repeated_chunks(documents(spark, rows)).collect()
+    assert Counter((i, text, tuple(removed)) for i, text, removed in found) == brute_force(rows)
+
+
 def test_single_lines_can_be_left_alone(spark):
     rows = [row for row in ROWS if row[0] in (30, 31)]
     found = repeated_chunks(documents(spark, rows), passage_words=None).sort("doc_id").collect()
