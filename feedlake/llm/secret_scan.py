@@ -59,13 +59,17 @@ CHARACTER_CLASSES = (
     CharacterClass(ascii_letters + digits + "+/_-", window=24, min_bits=4.0),
 )
 
-# What looks random but is harmless: UUIDs, integrity hashes, placeholders, alphabets and slugs.
+# Whole runs that look random but are harmless: UUIDs and integrity hashes.
 ALLOW_LIST = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^sha(1|256|384|512)-",
-    r"(?i)example|sample|placeholder|dummy|changeme|x{6}",
-    r"(?i)abcdefgh|01234567|12345678",
-    r"(?<![A-Za-z0-9])([A-Za-z][a-z]{2,}+[/_-]){3}",
+    r"^sha(1-.{1,40}|256-.{1,64}|384-.{1,96}|512-.{1,128})$",
+)
+
+# Harmless parts of a run, beside which a key may stand: placeholder words, alphabets and slugs.
+HARMLESS_PARTS = (
+    r"(?i)(?<![a-z0-9])[a-z0-9]*?(example|sample|placeholder|dummy|changeme|x{6})[a-z0-9]*+",
+    r"(?i)abcdefgh(ijklmnopqrstuvwxyz)?|01234567(89)?|12345678(90?)?",
+    r"(?<![A-Za-z0-9])([A-Za-z][a-z]{2,}+[/_-]){3,}+([A-Za-z][a-z]++$)?",
 )
 
 # Sums of count * log2(count) are kept in whole units of this size, so that no error builds up.
@@ -136,19 +140,27 @@ def _spans(
     return let(F.regexp_extract_all(text, F.lit(form.pattern), form.group), located)
 
 
-def _random_spans(text: Column, chars: CharacterClass, allow_list: Sequence[str]) -> Column:
-    """The runs of one class that mix letters with digits, are not allowed, and are random."""
+def _random_spans(
+    text: Column, chars: CharacterClass, allow_list: Sequence[str], harmless_parts: Sequence[str]
+) -> Column:
+    """The runs of one class that are not allowed, and are random outside their harmless parts."""
     member = f"[{re.escape(chars.alphabet)}]"
     run = KnownForm(ENTROPY, f"(?<!{member}){member}{{{chars.window},}}")
+    harmless = "|".join(f"(?:{pattern})" for pattern in harmless_parts)
 
-    def is_random(candidate: Column) -> Column:
-        is_suspect = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
-        for pattern in allow_list:
-            is_suspect &= ~candidate.rlike(pattern)
-        entropy = F.when(is_suspect, peak_entropy(candidate, chars.alphabet, chars.window))
+    def is_random(piece: Column) -> Column:
+        is_suspect = piece.rlike("[0-9]") & piece.rlike("[A-Za-z]")
+        entropy = F.when(is_suspect, peak_entropy(piece, chars.alphabet, chars.window))
         return entropy >= chars.min_bits
 
-    return _spans(text, run, len(KNOWN_FORMS), is_random)
+    def is_finding(candidate: Column) -> Column:
+        is_allowed = F.lit(False)
+        for pattern in allow_list:
+            is_allowed |= candidate.rlike(pattern)
+        pieces = F.split(candidate, harmless) if harmless else F.array(candidate)
+        return ~is_allowed & F.exists(pieces, is_random)
+
+    return _spans(text, run, len(KNOWN_FORMS), is_finding)
 
 
 def _without_echoes(spans: Column) -> Column:
@@ -168,13 +180,16 @@ def scan_secrets(
     documents: DataFrame,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    harmless_parts: Sequence[str] = HARMLESS_PARTS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, and `spans` of `kind`, `start` and `end`.
 
     Places count code points from 0, and the end is exclusive. An assignment's span runs from its
     name through its value. Spans are ordered by start, and ties as in `KNOWN_FORMS`, with kind
     'entropy' last. A random run that lies within another finding is not listed again. The patterns
-    of `allow_list` suppress random runs, but never a known form.
+    of `allow_list` suppress whole runs, and those of `harmless_parts` only the characters that they
+    match; neither affects a known form. A run is listed, whole, if a piece of what remains has a
+    letter, a digit and a random window of its class.
 
     Null and empty texts have no spans, and long ones are scanned whole. Each row is scanned by
     itself, repeated or not, and a null doc_id is passed on. Other columns are ignored, and an
@@ -183,7 +198,7 @@ def scan_secrets(
 
     def all_spans(text: Column) -> Column:
         known = [_spans(text, form, rank) for rank, form in enumerate(KNOWN_FORMS)]
-        random = [_random_spans(text, chars, allow_list) for chars in classes]
+        random = [_random_spans(text, chars, allow_list, harmless_parts) for chars in classes]
         return let(F.sort_array(F.concat(*known, *random)), _without_echoes)
 
     def public(span: Column) -> Column:

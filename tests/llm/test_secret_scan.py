@@ -108,5 +108,18 @@ def test_the_allow_list_suppresses_random_runs_but_no_known_form(spark):
     assert found == [*[[]] * len(harmless), [("hex", 0, 24)]]
 
 
+def test_a_harmless_part_hides_no_key_beside_it(spark):
+    starts = ["stripe_live_key_", "com/api/keys/", "examples/", "12345678/", "one-" * 20_000]
+    runs = [*[start + TOKEN for start in starts], f"{TOKEN}/get/user/name/", f"{TOKEN}_sample"]
+    runs.append(f"sha256-{'Z' * 43}/{TOKEN}")
+    found = spans_of(spark, [f"https://host.{run} z" for run in runs])
+    assert found == [[("entropy", 13, 13 + len(run))] for run in runs]
+
+
+def test_harmless_parts_alone_are_no_finding(spark):
+    texts = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "2024/why-quick-brown-foxes-jump/v2/xxxxxxxx"]
+    assert spans_of(spark, [*texts, f"stripe_live_key_{TOKEN}EXAMPLE"]) == [[], [], []]
+
+
 def test_an_empty_table(spark):
     assert spans_of(spark, []) == []
