@@ -4,6 +4,7 @@ The turns that both begin with are rendered once, as the prompt. The rest of eac
 with a mask that tells which of its characters the model is trained on.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from feedlake.operators.ordering import numbered
 from feedlake.storage.scratch import stage
 
 _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
+_SIDES = ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,47 @@ def _mask(turns: Column, template: ChatTemplate) -> Column:
     return F.array_compact(F.zip_with(turns, ends, span))
 
 
+def _of_sides(
+    columns: Callable[[Column, Column], Column], template: ChatTemplate, has_forked: Column
+) -> Column:
+    """The fields of `columns(sides, shared)`: of the rendered sides and their common turns."""
+
+    def rendered(side: str) -> Column:
+        return F.coalesce(F.transform(side, template.rendered), F.array()).alias(side)
+
+    def row(sides: Column) -> Column:
+        shared = F.when(has_forked, 0).otherwise(_common_turns(sides["chosen"], sides["rejected"]))
+        return F.array(let(shared, lambda count: columns(sides, count)))
+
+    return F.inline(let(F.struct(*map(rendered, _SIDES)), row))
+
+
+def _formatted(
+    pairs: DataFrame, kept: Sequence[str], template: ChatTemplate, has_forked: Column
+) -> DataFrame:
+    """Format each row. One that `has_forked` in an earlier row adds nothing to the prompt."""
+
+    def example(sides: Column, shared: Column) -> Column:
+        def text(turns: Column) -> Column:
+            return F.array_join(template.texts(turns), "")
+
+        chosen, rejected = (
+            F.slice(sides[side], shared + 1, F.size(sides[side])) for side in _SIDES
+        )
+        return F.struct(
+            shared.alias("prompt_turns"),
+            text(F.slice(sides["chosen"], 1, shared)).alias("prompt"),
+            text(chosen).alias("chosen"),
+            text(rejected).alias("rejected"),
+            _mask(chosen, template).alias("chosen_mask"),
+            _mask(rejected, template).alias("rejected_mask"),
+        )
+
+    usable = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+    examples = pairs.select(*kept, _of_sides(example, template, has_forked))
+    return examples.withColumn("usable", usable)
+
+
 def format_preferences(
     pairs: DataFrame, *id_columns: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
@@ -108,30 +151,54 @@ def format_preferences(
     Equal conversations are all prompt and not usable. Texts are never shortened. Each row is
     formatted by itself, repeated or not; other columns are ignored; no rows give no rows.
     """
+    return _formatted(pairs, id_columns, template, F.lit(False))
 
-    def rendered(side: str) -> Column:
-        return F.coalesce(F.transform(side, template.rendered), F.array()).alias(side)
 
-    def formatted(sides: Column, shared: Column) -> Column:
-        def text(turns: Column) -> Column:
-            return F.array_join(template.texts(turns), "")
+def _forks(segments: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each `pair`, the first part in which its sides differ, and whether it is usable."""
+
+    def outline(sides: Column, shared: Column) -> Column:
+        def has_trained(side: str, first: Column) -> Column:
+            turns = F.slice(sides[side], first, F.size(sides[side]))
+            return F.array_contains(turns["trained"], True)
 
-        chosen, rejected = (
-            F.slice(sides[side], shared + 1, F.size(sides[side])) for side in ("chosen", "rejected")
-        )
         return F.struct(
-            shared.alias("prompt_turns"),
-            text(F.slice(sides["chosen"], 1, shared)).alias("prompt"),
-            text(chosen).alias("chosen"),
-            text(rejected).alias("rejected"),
-            _mask(chosen, template).alias("chosen_mask"),
-            _mask(rejected, template).alias("rejected_mask"),
+            (sides["chosen"] != sides["rejected"]).alias("differs"),
+            *[has_trained(side, F.lit(1)).alias(f"in_{side}") for side in _SIDES],
+            *[has_trained(side, shared + 1).alias(f"in_rest_of_{side}") for side in _SIDES],
         )
 
-    def example(sides: Column) -> Column:
-        shared = _common_turns(sides["chosen"], sides["rejected"])
-        return F.array(let(shared, lambda count: formatted(sides, count)))
+    fork = F.min(F.when(F.col("differs"), F.col("part")))
 
-    examples = F.inline(let(F.struct(rendered("chosen"), rendered("rejected")), example))
-    usable = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
-    return pairs.select(*id_columns, examples).withColumn("usable", usable)
+    def has_mask(side: str) -> Column:
+        last_trained = F.max(F.when(F.col(f"in_{side}"), F.col("part")))
+        return F.bool_or(f"in_rest_of_{side}") | F.coalesce(last_trained > fork, F.lit(False))
+
+    return (
+        segments.select("pair", "part", _of_sides(outline, template, F.lit(False)))
+        .groupBy("pair")
+        .agg(fork.alias("fork"), (has_mask("chosen") & has_mask("rejected")).alias("pair_usable"))
+    )
+
+
+def format_preference_parts(
+    parts: DataFrame, *id_columns: str, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """`format_preferences` for pairs that continue over rows of equal ids, by `part` from 0.
+
+    Both sides must be cut after the same numbers of turns, as `gather_turns` cuts them. Each row
+    gives a segment of its one pair: joined in the order of `part`, the texts are those of the uncut
+    pair, and `prompt_turns` add up. A mask counts from the start of its own segment's completion,
+    and `usable` is that of the whole pair. A null id is a value like any other.
+    """
+    segments = parts.select(F.struct(*id_columns).alias("pair"), "part", *_SIDES)
+    long = stage(segments.where("part > 0").select("pair").distinct(), "long-pairs")
+    if long.isEmpty():
+        return format_preferences(parts, *id_columns, "part", template=template)
+    cut = join_lookup(segments, long, ["pair"], ["part"], "left_semi")
+    forks = stage(_forks(cut, template), "forks")
+    placed = join_lookup(segments, forks, ["pair"], ["part"], "left")
+    has_forked = F.col("part") > F.col("fork")
+    examples = _formatted(placed, ["pair", "pair_usable", "part"], template, has_forked)
+    examples = examples.withColumn("usable", F.coalesce("pair_usable", "usable"))
+    return examples.select("pair.*", *examples.columns[2:])

@@ -1,6 +1,6 @@
 import random
 
-from feedlake.llm.preferences import format_preferences, gather_turns
+from feedlake.llm.preferences import format_preference_parts, format_preferences, gather_turns
 from feedlake.session import local_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -79,5 +79,31 @@ def test_an_overlong_conversation_continues_in_parts(spark, at_scale):
     assert found == parts | {(8, 0): [("user", "short")]}
 
 
+def test_the_segments_of_a_cut_pair_add_up_to_the_uncut_pair(spark, at_scale):
+    chance = random.Random(2)
+
+    def turns(most):
+        roles = chance.choices(["user", "assistant", None], k=chance.randint(0, most))
+        return [(role, chance.choice(["a", "a", "b"])) for role in roles]
+
+    pairs = [(start + turns(5), start + turns(5)) for start in [turns(5) for _ in range(200)]]
+    rows = [
+        (number or None, first // 2, *[side[first : first + 2] for side in pair])
+        for number, pair in enumerate(pairs)
+        for first in range(0, max(1, *map(len, pair)), 2)
+    ]
+    table = local_rows(spark, rows, f"id INT, part INT, chosen {SIDE}, rejected {SIDE}")
+    found = format_preference_parts(table, "id").sort("part").collect()
+    for whole in formatted(spark, pairs):
+        own = [row for row in found if (row.id or 0) == whole.id]
+        assert sum(row.prompt_turns for row in own) == whole.prompt_turns
+        assert {row.usable for row in own} == {whole.usable}
+        for text in ("prompt", "chosen", "rejected"):
+            assert "".join(row[text] for row in own) == whole[text]
+        for side in ("chosen", "rejected"):
+            trained = [row[side][slice(*span)] for row in own for span in row[f"{side}_mask"]]
+            assert trained == [whole[side][slice(*span)] for span in whole[f"{side}_mask"]]
+
+
 def test_empty_tables(spark):
     assert (formatted(spark, []), gathered(spark, [])) == ([], {})
