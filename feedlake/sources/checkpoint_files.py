@@ -1,7 +1,8 @@
 """JSON checkpoint documents, `{"cursor": ..., "processed_ids": [...]}`, one for each feed.
 
 Ids are sorted and rendered by all tasks. Only the finished text of a document passes through one
-task, as a stream, and so does its text when it is read. No list of ids is ever held in memory.
+task, as a stream. Spark parses ordinary documents. Long ones, and those that it refuses, are
+scanned as a stream to the same result, so no long list of ids is ever held in memory.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_values import encode
+from feedlake.functions.json_values import encode, is_object, member, string_value, with_json
 from feedlake.operators.joins import join_lookup, union_all
 from feedlake.operators.tasks import map_partitions, tuples
 from feedlake.schemas import FEED
@@ -27,6 +28,9 @@ from feedlake.storage.task_files import file_names, open_uri, publish, read_chun
 _IDS_PER_PIECE = 1000
 _SCANNED_DOCUMENTS = f"{FEED} STRING, {SCANNED}"
 
+# A document parsed whole takes several times its size in memory, and rows travel in batches.
+_MAX_WHOLE_BYTES = 4 << 20
+
 # Names that no file can have, or that look like the digest which stands in for those.
 _UNFIT_NAME = r"\A~|[/\p{Cntrl}]"
 _RENAMED_FEEDS = TableSpec("meta", "renamed_feeds", "file_name STRING, feed STRING", ["file_name"])
@@ -68,6 +72,26 @@ class Checkpoints:
         return union_all(self._listed_ids(), empty.selectExpr(FEED, "0L id_order", "saved_cursor"))
 
 
+def _parse_whole(documents: DataFrame) -> DataFrame:
+    """The `SCANNED` rows of each object that Spark can parse, and the `body` of any other text."""
+    strings = F.transform(member("parsed", "processed_ids", "array<variant>"), string_value)
+    members = with_json(documents.select(FEED, "body"), "body", "parsed").select(
+        FEED,
+        F.coalesce(F.array_compact(strings), F.array()).alias("listed"),
+        F.coalesce(string_value(member("parsed", "cursor")), F.lit("")).alias("cursor"),
+        F.when(~is_object("body", "parsed"), F.coalesce("body", F.lit(""))).alias("refused"),
+    )
+
+    def row(*values: object) -> Column:
+        return F.struct(*map(F.lit, values)).cast(f"STRUCT<{SCANNED}, body STRING>")
+
+    run = row(1, 0, F.col("listed"), None, None, None)
+    end = row(1, F.size("listed"), None, True, F.col("cursor"), None)
+    refused = row(None, None, None, None, None, F.col("refused"))
+    rows = F.when(F.col("refused").isNull(), F.array(run, end)).otherwise(F.array(refused))
+    return members.select(FEED, F.inline(rows))
+
+
 def parse_checkpoints(documents: DataFrame) -> Checkpoints:
     """Parse `CHECKPOINT_FILES`.
 
@@ -79,8 +103,12 @@ def parse_checkpoints(documents: DataFrame) -> Checkpoints:
         for feed, body in tuples(batches):
             yield from ((feed, *row) for row in scan_checkpoint([body or ""]))
 
-    scanned = map_partitions(documents.select(FEED, "body"), scan, _SCANNED_DOCUMENTS, 32)
-    return Checkpoints(stage(scanned, "checkpoints"))
+    is_long = F.coalesce(F.octet_length("body"), F.lit(0)) > _MAX_WHOLE_BYTES
+    parsed = stage(_parse_whole(documents.where(~is_long)), "parsed-checkpoints")
+    refused = parsed.where("body IS NOT NULL").select(FEED, "body")
+    others = refused.union(documents.where(is_long).select(FEED, "body"))
+    scanned = stage(map_partitions(others, scan, _SCANNED_DOCUMENTS, 32), "checkpoints")
+    return Checkpoints(union_all(scanned, parsed.where("body IS NULL").drop("body")))
 
 
 def _file_name() -> Column:
@@ -141,16 +169,24 @@ class CheckpointFolder:
         """Read the documents of the named feeds, or of all, as `parse_checkpoints` would."""
         uri = self._location.uri()
 
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             files, folder = open_uri(uri)
             for feed, name in tuples(batches):
-                rows = scan_checkpoint(read_chunks(files, f"{folder}/{name}"))
-                yield from ((feed, *row) for row in rows)
+                chunks = read_chunks(files, path := f"{folder}/{name}")
+                if files.get_file_info(path).size > _MAX_WHOLE_BYTES:
+                    yield from ((feed, *row, None) for row in scan_checkpoint(chunks))
+                    continue
+                try:
+                    yield feed, None, None, None, None, None, "".join(chunks)
+                except UnicodeDecodeError:
+                    yield feed, None, None, None, False, None, None
 
         wanted = self._files(uri).where(F.lit(True) if feeds is None else F.col(FEED).isin(feeds))
         wanted = wanted.repartition(wanted.sparkSession.sparkContext.defaultParallelism, FEED)
-        scanned = map_partitions(wanted, scan, _SCANNED_DOCUMENTS, 32)
-        return Checkpoints(stage(scanned, "checkpoints"))
+        rows = map_partitions(wanted, read, f"{_SCANNED_DOCUMENTS}, body STRING", 32)
+        rows = stage(rows, "checkpoint-files")
+        parsed = parse_checkpoints(rows.where("body IS NOT NULL")).scanned
+        return Checkpoints(union_all(parsed, rows.where("body IS NULL").drop("body")))
 
     def save(self, cursors: DataFrame, ids: DataFrame) -> None:
         """Replace the document of each feed in `cursors` by its cursor and its distinct `ids`."""

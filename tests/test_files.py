@@ -7,7 +7,7 @@ from itertools import batched
 
 from feedlake.schemas import FEED
 from feedlake.session import local_rows, scoped_settings
-from feedlake.sources import csv_files, quarantine_files
+from feedlake.sources import checkpoint_files, csv_files, quarantine_files
 from feedlake.sources.checkpoint_files import CheckpointFolder, parse_checkpoints
 from feedlake.sources.checkpoint_scan import scan_checkpoint
 from tests.building import files_in, json_lines, quarantine_of, refusal, rows_of, values_of
@@ -78,6 +78,39 @@ def test_a_document_reads_as_a_json_parser_reads_it_wherever_its_chunks_end():
         assert found == [event_id.encode(errors="replace").decode() for event_id in ids]
 
 
+def test_ordinary_documents_do_not_need_the_scanner(spark, location, tmp_path, monkeypatch):
+    monkeypatch.setattr(checkpoint_files, "scan_checkpoint", None)
+    (tmp_path / "shop.json").write_text('{"cursor": "p2", "processed_ids": ["b", 7, "a"]}')
+    found = CheckpointFolder(location).load().ids_in_order()
+    assert rows_of(found) == [("shop", 1, "b", "p2"), ("shop", 2, "a", "p2")]
+
+
+def test_a_document_reads_alike_whole_and_as_a_stream(spark, monkeypatch):
+    draw = random.Random(4)
+    values = [HARD_TEXTS, [7, "a", None, ["c"], {"d": "e"}, "\ud800"], [], '["p"]', None, 10, {}]
+    values = [*map(json.dumps, values), "[" * 1100 + "]" * 1100, "9" * 1100, "1e999", "NaN"]
+    # Made-up documents, of which some are spoiled on purpose.
+    texts = [None, "", "[]", "null", "{}", "{} {}", "{},1", "\ufeff{}"]
+    for _ in range(1500):
+        names = draw.choices(['"cursor"', '"processed_ids"', '"processed\\u005fids"', '"x"'], k=3)
+        text = f" {{{','.join(f'{name}:{draw.choice(values)}' for name in names)}}}"
+        place = draw.randrange(250)
+        texts.append(text[:place] + draw.choice([*[""] * 9, *',:"]}0 \\\t']) + text[place + 1 :])
+    rows = [(str(number), text) for number, text in enumerate(texts)]
+    table = local_rows(spark, rows, f"{FEED} STRING, body STRING")
+    whole = parse_checkpoints(table)
+    monkeypatch.setattr(checkpoint_files, "_MAX_WHOLE_BYTES", -1)
+    streamed = parse_checkpoints(table)
+    assert rows_of(whole.heads) == rows_of(streamed.heads)
+    assert rows_of(whole.ids_in_order()) == rows_of(streamed.ids_in_order())
+
+
+def test_a_file_that_is_not_utf8_is_unreadable(location, tmp_path):
+    # The corrupted document is made up for the test.
+    (tmp_path / "shop.json").write_bytes(b'{"cursor": "\xff"}')
+    assert rows_of(CheckpointFolder(location).load().heads) == [("shop", False, None, None)]
+
+
 def test_an_emptied_file_is_unreadable_and_not_a_fresh_start(location, tmp_path):
     (tmp_path / "shop.json").touch()
     assert rows_of(CheckpointFolder(location).load().heads) == [("shop", False, None, None)]
