@@ -98,8 +98,9 @@ def backfill(warehouse: Warehouse, source: PagedSource, options: RunOptions) ->
     run = ingest(source, TableBackend(warehouse), options)
     tests = run_transform(warehouse)
 
-    winners = run.outcome.landed.groupBy("event_id").agg(F.min(FEED).alias(FEED))
-    gained = without_keys(winners, keys_near(old_bronze, winners, ["event_id"]), ["event_id"])
+    landed = run.outcome.landed
+    winners = landed.groupBy("event_id").agg(F.min(FEED).alias(FEED))
+    gained = without_keys(winners, keys_near(old_bronze, landed, ["event_id"]), ["event_id"])
     report = side_by_side(
         run.summary,
         [FEED],

@@ -1,5 +1,6 @@
 """Ingestion runs: what they store, what they report, and how they resume."""
 
+import gzip
 import json
 import random
 from dataclasses import replace
@@ -19,6 +20,7 @@ from feedlake.storage.scratch import stage
 from tests.building import (
     CLOCK,
     event,
+    files_in,
     json_lines,
     physical_plan,
     rows_of,
@@ -51,6 +53,21 @@ def test_a_second_run_reads_the_last_page_again_and_lands_nothing(spark, warehou
     assert values_of(warehouse.run_log.read(), "records_ingested") == [0, 3]
 
 
+def test_the_landed_records_of_a_large_source_are_emitted_whole_and_compressed(spark, warehouse):
+    # Made-up records, with ids that are digests of a counter.
+    records = spark.range(40_000).selectExpr(
+        *(f"'shop' {FEED}", "1L page_no", "id pos", "md5(string(id)) event_id"),
+        *("'2026-07-14' occurred_at", "to_json(struct(id value)) payload"),
+    )
+    source = replace(source_of(spark, shop=[[]]), records=stage(records, "records"))
+    files = files_in(run(source, warehouse).output / "landed")
+    assert {path.suffix for path in files} == {".gz"}
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in files)
+    values = [json.loads(line)["payload"]["value"] for line in text.splitlines()]
+    assert sorted(values) == list(range(40_000))
+    assert sum(path.stat().st_size for path in files) < len(text) / 3
+
+
 def test_capped_runs_resume_where_they_stopped_and_leave_other_feeds_alone(spark, warehouse):
     source = source_of(spark, shop=TWO_PAGES, other=[[event("x")]])
     assert summary_of(run(source, warehouse, feeds=["shop"], max_pages=1)) == [(1, 2, 0, 0, "p2")]

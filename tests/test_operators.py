@@ -110,6 +110,20 @@ def test_a_batch_beyond_the_filter_limit_is_not_broadcast(spark, at_scale, monke
     assert "Broadcast" not in physical_plan(near)
 
 
+def test_a_batch_too_large_to_narrow_a_table_is_not_staged(spark, at_scale, written_plans):
+    assert joins.keys_near(spark.range(5_000), spark.range(1_000), ["id"]).count() == 5_000
+    assert written_plans == []
+    flood = spark.range(20_000).selectExpr("id % 5 AS id")
+    assert 5 <= joins.keys_near(spark.range(5_000), flood, ["id"]).count() < 50
+
+
+def test_a_batch_is_not_shuffled_to_meet_an_emptied_table(spark, at_scale):
+    emptied, batch = spark.range(5_000).where("id < 0"), spark.range(100)
+    new = joins.without_keys(batch, joins.keys_near(emptied, batch, ["id"]), ["id"])
+    assert "Exchange" not in physical_plan(new)
+    assert values_of(new, "id") == list(range(100))
+
+
 def test_a_stored_bloom_filter_knows_its_keys_and_few_others(spark, location):
     keys = spark.range(40_000).selectExpr("string(id % 2) AS feed", "string(id DIV 2) AS key")
     BloomTable.build(keys.where("feed = '0'"), keys.columns, 20_000).save(location)
