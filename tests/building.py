@@ -95,6 +95,19 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(table: DataFrame) -> int:
+    """The size of the rows that went through shuffles when `table` was collected."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            is_shuffle = step.nodeName().startswith("Shuffle")
+            return is_shuffle * int(step.getRuntimeStatistics().sizeInBytes()) + below(step.plan())
+        children = step.children()
+        return sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(table._jdf.queryExecution().executedPlan().executedPlan().plan())
+
+
 def steps_above(plan: str, scan: str) -> list[list[str]]:
     """For each line of a plan that mentions `scan`, the steps above it from the nearest up."""
     found, path = [], []

@@ -124,6 +124,21 @@ def test_a_batch_is_not_shuffled_to_meet_an_emptied_table(spark, at_scale):
     assert values_of(new, "id") == list(range(100))
 
 
+@pytest.mark.parametrize("filter_keys", [10_000, 150, 1])
+def test_first_new_rows_are_exact_however_full_the_filter(
+    spark, at_scale, monkeypatch, filter_keys
+):
+    monkeypatch.setattr(sparse_joins, "FILTER_KEYS", filter_keys)
+    draw = random.Random(4)
+    keys = [None, None, *[7] * 50, *draw.choices(range(2_000), k=1_500)]
+    stored = [None, *range(0, 2_000, 5)]
+    rows = local_rows(spark, enumerate(keys), "place INT, key INT")
+    existing = local_rows(spark, zip(stored), "key INT")
+    assert rows_of(sparse_joins.first_new_rows(rows, existing, ["key"], ["place"])) == sorted(
+        (keys.index(key), key) for key in set(keys) if key is None or key not in stored
+    )
+
+
 def test_a_stored_bloom_filter_knows_its_keys_and_few_others(spark, location):
     keys = spark.range(40_000).selectExpr("string(id % 2) AS feed", "string(id DIV 2) AS key")
     BloomTable.build(keys.where("feed = '0'"), keys.columns, 20_000).save(location)

@@ -17,6 +17,7 @@ from tests.building import (
     quarantine_of,
     refusal,
     rows_of,
+    shuffled_bytes,
     values_of,
 )
 
@@ -34,6 +35,17 @@ def test_an_insert_adds_each_absent_key_once_and_changes_no_row(spark, warehouse
     ]
 
 
+def test_the_payloads_of_new_ids_are_not_shuffled_to_find_them(spark, warehouse, at_scale):
+    # Made-up events, with a kilobyte of filler for a payload.
+    times = "timestamp_seconds(id) occurred_at", "now() ingested_at"
+    load = spark.range(2_000).selectExpr("string(id) event_id", "rpad(id, 1024, 'x') payload", *times)
+    warehouse.bronze.append(load.where("int(event_id) % 100 = 0"))
+    new = warehouse.bronze.absent(load.union(load.where("event_id LIKE '%01'")), ["occurred_at"])
+    found = sorted(int(row.event_id) for row in new.collect())
+    assert found == [number for number in range(2_000) if number % 100]
+    assert 0 < shuffled_bytes(new) < 2_000 * 1_024 / 5
+
+
 def test_a_null_in_a_required_column_refuses_the_whole_load(spark, warehouse):
     event_id, occurred_at, _, ingested_at = bronze_row("b")
     load = bronze_of(spark, bronze_row("a"), (event_id, occurred_at, None, ingested_at))
